@@ -85,14 +85,14 @@ def _calibrate(
     """Per metric, the shortest reach at which the sample finds ``recall`` of what the exact search finds."""
     trials = (
         sample.selectExpr("vector", "xxhash64(vector) AS query", f"explode({literal(metrics)}) AS metric")
-        .selectExpr("*", f"explode({literal(TRIAL_REACHES)}) AS reach")
-        .withColumns({"needs": F.lit(-1), "radius": F.lit(math.inf)})
+        .selectExpr("*", f"explode({literal(TRIAL_REACHES)}) AS tried")
+        .withColumns({"needs": F.lit(-1), "radius": F.lit(math.inf), "reach": F.col("tried")})
     )
     found = search(trials, TRIAL_QUERIES * len(metrics) * len(TRIAL_REACHES))
     true_radius = F.min(F.array_max("neighbours.distance")).over(Window.partitionBy("query", "metric"))
     hits = "try_divide(sum(size(filter(neighbours, one -> one.distance <= true_radius))), sum(size(neighbours)))"
-    recalls = found.withColumn("true_radius", true_radius).groupBy("metric", "reach").agg(F.expr(hits).alias("recall"))
-    enough = recalls.where(F.col("recall") >= recall).groupBy("metric").agg(F.min("reach"))
+    recalls = found.withColumn("true_radius", true_radius).groupBy("metric", "tried").agg(F.expr(hits).alias("recall"))
+    enough = recalls.where(F.col("recall") >= recall).groupBy("metric").agg(F.min("tried"))
     return dict.fromkeys(metrics, 1.0) | dict(enough.collect())
 
 
