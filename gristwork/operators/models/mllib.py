@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,19 @@ MIN_PARTITION_ROWS = 8_000
 
 def training_set(points: DataFrame) -> DataFrame:
     """``label`` and ``features``, laid out by id alone, so that seeded fits ignore the input's order and partitions."""
-    rows = points.count()
+    rows, greatest_label, width = points.selectExpr("count(*)", "max(label)", "max(size(vector))").first()
     if not rows:
         raise ValueError("There are no train rows to fit on")
     partitions = min(task_count(points.sparkSession, rows), math.ceil(rows / MIN_PARTITION_ROWS))
     ordered = points.repartition(partitions, "id").sortWithinPartitions("id")
-    return materialize(ordered.select(F.col("label").cast("double"), array_to_vector("vector").alias("features")))
+    # Declaring both sizes saves every fit the scans that would find them out.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(greatest_label + 1, 2)}}
+    label = F.col("label").cast("double").alias("label", metadata=classes)
+    features = array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": width}})
+    return materialize(ordered.select(label, features))
+
+
+def with_features_at(examples: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """A ``training_set`` cut down to some of its features."""
+    sliced = VectorSlicer(inputCol="features", outputCol="kept", indices=list(positions)).transform(examples)
+    return sliced.selectExpr("label", "kept AS features")

@@ -105,6 +105,7 @@ def fit_forest(examples: DataFrame, depth: int, feature_pct: int, n_trees: int)
             numTrees=min(GROVE_TREES, n_trees - grove * GROVE_TREES),
             maxDepth=depth,
             featureSubsetStrategy=str(feature_pct / 100),
+            cacheNodeIds=True,
             # MLlib adds the partition number to the seed, so neighbouring seeds would share their resamples.
             seed=SEED + (grove << 24),
         ).fit(examples)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gristwork.operators.datasets import TRAIN, TrainTest
 from gristwork.operators.models.class_moments import ClassMoments
-from gristwork.operators.models.mllib import training_set
+from gristwork.operators.models.mllib import training_set, with_features_at
 from gristwork.operators.models.trees import fit_tree
 from gristwork.operators.pairs import correlations
 from gristwork.operators.statistics import Moments
@@ -101,8 +101,9 @@ def elimination_steps(data: TrainTest, n_kept: int) -> Iterator[tuple[dict[str,
     Yields each tree's importances and the features left after it.
     """
     left, step = data.features, max(1, int(ELIMINATION_STEP * len(data.features)))
+    examples = training_set(data.points(TRAIN))
     while len(left) > n_kept:
-        model = fit_tree(training_set(data.keep(left).points(TRAIN)), "gini", ELIMINATION_DEPTH)
+        model = fit_tree(with_features_at(examples, [*map(data.features.index, left)]), "gini", ELIMINATION_DEPTH)
         importances = dict(zip(left, model.featureImportances.toArray().tolist()))
         best = ranked(importances)[: max(n_kept, len(left) - step)]
         left = [name for name in left if name in best]
