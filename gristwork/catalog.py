@@ -21,6 +21,7 @@ from gristwork.plans.classification.leaderboard import (
 from gristwork.plans.classification.neighbours import approx_nearest_neighbours, knn_predict
 from gristwork.plans.classification.studies import (
     cross_validated_search,
+    cross_validated_tree_search,
     decision_tree_study,
     gradient_boosting_study,
     knn_study,
@@ -55,6 +56,7 @@ from gristwork.plans.forecasting.statistical import (
     exp_smoothing_study,
     residual_diagnostics,
     var_forecast,
+    var_lag_study,
 )
 from gristwork.plans.ingest.accidents import accident_csv_ingest
 from gristwork.plans.preparation.balancing import balance_oversample, balance_smote, balance_undersample
@@ -68,6 +70,7 @@ from gristwork.plans.preparation.missing import (
     flight_missing_drop,
     impute_and_standardize,
     impute_knn,
+    impute_markers,
     impute_mean_mode,
 )
 from gristwork.plans.preparation.outliers import (
@@ -87,7 +90,9 @@ from gristwork.plans.profiling.distributions import (
 )
 from gristwork.plans.profiling.granularity import (
     accident_granularity_report,
+    accident_level_labels,
     date_granularity_counts,
+    flight_calendar_labels,
     flight_granularity_report,
 )
 from gristwork.plans.profiling.relations import (
@@ -134,6 +139,8 @@ JOBS: dict[str, Job] = {
         flight_granularity_report,
         accident_granularity_report,
         date_granularity_counts,
+        accident_level_labels,
+        flight_calendar_labels,
         flight_sparsity_report,
         accident_sparsity_report,
         crash_correlation_report,
@@ -160,6 +167,7 @@ JOBS: dict[str, Job] = {
         impute_mean_mode,
         impute_and_standardize,
         impute_knn,
+        impute_markers,
         flight_outliers_drop,
         flight_outliers_truncate,
         outliers_to_median,
@@ -196,6 +204,7 @@ JOBS: dict[str, Job] = {
         random_forest_study,
         gradient_boosting_study,
         cross_validated_search,
+        cross_validated_tree_search,
         binary_metrics,
         class_report,
         confusion_matrix,
@@ -221,6 +230,7 @@ JOBS: dict[str, Job] = {
         arima_forecast,
         var_forecast,
         residual_diagnostics,
+        var_lag_study,
         stream_request_encode,
         stream_request_scoring,
         stream_traffic_hourly,

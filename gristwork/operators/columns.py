@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from gristwork.functions.sql import literal, quoted
 from gristwork.functions.text import UNKNOWN
+from gristwork.runtime import local_table
 
 
 def columns_of(frame: DataFrame, *types: type[DataType], without: Iterable[str] = ()) -> list[str]:
@@ -120,6 +121,12 @@ def name_positions(frame: DataFrame, columns: Sequence[str], name: str = "column
     return frame.withColumn(name, F.expr(f"string({literal(columns)}[position])"))
 
 
+def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A table with a row per ``column_name``, completed by a row of nulls for each of ``columns`` that it lacks."""
+    names = local_table(summary.sparkSession, ({"column_name": name} for name in columns), "column_name string")
+    return names.join(summary, "column_name", "left")
+
+
 def latest_rows(frame: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Per key, the other columns of the row with the greatest ``version``. Repeats merge before the shuffle."""
     others = (quoted(name) for name in frame.columns if name not in (*keys, version))

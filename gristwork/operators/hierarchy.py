@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,21 +35,10 @@ class Rule:
     all_of: Sequence[str] | None = None
     none_of: Sequence[str] | None = None
 
-    def condition(self, number: str, text: str) -> str:
-        """The conditions as SQL over the value as a number and as a text."""
-
-        def found(words: Iterable[str]) -> list[str]:
-            return [f"contains(upper({text}), {literal(word)})" for word in words if word is not None]
-
-        tests = [f"{text} IS NOT NULL", *found(self.all_of or ()), *(f"NOT {hit}" for hit in found(self.none_of or ()))]
-        if self.up_to is not None:
-            tests.append(f"{number} <= {literal(self.up_to)}")
-        if self.one_of is not None:
-            tests.append(f"{text} IN ({', '.join(map(literal, self.one_of)) or 'NULL'})")
-        if self.any_of is not None:
-            tests.append(f"({' OR '.join(found(self.any_of)) or 'FALSE'})")
-        return " AND ".join(tests)
 
+_RULES_TYPE = """array<struct<
+    group_label: string, up_to: double, one_of: array<string>, any_of: array<string>, all_of: array<string>,
+    none_of: array<string>>>"""
 
 # Per column and level, the rules in order of precedence.
 Hierarchies = Mapping[str, Mapping[str, Sequence[Rule]]]
@@ -90,14 +80,11 @@ HOUR_LEVELS = {
 
 def with_levels(frame: DataFrame, hierarchies: Hierarchies, null_label: str | None = None) -> DataFrame:
     """Add a ``column_level`` label for each level. A null value takes ``null_label``; an unmatched one has none."""
-    labels = {
-        f"{column}_{level}": (
-            f"IF({quoted(column)} IS NULL, {literal(null_label)}, "
-            f"{_label(quoted(column), frame.schema[column].dataType, rules)})"
-        )
-        for column, levels in hierarchies.items()
-        for level, rules in levels.items()
-    }
+    labels = {}
+    for column, levels in hierarchies.items():
+        for level, rules in levels.items():
+            label = _label(quoted(column), frame.schema[column].dataType, _constant(rules, _RULES_TYPE))
+            labels[f"{column}_{level}"] = f"IF({quoted(column)} IS NULL, {literal(null_label)}, {label})"
     return rewrite(frame, labels)
 
 
@@ -117,18 +104,12 @@ def level_counts(frame: DataFrame, hierarchies: Hierarchies) -> DataFrame:
     if not hierarchies:
         return local_table(frame.sparkSession, [], "column_name string, level_name string, group_label string, n bigint")
 
-    def labels_of(column: str, data_type: DataType) -> str:
-        levels = {RAW_LEVEL: [Rule()], **hierarchies[column]}
-        labels = ", ".join(f"{literal(level)}, {_label('value', data_type, rules)}" for level, rules in levels.items())
-        return f"WHEN {literal(column)} THEN map({labels})"
-
+    with_raw = {column: {RAW_LEVEL: [Rule()], **levels} for column, levels in hierarchies.items()}
+    levels = _constant(with_raw, f"map<string, map<string, {_RULES_TYPE}>>")
     labelled = stack(
-        frequencies(frame, columns).selectExpr(
-            "column_name",
-            "n",
-            f"explode(CASE column_name {' '.join(labels_of(name, data_type) for name in columns)} END) "
-            "AS (level_name, group_label)",
-        )
+        frequencies(frame, columns)
+        .selectExpr("*", f"explode({levels}[column_name]) AS (level_name, rules)")
+        .selectExpr("column_name", "level_name", f"{_label('value', data_type, 'rules')} AS group_label", "n")
         for data_type, columns in columns_by_type(frame, hierarchies).items()
     )
     groups = labelled.where("group_label IS NOT NULL").groupBy("column_name", "level_name", "group_label")
@@ -143,11 +124,19 @@ def date_part_counts(frame: DataFrame, date: Column) -> DataFrame:
     return levels.groupBy("level_name", F.col("level_value").cast("long")).agg(F.sum("count").alias("n"))
 
 
-def _label(value: str, data_type: DataType, rules: Sequence[Rule]) -> str:
+def _constant(rules: Sequence[Rule] | Hierarchies, data_type: str) -> str:
+    """Rules as one SQL constant, which keeps a plan small however many there are."""
+    return f"from_json({literal(json.dumps(rules, default=asdict))}, {literal(data_type)})"
+
+
+def _label(value: str, data_type: DataType, rules: str) -> str:
+    """SQL for the label that the first matching rule gives a non-null value; null if none matches."""
     text = f"string(floor({value}))" if isinstance(data_type, NumericType) else f"string({value})"
-    cases = (
-        f"WHEN {rule.condition(f'try_cast({value} AS double)', text)} "
-        f"THEN {text if rule.group_label is None else literal(rule.group_label)}"
-        for rule in rules
-    )
-    return f"CASE {' '.join(cases)} END"
+    found = f"_word -> contains(upper({text}), _word)"
+    matches = f"""
+        (_rule.up_to IS NULL OR try_cast({value} AS double) <= _rule.up_to)
+        AND (_rule.one_of IS NULL OR array_contains(_rule.one_of, {text}))
+        AND (_rule.any_of IS NULL OR exists(_rule.any_of, {found}))
+        AND forall(_rule.all_of, {found}) IS NOT FALSE
+        AND exists(_rule.none_of, {found}) IS NOT TRUE"""
+    return f"get(transform(filter({rules}, _rule -> {matches}), _rule -> coalesce(_rule.group_label, {text})), 0)"

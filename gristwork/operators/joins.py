@@ -46,9 +46,14 @@ class Lookup:
         """Measure a table by scanning it."""
         return cls(table, *table.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first())
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.value_bytes + self.rows * ROW_OVERHEAD_BYTES <= broadcast_bytes(self.table.sparkSession)
+
     def join(self, frame: DataFrame, key: str) -> DataFrame:
         """Left-join the table to ``frame``: by broadcast if it is small enough, else by a salted shuffle."""
-        if self.value_bytes + self.rows * ROW_OVERHEAD_BYTES <= broadcast_bytes(frame.sparkSession):
+        if self.is_small:
             return frame.join(F.broadcast(self.table), key, "left")
         if frame.isStreaming:
             # The size of a micro-batch already bounds the rows of any key.

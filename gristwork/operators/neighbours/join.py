@@ -75,7 +75,8 @@ def nearest_others(points: DataFrame, k: int, metrics: Sequence[str] = (EUCLIDEA
 
 def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     """Of identical vectors only the ``k`` smallest ids can be neighbours. Spark applies this limit before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    # The leading hash lets the sort tell vectors apart without comparing them.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
     return pool.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from gristwork.operators.arrays import to_matrix
 from gristwork.operators.series.linear import coefficients, lagged, triangular_factor, unroll
 from gristwork.operators.series.table import Block, Series
 from gristwork.runtime import materialize
@@ -38,38 +37,49 @@ def autoregression_residuals(series: Series, column: str, order: int) -> Series:
     return series.join(models).with_window(residual, order).without_first(order).drop("weights")
 
 
-def vector_autoregression(series: Series, columns: Sequence[str], lag: int) -> Series:
-    """Add ``predictions``, one per column, that forecast the test span from the end of train; null in train.
+def vector_autoregression(series: Series, columns: Sequence[str], lags: Sequence[int]) -> Series:
+    """Add ``predictions``, one per lag and then column, that forecast the test span from the end of train.
 
-    Each column is regressed on a constant and the last ``lag`` points of all. Series with a singular fit are dropped.
+    Each column is regressed on a constant and the last ``lag`` points of all. Predictions are null in train and for
+    a singular fit, and series without any regular fit are dropped.
     """
-    width, memory = len(columns), lag * len(columns)
+    width = len(columns)
+    summary_sizes = [lag * width + (lag * width + 1 + width) ** 2 for lag in lags]
 
     def summarise(block: Block) -> np.ndarray:
-        recent = lagged(block.values, lag, block.borrowed).reshape(-1, width + memory)
-        design = np.column_stack([recent[:, width:], np.ones(len(recent)), recent[:, :width]])
-        return np.append(block.last_points(lag)[::-1], design.T @ design)
+        parts = []
+        for lag in lags:
+            recent = lagged(block.values, lag, block.borrowed).reshape(-1, (lag + 1) * width)
+            design = np.column_stack([recent[:, width:], np.ones(len(recent)), recent[:, :width]])
+            parts.append(np.append(block.last_points(lag)[::-1], design.T @ design))
+        return np.concatenate(parts)
 
     def solve(_: int, sums: np.ndarray) -> list[dict]:
-        weights = coefficients(sums[memory:].reshape(memory + 1 + width, -1), memory + 1)
-        return [] if weights is None else [{"weights": weights.T.ravel(), "state": np.append(sums[:memory], 1)}]
-
-    def forecast(block: Block, model: pa.Table) -> np.ndarray:
-        # The state is the last points, newest first, and then a 1 that carries the constant.
-        transition = np.eye(memory + 1, k=-width)
-        transition[:width], transition[-1] = to_matrix(model["weights"]).reshape(width, -1), np.eye(memory + 1)[-1]
-        predictions = np.full((len(block.values), width), np.nan)
-        if (first := max(block.start, block.n_train)) < block.end:
-            with np.errstate(all="ignore"):
-                path = unroll(transition, to_matrix(model["state"])[0], first - block.n_train, block.end - first, width)
-            predictions[first - block.start :] = path
-        return predictions
+        models = []
+        for place, (lag, own) in enumerate(zip(lags, np.split(sums, np.cumsum(summary_sizes)))):
+            # The state is the last points, newest first, and then a 1 that carries the constant.
+            state = np.append(own[: lag * width], 1)
+            weights = coefficients(own[lag * width :].reshape(len(state) + width, -1), len(state))
+            if weights is not None:
+                models.append({"place": place, "weights": weights.T.ravel(), "state": state})
+        return models
+
+    def forecast(block: Block, models: pa.Table) -> np.ndarray:
+        predictions = np.full((len(block.values), len(lags), width), np.nan)
+        first = max(block.start, block.n_train)
+        for model in models.to_pylist() if first < block.end else ():
+            state = np.array(model["state"])
+            transition = np.eye(len(state), k=-width)
+            transition[:width], transition[-1] = np.reshape(model["weights"], (width, -1)), np.eye(len(state))[-1]
+            path = unroll(transition, state, first - block.n_train, block.end - first, width)
+            predictions[first - block.start :, model["place"]] = path
+        return predictions.reshape(len(predictions), -1)
 
     # Measuring from a train value keeps the cross-products small, and a constant column exactly 0.
     origins = {f"origin_{place}": f"min(IF(t < n_train, {name}, NULL))" for place, name in enumerate(columns)}
     shifted = {f"shifted_{place}": f"{name} - origin_{place}" for place, name in enumerate(columns)}
     series = series.with_totals(**origins).with_columns(**shifted).materialized()
-    models = series.fit(list(shifted), summarise, solve, "weights array<double>, state array<double>", lag)
+    models = series.fit(list(shifted), summarise, solve, "place int, weights array<double>, state array<double>", max(lags))
     predicted = series.predict(list(shifted), forecast, 0, materialize(models))
-    restored = predicted.with_columns(predictions=f"zip_with(predictions, array({', '.join(origins)}), (a, b) -> a + b)")
-    return restored.drop(*origins, *shifted)
+    restored = f"transform(predictions, (one, at) -> one + array({', '.join(origins)})[at % {width}])"
+    return predicted.with_columns(predictions=restored).drop(*origins, *shifted)

@@ -35,9 +35,10 @@ def unroll(transition: np.ndarray, state: np.ndarray, skipped: int, steps: int,
 
     The ``skipped`` steps before them are jumped by a matrix power, so each block forecasts only its own stretch.
     """
-    state = np.linalg.matrix_power(transition, skipped) @ state[..., None]
-    path = np.empty((steps, *state.shape[:-2], outputs))
-    for step in range(steps):
-        state = transition @ state
-        path[step] = state[..., :outputs, 0]
+    path = np.empty((steps, *state.shape[:-1], outputs))
+    with np.errstate(all="ignore"):
+        state = np.linalg.matrix_power(transition, skipped) @ state[..., None]
+        for step in range(steps):
+            state = transition @ state
+            path[step] = state[..., :outputs, 0]
     return path

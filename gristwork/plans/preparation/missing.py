@@ -49,6 +49,12 @@ def impute_mean_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return Filler.of_means_and_modes(accidents, accidents.drop("crash_id", "crash_date").columns)(accidents)
 
 
+def impute_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps of accident features with -1 or NA, for models that should see that a value was missing."""
+    accidents = read_table(spark, data_dir, "accidents")
+    return Filler.of_markers(accidents, accidents.drop("crash_id", "crash_date", "crash_type").columns)(accidents)
+
+
 def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill and standardise the accident features of both splits with statistics learned from train alone."""
     return standardised(mode_filled(crash_pair(spark, data_dir), otherwise=None)).stacked()

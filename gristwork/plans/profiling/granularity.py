@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristwork.functions.dates import day_first_date, month_first_timestamp
-from gristwork.operators.hierarchy import date_part_counts, level_counts
+from gristwork.functions.dates import clock_minutes, day_first_date, month_first_timestamp
+from gristwork.operators.hierarchy import (
+    DAY_OF_MONTH_LEVELS,
+    DAY_OF_WEEK_LEVELS,
+    HOUR_LEVELS,
+    MONTH_LEVELS,
+    date_part_counts,
+    level_counts,
+    with_date_parts,
+    with_levels,
+)
 from gristwork.plans.profiling.variables import per_table
+from gristwork.runtime import spread
 from gristwork.sources.outputs import Outputs
 from gristwork.sources.settings import read_hierarchies
 from gristwork.sources.tables import read_table
@@ -29,6 +39,24 @@ def date_granularity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(spark, data_dir, dates, lambda name, table: date_part_counts(table, dates[name]))
 
 
+def accident_level_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every accident at each level of ``hierarchy_rules``, so that a coarser level can stand in for a column."""
+    hierarchies = read_hierarchies(spark, data_dir, "accidents")
+    accidents = read_table(spark, data_dir, "accidents").select("crash_id", *hierarchies)
+    return with_levels(spread(accidents), hierarchies).drop(*hierarchies)
+
+
+def flight_calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every flight the parts of its parsed date and its planned hour, with their built-in coarser levels."""
+    date = day_first_date(F.col("flight_date"))
+    flights = read_table(spark, data_dir, "flights").select(
+        "flight_id", date.alias("date"), F.floor(clock_minutes(F.col("crs_dep_time")) / 60).alias("hour")
+    )
+    parts = with_date_parts(spread(flights), ["date"]).withColumn("weekday", F.weekday("date") + 1)
+    levels = {"date_month": MONTH_LEVELS, "date_day": DAY_OF_MONTH_LEVELS, "weekday": DAY_OF_WEEK_LEVELS, "hour": HOUR_LEVELS}
+    return with_levels(parts, levels)
+
+
 def _granularity_report(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> DataFrame:
     counts = level_counts(read_table(spark, data_dir, name), read_hierarchies(spark, data_dir, name))
     return Outputs.of(spark, out_dir, f"{name}_granularity").write("counts", counts)

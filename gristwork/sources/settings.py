@@ -33,7 +33,8 @@ def read_hierarchies(spark: SparkSession, data_dir: str, table_name: str) -> Hie
     """The ordered rules of every level of every column of one table."""
     table = read_table(spark, data_dir, "hierarchy_rules").where(F.col("table_name") == table_name)
     hierarchies: dict[str, dict[str, list[Rule]]] = defaultdict(lambda: defaultdict(list))
-    for row in sorted(collect_bounded(table, MAX_SETTINGS_ROWS, "hierarchy rules"), key=lambda row: row.rule_rank):
+    rows = collect_bounded(table, MAX_SETTINGS_ROWS, "hierarchy rules")
+    for row in sorted(rows, key=lambda row: (row.column_name, row.level_name, row.rule_rank)):
         rule = Rule(**{field.name: row[field.name] for field in fields(Rule)})
         hierarchies[row.column_name][row.level_name].append(rule)
     return hierarchies

@@ -22,10 +22,10 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
 
 def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float = 1e-9) -> None:
     """Both tables have the same columns and rows, with doubles equal within a relative or absolute tolerance."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not expected:
         return
-    assert list(actual[0]) == list(expected[0])
+    assert list(actual[0]) == list(expected[0]), f"Columns {list(actual[0])} instead of {list(expected[0])}"
     exact = [name for name in expected[0] if not any(isinstance(row[name], float | list) for row in actual + expected)]
 
     def order(row: dict) -> list[str]:
