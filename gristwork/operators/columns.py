@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
 from gristwork.functions.sql import literal, quoted
 from gristwork.functions.text import UNKNOWN
@@ -57,6 +57,12 @@ def rewrite(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return frame.selectExpr(*(f"{expression} AS {quoted(name)}" for name, expression in every.items()))
 
 
+def nan_as_null(frame: DataFrame) -> DataFrame:
+    """Turn NaN into null. Operators take only null for missing, so apply this to tables that come from pandas."""
+    floats = columns_of(frame, FloatType, DoubleType)
+    return rewrite(frame, {name: f"nanvl({quoted(name)}, NULL)" for name in floats})
+
+
 def select_numeric(frame: DataFrame) -> DataFrame:
     """Only the number columns; booleans are not numbers."""
     return pick(frame, columns_of(frame, NumericType))

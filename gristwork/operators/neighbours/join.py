@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gristwork.functions.sql import literal
 from gristwork.functions.text import given_code
@@ -50,7 +51,7 @@ def nearest_neighbours(
     if unknown := set(metrics) - {*METRICS, PARTIAL_EUCLIDEAN}:
         raise ValueError(f"Unknown metrics: {', '.join(sorted(unknown))}")
     spark = queries.sparkSession
-    pool = pool.selectExpr("bigint(id) AS id", "bigint(label) AS label", "vector")
+    pool = pool.selectExpr("bigint(id) AS id", "bigint(label) AS label", "CAST(vector AS array<double>) AS vector")
     n_queries, (n_pool, width) = concurrently(spark, queries.count, pool.selectExpr("count(*)", "max(size(vector))").first)
     asked = queries.withColumn("metric", F.explode(F.expr(literal(metrics)))).withColumns(
         {"needs": F.lit(-1) if needs is None else needs, "radius": F.lit(math.inf), "reach": F.lit(1.0)}
@@ -240,6 +241,6 @@ def _runs(keys: pa.Table, size: int) -> Iterator[tuple[tuple, np.ndarray]]:
             yield key, rows
 
 
-def _answer_schema(asked: DataFrame) -> str:
-    carried = asked.drop(*_SEARCH_INPUTS).schema.toNullable().toDDL()
-    return f"{carried}, neighbours array<struct<distance: double, id: bigint, label: bigint>>"
+def _answer_schema(asked: DataFrame) -> StructType:
+    neighbours = F.lit(None).cast("array<struct<distance: double, id: bigint, label: bigint>>")
+    return asked.drop(*_SEARCH_INPUTS).withColumn("neighbours", neighbours).schema

@@ -215,7 +215,7 @@ class Series:
         With ``models``, a result of ``fit``, it also gets the rows of the block's series; series without any go.
         """
         names, block_rows = self.frame.columns, self.layout.block_rows
-        schema = f"{self.frame.schema.toNullable().toDDL()}, predictions array<double>"
+        schema = self.frame.withColumn("predictions", F.lit(None).cast("array<double>")).schema
 
         def with_predictions(points: pa.Table, model: pa.Table | None) -> pa.Table:
             own, matrix = points.slice(0, 0), np.empty((0, 0))

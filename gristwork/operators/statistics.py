@@ -44,8 +44,8 @@ class Moments:
 
 
 def column_moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
-    """The moments and range of each column, from one scan."""
-    cells = melt(frame, columns, as_type="double").where("value IS NOT NULL")
+    """The moments and range of each column, from one scan. NaN counts as missing."""
+    cells = melt(frame, columns, as_type="double").dropna(subset="value")
     summary = cells.groupBy("position").agg(*(stat("value") for stat in (F.count, F.avg, F.var_pop, F.min, F.max)))
     # A summed mean can miss a constant column's only value by a rounding error.
     found = {

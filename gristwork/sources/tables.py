@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from gristwork.functions.sql import literal, quoted
 from gristwork.functions.text import DECIMAL, INTEGER
+from gristwork.operators.datasets import TEST, TRAIN, TrainTest
 from gristwork.runtime import materialize
 from gristwork.sources.paths import exists
 from gristwork.sources.schemas import DECLARED
@@ -56,6 +57,12 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, separato
     return text.selectExpr(*(f"{_converted(quoted(name), types[name])} AS {quoted(name)}" for name in text.columns))
 
 
+def read_pair(spark: SparkSession, folder: str, key: str, target: str) -> TrainTest:
+    """Read the ``train`` and ``test`` that a job has stored as CSV in ``folder``."""
+    train = read_csv(spark, f"{folder}/{TRAIN}")
+    return TrainTest.of(train, read_csv(spark, f"{folder}/{TEST}", train.schema.toDDL()), key, target)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
     """Read a Parquet table as a stream with its declared schema, about ``batch_bytes`` of new files at a time."""
     if not exists(spark, f"{data_dir}/{name}.parquet"):
