@@ -37,7 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.split("\n\n")[0].replace("%", "%%"), description=purpose)
-        command.add_argument("--data-dir", required=True, help="folder with the input tables, as NAME.parquet or NAME.csv")
+        command.add_argument(
+            "--data-dir", required=True, help="folder with the input tables, as NAME.parquet or NAME.csv"
+        )
         command.add_argument("--out-dir", help="folder for the outputs (default: a new one under spark.checkpoint.dir)")
         command.add_argument("--master", help="Spark master (default: that of spark-submit, or else local)")
         _add_parameters(command, job)

@@ -20,7 +20,9 @@ SPLIT = "split_name"
 def as_points(frame: DataFrame, key: str, features: Sequence[str], target: str) -> DataFrame:
     """The ``id``, whole-number ``label`` and feature ``vector`` of each row."""
     return frame.select(
-        F.expr(f"{quoted(key)} AS id"), F.expr(f"bigint({quoted(target)}) AS label"), vector_of(features).alias("vector")
+        F.expr(f"{quoted(key)} AS id"), F.expr(
+            f"bigint({quoted(target)}) AS label"
+        ), vector_of(features).alias("vector")
     )
 
 
@@ -81,7 +83,9 @@ class TrainTest:
     def stacked(self) -> DataFrame:
         """One table with a ``split_name`` after the key."""
         rest = [quoted(name) for name in self.train.columns if name != self.key]
-        return stack(side.selectExpr(quoted(self.key), f"'{name}' AS {SPLIT}", *rest) for name, side in self.sides.items())
+        return stack(
+            side.selectExpr(quoted(self.key), f"'{name}' AS {SPLIT}", *rest) for name, side in self.sides.items()
+        )
 
     def points(self, *splits: str) -> DataFrame:
         """The named sides as ``id``, ``label``, ``vector`` and ``split_name``."""

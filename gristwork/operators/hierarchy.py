@@ -102,7 +102,9 @@ def level_counts(frame: DataFrame, hierarchies: Hierarchies) -> DataFrame:
     """
     require_columns(frame, hierarchies)
     if not hierarchies:
-        return local_table(frame.sparkSession, [], "column_name string, level_name string, group_label string, n bigint")
+        return local_table(
+            frame.sparkSession, [], "column_name string, level_name string, group_label string, n bigint"
+        )
 
     with_raw = {column: {RAW_LEVEL: [Rule()], **levels} for column, levels in hierarchies.items()}
     levels = _constant(with_raw, f"map<string, map<string, {_RULES_TYPE}>>")

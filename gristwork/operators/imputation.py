@@ -33,7 +33,9 @@ class Filler:
     @classmethod
     def of_markers(cls, frame: DataFrame, columns: Sequence[str]) -> Filler:
         """-1 for numbers, NA for texts and false for booleans."""
-        return cls({name: marker for kind, marker in MARKERS.items() for name in columns_of(frame, kind) if name in columns})
+        return cls(
+            {name: marker for kind, marker in MARKERS.items() for name in columns_of(frame, kind) if name in columns}
+        )
 
     @classmethod
     def of_modes(cls, frame: DataFrame, columns: Sequence[str], otherwise: Any = None) -> Filler:
@@ -95,6 +97,8 @@ def neighbour_fills(frame: DataFrame, key: str, columns: Sequence[str], k: int =
 
 def apply_fills(frame: DataFrame, key: str, columns: Sequence[str], fills: DataFrame) -> DataFrame:
     """Write the result of ``neighbour_fills`` into the table's gaps."""
-    per_row = fills.groupBy(quoted(key)).agg(F.expr("map_from_entries(collect_list(struct(feature, filled))) AS _fills"))
+    per_row = fills.groupBy(quoted(key)).agg(
+        F.expr("map_from_entries(collect_list(struct(feature, filled))) AS _fills")
+    )
     filled = {name: f"coalesce({quoted(name)}, _fills[{literal(name)}])" for name in columns}
     return rewrite(frame.join(per_row, key, "left"), filled).drop("_fills")

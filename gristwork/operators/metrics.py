@@ -55,7 +55,9 @@ def class_scores(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
         group = Window.partitionBy(*by)
         return share(F.sum(amount).over(group), F.sum(support).over(group))
 
-    means = {f"weighted_{name}": per_row(hits if name == "recall" else score * support) for name, score in scores.items()}
+    means = {
+        f"weighted_{name}": per_row(hits if name == "recall" else score * support) for name, score in scores.items()
+    }
     return classes.withColumns({**scores, "accuracy": per_row(hits), **means}).drop("called", "hits")
 
 

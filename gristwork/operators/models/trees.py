@@ -97,7 +97,9 @@ def fit_tree(examples: DataFrame, criterion: str, depth: int) -> DecisionTreeCla
     return DecisionTreeClassifier(impurity=criterion, maxDepth=depth, seed=SEED).fit(examples)
 
 
-def fit_forest(examples: DataFrame, depth: int, feature_pct: int, n_trees: int) -> list[RandomForestClassificationModel]:
+def fit_forest(
+    examples: DataFrame, depth: int, feature_pct: int, n_trees: int
+) -> list[RandomForestClassificationModel]:
     """Grow a forest as a list of groves. Each split is offered ``feature_pct`` percent of the features."""
 
     def grow(grove: int) -> RandomForestClassificationModel:
@@ -129,8 +131,8 @@ def node_table(spark: SparkSession, model: MLWritable, value: str = "impuritySta
     folder = fresh_folder(spark, "trees")
     model.write().save(folder)
     stored = spark.read.parquet(f"{folder}/data")
-    nodes = stored.selectExpr("treeID", "nodeData.*") if "treeID" in stored.columns else stored.selectExpr("0 treeID", "*")
-    return nodes.selectExpr(
+    flattened = ("treeID", "nodeData.*") if "treeID" in stored.columns else ("0 AS treeID", "*")
+    return stored.selectExpr(*flattened).selectExpr(
         f"treeID + {first_tree} AS tree",
         "id AS node",
         "split.featureIndex AS feature",
@@ -151,7 +153,9 @@ def tree_trials(data: TrainTest, depths: Sequence[int] = DEPTHS, splits: Sequenc
     return _trials(data, splits, grow, CRITERIA, depths, [1], grid(criterion=CRITERIA, max_depth=depths))
 
 
-def forest_trials(data: TrainTest, depths: Sequence[int], feature_pcts: Sequence[int], sizes: Sequence[int]) -> list[Trial]:
+def forest_trials(
+    data: TrainTest, depths: Sequence[int], feature_pcts: Sequence[int], sizes: Sequence[int]
+) -> list[Trial]:
     """One trial per ``max_depth``, ``feature_pct`` and ``n_trees``. Trees vote with their leaves' class shares."""
     examples = training_set(data.points(TRAIN))
     shares = "transform(impurityStats, n -> n / greatest(aggregate(impurityStats, 0D, (a, b) -> a + b), 1))"

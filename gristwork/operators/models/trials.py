@@ -64,7 +64,9 @@ class Confusion:
     def weighted(self) -> dict[str, float]:
         """Accuracy, and the precision, recall and F1 of the classes averaged by their support."""
         classes = [self.binary(label) for label in self.classes]
-        means = {name: _share(sum(one[name] * one["support"] for one in classes), self.n) for name in ("precision", "f1")}
+        means = {
+            name: _share(sum(one[name] * one["support"] for one in classes), self.n) for name in ("precision", "f1")
+        }
         return {"accuracy": self.accuracy, "recall": self.accuracy, **means}
 
     def matrix(self) -> list[dict[str, int]]:
@@ -97,7 +99,9 @@ def count_outcomes(predicted: DataFrame, settings: Sequence[Mapping[str, Any]],
     cells: dict[tuple[int, str], dict] = defaultdict(dict)
     for index, split, actual, prediction, n in collect_bounded(counts, MAX_OUTCOME_CELLS, "confusion cells"):
         cells[index, split][actual, prediction] = n
-    return [Trial(one, Confusion(cells[index, TRAIN]), Confusion(cells[index, TEST])) for index, one in enumerate(settings)]
+    return [
+        Trial(one, Confusion(cells[index, TRAIN]), Confusion(cells[index, TEST])) for index, one in enumerate(settings)
+    ]
 
 
 def leader(scores: Iterable[float | None], margin: float = IMPROVEMENT, floor: float = -math.inf) -> int | None:

@@ -3,4 +3,12 @@
 from gristwork.operators.neighbours.distances import CHEBYSHEV, EUCLIDEAN, MANHATTAN, METRICS, PARTIAL_EUCLIDEAN
 from gristwork.operators.neighbours.join import nearest_neighbours, nearest_others
 
-__all__ = ["CHEBYSHEV", "EUCLIDEAN", "MANHATTAN", "METRICS", "PARTIAL_EUCLIDEAN", "nearest_neighbours", "nearest_others"]
+__all__ = [
+    "CHEBYSHEV",
+    "EUCLIDEAN",
+    "MANHATTAN",
+    "METRICS",
+    "PARTIAL_EUCLIDEAN",
+    "nearest_neighbours",
+    "nearest_others",
+]

@@ -52,7 +52,9 @@ def nearest_neighbours(
         raise ValueError(f"Unknown metrics: {', '.join(sorted(unknown))}")
     spark = queries.sparkSession
     pool = pool.selectExpr("bigint(id) AS id", "bigint(label) AS label", "CAST(vector AS array<double>) AS vector")
-    n_queries, (n_pool, width) = concurrently(spark, queries.count, pool.selectExpr("count(*)", "max(size(vector))").first)
+    n_queries, (n_pool, width) = concurrently(
+        spark, queries.count, pool.selectExpr("count(*)", "max(size(vector))").first
+    )
     asked = queries.withColumn("metric", F.explode(F.expr(literal(metrics)))).withColumns(
         {"needs": F.lit(-1) if needs is None else needs, "radius": F.lit(math.inf), "reach": F.lit(1.0)}
     )
@@ -69,13 +71,13 @@ def nearest_neighbours(
 
 
 def nearest_others(points: DataFrame, k: int, metrics: Sequence[str] = (EUCLIDEAN,)) -> DataFrame:
-    """``nearest_neighbours`` of the points among themselves. A copy under another id is a neighbour; the point is not."""
+    """Each point's nearest other points. A copy under another id counts as one."""
     found = nearest_neighbours(points, points, k + 1, metrics)
     return found.withColumn("neighbours", F.expr(f"slice(filter(neighbours, other -> other.id <> id), 1, {k})"))
 
 
 def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
-    """Of identical vectors only the ``k`` smallest ids can be neighbours. Spark applies this limit before the shuffle."""
+    """Of identical vectors only the ``k`` smallest ids can be neighbours. Spark limits them before the shuffle."""
     # The leading hash lets the sort tell vectors apart without comparing them.
     place = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
     return pool.withColumn("place", place).where(F.col("place") <= k).drop("place")
@@ -156,7 +158,9 @@ class _CellSearch:
             .withColumn("place", F.row_number().over(nearness))
             .where(F.col("place") <= self.k)
             .groupBy("query_no")
-            .agg(F.expr("array_sort(collect_list(struct(place, struct(distance, id, label) AS one))).one AS neighbours"))
+            .agg(
+                F.expr("array_sort(collect_list(struct(place, struct(distance, id, label) AS one))).one AS neighbours")
+            )
         )
         answered = homed.drop("shard", *_SEARCH_INPUTS).join(merged, "query_no", "left").drop("query_no")
         return answered.withColumn("neighbours", F.coalesce("neighbours", F.array()))

@@ -32,6 +32,9 @@ class _Span:
     def end(self) -> int:
         return self.start + self.values + self.with_null - self.skipped
 
+    def flag_name(self) -> str:
+        return f"{literal(self.column)} || '_' || coalesce(string({quoted(self.column)}), '{NULL_NAME}')"
+
     def flag_of(self, rank: str) -> str:
         rank = f"coalesce({rank}, {self.values})" if self.with_null else rank
         return f"IF({rank} >= {self.skipped}, bigint({rank} + {literal(self.start - self.skipped)}), NULL)"
@@ -69,10 +72,7 @@ class OneHot:
         copied = rewrite(frame, {rank: quoted(span.column) for rank, span in ranked.items()})
         coded = self.ranks.encode(copied, {rank: span.column for rank, span in ranked.items()})
         flags = [span.flag_of(rank) for rank, span in ranked.items()]
-        names = [
-            f"nvl2({flag}, {literal(span.column + '_')} || coalesce(string({quoted(span.column)}), '{NULL_NAME}'), NULL)"
-            for flag, span in zip(flags, self.spans)
-        ]
+        names = [f"nvl2({flag}, {span.flag_name()}, NULL)" for flag, span in zip(flags, self.spans)]
         hot = {
             "hot_indices": f"CAST(array_compact(array({', '.join(flags)})) AS array<bigint>)",
             "hot_names": f"CAST(array_compact(array({', '.join(names)})) AS array<string>)",

@@ -68,7 +68,9 @@ class Lottery:
                     wanted[name] -= count
             if shift == 0 or not wanted:
                 return buckets
-            inside = [f"stratum = {literal(name)} AND shiftright(lot, {shift}) = {one}L" for name, one in buckets.items()]
+            inside = [
+                f"stratum = {literal(name)} AND shiftright(lot, {shift}) = {one}L" for name, one in buckets.items()
+            ]
             fullest = max(histograms[name][bucket] for name, bucket in buckets.items())
             shift = max(shift - _BITS_PER_PASS, 0) if fullest > 2**_BITS_PER_PASS else 0
             histograms = self._histograms(self._lots.where(" OR ".join(inside)), shift)
@@ -109,7 +111,9 @@ def sample_per_class(
 ) -> DataFrame:
     """Sample each listed class by its own number or share of rows."""
     lottery = Lottery(frame, key, target, seed, "sample")
-    return frame.where(lottery.winners({name: _rows_of(size, lottery.sizes.get(name, 0)) for name, size in sizes.items()}))
+    return frame.where(
+        lottery.winners({name: _rows_of(size, lottery.sizes.get(name, 0)) for name, size in sizes.items()})
+    )
 
 
 def shuffle_rows(frame: DataFrame, key: str, name: str, seed: int = SEED) -> DataFrame:

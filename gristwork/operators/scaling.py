@@ -27,7 +27,10 @@ class Scaler:
     def minmax(cls, moments: Mapping[str, Moments]) -> Scaler:
         """The minimum at 0 and the maximum at 1."""
         return cls(
-            {name: (stats.minimum, stats.maximum - stats.minimum if stats.n else None) for name, stats in moments.items()}
+            {
+                name: (stats.minimum, stats.maximum - stats.minimum if stats.n else None)
+                for name, stats in moments.items()
+            }
         )
 
     @classmethod

@@ -47,7 +47,9 @@ def fit_arima(series: Series, column: str, orders: Sequence[Mapping[str, int]])
 
     def solve(n_train: int, sums: np.ndarray) -> list[dict]:
         (mean,), tail, covariances = np.split(sums, [1, 1 + MEMORY])
-        models = [{"candidate": index, **order, "mean": 0.0 if order["d"] else mean} for index, order in enumerate(orders)]
+        models = [
+            {"candidate": index, **order, "mean": 0.0 if order["d"] else mean} for index, order in enumerate(orders)
+        ]
         for d, products in zip(differences, np.split(covariances, len(differences))):
             alike = [model for model in models if model["d"] == d]
             for model, ar, ma in zip(alike, *_whittle_fit(products, alike)):
@@ -148,14 +150,17 @@ def _whittle_fit(products: np.ndarray, orders: Sequence[Mapping]) -> tuple[np.nd
     weights, damping = np.zeros(free.shape), np.full(len(orders), 1e-9)
     for step in range(FIT_STEPS):
         left, moving_average = residuals(weights)
-        slopes = np.hstack([(amplitude / moving_average)[:, None] * delays[:p], (left / moving_average)[:, None] * delays[p:]])
+        slopes = np.hstack(
+            [(amplitude / moving_average)[:, None] * delays[:p], (left / moving_average)[:, None] * delays[p:]]
+        )
         # The first step moves only the AR part, for which it is exact; the MA part can then only improve on it.
         moving = free & ((np.arange(p + q) < p) | (step > 0))
         slopes = slopes.view(float)
         curvature = slopes @ slopes.transpose(0, 2, 1) * moving[:, :, None] * moving[:, None, :]
         loss = np.square(left.view(float)).sum(axis=1)
         curvature += np.eye(p + q) * (damping * loss + 1e-14)[:, None, None]
-        tried = weights + np.linalg.solve(curvature, slopes @ left.view(float)[:, :, None] * moving[:, :, None])[:, :, 0]
+        descent = slopes @ left.view(float)[:, :, None] * moving[:, :, None]
+        tried = weights + np.linalg.solve(curvature, descent)[:, :, 0]
         tried = np.hstack([_within(tried[:, :p], AR_RADIUS), -_within(-tried[:, p:], MA_RADIUS)])
         better = np.square(residuals(tried)[0].view(float)).sum(axis=1) < loss
         weights[better] = tried[better]

@@ -79,7 +79,9 @@ def vector_autoregression(series: Series, columns: Sequence[str], lags: Sequence
     origins = {f"origin_{place}": f"min(IF(t < n_train, {name}, NULL))" for place, name in enumerate(columns)}
     shifted = {f"shifted_{place}": f"{name} - origin_{place}" for place, name in enumerate(columns)}
     series = series.with_totals(**origins).with_columns(**shifted).materialized()
-    models = series.fit(list(shifted), summarise, solve, "place int, weights array<double>, state array<double>", max(lags))
+    models = series.fit(
+        list(shifted), summarise, solve, "place int, weights array<double>, state array<double>", max(lags)
+    )
     predicted = series.predict(list(shifted), forecast, 0, materialize(models))
     restored = f"transform(predictions, (one, at) -> one + array({', '.join(origins)})[at % {width}])"
     return predicted.with_columns(predictions=restored).drop(*origins, *shifted)

@@ -106,7 +106,9 @@ class Series:
         frame = materialize(frame.withColumn("_stretch", F.expr(f"floor(unix_date(date({time})) / {_STRETCH_DAYS})")))
         stretches = frame.groupBy(*keys, "_stretch").agg(F.count("*").alias("_size"))
         so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_stretch"))
-        stretches = stretches.withColumns({"t": so_far - F.col("_size"), "n": F.sum("_size").over(Window.partitionBy(*keys))})
+        stretches = stretches.withColumns(
+            {"t": so_far - F.col("_size"), "n": F.sum("_size").over(Window.partitionBy(*keys))}
+        )
         place = F.row_number().over(Window.partitionBy(*keys, "_stretch").orderBy(time))
         numbered = frame.join(stretches, [*keys, "_stretch"]).withColumn("t", F.col("t") + place - 1)
         return cls(numbered.drop("_stretch", "_size"), tuple(keys), layout)
@@ -156,9 +158,13 @@ class Series:
         """Add SQL aggregate calls over each series, or over its points with equal non-null ``by`` values."""
         if not self.layout.block_rows:
             group = Window.partitionBy(*self.keys, *by)
-            return self.map(lambda frame: frame.withColumns({name: F.expr(call).over(group) for name, call in aggregates.items()}))
+            return self.map(
+                lambda frame: frame.withColumns({name: F.expr(call).over(group) for name, call in aggregates.items()})
+            )
         series = self.materialized()
-        totals = series.frame.groupBy(*self.keys, "n", *by).agg(*(F.expr(call).alias(name) for name, call in aggregates.items()))
+        totals = series.frame.groupBy(*self.keys, "n", *by).agg(
+            *(F.expr(call).alias(name) for name, call in aggregates.items())
+        )
         return series.join(totals, by)
 
     def join(self, table: DataFrame, by: Sequence[str] = ()) -> Series:
@@ -229,7 +235,9 @@ class Series:
         blocks = self._grouped(self._padded(before, 0))
         if models is None:
             return replace(self, frame=blocks.applyInArrow(lambda points: with_predictions(points, None), schema))
-        return replace(self, frame=blocks.cogroup(self._grouped(self._per_block(models))).applyInArrow(with_predictions, schema))
+        return replace(
+            self, frame=blocks.cogroup(self._grouped(self._per_block(models))).applyInArrow(with_predictions, schema)
+        )
 
     @property
     def _groups(self) -> tuple[str, ...]:

@@ -17,14 +17,17 @@ PERIOD = "period_start"
 
 def resample(frame: DataFrame, keys: Sequence[str], time: str, grains: Sequence[str], **aggregates: str) -> DataFrame:
     """Aggregate per ``grain`` and ``period_start``, all grains in one pass. Empty periods are not made."""
-    periods = (F.struct(F.lit(grain).alias("grain"), period_start(F.col(time), grain).alias(PERIOD)) for grain in grains)
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), period_start(F.col(time), grain).alias(PERIOD)) for grain in grains
+    )
     return frame.select("*", F.inline(F.array(*periods))).groupBy(*keys, "grain", PERIOD).agg(*_named(aggregates))
 
 
 def aggregate_runs(series: Series, sizes: Sequence[int], **aggregates: str) -> DataFrame:
     """Aggregate each run of ``block_size`` consecutive points, numbered by ``block_no``. A short last run stays."""
     sized = series.frame.withColumn("block_size", F.explode(F.expr(literal(sizes))))
-    return sized.groupBy(*series.keys, "block_size", F.expr("t div block_size").alias("block_no")).agg(*_named(aggregates))
+    runs = sized.groupBy(*series.keys, "block_size", F.expr("t div block_size").alias("block_no"))
+    return runs.agg(*_named(aggregates))
 
 
 def trailing_sum(column: str, size: int, window: WindowSpec) -> Column:
@@ -65,13 +68,16 @@ def standardised(series: Series, column: str, name: str) -> Series:
     """Add the column in population deviations from its series' train mean; 0 if train is empty or constant."""
     train = f"IF(t < n_train, {column}, NULL)"
     moments = series.with_totals(_mean=f"avg({train})", _deviation=f"stddev_pop({train})")
-    return moments.with_columns(**{name: f"IF(_deviation > 0, ({column} - _mean) / _deviation, 0)"}).drop("_mean", "_deviation")
+    scaled = moments.with_columns(**{name: f"IF(_deviation > 0, ({column} - _mean) / _deviation, 0)"})
+    return scaled.drop("_mean", "_deviation")
 
 
 def training_windows(series: Series, value: Column, sizes: Sequence[int]) -> DataFrame:
     """Each point once per ``window_size``, with that many earlier non-null values of its split as ``inputs``."""
     longest = max(sizes)
-    history = series.with_window(lambda window: {"inputs": F.collect_list(value).over(window.rowsBetween(-longest, -1))}, longest)
+    history = series.with_window(
+        lambda window: {"inputs": F.collect_list(value).over(window.rowsBetween(-longest, -1))}, longest
+    )
     sized = history.frame.withColumn("window_size", F.explode(F.expr(literal(sizes))))
     complete = sized.where("IF(t < n_train, t, t - n_train) >= window_size")
     return complete.withColumn("inputs", F.expr("slice(inputs, -int(window_size), int(window_size))"))

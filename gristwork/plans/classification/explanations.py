@@ -16,7 +16,9 @@ from gristwork.runtime import concurrently, local_table
 
 LOGISTIC_ITERATIONS = 500
 REPORTED_TREE_DEPTH = 16
-NODE_REPORT_SCHEMA = "node_path string, feature string, threshold double, n bigint, n_cancelled bigint, predicted bigint, gini double"
+NODE_REPORT_SCHEMA = """
+    node_path string, feature string, threshold double, n bigint, n_cancelled bigint, predicted bigint, gini double
+"""
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +64,14 @@ def coefficient_table(data: TrainTest, fit: LogisticFit) -> DataFrame:
     """Each feature's weight for the last class, ranked by size."""
     weights = dict(zip(data.features, fit.coefficients[-1]))
     rows = [row | {"coefficient": weights[row["feature"]]} for row in _ranking(data.features, fit.importances)]
-    return local_table(data.spark, rows, "feature string, coefficient double, importance double, importance_rank bigint")
+    return local_table(
+        data.spark, rows, "feature string, coefficient double, importance double, importance_rank bigint"
+    )
 
 
 def _ranking(features: Sequence[str], importances: Iterable[float]) -> list[dict]:
     scores = dict(zip(features, importances))
-    return [{"feature": name, "importance": scores[name], "importance_rank": rank} for rank, name in enumerate(ranked(scores), 1)]
+    return [
+        {"feature": name, "importance": scores[name], "importance_rank": rank}
+        for rank, name in enumerate(ranked(scores), 1)
+    ]

@@ -37,7 +37,13 @@ def _sweep(data: TrainTest, kept: Mapping[int, Sequence[str]]) -> DataFrame:
     probed = dict(zip(selections, map_concurrently(data.spark, Probes(), map(data.keep, selections))))
     rows = [
         {"threshold_pct": percent, "n_features": len(features)}
-        | {f"{probe}_accuracy": one.test.accuracy for probe, one in probed[tuple(features)].verdicts.items() if features}
+        | {
+            f"{probe}_accuracy": one.test.accuracy
+            for probe, one in probed[tuple(features)].verdicts.items()
+            if features
+        }
         for percent, features in kept.items()
     ]
-    return local_table(data.spark, rows, "threshold_pct bigint, n_features bigint, nb_accuracy double, knn_accuracy double")
+    return local_table(
+        data.spark, rows, "threshold_pct bigint, n_features bigint, nb_accuracy double, knn_accuracy double"
+    )

@@ -71,21 +71,23 @@ def accident_rate_encode(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: OneHot.fit(accidents, ["weather_condition"]),
         lambda: cycles_up_to_maximum(accidents, CYCLIC),
     )
-    coded = ordinals.encode(rates.encode(spread(accidents), dict(zip(UNORDERED, UNORDERED))), dict(zip(ordered, ordered)))
+    coded = ordinals.encode(
+        rates.encode(spread(accidents), dict(zip(UNORDERED, UNORDERED))), dict(zip(ordered, ordered))
+    )
     encoded = materialize(encode_cycles(_with_epoch_date(weather.transform(coded)), cycles, CIRCLE_DECIMALS))
     Outputs.of(spark, out_dir, "accident_rate_encode").write_all(
         {"fallback_codes": ordinals.entries.where(F.col(NAME).isin(uncovered))},
         csv={"encoded": move_last(weather.as_columns(encoded), "crash_type")},
     )
-    return weather.as_array(encoded, "weather_flags").select(
-        "crash_id", "crash_date", *UNORDERED, *ORDERED, "weather_flags", "num_units", *INJURY_COUNTS, *CIRCLES, "crash_type"
-    )
+    variables = ("crash_date", *UNORDERED, *ORDERED, "weather_flags", "num_units", *INJURY_COUNTS, *CIRCLES)
+    return weather.as_array(encoded, "weather_flags").select("crash_id", *variables, "crash_type")
 
 
 def accident_split_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split accidents 70/30 by time and encode both sides alike for modelling. Stores ``train`` and ``test`` as CSV."""
     encoded = split_and_encode(spark, data_dir)
-    TrainTest.from_split(encoded, "crash_id", "crash_type").write(Outputs.of(spark, out_dir, "accident_split_encode").write_csv)
+    outputs = Outputs.of(spark, out_dir, "accident_split_encode")
+    TrainTest.from_split(encoded, "crash_id", "crash_type").write(outputs.write_csv)
     return encoded
 
 
@@ -97,11 +99,13 @@ def one_hot_with_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     accidents = read_table(spark, data_dir, "accidents").where("crash_type IS NOT NULL")
     categories = columns_of(accidents, StringType, without=["crash_date"])
     one_hot = OneHot.fit(accidents, categories, null_category=True, one_flag_if_binary=True)
-    return one_hot.transform(accidents).selectExpr("crash_id", f"{one_hot.width}L AS n_flags", "hot_indices", "hot_names")
+    return one_hot.transform(accidents).selectExpr(
+        "crash_id", f"{one_hot.width}L AS n_flags", "hot_indices", "hot_names"
+    )
 
 
 def split_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accident's ``split_name``, features and target. Undated ones count as latest; only train is learned from."""
+    """Every accident's ``split_name``, features and target. Undated ones come last; only train is learned from."""
     accidents = read_table(spark, data_dir, "accidents").drop(*ACCIDENT_LEAKS)
     codes = read_code_maps(spark, data_dir)
     coded = encode_keywords(_with_epoch_date(spread(accidents)), "alignment", ALIGNMENT_CODES)

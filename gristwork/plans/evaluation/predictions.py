@@ -37,4 +37,5 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_once(spark: SparkSession, data_dir: str, verdict: str) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_log").select("prediction_id", MODEL, SPLIT, "actual", verdict).distinct()
+    log = read_table(spark, data_dir, "prediction_log")
+    return log.select("prediction_id", MODEL, SPLIT, "actual", verdict).distinct()

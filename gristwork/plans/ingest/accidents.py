@@ -16,7 +16,9 @@ from gristwork.sources.tables import read_table
 VARIABLE_TYPES = {name: data_type for name, data_type in column_types(ACCIDENTS).items() if name != "crash_id"}
 
 
-def accident_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None) -> DataFrame:
+def accident_csv_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Parse accident exports by their own headers, and return every data line with its status and typed values.
 
     The lines come from the table ``accident_lines``, or from the CSV ``files`` themselves. Good lines are stored as

@@ -50,7 +50,9 @@ def flight_downsample_split(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     flights = move_last(read_table(spark, data_dir, "flights").where("cancelled IS NOT NULL"), "cancelled")
     lottery = Lottery(flights, "flight_id", "cancelled")
-    kept_sizes = {cancelled: size if cancelled else round(FLOWN_SHARE * size) for cancelled, size in lottery.sizes.items()}
+    kept_sizes = {
+        cancelled: size if cancelled else round(FLOWN_SHARE * size) for cancelled, size in lottery.sizes.items()
+    }
     train_sizes = proportional_quotas(kept_sizes, TRAIN_SHARE)
     is_kept, is_train = lottery.winners(kept_sizes), lottery.winners(train_sizes)
 

@@ -20,7 +20,8 @@ def flight_scaling(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     measures = columns_of(flights, DoubleType)
     flights, moments = flights.select("flight_id", *measures, "cancelled"), column_moments(flights, measures)
     scaled = {"minmax": Scaler.minmax(moments)(flights), "maxabs": Scaler.maxabs(moments)(flights)}
-    Outputs.of(spark, out_dir, "flight_scaling").write_all(csv={method: spread(table) for method, table in scaled.items()})
-    return stack(
-        table.select("flight_id", F.lit(method).alias("method"), *measures, "cancelled") for method, table in scaled.items()
+    Outputs.of(spark, out_dir, "flight_scaling").write_all(
+        csv={method: spread(table) for method, table in scaled.items()}
     )
+    both = stack(table.withColumn("method", F.lit(method)) for method, table in scaled.items())
+    return both.select("flight_id", "method", *measures, "cancelled")

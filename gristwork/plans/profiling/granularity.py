@@ -53,7 +53,12 @@ def flight_calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "flight_id", date.alias("date"), F.floor(clock_minutes(F.col("crs_dep_time")) / 60).alias("hour")
     )
     parts = with_date_parts(spread(flights), ["date"]).withColumn("weekday", F.weekday("date") + 1)
-    levels = {"date_month": MONTH_LEVELS, "date_day": DAY_OF_MONTH_LEVELS, "weekday": DAY_OF_WEEK_LEVELS, "hour": HOUR_LEVELS}
+    levels = {
+        "date_month": MONTH_LEVELS,
+        "date_day": DAY_OF_MONTH_LEVELS,
+        "weekday": DAY_OF_WEEK_LEVELS,
+        "hour": HOUR_LEVELS,
+    }
     return with_levels(parts, levels)
 
 

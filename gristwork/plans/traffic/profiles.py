@@ -31,7 +31,9 @@ def traffic_dimensionality_report(spark: SparkSession, data_dir: str, out_dir: s
     ranks = {"traffic_situation": SITUATIONS, "day_name": DAY_NAMES}
     codes = {column: {name: code for code, name in enumerate(names)} for column, names in ranks.items()}
     coded = encode_given(read_table(spark, data_dir, "traffic_counts"), codes)
-    series = Readings.of(coded, [*COUNTS, *ranks]).series().map(lambda frame: encode_cycles(frame, {"day_name": (0, 7)}))
+    series = Readings.of(coded, [*COUNTS, *ranks]).series().map(
+        lambda frame: encode_cycles(frame, {"day_name": (0, 7)})
+    )
     blocks = aggregate_runs(
         series,
         BLOCK_SIZES,
@@ -54,8 +56,12 @@ def traffic_dimensionality_report(spark: SparkSession, data_dir: str, out_dir: s
 def traffic_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each sensor's totals per reading and per longer run, with exact quartiles and a histogram."""
     sums = aggregate_runs(Readings.complete(spark, data_dir).series(), (1, *BLOCK_SIZES), total="sum(total)")
-    summary = Distributions.of_groups(sums, [SENSOR, "block_size"], "total").describe(bin_counts(HISTOGRAM_BINS).alias("histogram"))
-    return summary.select(SENSOR, "block_size", "n", "mean", "std", "minimum", "q1", "median", "q3", "maximum", "histogram")
+    summary = Distributions.of_groups(sums, [SENSOR, "block_size"], "total").describe(
+        bin_counts(HISTOGRAM_BINS).alias("histogram")
+    )
+    return summary.select(
+        SENSOR, "block_size", "n", "mean", "std", "minimum", "q1", "median", "q3", "maximum", "histogram"
+    )
 
 
 def traffic_stationarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def series_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each hourly total beside the mean of its series, the mean of its tenth and a deviation band, to show drift."""
+    """Set each hourly total beside the means of its series and of its tenth, and a deviation band, to show drift."""
     hourly = Readings.complete(spark, data_dir).summed("hour")
     return with_segment_means(with_mean_band(hourly, "total"), "total", SEGMENTS).frame.selectExpr(
         SENSOR, f"{PERIOD} AS hour_start", "total", "segment_no", "segment_mean", "series_mean", "band_low", "band_high"

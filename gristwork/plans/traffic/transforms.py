@@ -12,7 +12,14 @@ from gristwork.operators.datasets import SPLIT, TEST
 from gristwork.operators.series.baselines import with_linear_trend, with_persistence
 from gristwork.operators.series.evaluation import forecast_errors, with_best
 from gristwork.operators.series.table import Series
-from gristwork.operators.series.transforms import PERIOD, resample, standardised, trailing_sum, training_windows, with_derived
+from gristwork.operators.series.transforms import (
+    PERIOD,
+    resample,
+    standardised,
+    trailing_sum,
+    training_windows,
+    with_derived,
+)
 from gristwork.plans.traffic.readings import (
     FORECAST_GRAIN,
     SENSOR,
@@ -34,7 +41,9 @@ WINDOW_SIZES = (4, 15)
 def series_calendar_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum and average each sensor's totals per half hour, hour, day, week and month."""
     readings = Readings.complete(spark, data_dir).frame
-    return resample(readings, [SENSOR], SLOT, (*GRAINS, "month"), n="count(*)", total_sum="sum(total)", total_mean="avg(total)")
+    return resample(
+        readings, [SENSOR], SLOT, (*GRAINS, "month"), n="count(*)", total_sum="sum(total)", total_mean="avg(total)"
+    )
 
 
 def series_lag_smooth_difference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +91,9 @@ def traffic_transformation_study(spark: SparkSession, data_dir: str) -> DataFram
 def _variants(readings: Readings) -> Series:
     """One series of ``actual`` values per sensor, ``stage`` and ``variant``, all from one pass over the sums."""
     sums = readings.summed(*GRAINS).with_window(
-        lambda window: {f"sum_{size}": trailing_sum("total", size, window) for size in SMOOTHING_SIZES}, max(SMOOTHING_SIZES)
+        lambda window: {
+            f"sum_{size}": trailing_sum("total", size, window) for size in SMOOTHING_SIZES
+        }, max(SMOOTHING_SIZES)
     )
     # Differencing the whole-number sums and dividing afterwards keeps a constant difference exactly constant.
     sums = with_derived(sums, f"sum_{SMOOTHING_POINTS}", differences=DIFFERENCE_ORDERS)

@@ -27,7 +27,9 @@ SCORING_NUMBERS = ("crs_dep_time", "crs_arr_time", "crs_elapsed_time", "flight_d
 SCORING_CATEGORIES = ("operating_airline", "origin_state")
 
 
-def stream_request_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_request_encode(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Append each new request to ``encoded``, with the codes that the flights themselves get. Returns that table."""
     outputs = Outputs.of(spark, out_dir, "stream_request_encode")
     saved = outputs.section("encoder")
@@ -37,7 +39,9 @@ def stream_request_encode(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _append(encoded.select("request_id", *ENCODED_COLUMNS), outputs, "encoded", every)
 
 
-def stream_request_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_request_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Append each new request's chance of cancellation, by Gaussian naive Bayes, to ``scores``. Returns that table."""
     outputs = Outputs.of(spark, out_dir, "stream_request_scoring")
     saved = outputs.section("model")

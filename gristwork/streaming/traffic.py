@@ -35,7 +35,9 @@ FORECAST_SCHEMA = """
 """
 
 
-def stream_traffic_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_traffic_hourly(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Upsert the sums of every sensor and hour in which a slot changed into ``hourly``. Returns that table."""
     outputs = Outputs.of(spark, out_dir, "stream_traffic_hourly")
     hourly = UpsertTable(outputs.path("hourly"), ["sensor_id", "hour_start"], HOURLY_SCHEMA)
@@ -54,7 +56,9 @@ def stream_traffic_hourly(spark: SparkSession, data_dir: str, out_dir: str | Non
     return hourly.read(spark)
 
 
-def stream_traffic_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_traffic_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Upsert three next-slot forecasts for every sensor with a changed slot into ``forecasts``. Returns that table.
 
     They are the last total, the mean of the last 15 and the exponentially smoothed level. Each is folded from one
@@ -77,10 +81,13 @@ def stream_traffic_forecast(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def changed_days(readings: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Per micro-batch, all current slots of each sensor and ``day`` in which any slot ``changed``."""
-    newest = combine_locally(readings.select("sensor_id", "slot_start", "reading_id", *counts), ["sensor_id", "slot_start"], "reading_id")
+    newest = combine_locally(
+        readings.select("sensor_id", "slot_start", "reading_id", *counts), ["sensor_id", "slot_start"], "reading_id"
+    )
     # The counts cross into Python as text, because pandas would turn nullable integers into floats.
-    packed = newest.withColumns({"day": epoch_days(F.col("slot_start")), "counts": F.to_json(F.array(*counts))}).drop(*counts)
-    slots = packed.groupBy("sensor_id", "day").applyInPandasWithState(
+    packed = newest.withColumn("counts", F.to_json(F.array(*counts))).drop(*counts)
+    dated = packed.withColumn("day", epoch_days(F.col("slot_start")))
+    slots = dated.groupBy("sensor_id", "day").applyInPandasWithState(
         _merge_readings,
         "sensor_id bigint, day int, slot_start timestamp_ntz, counts string, changed boolean",
         "slots array<bigint>, reading_ids array<bigint>, counts array<string>",
@@ -91,7 +98,9 @@ def changed_days(readings: DataFrame, counts: Sequence[str]) -> DataFrame:
     return unpacked.withColumns({name: F.col("counts")[place] for place, name in enumerate(counts)}).drop("counts")
 
 
-def _merge_readings(key: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _merge_readings(
+    key: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     current = {slot: (reading_id, counts) for slot, reading_id, counts in zip(*state.get)} if state.exists else {}
     changed = set()
     for part in arrivals:
@@ -116,7 +125,9 @@ def _merge_readings(key: tuple[int, int], arrivals: Iterator[pd.DataFrame], stat
 
 def _summarise_days(slots: DataFrame) -> DataFrame:
     """``weighted`` is what a day's totals add to the level at its end, and ``newest`` lists its last ones."""
-    later = Window.partitionBy("sensor_id", "day").orderBy(F.desc("slot_start")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("sensor_id", "day").orderBy(F.desc("slot_start")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     aged = slots.withColumns({"age": F.count("total").over(later), "slot": F.expr("nvl2(total, slot_start, NULL)")})
     newest = f"collect_list(IF(total IS NOT NULL AND age < {SMOOTHING_POINTS}, struct(age, total), NULL))"
     return aged.groupBy("sensor_id", "day").agg(
@@ -147,6 +158,6 @@ def _fold_days(days: DataFrame) -> DataFrame:
         "n",
         "last_slot",
         "get(newest, 0) AS persistence",
-        f"IF(n >= {SMOOTHING_POINTS}, aggregate(newest, 0L, (a, b) -> a + b) / {SMOOTHING_POINTS}, NULL) AS moving_mean",
+        f"IF(n >= {SMOOTHING_POINTS}, aggregate(newest, 0L, (a, b) -> a + b) / size(newest), NULL) AS moving_mean",
         f"weighted + first_total * pow({1 - LEVEL_WEIGHT}D, n) AS smoothed_level",
     )

@@ -22,7 +22,9 @@ class Pair:
     def of(cls, table: pd.DataFrame) -> Pair:
         table = table.set_index(table.columns[0]).sort_index()
         features = table.drop(columns=["split_name", table.columns[-1]]).astype(float)
-        return cls(features[table.split_name == "train"], features[table.split_name == "test"], table.iloc[:, -1].astype(int))
+        return cls(
+            features[table.split_name == "train"], features[table.split_name == "test"], table.iloc[:, -1].astype(int)
+        )
 
     @classmethod
     def stored(cls, run: Run, folder: str = ".") -> Pair:
@@ -74,7 +76,9 @@ def distances(vector: np.ndarray, pool: np.ndarray, metric: str) -> np.ndarray:
 def nearest(queries, pool, k: int, metric: str = "euclidean") -> np.ndarray:
     """The positions of each query's nearest pool rows; ties go to the earlier."""
     pool = np.ascontiguousarray(pool)
-    return np.array([np.argsort(distances(one, pool, metric).round(9), kind="stable")[:k].copy() for one in np.asarray(queries)])
+    return np.array(
+        [np.argsort(distances(one, pool, metric).round(9), kind="stable")[:k].copy() for one in np.asarray(queries)]
+    )
 
 
 def vote(labels: np.ndarray) -> np.ndarray:
@@ -139,7 +143,9 @@ def probe(pair: Pair, metric: str = "accuracy") -> dict[str, dict]:
     """Each probe's winner and its scores."""
     verdicts = {}
     for name, predictions in candidates(pair).items():
-        rows = [{"winner": one, **scores(**counts(pair.test_labels, predicted))} for one, predicted in predictions.items()]
+        rows = [
+            {"winner": one, **scores(**counts(pair.test_labels, predicted))} for one, predicted in predictions.items()
+        ]
         verdicts[name] = rows[leader(row[metric] for row in rows)]
     return verdicts
 
@@ -154,5 +160,7 @@ def period_sums(readings: pd.DataFrame, grain: str, columns=("total",)) -> dict[
 
 def smoothed(readings: pd.DataFrame, columns=("total",)) -> dict[int, tuple[pd.DataFrame, int]]:
     """Each sensor's moving averages, and how many of them are train."""
-    means = {sensor: sums.rolling(15).sum().dropna() / 15 for sensor, sums in period_sums(readings, "30min", columns).items()}
+    means = {
+        sensor: sums.rolling(15).sum().dropna() / 15 for sensor, sums in period_sums(readings, "30min", columns).items()
+    }
     return {sensor: (points, 9 * len(points) // 10) for sensor, points in means.items()}

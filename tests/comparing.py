@@ -32,7 +32,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
         return [str(row[name]) for name in exact]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        different = {name: (got[name], wanted[name]) for name in wanted if not _close(got[name], wanted[name], tolerance)}
+        different = {
+            name: (got[name], wanted[name]) for name in wanted if not _close(got[name], wanted[name], tolerance)
+        }
         assert not different, f"{different} in row {order(wanted)}"
 
 

@@ -14,7 +14,9 @@ import pytest
 
 def after(*names: str, cramped: bool | Sequence[str] = False) -> pytest.MarkDecorator:
     """Give the test the ``run`` of each named job; for all or some of them, also that in the cramped session."""
-    runs = [(name, "spark") for name in names] + [(name, "cramped") for name in (names if cramped is True else cramped or ())]
+    runs = [(name, "spark") for name in names] + [
+        (name, "cramped") for name in (names if cramped is True else cramped or ())
+    ]
     return pytest.mark.parametrize("run", runs, indirect=True, ids="-".join)
 
 

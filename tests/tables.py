@@ -59,7 +59,9 @@ def _flights(rows: list[dict], _: np.random.Generator) -> list[dict]:
 
 def _requests(rows: list[dict], _: np.random.Generator) -> list[dict]:
     flags = (" Sim ", "SÍM", "sím", "não", "true\t", "-1", "+007", "00", "1.5", "", None, "9" * 30)
-    rows = _extended(rows, "request_id", [{"cancelled": flag, "tail_number": "never seen"} for flag in flags], blank=False)
+    rows = _extended(
+        rows, "request_id", [{"cancelled": flag, "tail_number": "never seen"} for flag in flags], blank=False
+    )
     return [*rows, *[rows[3]] * 60, {"request_id": 1, "sent_at": FIRST_SLOT}]
 
 
@@ -119,7 +121,11 @@ def _labelled(rows: list[dict], target: str, values: np.ndarray, signal: np.ndar
     features = [name for name in rows[0] if name not in ("record_id", "split_name", target)]
     values[5::9] = values[0]
     return [
-        {"record_id": 1000 + 3 * index, "split_name": "test" if index % 10 >= 7 else "train", target: int(signal[index] > 0)}
+        {
+            "record_id": 1000 + 3 * index,
+            "split_name": "test" if index % 10 >= 7 else "train",
+            target: int(signal[index] > 0),
+        }
         | {name: None if np.isnan(value) else float(value) for name, value in zip(features, vector)}
         for index, vector in enumerate(values)
     ]
@@ -136,7 +142,8 @@ def _flight_features(rows: list[dict], random: np.random.Generator) -> list[dict
 def _crash_features(rows: list[dict], random: np.random.Generator) -> list[dict]:
     values = random.integers(0, 6, (450, 20)).astype(float)
     values[:, 0] = 1.5e9 + 60 * random.integers(0, 10**6, 450)
-    values[:, 7], values[:, 11], values[:, 12] = random.integers(0, 2, 450), 1.0, values[:, 3] + random.integers(0, 2, 450)
+    values[:, 7], values[:, 11] = random.integers(0, 2, 450), 1.0
+    values[:, 12] = values[:, 3] + random.integers(0, 2, 450)
     values[:, 14:] = np.sin(random.integers(0, 12, (450, 6))).round(6) * np.linspace(0.3, 1, 6)
     signal = values[:, 3] + values[:, 8] / 2 - 4 + random.normal(0, 0.5, 450)
     values[1:40:10, 10] = 40
@@ -148,14 +155,30 @@ def _crash_features(rows: list[dict], random: np.random.Generator) -> list[dict]
 def _readings(_: list[dict], random: np.random.Generator) -> list[dict]:
     """Long, medium, short and single-reading sensors, two that are stuck, and one whose only total is withdrawn."""
     rows = []
-    for sensor, slots, stuck in ((1, 3100, None), (2, 640, None), (3, 33, None), (4, 1, None), (5, 480, 0), (6, 90, 7), (7, 1, None)):
+    for sensor, slots, stuck in (
+        (1, 3100, None),
+        (2, 640, None),
+        (3, 33, None),
+        (4, 1, None),
+        (5, 480, 0),
+        (6, 90, 7),
+        (7, 1, None),
+    ):
         for number in range(slots):
             slot = FIRST_SLOT + number * QUARTER_HOUR
             busy = 30 + 20 * np.sin(number * 2 * np.pi / 96) + number / 500
             counts = [int(random.poisson(busy / share)) if stuck is None else stuck for share in (1, 3, 5, 4)]
             texts = {"day_name": slot.strftime("%A"), "traffic_situation": ("low", "high", " LOW", None)[number % 4]}
             if not 200 < number < 212:
-                rows.append({"sensor_id": sensor, "slot_start": slot, **dict(zip(VEHICLES, counts)), "total": sum(counts), **texts})
+                rows.append(
+                    {
+                        "sensor_id": sensor,
+                        "slot_start": slot,
+                        **dict(zip(VEHICLES, counts)),
+                        "total": sum(counts),
+                        **texts,
+                    }
+                )
     corrections = [row | {"total": row["total"] + 9} for row in rows[:3700:90]]
     blanks = [row | {"total": None} for row in [*rows[7:3700:400], rows[-1]]] + [rows[50] | {"bus_count": None}]
     numbered = [
@@ -169,5 +192,9 @@ def _embeddings(_: list[dict], random: np.random.Generator) -> list[dict]:
     vectors = [(random.integers(0, 3, 64) + label / 2).tolist() for label in range(3) for _ in range(40)]
     rows = [{"vec_id": index, "embedding": vector, "label": index // 40} for index, vector in enumerate(vectors)]
     broken = (None, vectors[0][:63], [None, *vectors[0][1:]], [float("nan"), *vectors[0][1:]], [float("inf")] * 64)
-    changes = [*({"embedding": vector} for vector in broken), {"label": None}, *({"label": index % 3} for index in range(40))]
+    changes = [
+        *({"embedding": vector} for vector in broken),
+        {"label": None},
+        *({"label": index % 3} for index in range(40)),
+    ]
     return _extended(rows, "vec_id", changes)

@@ -14,13 +14,18 @@ def without_redundant(pair: Pair) -> Pair:
 
 def fixed_f1(pair: Pair) -> tuple[float, float]:
     predictions = candidates(pair)
-    return weighted_f1(pair.test_labels, predictions["nb"]["gaussian"]), weighted_f1(pair.test_labels, predictions["knn"]["5"])
+    return weighted_f1(pair.test_labels, predictions["nb"]["gaussian"]), weighted_f1(
+        pair.test_labels, predictions["knn"]["5"]
+    )
 
 
 APPROACHES = {
     "choose_missing_treatment": {"drop": lambda pair: pair.map(lambda side: side.dropna()), "impute": Pair.filled},
     "choose_outlier_treatment": {"keep": Pair.filled, "zscore": lambda pair: pair.filled().within_three_deviations()},
-    "choose_scaling": {"minmax": lambda pair: pair.filled().minmax(), "standard": lambda pair: pair.filled().standardised()},
+    "choose_scaling": {
+        "minmax": lambda pair: pair.filled().minmax(),
+        "standard": lambda pair: pair.filled().standardised(),
+    },
     "choose_feature_filter": {
         "variance": lambda pair: pair.filled().standardised().keep(pair.train.columns[pair.train.nunique() > 1]),
         "redundancy": lambda pair: without_redundant(pair.filled().standardised()),
@@ -76,7 +81,9 @@ def test_ranking_scores_follow_from_the_kept_features(run):
 @after("accident_staged_preparation", "accident_staged_preparation_f1")
 def test_each_stage_reports_its_stored_pair(run):
     results = run.frame
-    assert list(results.groupby("stage_no").chosen.agg(["size", "sum"]).itertuples(name=None)) == [(k, 2, 1) for k in range(1, 6)]
+    assert list(results.groupby("stage_no").chosen.agg(["size", "sum"]).itertuples(name=None)) == [
+        (k, 2, 1) for k in range(1, 6)
+    ]
     for row in results[results.chosen].itertuples():
         pair = Pair.stored(run, f"stage_{row.stage_no}")
         assert (row.n_train, row.n_features, row.n_test) == (*pair.train.shape, len(pair.test))
@@ -99,7 +106,9 @@ def test_first_stages_start_from_the_stored_pair_before_them(run):
     for number, approaches in enumerate(treatments):
         for approach, treat in approaches.items():
             verdicts = probe(treat(Pair.stored(run, f"stage_{number}")))
-            assert list(results.loc[approach, ["nb_accuracy", "knn_accuracy"]]) == [one["accuracy"] for one in verdicts.values()]
+            assert list(results.loc[approach, ["nb_accuracy", "knn_accuracy"]]) == [
+                one["accuracy"] for one in verdicts.values()
+            ]
 
 
 @after("variance_threshold_study", "redundancy_threshold_study")
@@ -112,7 +121,9 @@ def test_threshold_study_matches_brute_force(run):
         for percent in (90, 95, 100):
             close = pair.train.corr().abs().round(9) >= percent / 100
             partners = [set(close.index[close[name]]) - {name} for name in close]
-            kept[percent] = tuple(name for name in close if not any(name in group and len(group) > 1 for group in partners))
+            kept[percent] = tuple(
+                name for name in close if not any(name in group and len(group) > 1 for group in partners)
+            )
     verdicts = {features: probe(pair.keep(features)) for features in set(kept.values())}
     expected = [
         {"threshold_pct": percent, "n_features": len(features)}
@@ -135,4 +146,7 @@ def test_prepared_flights_are_stored_balanced_scaled_and_filtered(run):
         assert {name: row[name] for name in derived} == pytest.approx(derived)
         # Neighbours are approximate here, so a few predictions may differ.
         assert row["recall"] == pytest.approx(verdicts[row["probe"]]["recall"], abs=0.1 * (row["probe"] == "knn"))
-    assert run.output("class_sizes").groupby("stage").n.sum().to_dict() == {"before": row["n_train"], "after": row["n_balanced"]}
+    assert run.output("class_sizes").groupby("stage").n.sum().to_dict() == {
+        "before": row["n_train"],
+        "after": row["n_balanced"],
+    }

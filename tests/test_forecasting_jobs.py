@@ -100,7 +100,9 @@ def test_stored_forecast_is_that_of_the_best_model(run):
     assert sorted(forecasts.groups) == sorted(best.sensor_id)
     for sensor, points in forecasts:
         if points.actual.nunique() > 1:
-            assert r2(points.actual, points.predicted) == pytest.approx(best.r2[best.sensor_id == sensor].item(), abs=1e-6)
+            assert r2(points.actual, points.predicted) == pytest.approx(
+                best.r2[best.sensor_id == sensor].item(), abs=1e-6
+            )
 
 
 @after("arima_forecast", cramped=True)
@@ -116,7 +118,13 @@ def test_arima_forecast_beats_persistence_in_train(run):
 @after("var_forecast", cramped=True)
 def test_vector_autoregression_matches_plain_least_squares(run):
     expected = [
-        {"sensor_id": sensor, "period_start": start, "column_name": name, "actual": value, "predicted": predicted[name][start]}
+        {
+            "sensor_id": sensor,
+            "period_start": start,
+            "column_name": name,
+            "actual": value,
+            "predicted": predicted[name][start],
+        }
         for sensor, actual, predicted in vehicle_forecasts(run.input("traffic_counts"), 4)
         for (start, name), value in actual.stack().items()
     ]
@@ -181,7 +189,12 @@ def test_stored_neural_forecast_is_that_of_the_best_model(run):
 @after("lstm_multivariate_forecast", cramped=True)
 def test_multivariate_forecast_beats_persistence(run):
     expected = [
-        {"sensor_id": sensor, "period_start": points.index[t], "actual": points.total.iloc[t], "previous": points.total.iloc[t - 1]}
+        {
+            "sensor_id": sensor,
+            "period_start": points.index[t],
+            "actual": points.total.iloc[t],
+            "previous": points.total.iloc[t - 1],
+        }
         for sensor, (points, n_train) in smoothed(run.input("traffic_counts"), [*VEHICLES, "total"]).items()
         for t in range(n_train + 4, len(points))
     ]

@@ -20,7 +20,11 @@ def evaluate(spark, function, data_type, values):
 @pytest.mark.parametrize(
     ("function", "data_type", "cases"),
     [
-        (text.text_flag, "string", {" Sim ": 1, "SÍM": 1, "não": 0, "2": 1, "-1": 1, "00": 0, "1.5": 0, "": 0, None: 0}),
+        (
+            text.text_flag,
+            "string",
+            {" Sim ": 1, "SÍM": 1, "não": 0, "2": 1, "-1": 1, "00": 0, "1.5": 0, "": 0, None: 0},
+        ),
         (text.number_flag, "double", {0.5: 0, -1.5: 1, None: 0}),
         (text.is_unknown, "string", {"UNKNOWN": True, " unknown\t": True, "x": False, None: None}),
         (dates.clock_minutes, "double", {600.0: 360, 959.7: 599, 2400.0: None, 1275.0: None, -0.5: None, None: None}),
@@ -31,7 +35,11 @@ def evaluate(spark, function, data_type, values):
             "string",
             {"10/01/2023 02:30:00 AM": datetime(2023, 10, 1, 2, 30), "10/01/2023 13:00:00 PM": None, "": None},
         ),
-        (dates.epoch_seconds, "timestamp_ntz", {datetime(1969, 12, 31, 23): -3600, datetime(2023, 10, 1, 2, 30): 1696127400}),
+        (
+            dates.epoch_seconds,
+            "timestamp_ntz",
+            {datetime(1969, 12, 31, 23): -3600, datetime(2023, 10, 1, 2, 30): 1696127400},
+        ),
         (lambda x: numbers.rounded_ratio(x, F.lit(200), 2), "bigint", {1: 0.0, 3: 0.02, 25: 0.12, 115: 0.58}),
     ],
 )
@@ -41,7 +49,14 @@ def test_expression(either, function, data_type, cases):
 
 def test_periods_ignore_the_session_time_zone(cramped):
     skipped_hour = datetime(2023, 10, 1, 2, 45)
-    starts = {"30min": (10, 1, 2, 30), "hour": (10, 1, 2), "day": (10, 1), "week": (9, 25), "month": (10, 1), "year": (1, 1)}
+    starts = {
+        "30min": (10, 1, 2, 30),
+        "hour": (10, 1, 2),
+        "day": (10, 1),
+        "week": (9, 25),
+        "month": (10, 1),
+        "year": (1, 1),
+    }
     for grain, start in starts.items():
         found = evaluate(cramped, lambda x: dates.period_start(x, grain), "timestamp_ntz", [skipped_hour])
         assert found == [datetime(2023, *start)]

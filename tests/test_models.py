@@ -31,7 +31,9 @@ def test_a_later_score_must_beat_the_leader_by_the_margin():
 
 def test_scores_of_a_small_confusion():
     scores = Confusion({(1, 1): 1, (1, 0): 1, (0, 1): 1, (0, 0): 2}).binary()
-    assert [scores[name] for name in ("accuracy", "recall", "precision", "f1", "auc")] == pytest.approx([0.6, 0.5, 0.5, 0.5, 7 / 12])
+    assert [scores[name] for name in ("accuracy", "recall", "precision", "f1", "auc")] == pytest.approx(
+        [0.6, 0.5, 0.5, 0.5, 7 / 12]
+    )
     assert not any(Confusion({}).binary().values())
 
 
@@ -55,10 +57,12 @@ def test_pruned_search_is_exact(seed, metric, rows, width):
 @pytest.mark.parametrize("network", [Dense((6, 5, 3), "sigmoid"), Dense((6, 5, 4, 1), "relu"), Recurrent(2, 4)])
 def test_gradients_match_finite_differences(network):
     random = np.random.default_rng(0)
-    weights, inputs, targets = network.initial_weights(1).astype(float), random.normal(size=(9, 6)), random.integers(0, 3, 9)
+    weights = network.initial_weights(1).astype(float)
+    inputs, targets = random.normal(size=(9, 6)), random.integers(0, 3, 9)
 
     def slope(step):
-        return (network.gradient(weights + step, inputs, targets)[0] - network.gradient(weights - step, inputs, targets)[0]) / 2e-6
+        above, below = (network.gradient(moved, inputs, targets)[0] for moved in (weights + step, weights - step))
+        return (above - below) / 2e-6
 
     expected = [slope(step) for step in np.eye(len(weights)) * 1e-6]
     assert network.gradient(weights, inputs, targets)[1] == pytest.approx(expected, abs=1e-7)
@@ -90,7 +94,8 @@ def test_smaller_models_read_off_larger_ones_equal_their_own_fits(spark, data_di
 def test_probes_have_no_winner_without_rows_or_features(spark, data_dir):
     data = flight_pair(spark, data_dir)
     for empty in (data.with_train(data.train.where("record_id < 0")), data.keep([])):
-        assert [(row["winner"], row["accuracy"], row["n_test"]) for row in Probes()(empty).rows()] == [(None, 0, 135)] * 2
+        for row in Probes()(empty).rows():
+            assert (row["winner"], row["accuracy"], row["n_test"]) == (None, 0, 135)
 
 
 def test_p_values_agree_with_the_critical_values():

@@ -74,7 +74,9 @@ def test_oversampling_redraws_the_minority(run):
     drawn = run.frame
     assert sorted(drawn[drawn.cancelled == 0].record_id) == sorted(majority.index)
     assert drawn[drawn.cancelled == 1].record_id.nunique() > 0.6 * (len(records) - len(majority))
-    assert np.array_equal(np.column_stack([np.stack(drawn.features), drawn.cancelled]), records.loc[drawn.record_id].iloc[:, 1:])
+    assert np.array_equal(
+        np.column_stack([np.stack(drawn.features), drawn.cancelled]), records.loc[drawn.record_id].iloc[:, 1:]
+    )
 
 
 @after("balance_smote", cramped=True)
@@ -109,7 +111,14 @@ def test_neighbour_imputation_matches_brute_force(run):
         apart = np.sqrt(19 / shared[donors] * np.nansum(squares[donors], axis=1)).round(9)
         donors = donors[np.argsort(apart, kind="stable")[:5]]
         filled = values[donors, column].mean() if len(donors) else np.nanmean(values[:, column])
-        expected.append({"record_id": records.index[row], "feature": records.columns[column], "filled": filled, "n_donors": len(donors)})
+        expected.append(
+            {
+                "record_id": records.index[row],
+                "feature": records.columns[column],
+                "filled": filled,
+                "n_donors": len(donors),
+            }
+        )
     assert_same_rows(run.rows, expected)
 
 

@@ -51,7 +51,9 @@ def test_upserts_are_read_from_the_latest_snapshot(spark, tmp_path, monkeypatch)
     table = upserts.UpsertTable(str(tmp_path), ["key"], "key int, value int")
     assert table.read(spark).collect() == []
     for batch, changes in ((0, {1: 1, 2: 2}), (1, {2: None}), (2, {3: 3}), (2, {3: 3}), (3, {1: 4})):
-        table.upsert(local_table(spark, ({"key": key, "value": value} for key, value in changes.items()), table.schema), batch)
+        table.upsert(
+            local_table(spark, ({"key": key, "value": value} for key, value in changes.items()), table.schema), batch
+        )
     assert dict(table.read(spark).collect()) == {1: 4, 2: None, 3: 3}
     assert {path.split("/")[-2] for path in table.read(spark).inputFiles()} == {"batch=2", "batch=3"}
 

@@ -39,7 +39,11 @@ def test_files_are_parsed_by_their_own_headers(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "64")
     lines, types = read_lines(session, str(tmp_path)), {"name": "string", "size": "bigint"}
     parsed = parse_lines(lines, read_headers(lines, types), types).orderBy("file_name", "line_no")
-    expected = [(2, "ok", 'a, "b"', 1), (4, "bad_number", None, None), *((size, "ok", "d", size) for size in range(2, 40))]
+    expected = [
+        (2, "ok", 'a, "b"', 1),
+        (4, "bad_number", None, None),
+        *((size, "ok", "d", size) for size in range(2, 40)),
+    ]
     assert parsed.select("line_no", "status", "name", "size").collect() == expected
 
 
@@ -97,7 +101,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_command_line_stores_the_result(spark, data_dir, tmp_path):
     main(["exp_smoothing_forecast", "--data-dir", data_dir, "--out-dir", str(tmp_path), "--alpha", "0.5"])
-    first, second, third = read_output(tmp_path / "result").query("sensor_id == 1").nsmallest(3, "period_start").itertuples()
+    points = read_output(tmp_path / "result").query("sensor_id == 1")
+    first, second, third = points.nsmallest(3, "period_start").itertuples()
     assert third.predicted == pytest.approx((first.actual + second.actual) / 2)
 
 

@@ -88,7 +88,9 @@ def test_balancing_without_a_usable_minority(spark):
 def test_kinds_and_missing_counts(spark):
     schema = "two bigint, digits string, words string, days string, none string"
     days = ["01-02-2023", "02/02/2023", "02/03/2023 01:00:00 PM", None]
-    rows = table(spark, schema, [1, 2, None, 1], ["1", "2.5", "-3", "1"], ["UNKNOWN", " unknown ", None, "x"], days, [None] * 4)
+    rows = table(
+        spark, schema, [1, 2, None, 1], ["1", "2.5", "-3", "1"], ["UNKNOWN", " unknown ", None, "x"], days, [None] * 4
+    )
     profile = column_profile(rows, rows.columns)
     assert column(profile, "kind") == ["binary", "numeric", "symbolic", "date", "numeric"]
     assert column(profile, "n_missing") == [1, 0, 3, 1, 4]
@@ -98,10 +100,18 @@ def test_kinds_and_missing_counts(spark):
 
 
 def test_box_plots_of_odd_columns(either):
-    rows = table(either, "tail double, flat double, one bigint, none double", [1, 2, 3, 4, 100], [0.1] * 5, [7, *[None] * 4], [None] * 5)
+    rows = table(
+        either,
+        "tail double, flat double, one bigint, none double",
+        [1, 2, 3, 4, 100],
+        [0.1] * 5,
+        [7, *[None] * 4],
+        [None] * 5,
+    )
     boxes = {row.column_name: row for row in column_box_plots(rows, rows.columns).collect()}
     tail = boxes["tail"]
-    assert (tail.q1, tail.median, tail.q3, tail.whisker_high, tail.iqr_outliers, tail.stdev_outliers) == (2, 3, 4, 4, 1, 0)
+    assert (tail.q1, tail.median, tail.q3, tail.whisker_high) == (2, 3, 4, 4)
+    assert (tail.iqr_outliers, tail.stdev_outliers) == (1, 0)
     assert (boxes["flat"].mean, boxes["flat"].std, boxes["one"].std) == (0.1, 0, None)
     assert (boxes["none"].n, boxes["none"].median, boxes["none"].iqr_outliers) == (0, None, 0)
     bars = Distributions.of_columns(rows, rows.columns).histograms(4).orderBy("column_name", "bin_no")
@@ -139,7 +149,9 @@ def test_ranges_are_right_closed_and_early_keywords_win(spark):
 
 
 def test_scalers_keep_nulls_and_flatten_constants(spark):
-    rows = table(spark, "a double, b double, flat double, none double", [-2, 2, None], [0, 6, 3], [5, 5, None], [None] * 3)
+    rows = table(
+        spark, "a double, b double, flat double, none double", [-2, 2, None], [0, 6, 3], [5, 5, None], [None] * 3
+    )
     moments = column_moments(rows, rows.columns)
     assert column(Scaler.standard(moments)(rows), "b") == pytest.approx([-1.224745, 1.224745, 0])
     assert Scaler.minmax(moments)(rows).collect() == [(0, 0, 0, None), (1, 1, 0, None), (None, 0.5, None, None)]
