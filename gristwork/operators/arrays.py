@@ -40,7 +40,7 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 def apply_model(spark: SparkSession, model: Callable[[np.ndarray], Any], vectors: Column | str, returns: str) -> Column:
     """Apply a fitted model to batches of vectors. It returns one value, or one row of values, per vector.
 
-    The model is broadcast: its size follows from its settings, such as depth and width, and not from the data.
+    The model is broadcast: its settings, such as its width or its most leaves, bound its size for any data.
     """
     shipped = spark.sparkContext.broadcast(cloudpickle.dumps(model))
 

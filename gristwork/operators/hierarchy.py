@@ -110,8 +110,8 @@ def level_counts(frame: DataFrame, hierarchies: Hierarchies) -> DataFrame:
     levels = _constant(with_raw, f"map<string, map<string, {_RULES_TYPE}>>")
     labelled = stack(
         frequencies(frame, columns)
-        .selectExpr("*", f"explode({levels}[column_name]) AS (level_name, rules)")
-        .selectExpr("column_name", "level_name", f"{_label('value', data_type, 'rules')} AS group_label", "n")
+        .selectExpr("*", f"explode(map_keys({levels}[column_name])) AS level_name")
+        .withColumn("group_label", F.expr(_label("value", data_type, f"{levels}[column_name][level_name]")))
         for data_type, columns in columns_by_type(frame, hierarchies).items()
     )
     groups = labelled.where("group_label IS NOT NULL").groupBy("column_name", "level_name", "group_label")

@@ -33,7 +33,7 @@ class ClassMoments:
     @classmethod
     def per_part(cls, points: DataFrame, part: str) -> dict[int, ClassMoments]:
         """Aggregate every part, such as the folds of a cross-validation, in the same scan."""
-        cells = points.selectExpr(part, "label", "posexplode(vector) AS (position, value)")
+        cells = points.selectExpr(part, "label", "posexplode_outer(vector) AS (position, value)")
         statistics = ("count(*)", "avg(value)", "var_pop(value)", "count_if(value > 0)", "min(value)", "count(value)")
         summary = cells.groupBy(part, "label", "position").agg(*map(F.expr, statistics))
         rows = sorted(collect_bounded(summary, MAX_STATISTICS, "combinations of class and feature"))

@@ -34,3 +34,11 @@ def with_features_at(examples: DataFrame, positions: Sequence[int]) -> DataFrame
     """A ``training_set`` cut down to some of its features."""
     sliced = VectorSlicer(inputCol="features", outputCol="kept", indices=list(positions)).transform(examples)
     return sliced.selectExpr("label", "kept AS features")
+
+
+def random_shares(examples: DataFrame, count: int, seed: int) -> list[DataFrame]:
+    """A ``training_set`` as ``count`` disjoint random parts, or as itself for fewer than two."""
+    if count < 2:
+        return [examples]
+    partitions = math.ceil(examples.rdd.getNumPartitions() / count)
+    return [share.coalesce(partitions) for share in examples.randomSplit([1.0] * count, seed)]

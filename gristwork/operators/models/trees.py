@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gristwork.operators.arrays import apply_model, to_matrix
 from gristwork.operators.columns import stack
 from gristwork.operators.datasets import TEST, TRAIN, TrainTest
-from gristwork.operators.models.mllib import training_set
+from gristwork.operators.models.mllib import random_shares, training_set
 from gristwork.operators.models.trials import Trial, count_outcomes, grid
 from gristwork.operators.sampling import SEED
 from gristwork.runtime import fresh_folder, map_concurrently, spread
@@ -35,6 +35,10 @@ DEPTHS = (2, 4, 6, 8, 10, 12, 15, 20, 25, 30)
 BOOSTING_RATE = 0.1
 # A forest is grown as independent groves side by side, because one fit spends much of its time on a single core.
 GROVE_TREES = 125
+# Shallow trees gain little from more rows than this, so from twice as many the groves divide train between them.
+MIN_GROVE_ROWS = 20_000
+# No leaf holds a smaller share of train than one in this many, which bounds a deep tree however large train is.
+MAX_LEAVES = 1 << 18
 # A leaf has feature -1 and no children.
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, value array<double>"
 _VISITS_AT_ONCE = 1 << 16
@@ -94,13 +98,20 @@ class Trees:
 
 def fit_tree(examples: DataFrame, criterion: str, depth: int) -> DecisionTreeClassificationModel:
     """Grow one tree on a ``training_set``."""
-    return DecisionTreeClassifier(impurity=criterion, maxDepth=depth, seed=SEED).fit(examples)
+    learner = DecisionTreeClassifier(impurity=criterion, maxDepth=depth, seed=SEED)
+    return learner.setMinWeightFractionPerNode(1 / MAX_LEAVES).fit(examples)
 
 
 def fit_forest(
     examples: DataFrame, depth: int, feature_pct: int, n_trees: int
 ) -> list[RandomForestClassificationModel]:
-    """Grow a forest as a list of groves. Each split is offered ``feature_pct`` percent of the features."""
+    """Grow a forest as a list of groves. Each split is offered ``feature_pct`` percent of the features.
+
+    Every tree bootstraps the rows of its grove. A large train set is dealt out at random among the groves, so that
+    all rows are used without every tree having to visit all of them (Breiman 1999).
+    """
+    groves = math.ceil(n_trees / GROVE_TREES)
+    shares = random_shares(examples, min(groves, examples.count() // MIN_GROVE_ROWS), SEED)
 
     def grow(grove: int) -> RandomForestClassificationModel:
         return RandomForestClassifier(
@@ -110,9 +121,9 @@ def fit_forest(
             cacheNodeIds=True,
             # MLlib adds the partition number to the seed, so neighbouring seeds would share their resamples.
             seed=SEED + (grove << 24),
-        ).fit(examples)
+        ).fit(shares[grove % len(shares)])
 
-    return map_concurrently(examples.sparkSession, grow, range(math.ceil(n_trees / GROVE_TREES)))
+    return map_concurrently(examples.sparkSession, grow, range(groves))
 
 
 def fit_boosting(examples: DataFrame, depth: int, n_trees: int) -> GBTClassificationModel:

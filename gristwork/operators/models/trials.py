@@ -94,7 +94,8 @@ def count_outcomes(predicted: DataFrame, settings: Sequence[Mapping[str, Any]],
 
     A row's predictions belong to consecutive settings, starting at the index that the SQL ``first`` gives.
     """
-    votes = predicted.select("*", F.posexplode("predictions").alias("place", "predicted"))
+    # The outer form spares a second evaluation of the predictions in a test for an empty array.
+    votes = predicted.select("*", F.posexplode_outer("predictions").alias("place", "predicted"))
     counts = votes.groupBy(F.expr(f"{first} + place"), SPLIT, "label", "predicted").count()
     cells: dict[tuple[int, str], dict] = defaultdict(dict)
     for index, split, actual, prediction, n in collect_bounded(counts, MAX_OUTCOME_CELLS, "confusion cells"):

@@ -1,4 +1,4 @@
-"""Distances between vectors: a fast single-precision screen, and the exact value for what passes it."""
+"""Distances between vectors: a fast low-precision screen, and the exact value for what passes it."""
 
 from __future__ import annotations
 
@@ -13,7 +13,10 @@ PARTIAL_EUCLIDEAN = "partial_euclidean"
 
 # Distances are compared at this precision, so that the order of a sum cannot decide a tie.
 DECIMALS = 9
-_TIE_WIDTH = 2 * 10.0**-DECIMALS
+TIE_WIDTH = 2 * 10.0**-DECIMALS
+
+# Approximate values for all pairs, the unit that they are in, and the most by which they can be off.
+_Rough = tuple[np.ndarray, float, np.ndarray | float]
 
 
 def exact_distances(metric: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -29,46 +32,56 @@ def exact_distances(metric: str, left: np.ndarray, right: np.ndarray) -> np.ndar
     return np.sqrt(gaps.shape[1] / np.where(shared, shared, np.nan) * np.nansum(gaps * gaps, axis=1))
 
 
-def screen(metric: str, queries: np.ndarray, columns: np.ndarray, radius: np.ndarray, k: int) -> np.ndarray:
+def extent_of(columns: np.ndarray) -> tuple[float, float]:
+    """The largest sum of absolute values, and of squares, of any vector; these bound its rounding errors."""
+    return np.nansum(np.abs(columns), axis=0).max(), np.nansum(np.square(columns, dtype=float), axis=0).max()
+
+
+def screen(
+    metric: str, queries: np.ndarray, columns: np.ndarray, extent: tuple[float, float], radius: np.ndarray, k: int
+) -> np.ndarray:
     """Mark the points that may be both within a query's ``radius`` and among its ``k`` nearest here.
 
     ``queries`` has one vector per row and ``columns`` one per column, in single precision around a nearby origin.
     The limits are widened by the worst possible rounding error, so no true neighbour is ever screened out.
     """
     power = 2 if metric in (EUCLIDEAN, PARTIAL_EUCLIDEAN) else 1
-    rough = _squared(metric, queries, columns) if power == 2 else _axis_wise(metric, queries, columns)
-
-    width = len(columns)
-    magnitude = np.nansum(np.abs(queries) ** power, axis=1) + np.nansum(np.abs(columns) ** power, axis=0).max()
-    slack = magnitude * (2 * (width + 4) * np.finfo(np.float32).eps * (width if metric == PARTIAL_EUCLIDEAN else 1))
+    magnitude = np.fmax(np.abs(queries) ** power, 0).sum(axis=1) + extent[power - 1]
+    rough, unit, slack = (_squared if power == 2 else _axis_wise)(metric, queries, columns, magnitude)
     if rough.shape[1] > k and np.isinf(radius).any():
         kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
-        radius = np.fmin(radius, (kth.astype(float) + slack) ** (1 / power))
-    limit = ((radius + _TIE_WIDTH) ** power + slack).astype(np.float32)
+        radius = np.fmin(radius, (kth.astype(float) * unit + slack) ** (1 / power))
+    limit = (((radius + TIE_WIDTH) ** power + slack) / unit).astype(np.float32)
     # Written as a negation so that an overflow, which compares false, goes on to the exact distance.
     return ~(rough > limit[:, None])
 
 
-def _squared(metric: str, queries: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _squared(metric: str, queries: np.ndarray, columns: np.ndarray, magnitude: np.ndarray) -> _Rough:
+    """Squared distances from matrix products."""
+    width = len(columns)
+    slack = magnitude * (2 * (width + 4) * np.finfo(np.float32).eps)
     if metric == EUCLIDEAN:
         rough = (-2 * queries) @ columns
         rough += np.einsum("ij,ij->j", columns, columns)
         rough += np.einsum("ij,ij->i", queries, queries)[:, None]
-        return rough
+        return rough, 1.0, slack
     asked, offered = (~np.isnan(queries)).astype(np.float32), (~np.isnan(columns)).astype(np.float32)
     queries, columns = np.where(asked, queries, 0), np.where(offered, columns, 0)
     rough = np.hstack([queries**2, asked, -2 * queries]) @ np.vstack([offered, columns**2, columns])
-    rough /= (asked / len(columns)) @ offered
-    return rough
+    rough /= asked @ offered
+    return rough, width, slack * width
 
 
-def _axis_wise(metric: str, queries: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _axis_wise(metric: str, queries: np.ndarray, columns: np.ndarray, magnitude: np.ndarray) -> _Rough:
+    """Distances in 16-bit steps, of which NumPy handles twice as many at a time as of floats."""
+    unit = max(float(magnitude.max()), TIE_WIDTH) / (np.iinfo(np.int16).max - 2 * len(columns))
+    queries, columns = (np.rint(side / unit).astype(np.int16) for side in (queries, columns))
     combine = np.add if metric == MANHATTAN else np.maximum
-    rough = np.zeros((len(queries), columns.shape[1]), np.float32)
+    rough = np.zeros((len(queries), columns.shape[1]), np.int16)
     gaps = np.empty_like(rough)
     # With a tiny buffer, NumPy subtracts in place instead of first copying out both broadcast operands.
     usual = np.setbufsize(16)
     for asked, offered in zip(queries.T[:, :, None], columns):
         combine(rough, np.abs(np.subtract(asked, offered, out=gaps), out=gaps), out=rough)
     np.setbufsize(usual)
-    return rough
+    return rough, unit, 1.1 * unit * (len(columns) if metric == MANHATTAN else 1)

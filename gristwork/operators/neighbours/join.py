@@ -21,7 +21,7 @@ from gristwork.functions.text import given_code
 from gristwork.operators.arrays import apply_model, to_lists, to_matrix
 from gristwork.operators.joins import SALT, salt_hot_keys
 from gristwork.operators.neighbours.cells import SAMPLE_PER_CELL, Cells
-from gristwork.operators.neighbours.distances import DECIMALS, EUCLIDEAN, METRICS, PARTIAL_EUCLIDEAN
+from gristwork.operators.neighbours.distances import DECIMALS, EUCLIDEAN, METRICS, PARTIAL_EUCLIDEAN, TIE_WIDTH
 from gristwork.operators.neighbours.shard import Shard
 from gristwork.runtime import broadcast_bytes, concurrently, group_rows, materialize, task_count
 
@@ -182,7 +182,7 @@ class _CellSearch:
                 shards.update((row, np.flatnonzero(near[cell_of_shard])) for row, near in zip(rows, within))
             return pa.array([shards[row] for row in range(len(queries))], pa.list_(pa.int64()))
 
-        limit = F.col("radius") * F.col("reach") + 2 * 10.0**-DECIMALS
+        limit = F.col("radius") * F.col("reach") + TIE_WIDTH
         return F.arrow_udf(route, "array<bigint>")("vector", "metric", limit)
 
     def _meet(self, questions: DataFrame, rows: int) -> DataFrame:

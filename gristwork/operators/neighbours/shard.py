@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from gristwork.operators.neighbours.cells import Cells
-from gristwork.operators.neighbours.distances import DECIMALS, exact_distances, screen
+from gristwork.operators.neighbours.distances import DECIMALS, TIE_WIDTH, exact_distances, extent_of, screen
 
 CELL_ROWS = 512
 # The nearest cells are searched first, in waves that end at these ranks, so that the radius is tight for the rest.
@@ -30,6 +32,7 @@ class Shard:
             np.ascontiguousarray((vectors[rows] - origin).T, np.float32)
             for rows, origin in zip(self.members, self.origins)
         ]
+        self.extents = [*map(extent_of, self.columns)]
 
     def nearest(self, metric: str, queries: np.ndarray, k: int, radius: np.ndarray, reach: np.ndarray) -> Shortlists:
         """Each query's ``k`` nearest vectors within its ``radius``.
@@ -40,10 +43,11 @@ class Shard:
         lists = Shortlists(metric, queries, self.vectors, k, radius)
         parts = np.array_split(queries, len(queries) * len(self.members) // _PAIRS_AT_ONCE + 1)
         bounds = np.vstack([self.cells.lower_bounds(metric, part, self.low, self.high) for part in parts if len(part)])
-        ranks = self.cells.remoteness(queries).argsort(axis=1).argsort(axis=1)
-        for first, last in zip((0, *_WAVES), (*_WAVES, len(self.members))):
-            within = bounds <= (lists.radius * reach + 2 * 10.0**-DECIMALS)[:, None]
-            for cell, visitors in enumerate((within & (ranks >= first) & (ranks < last)).T):
+        remoteness = self.cells.remoteness(queries)
+        ends = np.sort(remoteness, axis=1).take(np.subtract(_WAVES, 1), axis=1, mode="clip").T[:, :, None]
+        for start, end in pairwise([-np.inf, *ends, np.inf]):
+            within = bounds <= (lists.radius * reach + TIE_WIDTH)[:, None]
+            for cell, visitors in enumerate((within & (remoteness > start) & (remoteness <= end)).T.copy()):
                 self._visit(cell, np.flatnonzero(visitors), lists)
             lists.settle()
         return lists
@@ -54,8 +58,9 @@ class Shard:
         for start in range(0, len(visitors), step):
             rows = visitors[start : start + step]
             near = (lists.queries[rows] - self.origins[cell]).astype(np.float32)
-            marked = np.flatnonzero(screen(lists.metric, near, self.columns[cell], lists.radius[rows], lists.k))
-            lists.offer(rows[marked // len(members)], members[marked % len(members)])
+            marked = screen(lists.metric, near, self.columns[cell], self.extents[cell], lists.radius[rows], lists.k)
+            asking, offered = np.divmod(np.flatnonzero(marked), len(members))
+            lists.offer(rows[asking], members[offered])
 
 
 class Shortlists:

@@ -131,7 +131,7 @@ class Series:
 
     def materialized(self) -> Series:
         """The same series, computed once for several uses."""
-        return self.map(materialize)
+        return self.map(materialize).map(self.layout.arrange)
 
     def without_first(self, count: int | str) -> Series:
         """Drop the first points of each series and number the rest anew."""

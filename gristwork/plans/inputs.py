@@ -6,11 +6,12 @@ from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
-from gristwork.operators.datasets import TrainTest
+from gristwork.operators.datasets import TEST, TRAIN, TrainTest
 from gristwork.operators.imputation import Filler
 from gristwork.operators.scaling import Scaler
 from gristwork.operators.statistics import column_moments
-from gristwork.sources.tables import read_table
+from gristwork.sources.paths import exists
+from gristwork.sources.tables import read_pair, read_table
 
 TRAIN_SHARE = Fraction(7, 10)
 # Approximate searches must find nine in ten true neighbours. They aim higher, as they are tuned on a sample.
@@ -33,12 +34,12 @@ CARRIER_COLUMNS = ("marketing_airline_network", "code_share_partners", "operatin
 
 def flight_pair(spark: SparkSession, data_dir: str) -> TrainTest:
     """The scaled, complete flight features, with ``cancelled`` as the target."""
-    return TrainTest.from_split(read_table(spark, data_dir, "flight_features"), "record_id", "cancelled")
+    return _pair(spark, data_dir, "flight_features", "cancelled")
 
 
 def crash_pair(spark: SparkSession, data_dir: str) -> TrainTest:
     """The encoded accident features, neither filled nor scaled, with ``crash_type`` as the target."""
-    return TrainTest.from_split(read_table(spark, data_dir, "crash_features"), "record_id", "crash_type")
+    return _pair(spark, data_dir, "crash_features", "crash_type")
 
 
 def mode_filled(data: TrainTest, otherwise: float | None = 0.0) -> TrainTest:
@@ -54,3 +55,10 @@ def standardised(data: TrainTest) -> TrainTest:
 def minmax_scaled(data: TrainTest) -> TrainTest:
     """Scale both sides by train's ranges."""
     return data.map(Scaler.minmax(column_moments(data.train, data.features)))
+
+
+def _pair(spark: SparkSession, data_dir: str, table: str, target: str) -> TrainTest:
+    """If ``data_dir`` is where another job stored its train and test, that pair stands in for the table."""
+    if all(exists(spark, f"{data_dir}/{split}") for split in (TRAIN, TEST)):
+        return read_pair(spark, data_dir)
+    return TrainTest.from_split(read_table(spark, data_dir, table), "record_id", target)

@@ -67,9 +67,10 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TAS
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to every core before costly per-row work. A large scan is left as it is."""
+    """Deal a scan of a few small files out to every core before costly per-row work. Others are left as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    is_narrow = 2 * len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

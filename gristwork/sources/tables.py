@@ -10,7 +10,7 @@ from gristwork.functions.sql import literal, quoted
 from gristwork.functions.text import DECIMAL, INTEGER
 from gristwork.operators.datasets import TEST, TRAIN, TrainTest
 from gristwork.runtime import materialize
-from gristwork.sources.paths import exists
+from gristwork.sources.paths import exists, matching
 from gristwork.sources.schemas import DECLARED
 
 # The ways in which CSV exports spell a missing field.
@@ -57,10 +57,13 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, separato
     return text.selectExpr(*(f"{_converted(quoted(name), types[name])} AS {quoted(name)}" for name in text.columns))
 
 
-def read_pair(spark: SparkSession, folder: str, key: str, target: str) -> TrainTest:
-    """Read the ``train`` and ``test`` that a job has stored as CSV in ``folder``."""
-    train = read_csv(spark, f"{folder}/{TRAIN}")
-    return TrainTest.of(train, read_csv(spark, f"{folder}/{TEST}", train.schema.toDDL()), key, target)
+def read_pair(spark: SparkSession, folder: str) -> TrainTest:
+    """Read the ``train`` and ``test`` that a job has stored, as CSV or Parquet. The key is first, the target last."""
+    if matching(spark, f"{folder}/{TRAIN}/*.parquet"):
+        train, test = (spark.read.parquet(f"{folder}/{split}") for split in (TRAIN, TEST))
+    else:
+        train, test = (read_csv(spark, f"{folder}/{split}") for split in (TRAIN, TEST))
+    return TrainTest.of(train, test, train.columns[0], train.columns[-1])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:

@@ -1,7 +1,7 @@
 """Traffic tables that stay current as readings, repeats and corrections arrive in any order.
 
-The state store holds the current reading of every slot, grouped by sensor and day. A micro-batch touches only the
-days that it has readings for, so its cost does not grow with a sensor's history.
+The state store holds the current reading of every slot, grouped by sensor and week. A micro-batch touches only the
+weeks that it has readings for, so a sensor's earlier slots are never read again.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ LEVEL_WEIGHT = 0.1
 HOURLY_SCHEMA = "sensor_id bigint, hour_start timestamp_ntz, " + ", ".join(
     f"{name} bigint" for name in ("n_slots", "n_totals", *COUNTS)
 )
-DAY_SCHEMA = """
-    sensor_id bigint, day int, n bigint, last_slot timestamp_ntz, first_total bigint, weighted double,
+WEEK_SCHEMA = """
+    sensor_id bigint, week int, n bigint, last_slot timestamp_ntz, first_total bigint, weighted double,
     newest array<bigint>
 """
 FORECAST_SCHEMA = """
@@ -51,7 +51,7 @@ def stream_traffic_hourly(
         )
         hourly.upsert(hours.where("changed").drop("changed"), batch)
 
-    slots = changed_days(stream_table(spark, data_dir, "traffic_counts"), COUNTS)
+    slots = changed_weeks(stream_table(spark, data_dir, "traffic_counts"), COUNTS)
     run_stream(slots.writeStream.outputMode("update").foreachBatch(update), outputs, every)
     return hourly.read(spark)
 
@@ -62,34 +62,33 @@ def stream_traffic_forecast(
     """Upsert three next-slot forecasts for every sensor with a changed slot into ``forecasts``. Returns that table.
 
     They are the last total, the mean of the last 15 and the exponentially smoothed level. Each is folded from one
-    summary per day, so a late correction recomputes its own day and not the whole series.
+    summary per week, so a late correction recomputes its own week and not the whole series.
     """
     outputs = Outputs.of(spark, out_dir, "stream_traffic_forecast")
-    days = UpsertTable(outputs.path("day_summaries"), ["sensor_id", "day"], DAY_SCHEMA)
+    weeks = UpsertTable(outputs.path("week_summaries"), ["sensor_id", "week"], WEEK_SCHEMA)
     forecasts = UpsertTable(outputs.path("forecasts"), ["sensor_id"], FORECAST_SCHEMA)
 
     def update(slots: DataFrame, batch: int) -> None:
-        changed = materialize(_summarise_days(slots))
-        days.upsert(changed, batch)
-        forecasts.upsert(_fold_days(days.read(slots.sparkSession).join(changed, "sensor_id", "left_semi")), batch)
+        changed = materialize(_summarise_weeks(slots))
+        weeks.upsert(changed, batch)
+        forecasts.upsert(_fold_weeks(weeks.read(slots.sparkSession).join(changed, "sensor_id", "left_semi")), batch)
 
-    slots = changed_days(stream_table(spark, data_dir, "traffic_counts"), ["total"])
+    slots = changed_weeks(stream_table(spark, data_dir, "traffic_counts"), ["total"])
     run_stream(slots.writeStream.outputMode("update").foreachBatch(update), outputs, every)
     # A sensor whose totals were all withdrawn keeps an empty row, which hides its earlier forecast.
     return forecasts.read(spark).where("n > 0")
 
 
-def changed_days(readings: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Per micro-batch, all current slots of each sensor and ``day`` in which any slot ``changed``."""
-    newest = combine_locally(
-        readings.select("sensor_id", "slot_start", "reading_id", *counts), ["sensor_id", "slot_start"], "reading_id"
-    )
+def changed_weeks(readings: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Per micro-batch, all current slots of each sensor and ``week`` in which any slot ``changed``."""
+    slot = ["sensor_id", "slot_start"]
+    newest = combine_locally(readings.select(*slot, "reading_id", *counts), slot, "reading_id")
     # The counts cross into Python as text, because pandas would turn nullable integers into floats.
     packed = newest.withColumn("counts", F.to_json(F.array(*counts))).drop(*counts)
-    dated = packed.withColumn("day", epoch_days(F.col("slot_start")))
-    slots = dated.groupBy("sensor_id", "day").applyInPandasWithState(
+    dated = packed.withColumn("week", F.floor(epoch_days(F.col("slot_start")) / 7).cast("int"))
+    slots = dated.groupBy("sensor_id", "week").applyInPandasWithState(
         _merge_readings,
-        "sensor_id bigint, day int, slot_start timestamp_ntz, counts string, changed boolean",
+        "sensor_id bigint, week int, slot_start timestamp_ntz, counts string, changed boolean",
         "slots array<bigint>, reading_ids array<bigint>, counts array<string>",
         "update",
         GroupStateTimeout.NoTimeout,
@@ -115,7 +114,7 @@ def _merge_readings(
         yield pd.DataFrame(
             {
                 "sensor_id": key[0],
-                "day": key[1],
+                "week": key[1],
                 "slot_start": pd.to_datetime(list(current), unit="us"),
                 "counts": counts,
                 "changed": [slot in changed for slot in current],
@@ -123,14 +122,14 @@ def _merge_readings(
         )
 
 
-def _summarise_days(slots: DataFrame) -> DataFrame:
-    """``weighted`` is what a day's totals add to the level at its end, and ``newest`` lists its last ones."""
-    later = Window.partitionBy("sensor_id", "day").orderBy(F.desc("slot_start")).rowsBetween(
+def _summarise_weeks(slots: DataFrame) -> DataFrame:
+    """``weighted`` is what a week's totals add to the level at its end, and ``newest`` lists its last ones."""
+    later = Window.partitionBy("sensor_id", "week").orderBy(F.desc("slot_start")).rowsBetween(
         Window.unboundedPreceding, -1
     )
     aged = slots.withColumns({"age": F.count("total").over(later), "slot": F.expr("nvl2(total, slot_start, NULL)")})
     newest = f"collect_list(IF(total IS NOT NULL AND age < {SMOOTHING_POINTS}, struct(age, total), NULL))"
-    return aged.groupBy("sensor_id", "day").agg(
+    return aged.groupBy("sensor_id", "week").agg(
         F.count("total").alias("n"),
         F.max("slot").alias("last_slot"),
         F.min_by("total", "slot").alias("first_total"),
@@ -139,11 +138,11 @@ def _summarise_days(slots: DataFrame) -> DataFrame:
     )
 
 
-def _fold_days(days: DataFrame) -> DataFrame:
-    later = Window.partitionBy("sensor_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+def _fold_weeks(weeks: DataFrame) -> DataFrame:
+    later = Window.partitionBy("sensor_id").orderBy(F.desc("week")).rowsBetween(Window.unboundedPreceding, -1)
     newest = f"collect_list(IF(n > 0 AND age < {SMOOTHING_POINTS}, struct(age, newest), NULL))"
     sensors = (
-        days.withColumn("age", F.zeroifnull(F.sum("n").over(later)))
+        weeks.withColumn("age", F.zeroifnull(F.sum("n").over(later)))
         .groupBy("sensor_id")
         .agg(
             F.sum("n").alias("n"),

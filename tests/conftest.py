@@ -21,7 +21,6 @@ SETTINGS = {
     "spark.driver.memory": "6g",
     # Tiny inputs never repay the optimising compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # Limits so low that small tables take the paths meant for huge ones: blocks, cells, salts and shuffle joins.
 CRAMPED = {

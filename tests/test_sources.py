@@ -59,12 +59,17 @@ def test_an_output_replaces_only_itself(spark, tmp_path):
 
 
 def test_stored_test_set_gets_the_columns_of_train(spark, tmp_path):
-    (tmp_path / "train").write_text("id,y,a,b\n1,0,0.5,2\n")
+    (tmp_path / "train").write_text("id,a,b,y\n1,0.5,2,0\n")
     (tmp_path / "test").write_text("id,extra,a,y\n2,9,1,1\n")
-    pair = read_pair(spark, str(tmp_path), "id", "y")
+    pair = read_pair(spark, str(tmp_path))
     assert pair.features == ["a", "b"] and pair.test.collect() == [(2, 1.0, 0, 1)]
 
 
+def test_a_job_takes_the_pair_that_another_stored(spark, data_dir, tmp_path):
+    kept = JOBS["anova_top_features"](spark, data_dir, str(tmp_path)).where("keep").select("feature").collect()
+    assert sorted(JOBS["redundancy_filter"](spark, str(tmp_path)).select("feature").collect()) == sorted(kept)
+
+
 def test_saved_encoder_serves_a_table_that_lacks_columns(spark, data_dir, tmp_path):
     JOBS["flight_encoder_fit"](spark, data_dir, str(tmp_path / "encoder"))
     flights = pd.read_parquet(f"{data_dir}/flights.parquet").query("tail_number != ''").head(50)
