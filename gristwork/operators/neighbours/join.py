@@ -1,6 +1,6 @@
 """The nearest-neighbour join.
 
-A pool that measures small enough is broadcast, and the queries are searched where they lie. A larger pool is
+A pool that measures small enough is broadcast to tasks that each take a share of the queries. A larger pool is
 divided into cells, and crowded cells into shards. Each query first meets one shard of its own cell, which gives it
 a radius; it is then sent only to the shards whose lower bound lies within that radius (Lu et al. 2012).
 """
@@ -101,6 +101,8 @@ def _calibrate(
 
 
 class _BroadcastSearch:
+    """Searches a pool that is known to be small."""
+
     def __init__(self, pool: DataFrame, k: int):
         self.k = k
         self.pool = pool.sparkSession.sparkContext.broadcast(pool.toArrow())
@@ -119,6 +121,8 @@ class _BroadcastSearch:
 
 
 class _CellSearch:
+    """Searches a pool of any size. Only the cells' centres and boxes are collected and broadcast."""
+
     def __init__(self, pool: DataFrame, k: int, rows: int):
         self.spark, self.k = pool.sparkSession, k
         shard_rows = group_rows(self.spark)
@@ -152,15 +156,14 @@ class _CellSearch:
         second = self._meet(routed.withColumn("shard", F.explode("shard")), rows)
 
         nearness = Window.partitionBy("query_no").orderBy(F.rint(F.col("distance") * 10.0**DECIMALS), "id")
+        in_order = F.expr("array_sort(collect_list(struct(place, struct(distance, id, label) AS one))).one")
         merged = (
             first.unionByName(second, allowMissingColumns=True)
             .select("query_no", F.inline("neighbours"))
             .withColumn("place", F.row_number().over(nearness))
             .where(F.col("place") <= self.k)
             .groupBy("query_no")
-            .agg(
-                F.expr("array_sort(collect_list(struct(place, struct(distance, id, label) AS one))).one AS neighbours")
-            )
+            .agg(in_order.alias("neighbours"))
         )
         answered = homed.drop("shard", *_SEARCH_INPUTS).join(merged, "query_no", "left").drop("query_no")
         return answered.withColumn("neighbours", F.coalesce("neighbours", F.array()))

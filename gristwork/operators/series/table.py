@@ -27,6 +27,8 @@ from gristwork.runtime import group_rows, materialize, task_count
 _BLOCK = "_block"
 # Long series are numbered within stretches of this many days, which bounds a stretch by the sampling rate.
 _STRETCH_DAYS = 16
+# A series beyond one task's fair share of the rows is cut too, unless it is so short that cutting cannot pay.
+_MIN_BLOCK_ROWS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,9 @@ class Layout:
         """Count the rows per key. The layout also holds for any table that is aggregated from this one."""
         spark = frame.sparkSession
         rows, longest = frame.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
-        limit = group_rows(spark)
-        return cls(tuple(keys), longest, task_count(spark, rows), limit if longest > limit else None)
+        tasks = task_count(spark, rows)
+        limit = min(group_rows(spark), max(rows // tasks, _MIN_BLOCK_ROWS))
+        return cls(tuple(keys), longest, tasks, limit if longest > limit else None)
 
     def arrange(self, frame: DataFrame) -> DataFrame:
         """Bring each series into one task, if all are short enough for that."""
@@ -158,14 +161,11 @@ class Series:
         """Add SQL aggregate calls over each series, or over its points with equal non-null ``by`` values."""
         if not self.layout.block_rows:
             group = Window.partitionBy(*self.keys, *by)
-            return self.map(
-                lambda frame: frame.withColumns({name: F.expr(call).over(group) for name, call in aggregates.items()})
-            )
+            totals = {name: F.expr(call).over(group) for name, call in aggregates.items()}
+            return replace(self, frame=self.frame.withColumns(totals))
         series = self.materialized()
-        totals = series.frame.groupBy(*self.keys, "n", *by).agg(
-            *(F.expr(call).alias(name) for name, call in aggregates.items())
-        )
-        return series.join(totals, by)
+        calls = (F.expr(call).alias(name) for name, call in aggregates.items())
+        return series.join(series.frame.groupBy(*self.keys, "n", *by).agg(*calls), by)
 
     def join(self, table: DataFrame, by: Sequence[str] = ()) -> Series:
         """Join a table with the keys and ``n`` of each series, dropping the series that it lacks."""
@@ -235,9 +235,8 @@ class Series:
         blocks = self._grouped(self._padded(before, 0))
         if models is None:
             return replace(self, frame=blocks.applyInArrow(lambda points: with_predictions(points, None), schema))
-        return replace(
-            self, frame=blocks.cogroup(self._grouped(self._per_block(models))).applyInArrow(with_predictions, schema)
-        )
+        with_models = blocks.cogroup(self._grouped(self._per_block(models)))
+        return replace(self, frame=with_models.applyInArrow(with_predictions, schema))
 
     @property
     def _groups(self) -> tuple[str, ...]:
