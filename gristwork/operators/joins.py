@@ -52,7 +52,10 @@ class Lookup:
         return self.value_bytes + self.rows * ROW_OVERHEAD_BYTES <= broadcast_bytes(self.table.sparkSession)
 
     def join(self, frame: DataFrame, key: str) -> DataFrame:
-        """Left-join the table to ``frame``: by broadcast if it is small enough, else by a salted shuffle."""
+        """Left-join the table to ``frame``: by broadcast if it is small enough, else by a salted shuffle.
+
+        Salting first counts the keys of ``frame``, so a frame that is costly to compute should be materialized.
+        """
         if self.is_small:
             return frame.join(F.broadcast(self.table), key, "left")
         if frame.isStreaming:

@@ -166,7 +166,7 @@ class _CellSearch:
             .agg(in_order.alias("neighbours"))
         )
         answered = homed.drop("shard", *_SEARCH_INPUTS).join(merged, "query_no", "left").drop("query_no")
-        return answered.withColumn("neighbours", F.coalesce("neighbours", F.array()))
+        return materialize(answered.withColumn("neighbours", F.coalesce("neighbours", F.array())))
 
     def _with_shard(self, frame: DataFrame, key: str) -> DataFrame:
         """Replace each row's cell by one of the cell's shards, which are numbered across all cells."""
