@@ -27,6 +27,8 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) ->
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
     ranged = materialize(ordered.withColumns({_RANGE: F.spark_partition_id(), name: place}))
+    if ranged.rdd.getNumPartitions() == 1:
+        return ranged.drop(_RANGE)
     sizes = dict(ranged.groupBy(_RANGE).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     return ranged.withColumn(name, F.col(name) + F.expr(f"{literal(starts)}[{_RANGE}]")).drop(_RANGE)
@@ -50,20 +52,22 @@ def with_running_totals(
 ) -> DataFrame:
     """Add each amount's sum over the group's rows up to and including this one. ``order`` must leave no ties."""
     ranged = materialize(frame.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
-    ranged = ranged.withColumn(_GROUP, F.struct(*by))
-    carried = {name: f"_carried_{name}" for name in amounts}
+    so_far = Window.partitionBy(_RANGE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    if ranged.rdd.getNumPartitions() == 1:
+        return local.drop(_RANGE)
 
+    carried = {name: f"_carried_{name}" for name in amounts}
     earlier = Window.partitionBy(_GROUP).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     # Only a range's first group can have begun earlier, so there is at most one carry per partition.
     carries = (
-        ranged.groupBy(_GROUP, _RANGE)
+        ranged.groupBy(F.struct(*by).alias(_GROUP), _RANGE)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(_GROUP, _RANGE, *(F.sum(name).over(earlier).alias(carried[name]) for name in amounts))
         .dropna(how="all", subset=list(carried.values()))
     )
-    so_far = Window.partitionBy(_RANGE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(amount).over(so_far) + F.zeroifnull(carried[name]) for name, amount in amounts.items()}
-    joined = ranged.join(F.broadcast(carries), [_GROUP, _RANGE], "left")
+    joined = local.withColumn(_GROUP, F.struct(*by)).join(F.broadcast(carries), [_GROUP, _RANGE], "left")
+    totals = {name: F.col(name) + F.zeroifnull(carried[name]) for name in amounts}
     return joined.withColumns(totals).drop(_GROUP, _RANGE, *carried.values())
 
 

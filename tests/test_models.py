@@ -1,5 +1,7 @@
 """The numerical parts of the models, and data-parallel training."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gristwork.operators.datasets import TEST, TRAIN
-from gristwork.operators.models import training
-from gristwork.operators.models.mllib import training_set
+from gristwork.operators.models import training, trees
+from gristwork.operators.models.mllib import random_shares, training_set
 from gristwork.operators.models.networks import Dense, Recurrent
 from gristwork.operators.models.probes import Probes
 from gristwork.operators.models.trees import boosting_trials, fit_boosting, fit_tree, tree_trials
@@ -91,6 +93,17 @@ def test_smaller_models_read_off_larger_ones_equal_their_own_fits(spark, data_di
         assert trial.test.cells == {(actual, predicted): n for actual, predicted, n in outcomes}
 
 
+def test_groves_divide_a_large_train_set_without_losing_a_row(spark, data_dir, monkeypatch):
+    data = flight_pair(spark, data_dir)
+    examples = training_set(data.points(TRAIN))
+    shares = [share.collect() for share in random_shares(examples, 3, seed=1)]
+    assert Counter(row for share in shares for row in share) == Counter(examples.collect())
+    monkeypatch.setattr(trees, "GROVE_TREES", 10)
+    monkeypatch.setattr(trees, "MIN_GROVE_ROWS", 100)
+    (trial,) = trees.forest_trials(data, depths=[3], feature_pcts=[50], sizes=[30])
+    assert trial.test.accuracy > 0.8
+
+
 def test_probes_have_no_winner_without_rows_or_features(spark, data_dir):
     data = flight_pair(spark, data_dir)
     for empty in (data.with_train(data.train.where("record_id < 0")), data.keep([])):
