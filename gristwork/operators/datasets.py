@@ -19,11 +19,8 @@ SPLIT = "split_name"
 
 def as_points(frame: DataFrame, key: str, features: Sequence[str], target: str) -> DataFrame:
     """The ``id``, whole-number ``label`` and feature ``vector`` of each row."""
-    return frame.select(
-        F.expr(f"{quoted(key)} AS id"), F.expr(
-            f"bigint({quoted(target)}) AS label"
-        ), vector_of(features).alias("vector")
-    )
+    label = F.col(quoted(target)).cast("long")
+    return frame.select(F.col(quoted(key)).alias("id"), label.alias("label"), vector_of(features).alias("vector"))
 
 
 @dataclass(frozen=True)

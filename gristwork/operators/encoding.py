@@ -57,6 +57,8 @@ class TableEncoder:
     @classmethod
     def load(cls, folder: Outputs) -> TableEncoder:
         """Read an encoder stored by ``save``; the table it was fitted on is not needed."""
+        if not cls.is_saved(folder):
+            raise FileNotFoundError(f"There is no saved encoder in {folder.folder}")
         recipe, codebook = concurrently(
             folder.spark, lambda: folder.read("recipe").first().json, lambda: Codebook.of(folder.read("dictionaries"))
         )

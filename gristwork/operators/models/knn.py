@@ -32,8 +32,7 @@ def knn_trials(
     """One trial per ``metric`` and ``k``, all from one search for the largest k. A train row is its own neighbour."""
     found = nearest_neighbours(data.points(*splits), data.points(TRAIN), max(ks), metrics, recall)
     ballots = F.expr(f"transform({literal(ks)}, k -> slice(labels, 1, int(k)))")
-    voted = found.withColumn("labels", F.col("neighbours.label")).withColumn(
-        "predictions", F.transform(ballots, majority)
-    )
+    labelled = found.withColumn("labels", F.col("neighbours.label"))
+    voted = labelled.withColumn("predictions", F.transform(ballots, majority))
     first = f"(array_position({literal(metrics)}, metric) - 1) * {len(ks)}"
     return count_outcomes(voted, grid(metric=metrics, k=ks), first)

@@ -25,9 +25,8 @@ def fit_naive_bayes(classes: ClassMoments, variant: str) -> AdditiveClassifier:
     priors = np.log(classes.sizes / classes.sizes.sum())
     if variant == "multinomial":
         totals = classes.means * sizes + 1
-        return AdditiveClassifier(
-            "linear", classes.labels, priors, np.log(totals / totals.sum(axis=1)[:, None]), origin
-        )
+        weights = np.log(totals / totals.sum(axis=1, keepdims=True))
+        return AdditiveClassifier("linear", classes.labels, priors, weights, origin)
     if variant == "bernoulli":
         chance = (classes.positives + 1) / (sizes + 2)
         biases = priors + np.log1p(-chance).sum(axis=1)

@@ -67,9 +67,10 @@ class Cells:
         bounds = np.zeros((len(queries), len(self.centres)))
         for asked, least, most in zip(queries.T[:, :, None], low.T, high.T):
             gap = np.fmax(np.fmax(least - asked, asked - most), 0)
-            bounds = np.maximum(bounds, gap) if metric == CHEBYSHEV else bounds + (
-                gap if metric == MANHATTAN else gap**2
-            )
+            if metric == CHEBYSHEV:
+                bounds = np.maximum(bounds, gap)
+            else:
+                bounds += gap if metric == MANHATTAN else gap**2
         if metric not in (MANHATTAN, CHEBYSHEV):
             bounds = np.sqrt(bounds)
         if metric in _DUAL_NORM:

@@ -111,9 +111,8 @@ def sample_per_class(
 ) -> DataFrame:
     """Sample each listed class by its own number or share of rows."""
     lottery = Lottery(frame, key, target, seed, "sample")
-    return frame.where(
-        lottery.winners({name: _rows_of(size, lottery.sizes.get(name, 0)) for name, size in sizes.items()})
-    )
+    quotas = {name: _rows_of(size, lottery.sizes.get(name, 0)) for name, size in sizes.items()}
+    return frame.where(lottery.winners(quotas))
 
 
 def shuffle_rows(frame: DataFrame, key: str, name: str, seed: int = SEED) -> DataFrame:

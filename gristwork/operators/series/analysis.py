@@ -96,9 +96,8 @@ def with_mean_band(series: Series, column: str, decimals: int = 3) -> Series:
 
 def _with_earlier(series: Series, column: str, lags: int) -> DataFrame:
     """Each point's ``deviation`` from the series' ``mean``, and in ``earlier`` those of the points before it."""
-    centred = series.with_totals(mean=f"avg({column})", variance=f"var_pop({column})").with_columns(
-        deviation=f"{column} - mean"
-    )
+    moments = series.with_totals(mean=f"avg({column})", variance=f"var_pop({column})")
+    centred = moments.with_columns(deviation=f"{column} - mean")
 
     def earlier(window: WindowSpec) -> dict[str, Column]:
         return {"earlier": F.array(*(F.lag("deviation", lag).over(window) for lag in range(1, lags + 1)))}

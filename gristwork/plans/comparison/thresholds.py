@@ -15,6 +15,7 @@ from gristwork.runtime import local_table, map_concurrently
 
 VARIANCE_PERCENTS = range(5, 101, 5)
 CORRELATION_PERCENTS = (90, 95, 100)
+SWEEP_SCHEMA = "threshold_pct bigint, n_features bigint, nb_accuracy double, knn_accuracy double"
 
 
 def variance_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +36,9 @@ def _sweep(data: TrainTest, kept: Mapping[int, Sequence[str]]) -> DataFrame:
     """Thresholds that keep the same features share one run of the probes."""
     selections = list(dict.fromkeys(map(tuple, kept.values())))
     probed = dict(zip(selections, map_concurrently(data.spark, Probes(), map(data.keep, selections))))
-    rows = [
-        {"threshold_pct": percent, "n_features": len(features)}
-        | {
-            f"{probe}_accuracy": one.test.accuracy
-            for probe, one in probed[tuple(features)].verdicts.items()
-            if features
-        }
-        for percent, features in kept.items()
-    ]
-    return local_table(
-        data.spark, rows, "threshold_pct bigint, n_features bigint, nb_accuracy double, knn_accuracy double"
-    )
+    rows = []
+    for percent, features in kept.items():
+        verdicts = probed[tuple(features)].verdicts if features else {}
+        accuracies = {f"{probe}_accuracy": verdict.test.accuracy for probe, verdict in verdicts.items()}
+        rows.append({"threshold_pct": percent, "n_features": len(features), **accuracies})
+    return local_table(data.spark, rows, SWEEP_SCHEMA)

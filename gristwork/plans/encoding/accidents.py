@@ -71,9 +71,8 @@ def accident_rate_encode(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: OneHot.fit(accidents, ["weather_condition"]),
         lambda: cycles_up_to_maximum(accidents, CYCLIC),
     )
-    coded = ordinals.encode(
-        rates.encode(spread(accidents), dict(zip(UNORDERED, UNORDERED))), dict(zip(ordered, ordered))
-    )
+    rated = rates.encode(spread(accidents), {name: name for name in UNORDERED})
+    coded = ordinals.encode(rated, {name: name for name in ordered})
     encoded = materialize(encode_cycles(_with_epoch_date(weather.transform(coded)), cycles, CIRCLE_DECIMALS))
     Outputs.of(spark, out_dir, "accident_rate_encode").write_all(
         {"fallback_codes": ordinals.entries.where(F.col(NAME).isin(uncovered))},

@@ -31,11 +31,9 @@ def traffic_dimensionality_report(spark: SparkSession, data_dir: str, out_dir: s
     ranks = {"traffic_situation": SITUATIONS, "day_name": DAY_NAMES}
     codes = {column: {name: code for code, name in enumerate(names)} for column, names in ranks.items()}
     coded = encode_given(read_table(spark, data_dir, "traffic_counts"), codes)
-    series = Readings.of(coded, [*COUNTS, *ranks]).series().map(
-        lambda frame: encode_cycles(frame, {"day_name": (0, 7)})
-    )
+    series = Readings.of(coded, [*COUNTS, *ranks]).series()
     blocks = aggregate_runs(
-        series,
+        series.map(lambda frame: encode_cycles(frame, {"day_name": (0, len(DAY_NAMES))})),
         BLOCK_SIZES,
         n="count(*)",
         first_slot=f"min({SLOT})",
@@ -56,9 +54,8 @@ def traffic_dimensionality_report(spark: SparkSession, data_dir: str, out_dir: s
 def traffic_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each sensor's totals per reading and per longer run, with exact quartiles and a histogram."""
     sums = aggregate_runs(Readings.complete(spark, data_dir).series(), (1, *BLOCK_SIZES), total="sum(total)")
-    summary = Distributions.of_groups(sums, [SENSOR, "block_size"], "total").describe(
-        bin_counts(HISTOGRAM_BINS).alias("histogram")
-    )
+    distributions = Distributions.of_groups(sums, [SENSOR, "block_size"], "total")
+    summary = distributions.describe(bin_counts(HISTOGRAM_BINS).alias("histogram"))
     return summary.select(
         SENSOR, "block_size", "n", "mean", "std", "minimum", "q1", "median", "q3", "maximum", "histogram"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from gristwork.functions.sql import literal
@@ -90,13 +90,14 @@ def traffic_transformation_study(spark: SparkSession, data_dir: str) -> DataFram
 
 def _variants(readings: Readings) -> Series:
     """One series of ``actual`` values per sensor, ``stage`` and ``variant``, all from one pass over the sums."""
-    sums = readings.summed(*GRAINS).with_window(
-        lambda window: {
-            f"sum_{size}": trailing_sum("total", size, window) for size in SMOOTHING_SIZES
-        }, max(SMOOTHING_SIZES)
-    )
+
+    def trailing_sums(window: WindowSpec) -> dict[str, Column]:
+        return {f"sum_{size}": trailing_sum("total", size, window) for size in SMOOTHING_SIZES}
+
+    sums = readings.summed(*GRAINS).with_window(trailing_sums, before=max(SMOOTHING_SIZES))
     # Differencing the whole-number sums and dividing afterwards keeps a constant difference exactly constant.
     sums = with_derived(sums, f"sum_{SMOOTHING_POINTS}", differences=DIFFERENCE_ORDERS)
+    # Per variant: its stage and name, the grain that it starts from, the leading points that it loses, and its value.
     definitions = [
         *(("aggregate", grain, grain, 0, "double(total)") for grain in GRAINS),
         *(("smooth", size, FORECAST_GRAIN, size - 1, f"sum_{size} / {size}") for size in SMOOTHING_SIZES),

@@ -33,8 +33,7 @@ def combine_locally(stream: DataFrame, keys: Sequence[str], version: str) -> Dat
         for batch in batches:
             ordered = batch.sort_by(version)
             places = pa.table(ordered.select(keys)).append_column("place", [np.arange(len(ordered))])
-            yield ordered.take(
-                places.group_by(keys, use_threads=False).aggregate([("place", "max")])["place_max"].to_numpy()
-            )
+            last = places.group_by(keys, use_threads=False).aggregate([("place", "max")])
+            yield ordered.take(last["place_max"].to_numpy())
 
     return stream.mapInArrow(combine, stream.schema)

@@ -124,9 +124,8 @@ def _merge_readings(
 
 def _summarise_weeks(slots: DataFrame) -> DataFrame:
     """``weighted`` is what a week's totals add to the level at its end, and ``newest`` lists its last ones."""
-    later = Window.partitionBy("sensor_id", "week").orderBy(F.desc("slot_start")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    backwards = Window.partitionBy("sensor_id", "week").orderBy(F.desc("slot_start"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     aged = slots.withColumns({"age": F.count("total").over(later), "slot": F.expr("nvl2(total, slot_start, NULL)")})
     newest = f"collect_list(IF(total IS NOT NULL AND age < {SMOOTHING_POINTS}, struct(age, total), NULL))"
     return aged.groupBy("sensor_id", "week").agg(

@@ -20,8 +20,8 @@ SNAPSHOT_EVERY = 32
 class UpsertTable:
     """A table kept as one folder of changed rows per micro-batch; per key, the latest batch counts.
 
-    A replayed batch rewrites only its own folder, so an upsert takes effect exactly once. ``schema`` starts with the
-    keys.
+    A replayed batch rewrites only its own folder, so an upsert takes effect exactly once.
+    The columns in ``schema`` must start with the keys.
     """
 
     path: str
