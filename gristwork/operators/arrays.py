@@ -37,15 +37,26 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def apply_model(spark: SparkSession, model: Callable[[np.ndarray], Any], vectors: Column | str, returns: str) -> Column:
-    """Apply a fitted model to batches of vectors. It returns one value, or one row of values, per vector.
+def with_broadcast(
+    spark: SparkSession, model: Any, function: Callable[..., pa.Array], returns: str
+) -> Callable[..., Column]:
+    """An Arrow UDF that gets a broadcast ``model`` before its columns.
 
-    The model is broadcast: its settings, such as its width or its most leaves, bound its size for any data.
+    The model's settings, such as its width or its most leaves, must bound its size for any data.
     """
     shipped = spark.sparkContext.broadcast(cloudpickle.dumps(model))
 
-    def apply(batch: pa.Array) -> pa.Array:
-        result = cloudpickle.loads(shipped.value)(to_matrix(batch))
+    def apply(*columns: pa.Array) -> pa.Array:
+        return function(cloudpickle.loads(shipped.value), *columns)
+
+    return F.arrow_udf(apply, returns)
+
+
+def apply_model(spark: SparkSession, model: Callable[[np.ndarray], Any], vectors: Column | str, returns: str) -> Column:
+    """Apply a fitted model to batches of vectors. It returns one value, or one row of values, per vector."""
+
+    def apply(fitted: Callable[[np.ndarray], Any], batch: pa.Array) -> pa.Array:
+        result = fitted(to_matrix(batch))
         return from_matrix(result) if result.ndim == 2 else pa.array(result)
 
-    return F.arrow_udf(apply, returns)(vectors)
+    return with_broadcast(spark, model, apply, returns)(vectors)

@@ -1,14 +1,14 @@
 """The nearest-neighbour join.
 
 A pool that measures small enough is broadcast to tasks that each take a share of the queries. A larger pool is
-divided into cells, and crowded cells into shards. Each query first meets one shard of its own cell, which gives it
-a radius; it is then sent only to the shards whose lower bound lies within that radius (Lu et al. 2012).
+divided by place into shards of bounded size. Each query first meets the shard nearest to it, which gives it a radius;
+it is then sent only to the shards whose lower bound lies within that radius (Lu et al. 2012).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +18,20 @@ from pyspark.sql.types import StructType
 
 from gristwork.functions.sql import literal
 from gristwork.functions.text import given_code
-from gristwork.operators.arrays import apply_model, to_lists, to_matrix
+from gristwork.operators.arrays import apply_model, to_lists, to_matrix, with_broadcast
 from gristwork.operators.joins import SALT, salt_hot_keys
-from gristwork.operators.neighbours.cells import SAMPLE_PER_CELL, Cells
+from gristwork.operators.neighbours.atlas import Atlas, Division, sample_size
 from gristwork.operators.neighbours.distances import DECIMALS, EUCLIDEAN, METRICS, PARTIAL_EUCLIDEAN, TIE_WIDTH
 from gristwork.operators.neighbours.shard import Shard
+from gristwork.operators.sampling import sample_rows
 from gristwork.runtime import broadcast_bytes, concurrently, group_rows, materialize, task_count
 
-MAX_CELLS = 4096
 QUERIES_PER_TASK = 50_000
 # An approximate search tries these reaches on a sample of the queries and takes the first that is accurate enough.
 TRIAL_REACHES = (0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.7, 1.0)
 TRIAL_QUERIES = 300
 _QUERIES_AT_ONCE = 8192
+_ROUTED_AT_ONCE = 256
 _SEARCH_INPUTS = ("vector", "needs", "radius", "reach")
 
 
@@ -63,7 +64,7 @@ def nearest_neighbours(
     if n_pool * ((width or 0) + 2) * 8 <= broadcast_bytes(spark):
         search = _BroadcastSearch(pool, k)
     else:
-        search = _CellSearch(pool, k, n_pool)
+        search = _CellSearch(pool, k)
     if recall is not None:
         sample = queries.orderBy(F.xxhash64(*queries.columns)).limit(TRIAL_QUERIES)
         asked = asked.withColumn("reach", given_code("metric", _calibrate(search, sample, metrics, recall)))
@@ -121,31 +122,20 @@ class _BroadcastSearch:
 
 
 class _CellSearch:
-    """Searches a pool of any size. Only the cells' centres and boxes are collected and broadcast."""
+    """Searches a pool of any size. Only a sample and the atlas, both of bounded size, are collected."""
 
-    def __init__(self, pool: DataFrame, k: int, rows: int):
+    def __init__(self, pool: DataFrame, k: int):
         self.spark, self.k = pool.sparkSession, k
-        shard_rows = group_rows(self.spark)
-        count = min(math.ceil(2 * rows / shard_rows), MAX_CELLS)
-        pool = materialize(pool)
-        sample = pool.orderBy(F.xxhash64("id")).limit(count * SAMPLE_PER_CELL).toArrow()
-        cells = Cells.fit(to_matrix(sample["vector"]), count)
-        placed = materialize(pool.withColumn("cell", apply_model(self.spark, cells.assign, "vector", "bigint")))
-
-        components = placed.select("cell", F.posexplode("vector").alias("axis", "value")).groupBy("cell", "axis")
-        edges = (F.expr(f"IF(count(value) = count(*), {edge}(value), NULL) AS {edge}") for edge in ("min", "max"))
-        boxes = components.agg(F.count("*").alias("size"), *edges).toArrow().to_pandas()
-        boxes = boxes.pivot(index="cell", columns="axis")
-        occupied = boxes.index.to_numpy()
-        self.cells, self.low, self.high = cells.only(occupied), boxes["min"].to_numpy(), boxes["max"].to_numpy()
-        self.shard_counts = np.ceil(boxes["size"][0].to_numpy() / shard_rows).astype(int)
-        renumbered = F.expr(f"{literal(np.searchsorted(occupied, np.arange(count)))}[int(cell)]")
-        self.pool = self._with_shard(placed.withColumn("cell", renumbered), "id")
+        pool, shard_rows = materialize(pool), group_rows(self.spark)
+        rows = pool.count()
+        sample = sample_rows(pool, "id", sample_size(rows, shard_rows)).toArrow().sort_by("id")
+        division = Division.fit(to_matrix(sample["vector"]), rows, shard_rows)
+        placed = materialize(pool.withColumn("part", apply_model(self.spark, division.parts, "vector", "bigint")))
+        self.atlas = _chart(placed, division, shard_rows)
+        self.pool = self._with_shard(placed, "id")
 
     def __call__(self, asked: DataFrame, rows: int) -> DataFrame:
-        cells = self.cells
-        home = apply_model(self.spark, lambda vectors: cells.remoteness(vectors).argmin(axis=1), "vector", "bigint")
-        numbered = asked.withColumns({"query_no": F.monotonically_increasing_id(), "cell": home})
+        numbered = asked.withColumns({"query_no": F.monotonically_increasing_id(), "part": self._home_part()})
         homed = materialize(self._with_shard(numbered, "query_no"))
         questions = homed.select("query_no", "shard", "metric", *_SEARCH_INPUTS)
         first = materialize(self._meet(questions.withColumn("question", F.struct("vector", "needs", "reach")), rows))
@@ -169,29 +159,38 @@ class _CellSearch:
         return materialize(answered.withColumn("neighbours", F.coalesce("neighbours", F.array())))
 
     def _with_shard(self, frame: DataFrame, key: str) -> DataFrame:
-        """Replace each row's cell by one of the cell's shards, which are numbered across all cells."""
-        starts, counts = literal(np.cumsum(self.shard_counts) - self.shard_counts), literal(self.shard_counts)
-        shard = F.expr(f"{starts}[int(cell)] + pmod(xxhash64({key}), {counts}[int(cell)])")
-        return frame.withColumn("shard", shard).drop("cell")
+        """Replace each row's part by one of the part's shards."""
+
+        def shard_of(atlas: Atlas, parts: pa.Array, lots: pa.Array) -> pa.Array:
+            return pa.array(atlas.shard_of(parts.to_numpy(), lots.to_numpy()))
+
+        return frame.withColumn("shard", self._look_up(shard_of, "bigint", "part", F.xxhash64(key))).drop("part")
+
+    def _home_part(self) -> Column:
+        k = self.k
+
+        def home(atlas: Atlas, vectors: pa.Array) -> pa.Array:
+            runs = np.array_split(to_matrix(vectors), math.ceil(len(vectors) / _ROUTED_AT_ONCE))
+            return pa.array(np.concatenate([atlas.home_parts(queries, k) for queries in runs]))
+
+        return self._look_up(home, "bigint", "vector")
 
     def _shards_within_reach(self) -> Column:
-        cells, low, high = self.cells, self.low, self.high
-        cell_of_shard = np.repeat(np.arange(len(self.shard_counts)), self.shard_counts)
-
-        def route(vectors: pa.Array, metrics: pa.Array, limits: pa.Array) -> pa.Array:
-            queries, limit, shards = to_matrix(vectors), limits.to_numpy(), {}
-            for (metric,), rows in _runs(pa.table({"metric": metrics}), 256):
-                within = cells.lower_bounds(metric, queries[rows], low, high) <= limit[rows, None]
-                shards.update((row, np.flatnonzero(near[cell_of_shard])) for row, near in zip(rows, within))
+        def route(atlas: Atlas, vectors: pa.Array, metrics: pa.Array, limits: pa.Array) -> pa.Array:
+            queries, shards = to_matrix(vectors), {}
+            for (metric,), rows in _runs(pa.table({"metric": metrics}), _ROUTED_AT_ONCE):
+                shards.update(zip(rows, atlas.shards_within(metric, queries[rows], limits.to_numpy()[rows])))
             return pa.array([shards[row] for row in range(len(queries))], pa.list_(pa.int64()))
 
-        limit = F.col("radius") * F.col("reach") + TIE_WIDTH
-        return F.arrow_udf(route, "array<bigint>")("vector", "metric", limit)
+        return self._look_up(route, "array<bigint>", "vector", "metric", F.col("radius") * F.col("reach") + TIE_WIDTH)
+
+    def _look_up(self, question: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
+        return with_broadcast(self.spark, self.atlas, question, returns)(*columns)
 
     def _meet(self, questions: DataFrame, rows: int) -> DataFrame:
         """Search each shard for the questions addressed to it, splitting a shard that has too many."""
         k = self.k
-        tasks = task_count(self.spark, max(rows, int(self.shard_counts.sum()) * QUERIES_PER_TASK), QUERIES_PER_TASK)
+        tasks = max(task_count(self.spark, rows, QUERIES_PER_TASK), int(self.atlas.first_shards[-1]))
         asking, offering = (
             side.repartition(tasks, "shard", SALT).groupBy("shard", SALT)
             for side in salt_hot_keys(questions, self.pool, "shard")
@@ -203,6 +202,23 @@ class _CellSearch:
         return asking.cogroup(offering).applyInArrow(search, _answer_schema(questions))
 
 
+def _chart(placed: DataFrame, division: Division, shard_rows: int) -> Atlas:
+    """Measure every cell's box and every part's size."""
+    components = placed.selectExpr(f"part div {division.parts_per_cell} AS cell", "posexplode(vector) AS (axis, value)")
+    edges = (F.expr(f"IF(count(value) = count(*), {edge}(value), NULL)") for edge in ("min", "max"))
+    boxes, counts = concurrently(
+        placed.sparkSession,
+        components.groupBy("cell", "axis").agg(*edges).toArrow,
+        placed.groupBy("part").count().toArrow,
+    )
+    cell, axis, least, most = (column.to_numpy() for column in boxes.columns)
+    low, high = np.zeros((2, *division.cells.centres.shape))
+    low[cell, axis], high[cell, axis] = least, most
+    sizes = np.zeros((len(low), division.parts_per_cell), int)
+    sizes.flat[counts["part"].to_numpy()] = counts["count"].to_numpy()
+    return Atlas(division, low, high, sizes, shard_rows)
+
+
 class _Searcher:
     """Answers Arrow tables of queries from an Arrow table of pool rows."""
 

@@ -12,8 +12,9 @@ from gristwork.operators.columns import latest_rows
 from gristwork.runtime import local_table
 from gristwork.sources.paths import matching
 
-# Every so many batches one holds the whole table, so that readers never need more than this many.
-SNAPSHOT_EVERY = 32
+# Every 16th batch also holds the changes of the 15 before it, every 256th those of the 255 before it, and so on.
+# Readers then need few folders, and a row is rewritten only a few times however long the stream runs.
+MERGE_FACTOR = 16
 
 
 @dataclass(frozen=True)
@@ -29,19 +30,32 @@ class UpsertTable:
     schema: str
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Store the rows that a micro-batch changed, at most one per key."""
-        if batch and batch % SNAPSHOT_EVERY == 0:
-            earlier = self.read(changes.sparkSession, before=batch).withColumn("batch", F.lit(batch - 1))
+        """Store the rows that a micro-batch changed, at most one per key. Every batch must be stored, in order."""
+        if _span(batch) > 1:
+            earlier = self._changes(changes.sparkSession, batch - _span(batch) + 1, batch - 1)
             changes = latest_rows(earlier.unionByName(changes.withColumn("batch", F.lit(batch))), self.keys, "batch")
         changes.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current rows, or those as they were ``before`` a batch."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows as of the last completely stored batch."""
         markers = matching(spark, f"{self.path}/batch=*/_SUCCESS")
-        batches = [int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers]
-        if not (batches := [batch for batch in batches if before is None or batch < before]):
+        if not markers:
             return local_table(spark, [], self.schema)
-        snapshot = max((batch for batch in batches if batch % SNAPSHOT_EVERY == 0), default=0)
-        folders = [f"{self.path}/batch={batch}" for batch in batches if batch >= snapshot]
-        log = spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path).parquet(*folders)
-        return latest_rows(log, self.keys, "batch") if len(folders) > 1 else log.drop("batch")
+        last = max(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        log = self._changes(spark, 0, last)
+        return log.drop("batch") if _span(last) > last else latest_rows(log, self.keys, "batch")
+
+    def _changes(self, spark: SparkSession, first: int, last: int) -> DataFrame:
+        folders = []
+        while last >= first:
+            folders.append(f"{self.path}/batch={last}")
+            last -= _span(last)
+        return spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path).parquet(*folders)
+
+
+def _span(batch: int) -> int:
+    """How many batches, ending with this one, its folder covers."""
+    span = 1
+    while (batch + 1) % (span * MERGE_FACTOR) == 0:
+        span *= MERGE_FACTOR
+    return span

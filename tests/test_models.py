@@ -15,7 +15,7 @@ from gristwork.operators.models.networks import Dense, Recurrent
 from gristwork.operators.models.probes import Probes
 from gristwork.operators.models.trees import boosting_trials, fit_boosting, fit_tree, tree_trials
 from gristwork.operators.models.trials import Confusion, leader
-from gristwork.operators.neighbours import METRICS, PARTIAL_EUCLIDEAN
+from gristwork.operators.neighbours import METRICS, PARTIAL_EUCLIDEAN, atlas, nearest_neighbours
 from gristwork.operators.neighbours.distances import exact_distances
 from gristwork.operators.neighbours.shard import Shard
 from gristwork.operators.series.arima import fit_arima
@@ -23,6 +23,7 @@ from gristwork.operators.series.stationarity import CRITICAL_VALUES, p_value
 from gristwork.operators.series.table import Series
 from gristwork.plans.inputs import flight_pair
 from gristwork.plans.traffic.readings import TRAIN_SHARE
+from gristwork.runtime import local_table
 
 
 def test_a_later_score_must_beat_the_leader_by_the_margin():
@@ -56,6 +57,37 @@ def test_pruned_search_is_exact(seed, metric, rows, width):
         assert list(found.point[found.query == number]) == expected
 
 
+@pytest.mark.parametrize("metrics", [METRICS, [PARTIAL_EUCLIDEAN]])
+def test_join_over_cut_and_dealt_cells_is_exact(cramped, monkeypatch, metrics):
+    monkeypatch.setattr(atlas, "MAX_CELLS", 3)
+    monkeypatch.setattr(atlas, "MAX_CUTS", 3)
+    random = np.random.default_rng(5)
+    vectors = (random.exponential(size=(2000, 4)) * [1, 2, 5, 0]).round(1)
+    vectors[::3] = vectors[0]
+    if PARTIAL_EUCLIDEAN in metrics:
+        vectors[:, :3][random.random((2000, 3)) < 0.01] = np.nan
+    rows = (
+        {"id": number, "label": 0, "vector": [None if np.isnan(x) else x for x in one]}
+        for number, one in enumerate(vectors)
+    )
+    points = local_table(cramped, rows, "id bigint, label bigint, vector array<double>")
+    found = nearest_neighbours(points.where("id < 400"), points, 6, metrics).collect()
+    assert len(found) == 400 * len(metrics)
+    for row in found:
+        expected = np.argsort(exact_distances(row.metric, vectors[row.id], vectors).round(9), kind="stable")[:6]
+        assert [one.id for one in row.neighbours] == list(expected)
+
+
+def test_a_query_visits_few_of_a_crowded_cells_shards(monkeypatch):
+    monkeypatch.setattr(atlas, "MAX_CELLS", 4)
+    pool = np.random.default_rng(6).random((60_000, 8))
+    division = atlas.Division.fit(pool[: atlas.sample_size(len(pool), 100)], len(pool), 100)
+    sizes = np.bincount(division.parts(pool), minlength=4 * division.parts_per_cell).reshape(4, -1)
+    charted = atlas.Atlas(division, np.zeros((4, 8)), np.ones((4, 8)), sizes, 100)
+    visits = [len(shards) for shards in charted.shards_within("euclidean", pool[:200], np.full(200, 0.1))]
+    assert np.mean(visits) < charted.first_shards[-1] / 40
+
+
 @pytest.mark.parametrize("network", [Dense((6, 5, 3), "sigmoid"), Dense((6, 5, 4, 1), "relu"), Recurrent(2, 4)])
 def test_gradients_match_finite_differences(network):
     random = np.random.default_rng(0)

@@ -46,16 +46,17 @@ def test_stream_fed_in_parts_ends_like_one_fed_at_once(spark, data_dir, tmp_path
     assert_same_rows(run().toArrow().to_pylist(), run_sql(equivalent_sql(JOBS[name]), data_dir))
 
 
-def test_upserts_are_read_from_the_latest_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "SNAPSHOT_EVERY", 2)
-    table = upserts.UpsertTable(str(tmp_path), ["key"], "key int, value int")
+def test_upserts_survive_replays_and_are_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MERGE_FACTOR", 2)
+    table, expected = upserts.UpsertTable(str(tmp_path), ["key"], "key int, value int"), {}
     assert table.read(spark).collect() == []
-    for batch, changes in ((0, {1: 1, 2: 2}), (1, {2: None}), (2, {3: 3}), (2, {3: 3}), (3, {1: 4})):
-        table.upsert(
-            local_table(spark, ({"key": key, "value": value} for key, value in changes.items()), table.schema), batch
-        )
-    assert dict(table.read(spark).collect()) == {1: 4, 2: None, 3: 3}
-    assert {path.split("/")[-2] for path in table.read(spark).inputFiles()} == {"batch=2", "batch=3"}
+    changes = [{1: 1, 2: 2, 9: 9}, {2: None}, {3: 3}, {1: 4}, {}, {3: 5}, {4: 6}]
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6, 6):
+        rows = ({"key": key, "value": value} for key, value in changes[batch].items())
+        table.upsert(local_table(spark, rows, table.schema), batch)
+        expected |= changes[batch]
+        assert sorted(table.read(spark).collect()) == sorted(expected.items())
+    assert {path.split("/")[-2] for path in table.read(spark).inputFiles()} == {"batch=3", "batch=5", "batch=6"}
 
 
 def test_chain_resumes_at_the_first_unfinished_stage(spark, data_dir, tmp_path):
