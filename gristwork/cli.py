@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import posixpath
 from collections.abc import Sequence
 from typing import get_args, get_type_hints
 
@@ -19,6 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     name, out_dir = options.pop("job"), options.pop("out_dir")
+    if out_dir and posixpath.normpath(out_dir) == posixpath.normpath(options["data_dir"]):
+        parser.error("--out-dir must differ from --data-dir, or outputs could replace the input")
     spark = build_session(options.pop("master"))
     outputs = Outputs.of(spark, out_dir, name)
     if "out_dir" in inspect.signature(JOBS[name]).parameters:

@@ -115,3 +115,9 @@ def test_command_line_rejects_an_unknown_data_set(spark, data_dir, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["baseline_leaderboard", "--data-dir", data_dir, "--data-set", "trains"])
     assert "Unknown data set 'trains'" in capsys.readouterr().err
+
+
+def test_command_line_does_not_write_over_its_input(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["choose_scaling", "--data-dir", str(tmp_path), "--out-dir", f"{tmp_path}/"])
+    assert "must differ" in capsys.readouterr().err
