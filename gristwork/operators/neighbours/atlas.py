@@ -19,7 +19,7 @@ from gristwork.operators.neighbours.distances import CHEBYSHEV, EUCLIDEAN, MANHA
 # Together these bound an atlas to about four million parts.
 MAX_CELLS = 4096
 MAX_CUTS = 10
-_NORMS = {MANHATTAN: 1, CHEBYSHEV: np.inf}
+_COMBINERS = {MANHATTAN: np.add, CHEBYSHEV: np.maximum}
 
 
 def sample_size(rows: int, shard_rows: int) -> int:
@@ -91,25 +91,24 @@ class Atlas:
         nearest = np.where(enough, self._part_bounds(EUCLIDEAN, queries, cell), np.inf).argmin(axis=1)
         return cell * self.division.parts_per_cell + nearest
 
-    def shards_within(self, metric: str, queries: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
-        """Per query, the shards that may hold a vector within its limit."""
-        shards, cell_bounds = [], self.division.cells.lower_bounds(metric, queries, self.low, self.high)
-        for query, limit, bounds in zip(queries, limits, cell_bounds):
-            cells = np.flatnonzero(bounds <= limit)
-            at, part = np.nonzero(self._part_bounds(metric, query, cells) <= limit)
-            parts = cells[at] * self.division.parts_per_cell + part
-            ends = self.first_shards[parts + 1]
-            counts = ends - self.first_shards[parts]
-            shards.append(np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum()))
-        return shards
+    def shards_within(self, metric: str, queries: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and a shard that may hold a vector within its limit, as two parallel arrays."""
+        cell_bounds = self.division.cells.lower_bounds(metric, queries, self.low, self.high)
+        query, cell = np.nonzero(cell_bounds <= limits[:, None])
+        pair, part = np.nonzero(self._part_bounds(metric, queries[query], cell) <= limits[query, None])
+        parts = cell[pair] * self.division.parts_per_cell + part
+        ends = self.first_shards[parts + 1]
+        counts = ends - self.first_shards[parts]
+        return np.repeat(query[pair], counts), np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum())
 
     def _part_bounds(self, metric: str, queries: np.ndarray, cell: np.ndarray) -> np.ndarray:
-        """The distance across the cuts between a query and each part of a cell.
+        """The distance across the cuts between each query and every part of its given cell.
 
         A cut proves nothing if some vector of the cell lacks its component.
         """
-        offsets, axes = self.division.offsets(queries, cell), self.division.axes[cell]
-        gaps = np.abs(offsets) * ~np.isnan(np.take_along_axis(self.low[cell], axes, axis=1))
-        sides = np.arange(self.division.parts_per_cell)[:, None] >> np.arange(axes.shape[1]) & 1
-        crossed = gaps[:, None] * ((offsets[:, None] > 0) != sides)
-        return np.linalg.norm(np.pad(crossed, ((0, 0), (0, 0), (0, 1))), _NORMS.get(metric, 2), axis=2) * (1 - 1e-12)
+        offsets = self.division.offsets(queries, cell)
+        offsets[np.isnan(np.take_along_axis(self.low[cell], self.division.axes[cell], axis=1))] = 0
+        combine, bounds = _COMBINERS.get(metric, np.hypot), np.zeros((len(cell), 1))
+        for offset in offsets.T[:, :, None]:
+            bounds = np.hstack([combine(bounds, np.maximum(offset, 0)), combine(bounds, np.maximum(-offset, 0))])
+        return bounds * (1 - 1e-12)

@@ -31,7 +31,8 @@ QUERIES_PER_TASK = 50_000
 TRIAL_REACHES = (0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.7, 1.0)
 TRIAL_QUERIES = 300
 _QUERIES_AT_ONCE = 8192
-_ROUTED_AT_ONCE = 256
+_ROUTED_AT_ONCE = 512
+_PART_VISITS_AT_ONCE = 1 << 24
 _SEARCH_INPUTS = ("vector", "needs", "radius", "reach")
 
 
@@ -177,10 +178,14 @@ class _CellSearch:
 
     def _shards_within_reach(self) -> Column:
         def route(atlas: Atlas, vectors: pa.Array, metrics: pa.Array, limits: pa.Array) -> pa.Array:
-            queries, shards = to_matrix(vectors), {}
-            for (metric,), rows in _runs(pa.table({"metric": metrics}), _ROUTED_AT_ONCE):
-                shards.update(zip(rows, atlas.shards_within(metric, queries[rows], limits.to_numpy()[rows])))
-            return pa.array([shards[row] for row in range(len(queries))], pa.list_(pa.int64()))
+            queries, limit, found = to_matrix(vectors), limits.to_numpy(), []
+            # A query may reach every part, so a large atlas routes fewer at a time.
+            at_once = min(_ROUTED_AT_ONCE, _PART_VISITS_AT_ONCE // atlas.sizes.size + 1)
+            for (metric,), rows in _runs(pa.table({"metric": metrics}), at_once):
+                query, shard = atlas.shards_within(metric, queries[rows], limit[rows])
+                found.append((rows[query], shard))
+            query, shard = map(np.concatenate, zip(*found))
+            return to_lists(shard[np.argsort(query, kind="stable")], np.bincount(query, minlength=len(queries)))
 
         return self._look_up(route, "array<bigint>", "vector", "metric", F.col("radius") * F.col("reach") + TIE_WIDTH)
 

@@ -84,8 +84,8 @@ def test_a_query_visits_few_of_a_crowded_cells_shards(monkeypatch):
     division = atlas.Division.fit(pool[: atlas.sample_size(len(pool), 100)], len(pool), 100)
     sizes = np.bincount(division.parts(pool), minlength=4 * division.parts_per_cell).reshape(4, -1)
     charted = atlas.Atlas(division, np.zeros((4, 8)), np.ones((4, 8)), sizes, 100)
-    visits = [len(shards) for shards in charted.shards_within("euclidean", pool[:200], np.full(200, 0.1))]
-    assert np.mean(visits) < charted.first_shards[-1] / 40
+    _, visited = charted.shards_within("euclidean", pool[:200], np.full(200, 0.1))
+    assert len(visited) / 200 < charted.first_shards[-1] / 40
 
 
 @pytest.mark.parametrize("network", [Dense((6, 5, 3), "sigmoid"), Dense((6, 5, 4, 1), "relu"), Recurrent(2, 4)])
