@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from gristwork.functions.sql import quoted
 
+MAX_MODEL_BYTES = 256 << 20
+
 
 def vector_of(columns: Iterable[str]) -> Column:
     """The columns, in order, as one array of doubles."""
@@ -40,14 +42,19 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
 def with_broadcast(
     spark: SparkSession, model: Any, function: Callable[..., pa.Array], returns: str
 ) -> Callable[..., Column]:
-    """An Arrow UDF that gets a broadcast ``model`` before its columns.
+    """An Arrow UDF that gets a broadcast ``model`` before its columns, and unpacks it once per task.
 
-    The model's settings, such as its width or its most leaves, must bound its size for any data.
+    A model of over ``MAX_MODEL_BYTES`` is refused, since every task would have to hold it.
     """
-    shipped = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        return function(cloudpickle.loads(shipped.value), *columns)
+    packed = cloudpickle.dumps(model)
+    if len(packed) > MAX_MODEL_BYTES:
+        raise ValueError(f"A model of {len(packed)} bytes is too large to broadcast")
+    shipped = spark.sparkContext.broadcast(packed)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        unpacked = cloudpickle.loads(shipped.value)
+        for columns in batches:
+            yield function(unpacked, *(columns if isinstance(columns, tuple) else [columns]))
 
     return F.arrow_udf(apply, returns)
 
