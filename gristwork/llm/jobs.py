@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristwork.llm.identifiers import IDENTIFIERS
+from gristwork.llm.jaccard_join import JaccardJoin
 from gristwork.llm.language_id import LanguageIdentifier
 from gristwork.llm.mixing import Mixture, cycled_weights
+from gristwork.llm.packing import RetrievalPacker
+from gristwork.llm.sanitising import Sanitiser
 from gristwork.llm.url_filter import ALLOW, BLOCK, judge_urls
 from gristwork.runtime import local_table
 from gristwork.sources.tables import read_table
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
 URL_RULES = (
     {"verdict": BLOCK, "host": "net", "path": "/"},
     {"verdict": ALLOW, "host": "example.net", "path": "/en/"},
@@ -41,3 +48,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predictions = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
     return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents whose five-word shingles have a Jaccard similarity of 0.8 or more; give each its class and links."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin.of(docs).report(docs)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate every document's identifiers and the terms that give them away, without repeating either."""
+    docs = read_table(spark, data_dir, "documents")
+    kinds = [identifier.kind for identifier in IDENTIFIERS]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    findings = Sanitiser.fit(docs).findings(docs)
+    return findings.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    packer = RetrievalPacker(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return packer.pieces(docs).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "instance"
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents beside their lexical neighbours. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
