@@ -139,6 +139,20 @@ class PrefixHashes:
         """The hashes of the stretches, wherever they lie. They do not tell trailing zero bytes from none."""
         return (self._sums[ends] - self._sums[starts]) * self._unshift[starts]
 
+    def sliding(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes at every position that has so many."""
+        return (self._sums[length:] - self._sums[:-length]) * self._unshift[:-length]
+
+    def common_extension(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
+        """For how many bytes, up to ``limit``, the hashes at two positions agree; found by binary search."""
+        sides = [(at, self._sums[at], self._unshift[at]) for at in (left, right)]
+        common = np.zeros_like(left)
+        for bit in reversed(range(limit.bit_length())):
+            longer = np.minimum(common + (1 << bit), limit)
+            agree = np.equal(*((self._sums[at + longer] - before) * unshift for at, before, unshift in sides))
+            common = np.where(agree, longer, common)
+        return common
+
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every run of bytes between white space, and the bounds between the texts' words."""

@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristwork.llm.embedding_dedup import link_embeddings
+from gristwork.llm.graph_search import GraphIndex
 from gristwork.llm.identifiers import IDENTIFIERS
 from gristwork.llm.jaccard_join import JaccardJoin
 from gristwork.llm.language_id import LanguageIdentifier
+from gristwork.llm.main_text import MainTextExtractor
 from gristwork.llm.mixing import Mixture, cycled_weights
 from gristwork.llm.packing import RetrievalPacker
+from gristwork.llm.repeats import RepeatRemover
 from gristwork.llm.sanitising import Sanitiser
 from gristwork.llm.url_filter import ALLOW, BLOCK, judge_urls
 from gristwork.runtime import local_table
@@ -26,6 +30,17 @@ URL_RULES = (
 )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 embeddings of greatest inner product for every one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(embeddings, neighbours=20).search(embeddings.where(F.col("vec_id") % 20 == 0))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings whose cosine is 0.95 or more, and keep the smallest id of each component."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest of ``URL_RULES`` that fits its URL; allow it if none does."""
     rules = local_table(spark, URL_RULES, "host string, path string, verdict string")
@@ -87,3 +102,21 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents beside their lexical neighbours. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 100-byte string that has occurred earlier; give what each document loses and a digest of the rest."""
+    remaining = RepeatRemover(length=100).remove(read_table(spark, data_dir, "documents"))
+    return remaining.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without markup and without what its host repeats."""
+    texts = MainTextExtractor().extract(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
