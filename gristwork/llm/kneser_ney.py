@@ -57,7 +57,7 @@ class SortedHashes:
         """The map of distinct ``keys``, of which there must be at least one."""
         hashes = scramble(keys)
         order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
+        return cls(hashes[order], values[order])
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         """The value under each hash, by binary search."""

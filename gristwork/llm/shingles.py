@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gristwork.llm.batches import GOLDEN, bounds_of, owners, ranges, scramble, word_hashes
+from gristwork.llm.batches import GOLDEN, bounds_of, owners, ranges, run_bounds, scramble, word_hashes
 
 # Cells of the text-by-shingle matrix that are held at a time.
 MATRIX_CELLS = 1 << 22
@@ -31,11 +31,11 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def jaccard_matrix(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
-    """The Jaccard similarity of each left text's shingle set with each right one's. All must have a word."""
+    """The Jaccard similarity of each left text's shingle set with each right one's; 0 where both are empty."""
     hashes, bounds = shingle_hashes(pa.concat_arrays([left, right]), width)
     count = len(left) + len(right)
     cells = np.sort(np.unique(hashes, return_inverse=True)[1] * count + owners(bounds))
-    shingle, text = np.divmod(cells[np.append(True, cells[1:] != cells[:-1])], count)
+    shingle, text = np.divmod(cells[run_bounds(cells)[:-1]], count)
     sizes = np.bincount(text, minlength=count)
 
     on_left = np.bincount(shingle, text < len(left))
@@ -47,4 +47,4 @@ def jaccard_matrix(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
         holds = np.zeros((count, min(step, columns - first)), np.float32)
         holds[text[part], column[part] - first] = 1
         shared += holds[: len(left)] @ holds[len(left) :].T
-    return shared / (sizes[: len(left), None] + sizes[len(left) :] - shared)
+    return shared / np.maximum(sizes[: len(left), None] + sizes[len(left) :] - shared, 1)

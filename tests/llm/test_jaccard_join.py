@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gristwork.llm.jaccard_join import JaccardJoin
-from gristwork.llm.lsh_forest import Forest
+from gristwork.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest
 from gristwork.llm.shingles import jaccard_matrix
 from tests.llm.corpus import documents, expected_classes, in_any_order, prose, words
 
@@ -51,7 +51,7 @@ def test_nothing_to_link(spark, rows):
     assert JaccardJoin.of(docs).report(docs).collect() == [(doc_id, doc_id, 0, True) for doc_id, _ in rows]
 
 
-@given(st.lists(st.text("abÉ\0 \n", max_size=30).filter(str.split), min_size=1, max_size=5))
+@given(st.lists(st.text("abÉ\0 \n", max_size=30), min_size=1, max_size=5))
 def test_the_overlap_of_shingle_sets_is_exact(texts):
     assert np.array_equal(jaccard_matrix(pa.array(texts), pa.array(texts), 2), similarities(texts, 2))
 
@@ -62,8 +62,9 @@ def test_prefixes_are_shortened_until_the_recall_is_reached(recall):
     shingles = np.random.default_rng(8).integers(0, 1 << 63, (2000, 50), np.uint64)
     left, right = (forest.labels(part.ravel(), np.arange(2000) * 45) for part in (shingles[:, :45], shingles[:, 5:]))
     met = forest.candidates(left, right)
-    assert np.trace(met) / 2000 == pytest.approx(forest.recall_at(9 - len(forest.shifts())), abs=0.03)
-    assert np.trace(met) / 2000 >= recall and met.sum() - np.trace(met) < 100
+    depth, strangers = DEPTH + 1 - len(forest.shifts()), met.sum() - np.trace(met)
+    assert recall <= np.trace(met) / 2000 == pytest.approx(forest.recall_at(depth), abs=0.03)
+    assert strangers == pytest.approx(met.size * forest.trees / 2 ** (DIGIT_BITS * depth), rel=0.1, abs=3)
 
 
 def test_an_unreachable_recall_is_refused():

@@ -65,7 +65,7 @@ def test_rewriting_of_odd_and_very_long_texts(spark):
         "": "",
         f"😀{MAIL}\ufeff, {ADDRESS}; é {CARD}. {PHONE}": "😀[EMAIL]\ufeff, [IP]; é [CARD]. [PHONE]",
         f"{ADDRESS} 4111111111111111 {PHONE} {ADDRESS}": "[IP] [NUMBER] [NUMBER] [IP]",
-        f"x@{ADDRESS} 1.2.3.256 4111111111111112": "[EMAIL] 1.2.3.256 4111111111111112",
+        f"x@{ADDRESS} 1.2.3.256, 4111111111111112": "[EMAIL] 1.2.3.256, 4111111111111112",
         f"{'7' * 300_000} {'a' * 300_000} {MAIL}": f"{'7' * 300_000} {'a' * 300_000} [EMAIL]",
         f"a@b{'.c' * 100_000}": "[EMAIL]",
         f"{MAIL} — " * 8000: "[EMAIL] — " * 8000,
