@@ -10,18 +10,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.runtime import materialize, task_count
+from gristwork.runtime import ROWS_PER_TASK, materialize
 
 # MLlib sends model-sized statistics from every partition on every iteration, so tiny partitions only cost time.
-MIN_PARTITION_ROWS = 8_000
+# Partitions therefore grow in size by this many rows for each one that is added, until they are as large as any task.
+PARTITION_STEP_ROWS = 4_000
 
 
 def training_set(points: DataFrame) -> DataFrame:
-    """``label`` and ``features``, laid out by id alone, so that seeded fits ignore the input's order and partitions."""
+    """``label`` and ``features``, laid out by the ids alone, so that a seeded fit is the same on any cluster."""
     rows, greatest_label, width = points.selectExpr("count(*)", "max(label)", "max(size(vector))").first()
     if not rows:
         raise ValueError("There are no train rows to fit on")
-    partitions = min(task_count(points.sparkSession, rows), math.ceil(rows / MIN_PARTITION_ROWS))
+    partitions = math.ceil(max(math.sqrt(rows / PARTITION_STEP_ROWS), rows / ROWS_PER_TASK))
     ordered = points.repartition(partitions, "id").sortWithinPartitions("id")
     # Declaring both sizes saves every fit the scans that would find them out.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(greatest_label + 1, 2)}}
@@ -34,11 +35,3 @@ def with_features_at(examples: DataFrame, positions: Sequence[int]) -> DataFrame
     """A ``training_set`` cut down to some of its features."""
     sliced = VectorSlicer(inputCol="features", outputCol="kept", indices=list(positions)).transform(examples)
     return sliced.selectExpr("label", "kept AS features")
-
-
-def random_shares(examples: DataFrame, count: int, seed: int) -> list[DataFrame]:
-    """A ``training_set`` as ``count`` disjoint random parts, or as itself for fewer than two."""
-    if count < 2:
-        return [examples]
-    partitions = math.ceil(examples.rdd.getNumPartitions() / count)
-    return [share.coalesce(partitions) for share in examples.randomSplit([1.0] * count, seed)]

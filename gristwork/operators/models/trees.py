@@ -21,11 +21,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gristwork.operators.arrays import apply_model, to_matrix
 from gristwork.operators.columns import stack
 from gristwork.operators.datasets import TEST, TRAIN, TrainTest
-from gristwork.operators.models.mllib import random_shares, training_set
+from gristwork.operators.models.mllib import training_set
 from gristwork.operators.models.trials import Trial, count_outcomes, grid
 from gristwork.operators.sampling import SEED
 from gristwork.runtime import fresh_folder, map_concurrently, spread
@@ -34,14 +35,13 @@ CRITERIA = ("entropy", "gini")
 DEPTHS = (2, 4, 6, 8, 10, 12, 15, 20, 25, 30)
 BOOSTING_RATE = 0.1
 # A forest is grown as independent groves side by side, because one fit spends much of its time on a single core.
-GROVE_TREES = 125
-# Shallow trees gain little from more rows than this, so from twice as many the groves divide train between them.
-MIN_GROVE_ROWS = 20_000
-# No leaf holds a smaller share of train than one in this many, which bounds a deep tree however large train is.
-MAX_LEAVES = 1 << 18
+GROVE_TREES = 250
+# Trees with more nodes than this are refused, never pruned, since every scoring task holds them.
+MAX_NODES = 2_000_000
 # A leaf has feature -1 and no children.
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, value array<double>"
 _VISITS_AT_ONCE = 1 << 16
+_NODE_ROWS = "aggregate(impurityStats, 0D, (a, b) -> a + b)"
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,9 @@ class Trees:
     @classmethod
     def of(cls, nodes: DataFrame) -> Trees:
         """Gather a table with ``NODE_SCHEMA`` in which each tree numbers its nodes from 0 at the root."""
-        table = nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+        table = nodes.limit(MAX_NODES + 1).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+        if len(table) > MAX_NODES:
+            raise ValueError(f"The trees have over {MAX_NODES} nodes: lower their depth or raise min_leaf_rows")
         node, feature, threshold, left, right = (
             table[name].to_numpy() for name in ("node", "feature", "threshold", "left", "right")
         )
@@ -96,10 +98,12 @@ class Trees:
         return np.stack(totals, axis=1)
 
 
-def fit_tree(examples: DataFrame, criterion: str, depth: int) -> DecisionTreeClassificationModel:
-    """Grow one tree on a ``training_set``."""
-    learner = DecisionTreeClassifier(impurity=criterion, maxDepth=depth, seed=SEED)
-    return learner.setMinWeightFractionPerNode(1 / MAX_LEAVES).fit(examples)
+def fit_tree(
+    examples: DataFrame, criterion: str, depth: int, min_leaf_rows: int = 1
+) -> DecisionTreeClassificationModel:
+    """Grow one tree on a ``training_set``. It is unpruned unless leaves must have more than one row."""
+    learner = DecisionTreeClassifier(impurity=criterion, maxDepth=depth, minInstancesPerNode=min_leaf_rows, seed=SEED)
+    return learner.fit(examples)
 
 
 def fit_forest(
@@ -107,11 +111,8 @@ def fit_forest(
 ) -> list[RandomForestClassificationModel]:
     """Grow a forest as a list of groves. Each split is offered ``feature_pct`` percent of the features.
 
-    Every tree bootstraps the rows of its grove. A large train set is dealt out at random among the groves, so that
-    all rows are used without every tree having to visit all of them (Breiman 1999).
+    Every tree has its own bootstrap resample of all rows.
     """
-    groves = math.ceil(n_trees / GROVE_TREES)
-    shares = random_shares(examples, min(groves, examples.count() // MIN_GROVE_ROWS), SEED)
 
     def grow(grove: int) -> RandomForestClassificationModel:
         return RandomForestClassifier(
@@ -121,9 +122,9 @@ def fit_forest(
             cacheNodeIds=True,
             # MLlib adds the partition number to the seed, so neighbouring seeds would share their resamples.
             seed=SEED + (grove << 24),
-        ).fit(shares[grove % len(shares)])
+        ).fit(examples)
 
-    return map_concurrently(examples.sparkSession, grow, range(groves))
+    return map_concurrently(examples.sparkSession, grow, range(math.ceil(n_trees / GROVE_TREES)))
 
 
 def fit_boosting(examples: DataFrame, depth: int, n_trees: int) -> GBTClassificationModel:
@@ -131,12 +132,21 @@ def fit_boosting(examples: DataFrame, depth: int, n_trees: int) -> GBTClassifica
     return GBTClassifier(maxDepth=depth, maxIter=n_trees, stepSize=BOOSTING_RATE, seed=SEED).fit(examples)
 
 
-def forest_importances(groves: Sequence[RandomForestClassificationModel]) -> np.ndarray:
-    """Each feature's share of the forest's impurity decrease; all 0 without a split."""
-    decrease = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in groves)
+def forest_importances(spark: SparkSession, groves: Sequence[RandomForestClassificationModel]) -> np.ndarray:
+    """Each feature's share of the impurity decrease over all trees, weighted by rows; all 0 without a split."""
+    splits = forest_nodes(spark, groves, f"gain * {_NODE_ROWS}").where("feature >= 0")
+    totals = dict(splits.groupBy("feature").agg(F.sum("value")).collect())
+    decrease = np.array([totals.get(feature, 0.0) for feature in range(groves[0].numFeatures)])
     return decrease / (decrease.sum() or 1.0)
 
 
+def forest_nodes(spark: SparkSession, groves: Sequence[RandomForestClassificationModel], value: str) -> DataFrame:
+    """The ``node_table`` of a whole forest."""
+    return stack(
+        map_concurrently(spark, lambda at: node_table(spark, groves[at], value, at * GROVE_TREES), range(len(groves)))
+    )
+
+
 def node_table(spark: SparkSession, model: MLWritable, value: str = "impurityStats", first_tree: int = 0) -> DataFrame:
     """A model's nodes with ``NODE_SCHEMA``, read from MLlib's storage format. By default, values are class counts."""
     folder = fresh_folder(spark, "trees")
@@ -154,12 +164,14 @@ def node_table(spark: SparkSession, model: MLWritable, value: str = "impuritySta
     )
 
 
-def tree_trials(data: TrainTest, depths: Sequence[int] = DEPTHS, splits: Sequence[str] = (TRAIN, TEST)) -> list[Trial]:
+def tree_trials(
+    data: TrainTest, depths: Sequence[int] = DEPTHS, splits: Sequence[str] = (TRAIN, TEST), min_leaf_rows: int = 1
+) -> list[Trial]:
     """One trial per ``criterion`` and ``max_depth``. A leaf predicts its train majority."""
     examples = training_set(data.points(TRAIN))
 
     def grow(criterion: str) -> Trees:
-        return Trees.of(node_table(data.spark, fit_tree(examples, criterion, max(depths))))
+        return Trees.of(node_table(data.spark, fit_tree(examples, criterion, max(depths), min_leaf_rows)))
 
     return _trials(data, splits, grow, CRITERIA, depths, [1], grid(criterion=CRITERIA, max_depth=depths))
 
@@ -169,14 +181,10 @@ def forest_trials(
 ) -> list[Trial]:
     """One trial per ``max_depth``, ``feature_pct`` and ``n_trees``. Trees vote with their leaves' class shares."""
     examples = training_set(data.points(TRAIN))
-    shares = "transform(impurityStats, n -> n / greatest(aggregate(impurityStats, 0D, (a, b) -> a + b), 1))"
+    shares = f"transform(impurityStats, n -> n / greatest({_NODE_ROWS}, 1))"
 
     def grow(feature_pct: int) -> Trees:
-        groves = fit_forest(examples, max(depths), feature_pct, max(sizes))
-        tables = map_concurrently(
-            data.spark, lambda at: node_table(data.spark, groves[at], shares, at * GROVE_TREES), range(len(groves))
-        )
-        return Trees.of(stack(tables))
+        return Trees.of(forest_nodes(data.spark, fit_forest(examples, max(depths), feature_pct, max(sizes)), shares))
 
     settings = grid(feature_pct=feature_pcts, max_depth=depths, n_trees=sizes)
     trials = _trials(data, (TRAIN, TEST), grow, feature_pcts, depths, sizes, settings)

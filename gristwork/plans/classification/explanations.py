@@ -33,7 +33,7 @@ def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = training_set(data.points(TRAIN))
     models = {
         "tree": lambda: fit_tree(examples, "entropy", depth=6).featureImportances.toArray(),
-        "forest": lambda: forest_importances(fit_forest(examples, depth=5, feature_pct=50, n_trees=750)),
+        "forest": lambda: forest_importances(spark, fit_forest(examples, depth=5, feature_pct=50, n_trees=750)),
         "boosting": lambda: fit_boosting(examples, depth=3, n_trees=50).featureImportances.toArray(),
     }
     rows = [
