@@ -16,12 +16,11 @@ MAX_HOT_KEYS = 100_000
 ROW_OVERHEAD_BYTES = 64
 
 
-def salt_hot_keys(frame: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Add a ``SALT`` column to both sides of a join, so that no key and salt holds too many rows of ``frame``.
+def salt_hot_keys(frame: DataFrame, table: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Add a ``SALT`` column to both sides of a join, so that no key and salt has over ``limit`` rows of ``frame``.
 
     A frequent key gets as many salts as it needs, and only its rows of ``table`` are repeated for each.
     """
-    limit = group_rows(frame.sparkSession)
     hot = frame.groupBy(key).count().where(F.col("count") > limit).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
     hot = materialize(hot.select(F.col(key).alias("_hot"), F.ceil(F.col("count") / limit).alias("_salts")))
 
@@ -55,11 +54,9 @@ class Lookup:
         """Left-join the table to ``frame``: by broadcast if it is small enough, else by a salted shuffle.
 
         Salting first counts the keys of ``frame``, so a frame that is costly to compute should be materialized.
+        For the same reason, a stream is joined one micro-batch at a time.
         """
         if self.is_small:
             return frame.join(F.broadcast(self.table), key, "left")
-        if frame.isStreaming:
-            # The size of a micro-batch already bounds the rows of any key.
-            return frame.join(self.table, key, "left")
-        dealt, repeated = salt_hot_keys(frame, self.table, key)
+        dealt, repeated = salt_hot_keys(frame, self.table, key, group_rows(frame.sparkSession))
         return dealt.join(repeated, [key, SALT], "left").drop(SALT)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gristwork.functions.sql import literal
 from gristwork.operators.datasets import TEST, TRAIN, TrainTest
 from gristwork.operators.models.trials import Trial, count_outcomes, grid
-from gristwork.operators.neighbours import EUCLIDEAN, nearest_neighbours
+from gristwork.operators.neighbours import EUCLIDEAN, SearchSizes, nearest_neighbours
 
 
 def majority(labels: Column) -> Column:
@@ -28,9 +28,10 @@ def knn_trials(
     metrics: Sequence[str] = (EUCLIDEAN,),
     splits: Sequence[str] = (TRAIN, TEST),
     recall: float | None = None,
+    sizes: SearchSizes | None = None,
 ) -> list[Trial]:
     """One trial per ``metric`` and ``k``, all from one search for the largest k. A train row is its own neighbour."""
-    found = nearest_neighbours(data.points(*splits), data.points(TRAIN), max(ks), metrics, recall)
+    found = nearest_neighbours(data.points(*splits), data.points(TRAIN), max(ks), metrics, recall, sizes=sizes)
     ballots = F.expr(f"transform({literal(ks)}, k -> slice(labels, 1, int(k)))")
     labelled = found.withColumn("labels", F.col("neighbours.label"))
     voted = labelled.withColumn("predictions", F.transform(ballots, majority))

@@ -1,7 +1,7 @@
 """Nearest-neighbour joins that never list all pairs of rows."""
 
 from gristwork.operators.neighbours.distances import CHEBYSHEV, EUCLIDEAN, MANHATTAN, METRICS, PARTIAL_EUCLIDEAN
-from gristwork.operators.neighbours.join import nearest_neighbours, nearest_others
+from gristwork.operators.neighbours.join import SearchSizes, nearest_neighbours, nearest_others
 
 __all__ = [
     "CHEBYSHEV",
@@ -9,6 +9,7 @@ __all__ = [
     "MANHATTAN",
     "METRICS",
     "PARTIAL_EUCLIDEAN",
+    "SearchSizes",
     "nearest_neighbours",
     "nearest_others",
 ]

@@ -58,6 +58,14 @@ class Cells:
         """Per query and cell, the squared distance to the centre, up to a constant per query."""
         return self._remoteness(np.nan_to_num(queries - self.origin))
 
+    def probed(self, queries: np.ndarray, probes: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+        """Per query and cell, whether it is among the query's ``probes`` nearest, or needed to reach ``k`` vectors."""
+        order = np.argsort(self.remoteness(queries), axis=1, kind="stable")
+        in_order = (np.arange(len(sizes)) < probes[:, None]) | (np.cumsum(sizes[order], axis=1) - sizes[order] < k)
+        probed = np.empty_like(in_order)
+        np.put_along_axis(probed, order, in_order, axis=1)
+        return probed
+
     def lower_bounds(self, metric: str, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Per query and cell, a distance that no vector of the cell undercuts.
 

@@ -2,13 +2,18 @@
 
 A pool that measures small enough is broadcast to tasks that each take a share of the queries. A larger pool is
 divided by place into shards of bounded size. Each query first meets the shard nearest to it, which gives it a radius;
-it is then sent only to the shards whose lower bound lies within that radius (Lu et al. 2012).
+it is then sent only to the shards whose lower bound lies within that radius (Lu et al. 2012). A distinct query travels
+once for all metrics, and a shard is as large as a broadcast may be, so that there are few to visit.
+
+An approximate search is the exact one over the cells nearest to each query. Those cells follow from the pool alone,
+so the size limits decide how rows travel, but never which neighbours are found.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +22,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gristwork.functions.sql import literal
-from gristwork.functions.text import given_code
 from gristwork.operators.arrays import apply_model, to_lists, to_matrix, with_broadcast
-from gristwork.operators.joins import SALT, salt_hot_keys
-from gristwork.operators.neighbours.atlas import Atlas, Division, sample_size
+from gristwork.operators.joins import SALT, Lookup, salt_hot_keys
+from gristwork.operators.neighbours.atlas import MAX_CELLS, Atlas, Division, sample_size
+from gristwork.operators.neighbours.cells import Cells
 from gristwork.operators.neighbours.distances import DECIMALS, EUCLIDEAN, METRICS, PARTIAL_EUCLIDEAN, TIE_WIDTH
 from gristwork.operators.neighbours.shard import Shard
-from gristwork.operators.sampling import sample_rows
 from gristwork.runtime import broadcast_bytes, concurrently, group_rows, materialize, task_count
 
 QUERIES_PER_TASK = 50_000
-# An approximate search tries these reaches on a sample of the queries and takes the first that is accurate enough.
-TRIAL_REACHES = (0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.7, 1.0)
-TRIAL_QUERIES = 300
 _QUERIES_AT_ONCE = 8192
 _ROUTED_AT_ONCE = 512
 _PART_VISITS_AT_ONCE = 1 << 24
-_SEARCH_INPUTS = ("vector", "needs", "radius", "reach")
+_QUESTION = ("vector", "needs", "probes")
+_SEARCH_INPUTS = (*_QUESTION, "radii")
+_NEIGHBOURS = "array<struct<distance: double, id: bigint, label: bigint>>"
+
+
+class SearchSizes(NamedTuple):
+    """The rows on both sides of a search, and the length of their vectors."""
+
+    queries: int
+    pool: int
+    width: int
 
 
 def nearest_neighbours(
@@ -43,33 +54,46 @@ def nearest_neighbours(
     metrics: Sequence[str] = (EUCLIDEAN,),
     recall: float | None = None,
     needs: Column | None = None,
+    sizes: SearchSizes | None = None,
+    trial_queries: int = 300,
 ) -> DataFrame:
     """Find the ``k`` nearest rows of ``pool`` (``id``, ``label``, ``vector``) for the ``vector`` of each query.
 
     Returns the queries' other columns once per ``metric``, with ``neighbours``: an array of ``distance``, ``id`` and
     ``label``, nearest first, ties to the smaller id. The search is exact unless ``recall`` names the share of true
-    neighbours that is enough. ``needs`` gives a query the index of a component that its neighbours must have.
+    neighbours that is enough; it then probes as few cells as let ``trial_queries`` of the queries find that share.
+    In an exact search, ``needs`` gives a query the index of a component that its neighbours must have. Known ``sizes``
+    save counting the rows.
     """
     if unknown := set(metrics) - {*METRICS, PARTIAL_EUCLIDEAN}:
         raise ValueError(f"Unknown metrics: {', '.join(sorted(unknown))}")
+    if recall is not None and needs is not None:
+        raise ValueError("Only an exact search can require a component of its neighbours")
     spark = queries.sparkSession
     pool = pool.selectExpr("bigint(id) AS id", "bigint(label) AS label", "CAST(vector AS array<double>) AS vector")
-    n_queries, (n_pool, width) = concurrently(
-        spark, queries.count, pool.selectExpr("count(*)", "max(size(vector))").first
-    )
-    asked = queries.withColumn("metric", F.explode(F.expr(literal(metrics)))).withColumns(
-        {"needs": F.lit(-1) if needs is None else needs, "radius": F.lit(math.inf), "reach": F.lit(1.0)}
-    )
+    if sizes is None:
+        measure_pool = pool.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first
+        n_queries, pool_sizes = concurrently(spark, queries.count, measure_pool)
+        sizes = SearchSizes(n_queries, *pool_sizes)
+    broadcast_rows = broadcast_bytes(spark) // ((sizes.width + 2) * 8)
+    shard_rows = max(broadcast_rows, group_rows(spark))
+    is_exact = recall is None or not sizes.pool
 
     pool = _without_surplus_copies(pool, k)
-    if n_pool * ((width or 0) + 2) * 8 <= broadcast_bytes(spark):
-        search = _BroadcastSearch(pool, k)
+    if sizes.pool <= broadcast_rows and is_exact:
+        search = _BroadcastSearch(pool, k, metrics, None)
     else:
-        search = _CellSearch(pool, k)
-    if recall is not None:
-        sample = queries.orderBy(F.xxhash64(*queries.columns)).limit(TRIAL_QUERIES)
-        asked = asked.withColumn("reach", given_code("metric", _calibrate(search, sample, metrics, recall)))
-    return search(asked, n_queries * len(metrics))
+        pool = materialize(pool)
+        division = _divide(pool, shard_rows, shard_rows if is_exact else 2 * math.isqrt(sizes.pool))
+        if sizes.pool <= broadcast_rows:
+            search = _BroadcastSearch(pool, k, metrics, division.cells)
+        else:
+            search = _CellSearch(pool, k, metrics, division, shard_rows)
+    asked = queries.withColumn("needs", F.lit(-1) if needs is None else needs)
+    probes = MAX_CELLS if is_exact else _calibrate(search, asked, len(division.cuts), recall, trial_queries)
+    found = search(asked.withColumn("probes", F.lit(probes)), sizes.queries)
+    per_metric = F.explode(F.map_from_arrays(F.expr(literal(metrics)), "found")).alias("metric", "neighbours")
+    return found.select("*", per_metric).drop("found")
 
 
 def nearest_others(points: DataFrame, k: int, metrics: Sequence[str] = (EUCLIDEAN,)) -> DataFrame:
@@ -85,79 +109,91 @@ def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     return pool.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
-def _calibrate(
-    search: _BroadcastSearch | _CellSearch, sample: DataFrame, metrics: Sequence[str], recall: float
-) -> dict[str, float]:
-    """Per metric, the shortest reach at which the sample finds ``recall`` of what the exact search finds."""
-    trials = (
-        sample.selectExpr("vector", "xxhash64(vector) AS query", f"explode({literal(metrics)}) AS metric")
-        .selectExpr("*", f"explode({literal(TRIAL_REACHES)}) AS tried")
-        .withColumns({"needs": F.lit(-1), "radius": F.lit(math.inf), "reach": F.col("tried")})
-    )
-    found = search(trials, TRIAL_QUERIES * len(metrics) * len(TRIAL_REACHES))
+def _divide(pool: DataFrame, shard_rows: int, cell_rows: int) -> Division:
+    """Cells of up to about ``cell_rows``, placed by a bounded sample that follows from the ids alone."""
+    rows = pool.count()
+    sample = pool.orderBy(F.xxhash64("id"), "id").limit(sample_size(rows, cell_rows)).toArrow().sort_by("id")
+    return Division.fit(to_matrix(sample["vector"]), rows, shard_rows)
+
+
+def _calibrate(search: _BroadcastSearch | _CellSearch, asked: DataFrame, cells: int, recall: float, count: int) -> int:
+    """The fewest probes with which ``count`` of the queries find ``recall`` of their neighbours under every metric."""
+    tried = sorted({math.ceil(cells / 1.5**step) for step in range(math.ceil(math.log(cells, 1.5)) + 1)})
+    sample = asked.orderBy(F.xxhash64(*asked.columns)).limit(count)
+    trials = sample.selectExpr("vector", "needs", "xxhash64(vector) AS query", f"explode({literal(tried)}) AS tried")
+    found = search(trials.withColumn("probes", F.col("tried")), count * len(tried))
+    found = found.selectExpr("query", "tried", "posexplode(found) AS (metric, neighbours)")
     true_radius = F.min(F.array_max("neighbours.distance")).over(Window.partitionBy("query", "metric"))
     hits = "try_divide(sum(size(filter(neighbours, one -> one.distance <= true_radius))), sum(size(neighbours)))"
     recalls = found.withColumn("true_radius", true_radius).groupBy("metric", "tried").agg(F.expr(hits).alias("recall"))
-    enough = recalls.where(F.col("recall") >= recall).groupBy("metric").agg(F.min("tried"))
-    return dict.fromkeys(metrics, 1.0) | dict(enough.collect())
+    too_few = recalls.where(F.col("recall") < recall).agg(F.max("tried")).first()[0] or 0
+    return min((probes for probes in tried if probes > too_few), default=cells)
 
 
 class _BroadcastSearch:
-    """Searches a pool that is known to be small."""
+    """Searches a pool that is known to be small: all of it, or each query's probes among the given ``cells``."""
 
-    def __init__(self, pool: DataFrame, k: int):
-        self.k = k
+    def __init__(self, pool: DataFrame, k: int, metrics: Sequence[str], cells: Cells | None):
+        self.k, self.metrics, self.cells = k, metrics, cells
         self.pool = pool.sparkSession.sparkContext.broadcast(pool.toArrow())
 
     def __call__(self, asked: DataFrame, rows: int) -> DataFrame:
-        pool, k = self.pool, self.k
+        pool, settings = self.pool, (self.k, self.metrics, self.cells)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            searcher = _Searcher(pool.value, k)
+            searcher = _Searcher(pool.value, *settings)
             for batch in batches:
                 yield from searcher.answer(pa.Table.from_batches([batch])).to_batches()
 
-        # Dealing whole metrics to tasks would leave the costly ones to a few, so all are mixed and then sorted.
-        dealt = asked.repartition(task_count(asked.sparkSession, rows, QUERIES_PER_TASK))
-        return dealt.sortWithinPartitions("needs", "metric").mapInArrow(search, _answer_schema(asked))
+        dealt = asked.repartition(task_count(asked.sparkSession, rows * len(self.metrics), QUERIES_PER_TASK))
+        dealt = dealt.sortWithinPartitions("needs").withColumn("radii", F.lit([math.inf] * len(self.metrics)))
+        return dealt.mapInArrow(search, _answer_schema(asked))
 
 
 class _CellSearch:
-    """Searches a pool of any size. Only a sample and the atlas, both of bounded size, are collected."""
-
-    def __init__(self, pool: DataFrame, k: int):
-        self.spark, self.k = pool.sparkSession, k
-        pool, shard_rows = materialize(pool), group_rows(self.spark)
-        rows = pool.count()
-        sample = sample_rows(pool, "id", sample_size(rows, shard_rows)).toArrow().sort_by("id")
-        division = Division.fit(to_matrix(sample["vector"]), rows, shard_rows)
+    """Searches a pool of any size. Only the atlas, which is of bounded size, is collected."""
+
+    def __init__(self, pool: DataFrame, k: int, metrics: Sequence[str], division: Division, shard_rows: int):
+        self.spark, self.k, self.metrics = pool.sparkSession, k, metrics
         placed = materialize(pool.withColumn("part", apply_model(self.spark, division.parts, "vector", "bigint")))
         self.atlas = _chart(placed, division, shard_rows)
         self.pool = self._with_shard(placed, "id")
 
     def __call__(self, asked: DataFrame, rows: int) -> DataFrame:
-        numbered = asked.withColumns({"query_no": F.monotonically_increasing_id(), "part": self._home_part()})
+        distinct = asked.select(*_QUESTION).distinct()
+        numbered = distinct.withColumns({"query_no": F.monotonically_increasing_id(), "part": self._home_part()})
         homed = materialize(self._with_shard(numbered, "query_no"))
-        questions = homed.select("query_no", "shard", "metric", *_SEARCH_INPUTS)
-        first = materialize(self._meet(questions.withColumn("question", F.struct("vector", "needs", "reach")), rows))
+        anywhere = F.lit([math.inf] * len(self.metrics))
+        first = materialize(self._meet(homed.withColumns({"question": F.struct(*_QUESTION), "radii": anywhere}), rows))
 
-        radius = f"coalesce(get(neighbours, {self.k - 1}).distance, double('inf')) AS radius"
-        again = first.selectExpr("query_no", "shard", "metric", "question.*", radius)
+        radii = f"transform(found, list -> coalesce(get(list, {self.k - 1}).distance, double('inf'))) AS radii"
+        again = first.selectExpr("query_no", "shard", "question.*", radii)
         routed = materialize(again.withColumn("shard", F.array_remove(self._shards_within_reach(), F.col("shard"))))
-        second = self._meet(routed.withColumn("shard", F.explode("shard")), rows)
-
-        nearness = Window.partitionBy("query_no").orderBy(F.rint(F.col("distance") * 10.0**DECIMALS), "id")
-        in_order = F.expr("array_sort(collect_list(struct(place, struct(distance, id, label) AS one))).one")
-        merged = (
-            first.unionByName(second, allowMissingColumns=True)
-            .select("query_no", F.inline("neighbours"))
+        visits = routed.agg(F.zeroifnull(F.sum(F.size("shard")))).first()[0]
+        second = self._meet(routed.withColumn("shard", F.explode("shard")), visits)
+
+        merged = self._merged(first.unionByName(second, allowMissingColumns=True))
+        lists = (f"coalesce(lists[{number}], array())" for number in range(len(self.metrics)))
+        answers = first.select("query_no", "question").join(merged, "query_no", "left")
+        answers = materialize(answers.selectExpr("question", f"array({', '.join(lists)}) AS found"))
+        answer_bytes = 8 * self.atlas.low.shape[1] + 40 * self.k * len(self.metrics)
+        keyed = asked.withColumn("question", F.struct(*_QUESTION)).drop(*_QUESTION)
+        return Lookup(answers, rows, rows * answer_bytes).join(keyed, "question").drop("question")
+
+    def _merged(self, answers: DataFrame) -> DataFrame:
+        """Per query, a map of ``lists`` from each metric's number to the nearest that any shard found."""
+        nearness = Window.partitionBy("query_no", "metric").orderBy(F.rint(F.col("distance") * 10.0**DECIMALS), "id")
+        in_order = F.expr("sort_array(collect_list(struct(place, struct(distance, id, label) AS one))).one")
+        return (
+            answers.selectExpr("query_no", "posexplode(found) AS (metric, list)")
+            .select("query_no", "metric", F.inline("list"))
             .withColumn("place", F.row_number().over(nearness))
             .where(F.col("place") <= self.k)
+            .groupBy("query_no", "metric")
+            .agg(in_order.alias("list"))
             .groupBy("query_no")
-            .agg(in_order.alias("neighbours"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("metric", "list"))).alias("lists"))
         )
-        answered = homed.drop("shard", *_SEARCH_INPUTS).join(merged, "query_no", "left").drop("query_no")
-        return materialize(answered.withColumn("neighbours", F.coalesce("neighbours", F.array())))
 
     def _with_shard(self, frame: DataFrame, key: str) -> DataFrame:
         """Replace each row's part by one of the part's shards."""
@@ -177,32 +213,42 @@ class _CellSearch:
         return self._look_up(home, "bigint", "vector")
 
     def _shards_within_reach(self) -> Column:
-        def route(atlas: Atlas, vectors: pa.Array, metrics: pa.Array, limits: pa.Array) -> pa.Array:
-            queries, limit, found = to_matrix(vectors), limits.to_numpy(), []
+        k, metrics = self.k, self.metrics
+
+        def route(atlas: Atlas, vectors: pa.Array, probes: pa.Array, radii: pa.Array) -> pa.Array:
+            queries, limits, visits = to_matrix(vectors), to_matrix(radii) + TIE_WIDTH, []
+            shards, cell_sizes = atlas.first_shards[-1], atlas.sizes.sum(axis=1)
             # A query may reach every part, so a large atlas routes fewer at a time.
             at_once = min(_ROUTED_AT_ONCE, _PART_VISITS_AT_ONCE // atlas.sizes.size + 1)
-            for (metric,), rows in _runs(pa.table({"metric": metrics}), at_once):
-                query, shard = atlas.shards_within(metric, queries[rows], limit[rows])
-                found.append((rows[query], shard))
-            query, shard = map(np.concatenate, zip(*found))
-            return to_lists(shard[np.argsort(query, kind="stable")], np.bincount(query, minlength=len(queries)))
+            for rows in np.array_split(np.arange(len(queries)), math.ceil(len(queries) / at_once)):
+                probed = atlas.division.cells.probed(queries[rows], probes.to_numpy()[rows], cell_sizes, k)
+                for metric, limit in zip(metrics, limits[rows].T):
+                    query, shard = atlas.shards_within(metric, queries[rows], limit, probed)
+                    visits.append(rows[query] * shards + shard)
+            query, shard = np.divmod(np.unique(np.concatenate(visits)), shards)
+            return to_lists(shard, np.bincount(query, minlength=len(queries)))
 
-        return self._look_up(route, "array<bigint>", "vector", "metric", F.col("radius") * F.col("reach") + TIE_WIDTH)
+        return self._look_up(route, "array<bigint>", "vector", "probes", "radii")
 
     def _look_up(self, question: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
         return with_broadcast(self.spark, self.atlas, question, returns)(*columns)
 
     def _meet(self, questions: DataFrame, rows: int) -> DataFrame:
-        """Search each shard for the questions addressed to it, splitting a shard that has too many."""
-        k = self.k
+        """Search each shard for the questions addressed to it, of which there are ``rows`` in all.
+
+        A shard is sent and indexed again only for as many more questions as it may have rows, or to keep a core busy.
+        """
+        settings = self.k, self.metrics
+        per_core = rows // self.spark.sparkContext.defaultParallelism
+        block_rows = min(self.atlas.shard_rows, max(per_core, group_rows(self.spark)))
         tasks = max(task_count(self.spark, rows, QUERIES_PER_TASK), int(self.atlas.first_shards[-1]))
         asking, offering = (
             side.repartition(tasks, "shard", SALT).groupBy("shard", SALT)
-            for side in salt_hot_keys(questions, self.pool, "shard")
+            for side in salt_hot_keys(questions, self.pool, "shard", block_rows)
         )
 
         def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            return _Searcher(shard, k).answer(asked.drop_columns(SALT))
+            return _Searcher(shard, *settings).answer(asked.drop_columns(SALT))
 
         return asking.cogroup(offering).applyInArrow(search, _answer_schema(questions))
 
@@ -225,32 +271,35 @@ def _chart(placed: DataFrame, division: Division, shard_rows: int) -> Atlas:
 
 
 class _Searcher:
-    """Answers Arrow tables of queries from an Arrow table of pool rows."""
+    """Answers Arrow tables of queries from an Arrow table of pool rows, with one list of neighbours per metric."""
 
-    def __init__(self, pool: pa.Table, k: int):
-        self.pool, self.k = pool.sort_by("id"), k
+    def __init__(self, pool: pa.Table, k: int, metrics: Sequence[str], cells: Cells | None = None):
+        self.pool, self.k, self.metrics, self.cells = pool.sort_by("id"), k, metrics, cells
         self.vectors = to_matrix(self.pool["vector"])
         self._latest: tuple[int, np.ndarray, Shard | None] | None = None
 
     def answer(self, asked: pa.Table) -> pa.Table:
-        queries, radius, reach = to_matrix(asked["vector"]), asked["radius"].to_numpy(), asked["reach"].to_numpy()
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for (needs, metric), rows in _runs(asked.select(["needs", "metric"]), _QUERIES_AT_ONCE):
-            if metric != PARTIAL_EUCLIDEAN and (np.isnan(queries[rows]).any() or np.isnan(self.vectors).any()):
-                raise ValueError(f"The {metric} distance needs complete vectors: fill or drop missing values first")
+        queries, radii, probes = to_matrix(asked["vector"]), to_matrix(asked["radii"]), asked["probes"].to_numpy()
+        found, per_query = [(np.empty(0, int), np.empty(0, int), np.empty(0))], len(self.metrics)
+        for needs, rows in _runs(asked["needs"].to_numpy(), _QUERIES_AT_ONCE):
             eligible, shard = self._having(needs)
-            if shard is not None:
-                with np.errstate(all="ignore"):
-                    lists = shard.nearest(metric, queries[rows], self.k, radius[rows], reach[rows])
-                found.append((rows[lists.query], eligible[lists.point], lists.distance))
-
-        query, point, distance = map(np.concatenate, zip(*found))
-        order = np.argsort(query, kind="stable")
+            own_probes = None if self.cells is None else probes[rows]
+            for number, metric in enumerate(self.metrics):
+                if metric != PARTIAL_EUCLIDEAN and (np.isnan(queries[rows]).any() or np.isnan(self.vectors).any()):
+                    raise ValueError(f"The {metric} distance needs complete vectors: fill or drop missing values first")
+                if shard is not None:
+                    with np.errstate(all="ignore"):
+                        lists = shard.nearest(metric, queries[rows], self.k, radii[rows, number], own_probes)
+                    found.append((rows[lists.query] * per_query + number, eligible[lists.point], lists.distance))
+
+        owner, point, distance = map(np.concatenate, zip(*found))
+        order = np.argsort(owner, kind="stable")
         chosen = self.pool.select(["id", "label"]).take(point[order])
         fields = [distance[order], chosen["id"].combine_chunks(), chosen["label"].combine_chunks()]
         entries = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
-        neighbours = to_lists(entries, np.bincount(query, minlength=len(asked)))
-        return asked.drop_columns(_SEARCH_INPUTS).append_column("neighbours", neighbours)
+        lists = to_lists(entries, np.bincount(owner, minlength=len(asked) * per_query))
+        nested = to_lists(lists, np.full(len(asked), per_query))
+        return asked.drop_columns(_SEARCH_INPUTS).append_column("found", nested)
 
     def _having(self, component: int) -> tuple[np.ndarray, Shard | None]:
         """The pool rows that have the component, and their shard. Queries come sorted, so one shard is kept."""
@@ -258,17 +307,17 @@ class _Searcher:
             eligible = np.arange(len(self.vectors))
             if component >= 0 and len(eligible):
                 eligible = np.flatnonzero(~np.isnan(self.vectors[:, component]))
-            self._latest = component, eligible, Shard(self.vectors[eligible]) if len(eligible) else None
+            self._latest = component, eligible, Shard(self.vectors[eligible], self.cells) if len(eligible) else None
         return self._latest[1:]
 
 
-def _runs(keys: pa.Table, size: int) -> Iterator[tuple[tuple, np.ndarray]]:
+def _runs(keys: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """The row numbers of each distinct key, at most ``size`` at a time."""
-    for key, group in keys.to_pandas().groupby(keys.column_names):
-        for rows in np.array_split(group.index.to_numpy(), math.ceil(len(group) / size)):
+    for key in np.unique(keys):
+        group = np.flatnonzero(keys == key)
+        for rows in np.array_split(group, math.ceil(len(group) / size)):
             yield key, rows
 
 
 def _answer_schema(asked: DataFrame) -> StructType:
-    neighbours = F.lit(None).cast("array<struct<distance: double, id: bigint, label: bigint>>")
-    return asked.drop(*_SEARCH_INPUTS).withColumn("neighbours", neighbours).schema
+    return asked.drop(*_SEARCH_INPUTS).withColumn("found", F.lit(None).cast(f"array<{_NEIGHBOURS}>")).schema

@@ -19,10 +19,10 @@ _MAX_PENDING_PAIRS = 1 << 18
 class Shard:
     """Pool vectors sorted into small cells. Among equally distant vectors, the earlier one is nearer."""
 
-    def __init__(self, vectors: np.ndarray):
-        cells = Cells.fit(vectors, len(vectors) // CELL_ROWS + 1)
+    def __init__(self, vectors: np.ndarray, cells: Cells | None = None):
+        cells = cells or Cells.fit(vectors, len(vectors) // CELL_ROWS + 1)
         occupied, numbers, sizes = np.unique(cells.assign(vectors), return_inverse=True, return_counts=True)
-        self.vectors = vectors
+        self.vectors, self.sizes = vectors, sizes
         self.cells = cells.only(occupied)
         self.members = np.split(np.argsort(numbers, kind="stable"), np.cumsum(sizes)[:-1])
         self.low = np.stack([vectors[rows].min(axis=0) for rows in self.members])
@@ -34,19 +34,22 @@ class Shard:
         ]
         self.extents = [*map(extent_of, self.columns)]
 
-    def nearest(self, metric: str, queries: np.ndarray, k: int, radius: np.ndarray, reach: np.ndarray) -> Shortlists:
-        """Each query's ``k`` nearest vectors within its ``radius``.
+    def nearest(
+        self, metric: str, queries: np.ndarray, k: int, radius: np.ndarray, probes: np.ndarray | None = None
+    ) -> Shortlists:
+        """Each query's ``k`` nearest vectors within its ``radius``: in all cells, or in those that it ``probes``.
 
-        A cell is skipped when its lower bound exceeds ``reach`` times the distance of the k-th best so far, so a
-        reach of 1 is exact (Arya et al. 1998).
+        A cell is skipped when its lower bound exceeds the distance of the k-th best so far.
         """
         lists = Shortlists(metric, queries, self.vectors, k, radius)
         parts = np.array_split(queries, len(queries) * len(self.members) // _PAIRS_AT_ONCE + 1)
         bounds = np.vstack([self.cells.lower_bounds(metric, part, self.low, self.high) for part in parts if len(part)])
+        if probes is not None:
+            bounds[~self.cells.probed(queries, probes, self.sizes, k)] = np.nan
         remoteness = self.cells.remoteness(queries)
         ends = np.sort(remoteness, axis=1).take(np.subtract(_WAVES, 1), axis=1, mode="clip").T[:, :, None]
         for start, end in pairwise([-np.inf, *ends, np.inf]):
-            within = bounds <= (lists.radius * reach + TIE_WIDTH)[:, None]
+            within = bounds <= (lists.radius + TIE_WIDTH)[:, None]
             for cell, visitors in enumerate((within & (remoteness > start) & (remoteness <= end)).T.copy()):
                 self._visit(cell, np.flatnonzero(visitors), lists)
             lists.settle()

@@ -18,7 +18,9 @@ from gristwork.operators.models.additive import AdditiveClassifier
 from gristwork.operators.models.class_moments import ClassMoments
 from gristwork.operators.models.naive_bayes import fit_naive_bayes
 from gristwork.plans.encoding.flights import ENCODED_COLUMNS, fit_flight_encoder
+from gristwork.runtime import materialize
 from gristwork.sources.outputs import Outputs
+from gristwork.sources.paths import exists
 from gristwork.sources.settings import code_maps_of
 from gristwork.sources.tables import read_table, stream_table
 from gristwork.streaming.running import combine_locally, run_stream
@@ -35,8 +37,19 @@ def stream_request_encode(
     saved = outputs.section("encoder")
     if not TableEncoder.is_saved(saved):
         fit_flight_encoder(spark, data_dir, read_table(spark, data_dir, "flights")).save(saved)
-    encoded = TableEncoder.load(saved).transform(_first_deliveries(stream_table(spark, data_dir, "flight_requests")))
-    return _append(encoded.select("request_id", *ENCODED_COLUMNS), outputs, "encoded", every)
+    encoder, requests = TableEncoder.load(saved), stream_table(spark, data_dir, "flight_requests")
+
+    def encoded(batch: DataFrame) -> DataFrame:
+        return encoder.transform(batch).select("request_id", *ENCODED_COLUMNS)
+
+    # As a table, a micro-batch can have its hot keys counted and salted. A replay rewrites only its own folder.
+    def append(batch: DataFrame, number: int) -> None:
+        encoded(materialize(batch)).write.mode("overwrite").parquet(f"{outputs.path('encoded')}/batch={number}")
+
+    run_stream(_first_deliveries(requests).writeStream.foreachBatch(append), outputs, every)
+    if not exists(spark, outputs.path("encoded")):
+        return encoded(spark.createDataFrame([], requests.schema))
+    return outputs.read("encoded").drop("batch")
 
 
 def stream_request_scoring(

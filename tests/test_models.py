@@ -1,16 +1,16 @@
 """The numerical parts of the models, and data-parallel training."""
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gristwork.operators import arrays
 from gristwork.operators.datasets import TEST, TRAIN
 from gristwork.operators.models import training, trees
-from gristwork.operators.models.mllib import random_shares, training_set
+from gristwork.operators.models.mllib import training_set
+from gristwork.operators.models.mlp import mlp_trials
 from gristwork.operators.models.networks import Dense, Recurrent
 from gristwork.operators.models.probes import Probes
 from gristwork.operators.models.trees import boosting_trials, fit_boosting, fit_tree, tree_trials
@@ -24,6 +24,7 @@ from gristwork.operators.series.table import Series
 from gristwork.plans.inputs import flight_pair
 from gristwork.plans.traffic.readings import TRAIN_SHARE
 from gristwork.runtime import local_table
+from tests.brute_force import nearest
 
 
 def test_a_later_score_must_beat_the_leader_by_the_margin():
@@ -50,7 +51,7 @@ def test_pruned_search_is_exact(seed, metric, rows, width):
         vectors[random.random(vectors.shape) < 0.2] = np.nan
     queries, pool = vectors[:40], vectors[40:]
     with np.errstate(all="ignore"):
-        found = Shard(pool).nearest(metric, queries, 7, np.full(40, np.inf), np.ones(40))
+        found = Shard(pool).nearest(metric, queries, 7, np.full(40, np.inf))
     for number, query in enumerate(queries):
         apart = exact_distances(metric, query, pool).round(9)
         expected = [point for point in np.argsort(apart, kind="stable")[:7] if not np.isnan(apart[point])]
@@ -78,6 +79,22 @@ def test_join_over_cut_and_dealt_cells_is_exact(cramped, monkeypatch, metrics):
         assert [one.id for one in row.neighbours] == list(expected)
 
 
+def test_approximate_neighbours_do_not_depend_on_the_size_limits(spark, cramped):
+    random = np.random.default_rng(8)
+    vectors = random.random((5000, 5)) @ random.random((5, 28)) + 0.1 * random.random((5000, 28))
+    rows = [{"id": number, "label": 0, "vector": one} for number, one in enumerate(vectors)]
+
+    def search(session):
+        points = local_table(session, rows, "id bigint, label bigint, vector array<double>")
+        found = nearest_neighbours(points.where("id >= 4400"), points.where("id < 4400"), 5, recall=0.93)
+        return [row.neighbours for row in found.orderBy("id").collect()]
+
+    lists = search(spark)
+    assert lists == search(cramped)
+    hits = [one.id in true for found, true in zip(lists, nearest(vectors[4400:], vectors[:4400], 5)) for one in found]
+    assert len(hits) == 3000 and 0.9 <= np.mean(hits) < 1
+
+
 def test_a_query_visits_few_of_a_crowded_cells_shards(monkeypatch):
     monkeypatch.setattr(atlas, "MAX_CELLS", 4)
     pool = np.random.default_rng(6).random((60_000, 8))
@@ -105,14 +122,28 @@ def test_gradients_match_finite_differences(network):
 def test_averaging_up_a_tree_gives_the_same_weights(spark, monkeypatch):
     examples = spark.range(900).selectExpr("id", "array(sin(id), cos(3 * id)) AS vector", "2 * sin(id) AS label")
     setups = [training.Setup(Dense((2, 8, 1), "relu"), "sgd", rate) for rate in (0.02, 1e6)]
-    monkeypatch.setattr(training, "MAX_REPLICA_ROWS", 180)
-    flat, diverged = training.train(examples, setups, [40], training.Pace(20, 0.01))
+    flat, diverged = training.train(examples, setups, [40], training.Pace(replica_rows=180))
     monkeypatch.setattr(training, "FAN_IN", 2)
-    tree, _ = training.train(examples.repartition(5), setups, [40], training.Pace(20, 0.01))
+    tree, _ = training.train(examples.repartition(5), setups, [40], training.Pace(replica_rows=180))
     assert tree.weights(40) == pytest.approx(flat.weights(40), abs=1e-4)
     assert flat.losses[-1] < flat.losses[0] / 10 and np.isnan(diverged.weights(40)).all()
 
 
+def test_a_slow_learner_improves_between_epoch_limits_until_it_stalls(spark):
+    examples = spark.range(600).selectExpr("id", "array(sin(id), cos(3 * id)) AS vector", "2 * sin(id) AS label")
+    setups = [training.Setup(Dense((2, 8, 1), "relu"), "sgd", rate) for rate in (0.00002, 0.05)]
+    slow, fast = training.train(examples, setups, [60, 120], training.Pace())
+    assert len(slow.losses) == 120 and slow.losses[119] < slow.losses[59] < slow.losses[0]
+    assert not np.array_equal(slow.weights(60), slow.weights(120))
+    assert len(fast.losses) < 60 and np.array_equal(fast.weights(60), fast.weights(120))
+
+
+@pytest.mark.parametrize("replica_rows", [10_000, 40])
+def test_one_replica_or_many_beat_the_majority(spark, data_dir, replica_rows):
+    trials, _ = mlp_trials(flight_pair(spark, data_dir), [200], ["constant"], pace=training.Pace(replica_rows))
+    assert max(trial.test.accuracy for trial in trials) > 0.8
+
+
 def test_smaller_models_read_off_larger_ones_equal_their_own_fits(spark, data_dir):
     data = flight_pair(spark, data_dir)
     train, test = training_set(data.points(TRAIN)), training_set(data.points(TEST))
@@ -125,15 +156,47 @@ def test_smaller_models_read_off_larger_ones_equal_their_own_fits(spark, data_di
         assert trial.test.cells == {(actual, predicted): n for actual, predicted, n in outcomes}
 
 
-def test_groves_divide_a_large_train_set_without_losing_a_row(spark, data_dir, monkeypatch):
-    data = flight_pair(spark, data_dir)
-    examples = training_set(data.points(TRAIN))
-    shares = [share.collect() for share in random_shares(examples, 3, seed=1)]
-    assert Counter(row for share in shares for row in share) == Counter(examples.collect())
-    monkeypatch.setattr(trees, "GROVE_TREES", 10)
-    monkeypatch.setattr(trees, "MIN_GROVE_ROWS", 100)
-    (trial,) = trees.forest_trials(data, depths=[3], feature_pcts=[50], sizes=[30])
-    assert trial.test.accuracy > 0.8
+def numbered_points(spark, rows, label, *features):
+    return spark.range(rows).selectExpr("id", f"bigint({label}) AS label", f"array({', '.join(features)}) AS vector")
+
+
+def test_every_tree_of_a_forest_resamples_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(trees, "GROVE_TREES", 2)
+    groves = trees.fit_forest(training_set(numbered_points(spark, 40_000, "id % 2", "sin(id)")), 1, 50, 6)
+    roots = [sum(row.value) for row in trees.forest_nodes(spark, groves, "impurityStats").where("node = 0").collect()]
+    assert roots == pytest.approx([40_000] * 6, rel=0.02) and len(set(roots)) == 6
+
+
+def test_a_lone_separable_row_is_split_off_a_large_table(spark):
+    examples = training_set(numbered_points(spark, 270_000, "id = 7", "double(id % 2)", "double(id % 2 = 0 OR id = 7)"))
+    assert fit_tree(examples, "gini", 5).numNodes == 5
+    assert fit_tree(examples, "gini", 5, min_leaf_rows=2).numNodes == 1
+
+
+def test_the_train_layout_ignores_the_cores(spark, monkeypatch):
+    def layout():
+        examples = training_set(numbered_points(spark, 100_000, "0", "sin(id)"))
+        return sorted(examples.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect())
+
+    usual = layout()
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 500)
+    assert layout() == usual
+
+
+def test_forest_importances_weigh_every_split_by_its_rows(spark, data_dir):
+    groves = trees.fit_forest(training_set(flight_pair(spark, data_dir).points(TRAIN)), 3, 30, 12)
+    forest = trees.Trees.of(trees.forest_nodes(spark, groves, "impurityStats"))
+    rows = forest.value.sum(axis=1)
+    impurity = rows - np.square(forest.value).sum(axis=1) / rows
+    splits = forest.feature >= 0
+    decrease = np.bincount(forest.feature[splits], (impurity - impurity[forest.children].sum(axis=1))[splits], 28)
+    assert trees.forest_importances(spark, groves) == pytest.approx(decrease / decrease.sum())
+
+
+def test_models_too_large_to_send_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "MAX_MODEL_BYTES", 1 << 24)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        arrays.apply_model(spark, np.zeros(1 << 22).dot, "vector", "double")
 
 
 def test_probes_have_no_winner_without_rows_or_features(spark, data_dir):
