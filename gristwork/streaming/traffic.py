@@ -1,26 +1,25 @@
 """Traffic tables that stay current as readings, repeats and corrections arrive in any order.
 
-The state store holds the current reading of every slot, grouped by sensor and week. A micro-batch touches only the
-weeks that it has readings for, so a sensor's earlier slots are never read again.
+The state store holds the current reading of every slot, and a table filed by week mirrors it. A micro-batch recomputes
+only the hours or weeks that it has readings for, from the files of those weeks. Nothing leaves the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gristwork.functions.dates import epoch_days, period_start
+from gristwork.operators.columns import latest_rows
 from gristwork.plans.traffic.readings import COUNTS, SMOOTHING_POINTS
-from gristwork.runtime import materialize
 from gristwork.sources.outputs import Outputs
 from gristwork.sources.tables import stream_table
-from gristwork.streaming.running import combine_locally, run_stream
+from gristwork.streaming.running import run_stream
 from gristwork.streaming.upserts import UpsertTable
 
+SLOT = ("sensor_id", "slot_start")
 LEVEL_WEIGHT = 0.1
 
 HOURLY_SCHEMA = "sensor_id bigint, hour_start timestamp_ntz, " + ", ".join(
@@ -43,16 +42,14 @@ def stream_traffic_hourly(
     hourly = UpsertTable(outputs.path("hourly"), ["sensor_id", "hour_start"], HOURLY_SCHEMA)
 
     def update(slots: DataFrame, batch: int) -> None:
-        hours = slots.groupBy("sensor_id", period_start(F.col("slot_start"), "hour").alias("hour_start")).agg(
+        hours = slots.groupBy("sensor_id", "hour_start").agg(
             F.count("*").alias("n_slots"),
             F.count("total").alias("n_totals"),
             *(F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS),
-            F.bool_or("changed").alias("changed"),
         )
-        hourly.upsert(hours.where("changed").drop("changed"), batch)
+        hourly.upsert(hours, batch)
 
-    slots = changed_weeks(stream_table(spark, data_dir, "traffic_counts"), COUNTS)
-    run_stream(slots.writeStream.outputMode("update").foreachBatch(update), outputs, every)
+    _follow_slots(stream_table(spark, data_dir, "traffic_counts"), COUNTS, "hour_start", update, outputs, every)
     return hourly.read(spark)
 
 
@@ -65,61 +62,36 @@ def stream_traffic_forecast(
     summary per week, so a late correction recomputes its own week and not the whole series.
     """
     outputs = Outputs.of(spark, out_dir, "stream_traffic_forecast")
-    weeks = UpsertTable(outputs.path("week_summaries"), ["sensor_id", "week"], WEEK_SCHEMA)
+    weeks = UpsertTable(outputs.path("week_summaries"), ["sensor_id", "week"], WEEK_SCHEMA, bucket_by="sensor_id")
     forecasts = UpsertTable(outputs.path("forecasts"), ["sensor_id"], FORECAST_SCHEMA)
 
     def update(slots: DataFrame, batch: int) -> None:
-        changed = materialize(_summarise_weeks(slots))
-        weeks.upsert(changed, batch)
-        forecasts.upsert(_fold_weeks(weeks.read(slots.sparkSession).join(changed, "sensor_id", "left_semi")), batch)
+        forecasts.upsert(_fold_weeks(weeks.merge(_summarise_weeks(slots), batch, ["sensor_id"])), batch)
 
-    slots = changed_weeks(stream_table(spark, data_dir, "traffic_counts"), ["total"])
-    run_stream(slots.writeStream.outputMode("update").foreachBatch(update), outputs, every)
+    _follow_slots(stream_table(spark, data_dir, "traffic_counts"), ["total"], "week", update, outputs, every)
     # A sensor whose totals were all withdrawn keeps an empty row, which hides its earlier forecast.
     return forecasts.read(spark).where("n > 0")
 
 
-def changed_weeks(readings: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Per micro-batch, all current slots of each sensor and ``week`` in which any slot ``changed``."""
-    slot = ["sensor_id", "slot_start"]
-    newest = combine_locally(readings.select(*slot, "reading_id", *counts), slot, "reading_id")
-    # The counts cross into Python as text, because pandas would turn nullable integers into floats.
-    packed = newest.withColumn("counts", F.to_json(F.array(*counts))).drop(*counts)
-    dated = packed.withColumn("week", F.floor(epoch_days(F.col("slot_start")) / 7).cast("int"))
-    slots = dated.groupBy("sensor_id", "week").applyInPandasWithState(
-        _merge_readings,
-        "sensor_id bigint, week int, slot_start timestamp_ntz, counts string, changed boolean",
-        "slots array<bigint>, reading_ids array<bigint>, counts array<string>",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    unpacked = slots.withColumn("counts", F.from_json("counts", "array<bigint>"))
-    return unpacked.withColumns({name: F.col("counts")[place] for place, name in enumerate(counts)}).drop("counts")
-
-
-def _merge_readings(
-    key: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    current = {slot: (reading_id, counts) for slot, reading_id, counts in zip(*state.get)} if state.exists else {}
-    changed = set()
-    for part in arrivals:
-        slots = part["slot_start"].astype("datetime64[us]").astype("int64")
-        for slot, reading_id, counts in zip(slots, part["reading_id"], part["counts"]):
-            if slot not in current or reading_id > current[slot][0]:
-                current[slot] = reading_id, counts
-                changed.add(slot)
-    if changed:
-        reading_ids, counts = map(list, zip(*current.values()))
-        state.update((list(current), reading_ids, counts))
-        yield pd.DataFrame(
-            {
-                "sensor_id": key[0],
-                "week": key[1],
-                "slot_start": pd.to_datetime(list(current), unit="us"),
-                "counts": counts,
-                "changed": [slot in changed for slot in current],
-            }
-        )
+def _follow_slots(
+    readings: DataFrame,
+    counts: Sequence[str],
+    period: str,
+    update: Callable[[DataFrame, int], None],
+    outputs: Outputs,
+    every: str | None,
+) -> None:
+    """Per micro-batch, give ``update`` all current slots of each sensor and ``period`` that has new readings."""
+    start = F.col("slot_start")
+    periods = {"week": F.floor(epoch_days(start) / 7).cast("int"), "hour_start": period_start(start, "hour")}
+    current = latest_rows(readings.select(*SLOT, "reading_id", *counts), SLOT, "reading_id").withColumns(periods)
+    slots = UpsertTable(outputs.path("slots"), SLOT, current.schema.toDDL(), bucket_by="week")
+    group = list(dict.fromkeys(["sensor_id", "week", period]))
+
+    def merge(changed: DataFrame, batch: int) -> None:
+        update(slots.merge(changed, batch, group), batch)
+
+    run_stream(current.writeStream.outputMode("update").foreachBatch(merge), outputs, every)
 
 
 def _summarise_weeks(slots: DataFrame) -> DataFrame:

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristwork.operators.columns import latest_rows
-from gristwork.runtime import local_table
+from gristwork.runtime import local_table, materialize
 from gristwork.sources.paths import matching
 
 # Every 16th batch also holds the changes of the 15 before it, every 256th those of the 255 before it, and so on.
 # Readers then need few folders, and a row is rewritten only a few times however long the stream runs.
 MERGE_FACTOR = 16
+BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -22,19 +23,37 @@ class UpsertTable:
     """A table kept as one folder of changed rows per micro-batch; per key, the latest batch counts.
 
     A replayed batch rewrites only its own folder, so an upsert takes effect exactly once.
-    The columns in ``schema`` must start with the keys.
+    The columns in ``schema`` must start with the keys. If ``bucket_by`` names one of these, a batch's rows are filed
+    by its hash, so that looking up a few of its values reads only a few of the files.
     """
 
     path: str
     keys: Sequence[str]
     schema: str
+    bucket_by: str | None = None
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store the rows that a micro-batch changed, at most one per key. Every batch must be stored, in order."""
         if _span(batch) > 1:
             earlier = self._changes(changes.sparkSession, batch - _span(batch) + 1, batch - 1)
             changes = latest_rows(earlier.unionByName(changes.withColumn("batch", F.lit(batch))), self.keys, "batch")
-        changes.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        writer = changes.write
+        if self.bucket_by:
+            writer = changes.withColumn("bucket", self._bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/batch={batch}")
+
+    def merge(self, changes: DataFrame, batch: int, group: Sequence[str]) -> DataFrame:
+        """Upsert ``changes``, and return all current rows of the groups that they touch.
+
+        The ``group`` columns must follow from the keys and include ``bucket_by``.
+        """
+        changes = materialize(changes)
+        self.upsert(changes, batch)
+        if batch == 0:
+            return changes
+        buckets = [row[0] for row in changes.select(self._bucket).distinct().collect()]
+        touched = self._changes(changes.sparkSession, 0, batch, buckets).join(changes, list(group), "left_semi")
+        return latest_rows(touched, self.keys, "batch")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as of the last completely stored batch."""
@@ -45,12 +64,18 @@ class UpsertTable:
         log = self._changes(spark, 0, last)
         return log.drop("batch") if _span(last) > last else latest_rows(log, self.keys, "batch")
 
-    def _changes(self, spark: SparkSession, first: int, last: int) -> DataFrame:
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), BUCKETS)
+
+    def _changes(self, spark: SparkSession, first: int, last: int, buckets: Sequence[int] | None = None) -> DataFrame:
         folders = []
         while last >= first:
             folders.append(f"{self.path}/batch={last}")
             last -= _span(last)
-        return spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path).parquet(*folders)
+        reader = spark.read.schema(f"{self.schema}, batch bigint, bucket bigint").option("basePath", self.path)
+        log = reader.parquet(*folders)
+        return (log if buckets is None else log.where(F.col("bucket").isin(buckets))).drop("bucket")
 
 
 def _span(batch: int) -> int:

@@ -7,8 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gristwork.catalog import JOBS, equivalent_sql
+from gristwork.operators import joins
 from gristwork.plans.comparison.chains import Chain
 from gristwork.plans.comparison.stages import FIXED_PROBES, Stage, knn_accuracy
 from gristwork.plans.inputs import flight_pair
@@ -46,6 +48,40 @@ def test_stream_fed_in_parts_ends_like_one_fed_at_once(spark, data_dir, tmp_path
     assert_same_rows(run().toArrow().to_pylist(), run_sql(equivalent_sql(JOBS[name]), data_dir))
 
 
+def test_a_hot_aircraft_is_salted_where_its_dictionary_is_not_broadcast(cramped, data_dir, tmp_path, monkeypatch):
+    for static in ("flights", "code_maps"):
+        shutil.copy(Path(data_dir) / f"{static}.parquet", tmp_path)
+    requests = cramped.read.parquet(f"{data_dir}/flight_requests.parquet").dropDuplicates(["request_id"])
+    requests = requests.withColumn("copy", F.explode(F.lit(list(range(9))))).withColumns(
+        {"request_id": F.expr("9 * request_id + copy"), "tail_number": F.expr("IF(copy < 3, 'UNKNOWN', tail_number)")}
+    )
+    requests.drop("copy").write.parquet(str(tmp_path / "flight_requests.parquet"))
+    salt, groups = joins.salt_hot_keys, []
+
+    def salt_and_measure(frame, *arguments):
+        dealt, repeated = salt(frame, *arguments)
+        if "request_id" in frame.columns:
+            groups.extend(dealt.where("endswith(_entry, '=UNKNOWN')").groupBy(joins.SALT).count().collect())
+        return dealt, repeated
+
+    monkeypatch.setattr(joins, "salt_hot_keys", salt_and_measure)
+    job = JOBS["stream_request_encode"]
+    assert_same_rows(job(cramped, str(tmp_path)).toArrow().to_pylist(), run_sql(equivalent_sql(job), str(tmp_path)))
+    sizes = [group["count"] for group in groups]
+    assert sum(sizes) >= requests.count() / 3 > 3 * max(sizes)
+
+
+def test_merging_reads_only_the_buckets_that_it_touches(spark, tmp_path):
+    table = upserts.UpsertTable(str(tmp_path), ["week", "day"], "week int, day int, value int", bucket_by="week")
+    table.merge(spark.range(70).selectExpr("int(id / 7) AS week", "int(id % 7) AS day", "0 AS value"), 0, ["week"])
+    for part in tmp_path.glob("batch=0/*/*.parquet"):
+        if 3 not in pq.read_table(part)["week"].to_pylist():
+            # Deliberately corrupted, so that reading it would fail.
+            part.write_text("not Parquet")
+    touched = table.merge(local_table(spark, [{"week": 3, "day": 6, "value": 1}], table.schema), 1, ["week"])
+    assert sorted(touched.collect()) == [(3, day, day // 6) for day in range(7)]
+
+
 def test_upserts_survive_replays_and_are_read_from_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "MERGE_FACTOR", 2)
     table, expected = upserts.UpsertTable(str(tmp_path), ["key"], "key int, value int"), {}
