@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gristwork.functions.sql import quoted
 from gristwork.operators.arrays import vector_of
 from gristwork.operators.columns import align_columns, move_last, require_columns, stack
-from gristwork.runtime import map_concurrently, materialize
+from gristwork.runtime import map_concurrently, store
 
 TRAIN, TEST = "train", "test"
 SPLIT = "split_name"
@@ -74,7 +74,7 @@ class TrainTest:
 
     def materialized(self) -> TrainTest:
         """The same pair, computed once for the many passes that follow."""
-        train, test = map_concurrently(self.spark, materialize, self.sides.values())
+        train, test = map_concurrently(self.spark, store, self.sides.values())
         return replace(self, train=train, test=test)
 
     def stacked(self) -> DataFrame:

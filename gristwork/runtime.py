@@ -61,6 +61,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into Parquet in the shared folder.
+
+    Unlike a checkpoint, it can be read by column. Nor does it make Catalyst derive the constraints of the plan, whose
+    number doubles with every rewritten column that one filter spans.
+    """
+    path = fresh_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
     """Enough partitions to use every core and to keep each near ``rows_per_task`` rows."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))

@@ -28,10 +28,10 @@ class Pair:
 
     @classmethod
     def stored(cls, run: Run, folder: str = ".") -> Pair:
-        """A stored pair. Test ids are moved past those of train, which synthetic rows may have taken."""
+        """A stored pair, whose sides must have the same columns and no key in common."""
         train, test = run.output(f"{folder}/train"), run.output(f"{folder}/test")
         assert list(train.columns) == list(test.columns)
-        test.iloc[:, 0] += 2**50
+        assert set(train.iloc[:, 0]).isdisjoint(test.iloc[:, 0])
         sides = pd.concat([train.assign(split_name="train"), test.assign(split_name="test")])
         return cls.of(sides[[*train.columns[:-1], "split_name", train.columns[-1]]])
 
@@ -129,9 +129,9 @@ def leader(values, margin: float = 0.001) -> int:
     return best
 
 
-def candidates(pair: Pair) -> dict[str, dict[str, np.ndarray]]:
+def candidates(pair: Pair, multinomial: bool = True) -> dict[str, dict[str, np.ndarray]]:
     """The test predictions of every candidate of both probes."""
-    variants = ["gaussian", *["multinomial"] * bool(pair.train.min().min() >= 0), "bernoulli"]
+    variants = ["gaussian", *["multinomial"] * bool(multinomial and pair.train.min().min() >= 0), "bernoulli"]
     voters = pair.train_labels[nearest(pair.test, pair.train, 25)]
     return {
         "nb": {variant: naive_bayes(pair.train, pair.train_labels, pair.test, variant) for variant in variants},
@@ -139,10 +139,10 @@ def candidates(pair: Pair) -> dict[str, dict[str, np.ndarray]]:
     }
 
 
-def probe(pair: Pair, metric: str = "accuracy") -> dict[str, dict]:
+def probe(pair: Pair, metric: str = "accuracy", multinomial: bool = True) -> dict[str, dict]:
     """Each probe's winner and its scores."""
     verdicts = {}
-    for name, predictions in candidates(pair).items():
+    for name, predictions in candidates(pair, multinomial).items():
         rows = [
             {"winner": one, **scores(**counts(pair.test_labels, predicted))} for one, predicted in predictions.items()
         ]

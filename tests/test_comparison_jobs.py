@@ -1,10 +1,18 @@
 """The choices between preparation steps, against the same steps and probes in pandas."""
 
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
 import pytest
 
+from gristwork.operators.datasets import TrainTest
+from gristwork.plans.comparison.chains import ACCURACY_STAGES, Chain
+from gristwork.plans.inputs import minmax_scaled
+from gristwork.sources.outputs import Outputs
 from tests.brute_force import Pair, candidates, probe, scores, weighted_f1
 from tests.comparing import assert_same_rows
-from tests.jobs import after
+from tests.jobs import Run, after
 
 
 def without_redundant(pair: Pair) -> Pair:
@@ -90,7 +98,8 @@ def test_each_stage_reports_its_stored_pair(run):
         if "nb_f1" in results:
             assert (row.nb_f1, row.knn_f1) == pytest.approx(fixed_f1(pair))
         else:
-            assert [row.nb_accuracy, row.knn_accuracy] == [verdict["accuracy"] for verdict in probe(pair).values()]
+            verdicts = probe(pair, multinomial=row.stage_no != 4).values()
+            assert [row.nb_accuracy, row.knn_accuracy] == [verdict["accuracy"] for verdict in verdicts]
     assert results[results.stage_no > 1].n_test.nunique() == 1
     assert Pair.stored(run, "stage_4").train_labels.mean() == 0.5
 
@@ -111,6 +120,19 @@ def test_first_stages_start_from_the_stored_pair_before_them(run):
             ]
 
 
+def test_balancing_after_minmax_scaling_does_not_try_multinomial_bayes(spark, tmp_path):
+    # The classes differ only in the ratio of two features, which suits the multinomial model far better than the others.
+    random, labels = np.random.default_rng(4), np.arange(300) % 5 // 3
+    size, share = random.uniform(0.2, 1, 300), 0.44 + 0.12 * labels
+    records = pd.DataFrame({"id": range(300), "a": size * share, "b": size * (1 - share), "y": labels})
+    table = spark.createDataFrame(records.assign(split_name=np.where(records.id < 200, "train", "test")))
+    stages = [replace(ACCURACY_STAGES[2], approaches={"minmax": minmax_scaled}), ACCURACY_STAGES[3]]
+    chain = Chain(lambda: TrainTest.from_split(table, "id", "y"), "id", "y", stages, Outputs(spark, str(tmp_path)))
+    run = Run("chain", chain.run().where("stage_no = 2 AND chosen").toArrow(), "", tmp_path)
+    pair = Pair.stored(run, "stage_2")
+    assert run.rows[0]["nb_accuracy"] == probe(pair, multinomial=False)["nb"]["accuracy"] < probe(pair)["nb"]["accuracy"]
+
+
 @after("variance_threshold_study", "redundancy_threshold_study")
 def test_threshold_study_matches_brute_force(run):
     if run.name == "variance_threshold_study":
