@@ -5,46 +5,50 @@ from __future__ import annotations
 import argparse
 import inspect
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args, get_type_hints
 
 from gristwork.catalog import JOBS, Job
 from gristwork.session import build_session
 from gristwork.sources.outputs import Outputs
+from gristwork.sources.tables import CSV_DECIMAL_MARK, CSV_SEPARATOR
 
 PREVIEW_ROWS = 20
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, store its result as ``result`` beside its other outputs, and print the first rows."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
-    name, out_dir = options.pop("job"), options.pop("out_dir")
-    if out_dir and posixpath.normpath(out_dir) == posixpath.normpath(options["data_dir"]):
+    name, out_dir, data_dir = options.pop("job"), options.pop("out_dir"), options["data_dir"]
+    if out_dir and posixpath.normpath(out_dir) in map(posixpath.normpath, [data_dir, *data_dir.split(",")]):
         parser.error("--out-dir must differ from --data-dir, or outputs could replace the input")
-    spark = build_session(options.pop("master"))
+    csv_marks = {CSV_SEPARATOR: options.pop("separator"), CSV_DECIMAL_MARK: options.pop("decimal_mark")}
+    spark = build_session(options.pop("master"), csv_marks)
     outputs = Outputs.of(spark, out_dir, name)
-    if "out_dir" in inspect.signature(JOBS[name]).parameters:
+    if "out_dir" in inspect.signature(jobs[name]).parameters:
         options["out_dir"] = outputs.folder
     try:
-        result = outputs.write("result", JOBS[name](spark, **options))
+        result = outputs.write("result", jobs[name](spark, **options))
     except (FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"{name}: {problem}\n")
     result.show(PREVIEW_ROWS)
     print(f"Outputs are in {outputs.folder}")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gristwork", description="Profile, prepare, model and forecast on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.split("\n\n")[0].replace("%", "%%"), description=purpose)
         command.add_argument(
-            "--data-dir", required=True, help="folder with the input tables, as NAME.parquet or NAME.csv"
+            "--data-dir", required=True, help="folder with the tables NAME.parquet or NAME.csv; or several, by commas"
         )
         command.add_argument("--out-dir", help="folder for the outputs (default: a new one under spark.checkpoint.dir)")
         command.add_argument("--master", help="Spark master (default: that of spark-submit, or else local)")
+        command.add_argument("--separator", default=",", help="field separator of CSV input (default: a comma)")
+        command.add_argument("--decimal-mark", default=".", help="decimal mark of CSV input (default: a point)")
         _add_parameters(command, job)
     return parser
 

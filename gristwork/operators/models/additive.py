@@ -12,12 +12,13 @@ from gristwork.functions.sql import literal
 from gristwork.operators.statistics import MAX_CLASSES
 from gristwork.runtime import collect_bounded, local_table
 
-# What a feature value x adds to a class's score, given that class's parameters p for the feature.
+# What a feature value x adds to a class's score, given that class's parameters for the feature.
 TERMS = {
-    "linear": "p.weight * x",
-    "indicator": "IF(x > 0, p.weight, 0D)",
-    "quadratic": "p.weight * (x - p.centre) * (x - p.centre)",
+    "linear": "{weight} * {x}",
+    "indicator": "IF({x} > 0, {weight}, 0D)",
+    "quadratic": "{weight} * pow({x} - {centre}, 2)",
 }
+MISSING_FEATURES = "Features have missing values: fill or drop them first"
 _TABLE_SCHEMA = "term string, label bigint, bias double, weights array<double>, centres array<double>"
 
 
@@ -50,18 +51,30 @@ class AdditiveClassifier:
         if not self.labels:
             return F.lit(None).cast("long")
         ranking = (f"struct(-{self._score(label)} AS cost, {literal(label)} AS label)" for label in self.labels)
-        return F.expr(f"array_min(array({', '.join(ranking)})).label")
+        return _if_complete(f"array_min(array({', '.join(ranking)})).label")
 
     def probability(self, label: int) -> Column:
         """The posterior probability of one class."""
         if label not in self.labels:
             return F.lit(0.0)
         odds = (f"exp({self._score(other)} - {self._score(label)})" for other in self.labels if other != label)
-        return F.expr(f"1 / ({' + '.join(['1D', *odds])})")
+        return _if_complete(f"1 / ({' + '.join(['1D', *odds])})")
 
     def _score(self, label: int) -> str:
         row = self.labels.index(label)
-        pairs = f"arrays_zip({literal(self.weights[row])}, {literal(self.centres[row])})"
-        parameters = f"CAST({pairs} AS array<struct<weight: double, centre: double>>)"
-        terms = f"zip_with(vector, {parameters}, (x, p) -> {TERMS[self.term]})"
-        return f"aggregate({terms}, {literal(self.biases[row])}, (total, one) -> total + one)"
+        terms = [
+            TERMS[self.term].format(x=f"vector[{place}]", weight=literal(weight), centre=literal(centre))
+            for place, (weight, centre) in enumerate(zip(self.weights[row], self.centres[row]))
+        ]
+        return _balanced_sum([literal(self.biases[row]), *terms])
+
+
+def _if_complete(result: str) -> Column:
+    """A missing feature would otherwise turn every score into null, and silently give the first class."""
+    is_complete = "array_contains(vector, double('NaN')) <=> FALSE"
+    return F.expr(f"IF({is_complete}, {result}, raise_error({literal(MISSING_FEATURES)}))")
+
+
+def _balanced_sum(terms: list[str]) -> str:
+    half = len(terms) // 2
+    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gristwork.operators.models.additive import MISSING_FEATURES
 from gristwork.runtime import collect_bounded
 
 MAX_STATISTICS = 1_000_000
@@ -36,15 +37,17 @@ class ClassMoments:
         cells = points.selectExpr(part, "label", "posexplode_outer(vector) AS (position, value)")
         statistics = ("count(*)", "avg(value)", "var_pop(value)", "count_if(value > 0)", "min(value)", "count(value)")
         summary = cells.groupBy(part, "label", "position").agg(*map(F.expr, statistics))
-        rows = sorted(collect_bounded(summary, MAX_STATISTICS, "combinations of class and feature"))
+        rows = collect_bounded(summary, MAX_STATISTICS, "combinations of class and feature")
+        if any(row.label is None for row in rows):
+            raise ValueError("Some rows have no class: drop them first")
         parts = {}
         for name in {row[0] for row in rows}:
-            own = [row for row in rows if row[0] == name]
+            own = sorted(row for row in rows if row[0] == name)
             labels = sorted({row.label for row in own})
             table = np.array([row[3:] for row in own], float).T.reshape(len(statistics), len(labels), -1)
             n, means, variances, positives, minima, filled = table
             if (filled < n).any():
-                raise ValueError("Features have missing values: fill or drop them first")
+                raise ValueError(MISSING_FEATURES)
             means = np.where(variances > 0, means, minima)
             parts[name] = cls(labels, n[:, 0], means, variances * n, positives, bool(minima.min() < 0))
         return dict(sorted(parts.items()))

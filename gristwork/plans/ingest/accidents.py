@@ -23,14 +23,16 @@ def accident_csv_ingest(
 
     The lines come from the table ``accident_lines``, or from the CSV ``files`` themselves. Good lines are stored as
     ``accidents`` and the others, with their raw text, as ``quarantine``; ``headers`` names what each file lacks.
+    An accident's ``crash_id`` is its line's id, so that the other jobs can read the stored table as it is.
     """
     lines = read_lines(spark, files) if files else read_table(spark, data_dir, "accident_lines")
     headers = materialize(read_headers(lines, VARIABLE_TYPES))
     parsed = materialize(parse_lines(spread(lines), headers, VARIABLE_TYPES))
     is_good = F.col("status") == OK
+    accidents = parsed.where(is_good).select(F.col("line_id").alias("crash_id"), *VARIABLE_TYPES)
     Outputs.of(spark, out_dir, "accident_csv_ingest").write_all(
         {
-            "accidents": move_last(parsed.where(is_good).select("line_id", *VARIABLE_TYPES), "crash_type"),
+            "accidents": move_last(accidents, "crash_type"),
             "quarantine": parsed.where(~is_good).select("line_id", "file_name", "line_no", "line_text", "status"),
             "headers": headers.select("file_name", "width", "absent"),
         }

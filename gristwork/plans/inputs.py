@@ -57,8 +57,21 @@ def minmax_scaled(data: TrainTest) -> TrainTest:
     return data.map(Scaler.minmax(column_moments(data.train, data.features)))
 
 
+def holds_pair(spark: SparkSession, data_dir: str) -> bool:
+    """Whether ``data_dir`` is where another job stored its train and test. That pair stands in for either table."""
+    return all(exists(spark, f"{data_dir}/{split}") for split in (TRAIN, TEST))
+
+
+def model_pair(spark: SparkSession, data_dir: str, data_set: str) -> TrainTest:
+    """The features of ``flights`` as given, or those of ``accidents`` filled and standardised by train."""
+    if data_set == "flights":
+        return flight_pair(spark, data_dir)
+    if data_set == "accidents":
+        return standardised(mode_filled(crash_pair(spark, data_dir)))
+    raise ValueError(f"Unknown data set {data_set!r}; choose one of: accidents, flights")
+
+
 def _pair(spark: SparkSession, data_dir: str, table: str, target: str) -> TrainTest:
-    """If ``data_dir`` is where another job stored its train and test, that pair stands in for the table."""
-    if all(exists(spark, f"{data_dir}/{split}") for split in (TRAIN, TEST)):
+    if holds_pair(spark, data_dir):
         return read_pair(spark, data_dir)
     return TrainTest.from_split(read_table(spark, data_dir, table), "record_id", target)

@@ -84,4 +84,5 @@ def _split(line: Column) -> Column:
 
     terminated = F.concat(line, F.lit(","))
     fields = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(terminated.rlike(rf"\A(?:{_FIELD},)*+\z"), F.transform(fields, unquoted))
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(terminated.rlike(rf"\A(?:{_FIELD},)*+\z"), F.transform(fields, unquoted))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,8 @@ MISSING_FIELDS = ("", "NA", "N/A", "NULL", "NaN")
 # An undeclared column takes the first of these types whose pattern fits all of its values.
 INFERRED_TYPES = {"bigint": INTEGER, "double": DECIMAL, "boolean": r"(?i)\A(true|false)\z"}
 STREAM_BATCH_BYTES = 8 << 30
+CSV_SEPARATOR = "spark.gristwork.csvSeparator"
+CSV_DECIMAL_MARK = "spark.gristwork.csvDecimalMark"
 
 
 def without_missing(field: str) -> str:
@@ -26,25 +30,35 @@ def without_missing(field: str) -> str:
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The path of ``name.parquet`` in ``data_dir``, or else of ``name.csv``. Either may be a file or a folder."""
-    for suffix in ("parquet", "csv"):
-        if exists(spark, path := f"{data_dir}/{name}.{suffix}"):
-            return path
+    """The path of ``name.parquet``, ``name.csv`` or a job's output ``name``. Each may be a file or a folder.
+
+    ``data_dir`` may list several folders between commas, of which the first that has the table counts.
+    """
+    for folder in dict.fromkeys([data_dir, *data_dir.split(",")]):
+        for suffix in (".parquet", ".csv", ""):
+            if exists(spark, path := f"{folder}/{name}{suffix}"):
+                return path
     raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv is in {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a named table. A CSV export without the table's row number gets one at load."""
+    """Read a named table. A CSV export without the table's row number gets one at load.
+
+    The settings ``CSV_SEPARATOR`` and ``CSV_DECIMAL_MARK`` describe such exports, but not the outputs of jobs.
+    """
     path = locate_table(spark, data_dir, name)
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") or matching(spark, f"{path}/*.parquet"):
         return spark.read.parquet(path)
-    table = read_csv(spark, path, DECLARED.get(name))
+    marks = (spark.conf.get(CSV_SEPARATOR, ","), spark.conf.get(CSV_DECIMAL_MARK, ".")) if path.endswith(".csv") else ()
+    table = read_csv(spark, path, DECLARED.get(name), *marks)
     if name in DECLARED and (key := DECLARED[name].split()[0]) not in table.columns:
         return materialize(table.select(F.monotonically_increasing_id().alias(key), "*"))
     return table
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, separator: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, separator: str = ",", decimal_mark: str = "."
+) -> DataFrame:
     """Read CSV files that share one header, matching ``schema`` by column name and inferring the other types.
 
     A field that does not fit its declared type becomes null. ``csv_lines`` sets such lines aside instead, and
@@ -53,17 +67,25 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, separato
     text = spark.read.csv(path, header=True, sep=separator, escape='"', enforceSchema=False)
     text = text.selectExpr(*(f"{without_missing(quoted(name))} AS {quoted(name)}" for name in text.columns))
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)} if schema else {}
-    types |= _infer_types(text, [name for name in text.columns if name not in types])
-    return text.selectExpr(*(f"{_converted(quoted(name), types[name])} AS {quoted(name)}" for name in text.columns))
+    types |= _infer_types(text, [name for name in text.columns if name not in types], decimal_mark)
+    values = {name: _converted(quoted(name), types[name], decimal_mark) for name in text.columns}
+    return text.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
 
 def read_pair(spark: SparkSession, folder: str) -> TrainTest:
-    """Read the ``train`` and ``test`` that a job has stored, as CSV or Parquet. The key is first, the target last."""
+    """Read the ``train`` and ``test`` that a job has stored, as CSV or Parquet. The key is first, the target last.
+
+    Rows without a target can be neither learned from nor scored. They are left out, and a warning counts them.
+    """
     if matching(spark, f"{folder}/{TRAIN}/*.parquet"):
         train, test = (spark.read.parquet(f"{folder}/{split}") for split in (TRAIN, TEST))
     else:
         train, test = (read_csv(spark, f"{folder}/{split}") for split in (TRAIN, TEST))
-    return TrainTest.of(train, test, train.columns[0], train.columns[-1])
+    data = TrainTest.of(train, test, train.columns[0], train.columns[-1])
+    has_target = F.col(quoted(data.target)).isNotNull()
+    if unlabelled := data.stacked().where(~has_target).count():
+        logging.getLogger(__name__).warning("Left out %d rows of %s that have no %s", unlabelled, folder, data.target)
+    return data.map(lambda side: side.where(has_target))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
@@ -75,20 +97,29 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _converted(field: str, data_type: str) -> str:
+def _with_decimal_point(field: str, decimal_mark: str) -> str:
+    """The mark and the point change places, so that a point in such a file is not mistaken for the mark."""
+    if decimal_mark == ".":
+        return field
+    return f"translate({field}, {literal(decimal_mark + '.')}, {literal('.' + decimal_mark)})"
+
+
+def _converted(field: str, data_type: str, decimal_mark: str) -> str:
+    if data_type in ("bigint", "double"):
+        field = _with_decimal_point(field, decimal_mark)
     if data_type == "bigint":
         # Tools without nullable integers export them as 12.0.
         field = f"regexp_replace({field}, '[.]0*$', '')"
     return f"try_cast({field} AS {data_type})"
 
 
-def _infer_types(text: DataFrame, columns: list[str]) -> dict[str, str]:
+def _infer_types(text: DataFrame, columns: list[str], decimal_mark: str) -> dict[str, str]:
     if not columns:
         return {}
 
     def first_fitting_type(name: str) -> str:
         cases = " ".join(
-            f"WHEN every({quoted(name)} RLIKE {literal(pattern)}) THEN '{data_type}'"
+            f"WHEN every({_with_decimal_point(quoted(name), decimal_mark)} RLIKE {literal(pattern)}) THEN '{data_type}'"
             for data_type, pattern in INFERRED_TYPES.items()
         )
         return f"CASE WHEN count({quoted(name)}) = 0 THEN 'double' {cases} ELSE 'string' END"

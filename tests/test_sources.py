@@ -6,13 +6,14 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from gristwork.catalog import JOBS, equivalent_sql
 from gristwork.cli import main
 from gristwork.runtime import collect_bounded, local_table, shared_folder
 from gristwork.sources.csv_lines import parse_lines, read_headers, read_lines
 from gristwork.sources.outputs import Outputs
-from gristwork.sources.tables import read_csv, read_pair, read_table
+from gristwork.sources.tables import CSV_DECIMAL_MARK, CSV_SEPARATOR, read_csv, read_pair, read_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.jobs import read_output
 
@@ -70,6 +71,36 @@ def test_a_job_takes_the_pair_that_another_stored(spark, data_dir, tmp_path):
     assert sorted(JOBS["redundancy_filter"](spark, str(tmp_path)).select("feature").collect()) == sorted(kept)
 
 
+def test_jobs_lead_from_raw_lines_to_a_model_through_their_outputs(spark, data_dir, tmp_path, caplog):
+    folder = data_dir
+    for name in ("accident_csv_ingest", "accident_split_encode", "choose_missing_treatment", "choose_balancing"):
+        JOBS[name](spark, f"{folder},{data_dir}" if name == "accident_split_encode" else folder, str(tmp_path / name))
+        folder = str(tmp_path / name)
+    accidents = read_output(tmp_path / "accident_csv_ingest/accidents")
+    train, test = (read_output(tmp_path / "choose_balancing" / split) for split in ("train", "test"))
+    assert set(test.crash_id) <= set(accidents.crash_id) - set(train.crash_id) and train.crash_type.mean() == 0.5
+    encoded = pd.concat([read_output(tmp_path / "accident_split_encode" / split) for split in ("train", "test")])
+    assert f"Left out {encoded.crash_type.isna().sum()} rows" in caplog.text
+    scored = JOBS["naive_bayes_study"](spark, folder).selectExpr("split_name", "tp + fp + fn + tn")
+    assert dict(scored.collect()) == {"train": len(train), "test": len(test)}
+    assert {row.table_name for row in JOBS["variance_filter"](spark, folder).collect()} == {"crash_features"}
+
+
+def test_a_gap_in_a_test_feature_is_not_scored_silently(spark, tmp_path):
+    (tmp_path / "train").write_text("id,a,y\n1,0.5,0\n2,1.5,1\n")
+    (tmp_path / "test").write_text("id,a,y\n3,,1\n")
+    with pytest.raises(SparkRuntimeException, match="missing values"):
+        JOBS["naive_bayes_study"](spark, str(tmp_path))
+
+
+def test_csv_exports_may_have_another_separator_and_decimal_mark(spark, tmp_path):
+    (tmp_path / "accidents.csv").write_text("crash_id;num_units;injuries_total;share;damage\n7;2,0;1,5;-,25;1,5 m.\n")
+    session = spark.newSession()
+    session.conf.set(CSV_SEPARATOR, ";")
+    session.conf.set(CSV_DECIMAL_MARK, ",")
+    assert read_table(session, str(tmp_path), "accidents").collect() == [(7, 2, 1.5, -0.25, "1,5 m.")]
+
+
 def test_saved_encoder_serves_a_table_that_lacks_columns(spark, data_dir, tmp_path):
     JOBS["flight_encoder_fit"](spark, data_dir, str(tmp_path / "encoder"))
     flights = pd.read_parquet(f"{data_dir}/flights.parquet").query("tail_number != ''").head(50)
