@@ -20,6 +20,8 @@ from gristwork.plans.classification.leaderboard import (
 )
 from gristwork.plans.classification.neighbours import approx_nearest_neighbours, knn_predict
 from gristwork.plans.classification.studies import (
+    accident_mlp_study,
+    accident_naive_bayes_study,
     cross_validated_search,
     cross_validated_tree_search,
     decision_tree_study,
@@ -70,6 +72,7 @@ from gristwork.plans.preparation.missing import (
     flight_missing_drop,
     impute_and_standardize,
     impute_knn,
+    impute_knn_table,
     impute_markers,
     impute_mean_mode,
 )
@@ -81,10 +84,11 @@ from gristwork.plans.preparation.outliers import (
     outliers_zscore,
 )
 from gristwork.plans.preparation.sampling import flight_downsample_split, sample_exact, sample_stratified
-from gristwork.plans.preparation.scaling import flight_scaling
+from gristwork.plans.preparation.scaling import flight_scaling, scaling_box_plots
 from gristwork.plans.profiling.distributions import (
     distribution_fits,
     flight_distribution_report,
+    lognormal_density,
     lognormal_fit,
     numeric_histograms,
 )
@@ -136,6 +140,7 @@ JOBS: dict[str, Job] = {
         numeric_histograms,
         distribution_fits,
         lognormal_fit,
+        lognormal_density,
         flight_granularity_report,
         accident_granularity_report,
         date_granularity_counts,
@@ -167,6 +172,7 @@ JOBS: dict[str, Job] = {
         impute_mean_mode,
         impute_and_standardize,
         impute_knn,
+        impute_knn_table,
         impute_markers,
         flight_outliers_drop,
         flight_outliers_truncate,
@@ -177,6 +183,7 @@ JOBS: dict[str, Job] = {
         sample_exact,
         sample_stratified,
         flight_scaling,
+        scaling_box_plots,
         flight_prepare_evaluate,
         accident_staged_preparation,
         accident_staged_preparation_f1,
@@ -197,9 +204,11 @@ JOBS: dict[str, Job] = {
         knn_predict,
         approx_nearest_neighbours,
         naive_bayes_study,
+        accident_naive_bayes_study,
         knn_study,
         logistic_regression_study,
         mlp_study,
+        accident_mlp_study,
         decision_tree_study,
         random_forest_study,
         gradient_boosting_study,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from gristwork.operators.columns import columns_of, rewrite
-from gristwork.operators.imputation import Filler, drop_sparse, neighbour_fills
+from gristwork.operators.imputation import Filler, apply_fills, drop_sparse, neighbour_fills
 from gristwork.plans.inputs import crash_pair, mode_filled, standardised
 from gristwork.runtime import spread
 from gristwork.sources.outputs import Outputs
@@ -66,5 +66,15 @@ def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     ``crash_date`` takes no part, because its scale would decide every distance.
     """
     records = read_table(spark, data_dir, "crash_features")
-    features = columns_of(records, NumericType, without=["record_id", "crash_date", "crash_type"])
-    return neighbour_fills(records, "record_id", features)
+    return neighbour_fills(records, "record_id", _comparable_features(records))
+
+
+def impute_knn_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the values of ``impute_knn`` into the accident features, and store the table as ``crash_features``."""
+    records = read_table(spark, data_dir, "crash_features")
+    filled = apply_fills(records, "record_id", _comparable_features(records), impute_knn(spark, data_dir))
+    return Outputs.of(spark, out_dir, "impute_knn_table").write("crash_features", filled)
+
+
+def _comparable_features(records: DataFrame) -> list[str]:
+    return columns_of(records, NumericType, without=["record_id", "crash_date", "crash_type"])

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from gristwork.operators.columns import columns_of, stack
+from gristwork.operators.distributions import Distributions
 from gristwork.operators.scaling import Scaler
 from gristwork.operators.statistics import column_moments
-from gristwork.runtime import spread
+from gristwork.runtime import materialize, spread
 from gristwork.sources.outputs import Outputs
 from gristwork.sources.tables import read_table
 
+BOX_MARKS = ("minimum", "whisker_low", "q1", "median", "q3", "whisker_high", "maximum")
+
 
 def flight_scaling(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scale the flight measures to 0..1 in two ways, for comparison. Stores ``minmax`` and ``maxabs`` as CSV."""
@@ -25,3 +28,19 @@ def flight_scaling(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     both = stack(table.withColumn("method", F.lit(method)) for method, table in scaled.items())
     return both.select("flight_id", "method", *measures, "cancelled")
+
+
+def scaling_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box plot of every flight measure as it is, and after each method of ``flight_scaling``.
+
+    Both methods are linear and rising, so the quartiles are found once and only the boxes are scaled.
+    """
+    flights = read_table(spark, data_dir, "flights")
+    measures = columns_of(flights, DoubleType)
+    moments, boxes = column_moments(flights, measures), Distributions.of_columns(flights, measures).box_plots()
+    marks = boxes.unpivot("column_name", list(BOX_MARKS), "mark", "value")
+    marks = materialize(marks.groupBy("mark").pivot("column_name", measures).max("value"))
+    scaled = {"none": marks, "minmax": Scaler.minmax(moments)(marks), "maxabs": Scaler.maxabs(moments)(marks)}
+    every = stack(table.withColumn("method", F.lit(method)) for method, table in scaled.items())
+    cells = every.unpivot(["method", "mark"], measures, "column_name", "value")
+    return cells.groupBy("method", "column_name").pivot("mark", list(BOX_MARKS)).max("value")

@@ -43,6 +43,11 @@ def lognormal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _measures(spark, data_dir).lognormals()
 
 
+def lognormal_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the density of the fitted log-normal beside the observed density of every flight measure."""
+    return _measures(spark, data_dir).lognormal_densities(DENSITY_BINS)
+
+
 def _measures(spark: SparkSession, data_dir: str) -> Distributions:
     flights = read_table(spark, data_dir, "flights")
     return Distributions.of_columns(flights, columns_of(flights, DoubleType))

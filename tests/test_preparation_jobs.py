@@ -3,8 +3,11 @@
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from gristwork.plans.preparation.missing import impute_knn
+from gristwork.plans.preparation.scaling import flight_scaling
 from tests.brute_force import Pair, distances
 from tests.comparing import assert_same_rows
 from tests.jobs import after
@@ -122,6 +125,26 @@ def test_neighbour_imputation_matches_brute_force(run):
     assert_same_rows(run.rows, expected)
 
 
+@after("impute_knn_table")
+def test_neighbour_fills_are_written_into_the_gaps(run, spark):
+    expected = run.input("crash_features").set_index("record_id").sort_index()
+    for cell in impute_knn(spark, run.data_dir).collect():
+        expected.loc[cell.record_id, cell.feature] = cell.filled
+    pd.testing.assert_frame_equal(run.output("crash_features").set_index("record_id").sort_index(), expected)
+    assert not expected.drop(columns="crash_date").isna().any(axis=None)
+
+
+@after("scaling_box_plots")
+def test_scaled_boxes_are_those_of_the_scaled_flights(run, spark):
+    scaled = pd.concat([flight_scaling(spark, run.data_dir).toPandas(), run.input("flights").assign(method="none")])
+    assert len(run.rows) == 3 * 18
+    for box in run.frame.itertuples():
+        values = scaled[scaled.method == box.method][box.column_name].dropna()
+        least, q1, median, q3, most = values.quantile([0, 0.25, 0.5, 0.75, 1])
+        inside = values[values.between(q1 - 1.5 * (q3 - q1) - 1e-12, q3 + 1.5 * (q3 - q1) + 1e-12)]
+        assert box[3:] == pytest.approx((least, inside.min(), q1, median, q3, inside.max(), most))
+
+
 @after("outliers_isolation_forest", cramped=True)
 def test_isolation_forest_flags_the_far_records(run):
     train = Pair.of(run.input("crash_features")).filled().standardised().train
