@@ -70,8 +70,8 @@ class Segments:
             row = np.minimum(np.searchsorted(bounds, starts, "right"), len(bounds) - 1) - 1
             inside = (windows > 0) & (starts + length <= bounds[row + 1])
             row, starts, windows = row[inside], starts[inside], windows[inside]
-            anchors = chosen[starts] & 0xFFFFFFFF
-            parts.append([first + row, starts - bounds[row], windows, hashes[anchors] + anchor_length, anchors - starts])
+            at = chosen[starts] & 0xFFFFFFFF
+            parts.append([first + row, starts - bounds[row], windows, hashes[at] + anchor_length, at - starts])
         return cls(*np.concatenate(parts, axis=1))
 
 
@@ -122,7 +122,9 @@ class RepeatRemover:
 
     def _candidate_windows(self, texts: DataFrame) -> DataFrame:
         """Per ``document``, the ``runs`` of windows whose anchor occurs more than once."""
-        anchors = texts.mapInArrow(self._anchors, "doc_id long, content long, start int, windows int, route long")
+        # Routes depend on which texts share a batch, so a task that is run again must meet them in the same order.
+        ordered = texts.sortWithinPartitions("document.content", "document.doc_id")
+        anchors = ordered.mapInArrow(self._anchors, "doc_id long, content long, start int, windows int, route long")
         is_shared = F.count("*").over(Frame.partitionBy("route")) > 1
         shared = anchors.withColumn("is_shared", is_shared).where("is_shared OR windows < 0")
         starts, ends = F.collect_set("start"), F.collect_set(F.col("start") + F.abs("windows"))
