@@ -45,7 +45,7 @@ class CrossPolytopes:
 
     @classmethod
     def tuned(cls, rows: int, dimension: int, cosine: float, recall: float, seed: int = 0) -> CrossPolytopes:
-        """Enough buckets to keep ``rows`` vectors apart, and enough tables to find ``recall`` of the pairs at ``cosine``.
+        """Enough buckets to keep ``rows`` vectors apart, and tables to find ``recall`` of the pairs at ``cosine``.
 
         One table's chance is measured on random pairs at just that angle, so the recall is the same at every size.
         """

@@ -79,7 +79,7 @@ class GraphIndex:
             for group in each_group(batches, ["shard", "block"]):
                 asked = group["node"].null_count
                 if 0 < asked < len(group):
-                    yield from _Shard(group.slice(asked), neighbours).answer(group.slice(0, asked), recall, trial_queries)
+                    yield from _Shard(group[asked:], neighbours).answer(group[:asked], recall, trial_queries)
 
         asking, rows, _ = usable_vectors(queries.where(F.size("embedding") == self.dimension))
         blocks = max(1, math.ceil(rows / block_rows))

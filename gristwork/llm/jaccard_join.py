@@ -75,17 +75,19 @@ class JaccardJoin:
 
         The class is the smallest id that links lead to, and its document is the one kept. Exact copies count as links.
         """
-        joined = docs.select("doc_id", fingerprint("text").alias("fingerprint")).join(self.classes, "fingerprint", "left")
-        class_id = F.coalesce("class_id", "doc_id")
-        return joined.select(
-            "doc_id",
+        class_id = F.coalesce("class_id", "row.doc_id")
+        return self._beside(docs).select(
+            "row.doc_id",
             class_id.alias("class_id"),
             F.zeroifnull("n_links").alias("n_links"),
-            class_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+            class_id.eqNullSafe(F.col("row.doc_id")).alias("kept"),
         )
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The rows without links and, of each class, one row with its smallest id; all unchanged."""
-        joined = boxed(docs).withColumn("fingerprint", fingerprint("row.text")).join(self.classes, "fingerprint", "left")
+        joined = self._beside(docs)
         leaders = joined.where("leads AND row.doc_id <=> class_id").dropDuplicates(["fingerprint"])
         return joined.where("leads IS NULL").unionByName(leaders).select("row.*")
+
+    def _beside(self, docs: DataFrame) -> DataFrame:
+        return boxed(docs).withColumn("fingerprint", fingerprint("row.text")).join(self.classes, "fingerprint", "left")

@@ -66,7 +66,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link documents whose five-word shingles have a Jaccard similarity of 0.8 or more; give each its class and links."""
+    """Link documents whose five-word shingles have a Jaccard similarity of 0.8 or more, and group them."""
     docs = read_table(spark, data_dir, "documents")
     return JaccardJoin.of(docs).report(docs)
 
@@ -94,9 +94,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
     packer = RetrievalPacker(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return packer.pieces(docs).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "instance"
-    )
+    pieces = packer.pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "instance")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -105,7 +104,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every 100-byte string that has occurred earlier; give what each document loses and a digest of the rest."""
+    """Remove every 100-byte string that occurred earlier; give what each document loses and a digest of the rest."""
     remaining = RepeatRemover(length=100).remove(read_table(spark, data_dir, "documents"))
     return remaining.select(
         "doc_id",
@@ -120,3 +119,20 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every page's article, without markup and without what its host repeats."""
     texts = MainTextExtractor().extract(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        page_main_text,
+        document_languages,
+        near_duplicate_documents,
+        repeated_passages,
+        personal_data,
+        source_mix,
+        packed_documents,
+        near_duplicate_embeddings,
+        embedding_neighbours,
+    )
+}

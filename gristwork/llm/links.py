@@ -44,7 +44,7 @@ def plan_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     anchored = meeting.groupBy("node").agg(F.min("anchor").alias("anchor"), F.max("weight").alias("weight"))
     parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_weight).alias("parts")).where("parts > 1")
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
-    blocks = lookup(anchored.join(parts, "anchor", "left").select("node", block.alias("block")))
+    blocks = lookup(anchored.join(lookup(parts), "anchor", "left").select("node", block.alias("block")))
 
     placed = meeting.join(blocks, "node")
     present = lookup(placed.groupBy("bucket").agg(F.collect_set("block").alias("others")))

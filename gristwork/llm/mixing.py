@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.llm.staging import boxed, lookup, stored
+from gristwork.llm.staging import boxed, stored
+from gristwork.operators.joins import Lookup
 from gristwork.operators.ordering import with_position, with_running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -72,7 +73,7 @@ class Mixture:
     """
 
     sizes: DataFrame
-    quotas: DataFrame
+    quotas: Lookup
     seed: int
 
     @classmethod
@@ -87,17 +88,15 @@ class Mixture:
         )
         sources = stored(sizes.groupBy("key.source").agg(F.sum("size").alias("source_size")))
         epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-        targets = lookup(
-            water_fill(weights(sources), budget_share, max_epochs).select(
-                F.struct("source").alias("key"), "source_size", "target", epochs.alias("epochs")
-            )
+        targets = water_fill(weights(sources), budget_share, max_epochs).select(
+            F.struct("source").alias("key"), "source_size", "target", epochs.alias("epochs")
         )
-        return cls(sizes, lookup(_with_cut_offs(sizes, targets)), seed)
+        return cls(sizes, _per_source(_with_cut_offs(sizes, targets)), seed)
 
     def report(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``copies``."""
         size = F.col("size").cast("long")
-        return self.sizes.join(self.quotas, "key").select(
+        return self.quotas.join(self.sizes, "key").select(
             "doc_id",
             size.alias("size"),
             "source_size",
@@ -109,10 +108,15 @@ class Mixture:
 
     def repeat(self, docs: DataFrame) -> DataFrame:
         """The mix itself: each of the planned rows, unchanged, as many times as it is taken."""
-        planned = _with_draws(docs, self.seed).join(self.quotas, "key")
+        planned = self.quotas.join(_with_draws(docs, self.seed), "key")
         return planned.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
 
 
+def _per_source(frame: DataFrame) -> Lookup:
+    """Sources may be too many to broadcast, as web hosts are. A large one is then salted."""
+    return Lookup.measured(stored(frame))
+
+
 def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
     # As a struct, a null source joins like any other.
     key = F.struct(F.col("row.source").cast("string").alias("source"))
@@ -125,8 +129,9 @@ def _with_cut_offs(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     drawn = with_running_totals(drawn, ["key"], ["draw"], {"so_far": F.col("size")})
     wanted = F.col("target") - F.col("epochs") * F.col("source_size")
     fits = (F.col("so_far") <= wanted) & (wanted > 0)
-    prefixes = lookup(
-        drawn.join(targets, "key")
+    prefixes = (
+        _per_source(targets)
+        .join(drawn, "key")
         .groupBy(*targets.columns)
         .agg(
             F.max(F.when(fits, F.col("draw"))).alias("last_draw"),
@@ -135,7 +140,7 @@ def _with_cut_offs(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     )
     miss = F.abs(F.col("size") - F.col("gap"))
     filler = F.min(F.when(~fits & (miss < F.col("gap")), F.struct(miss, "draw")))["draw"]
-    return drawn.join(prefixes, "key").groupBy(*prefixes.columns).agg(filler.alias("filling_draw"))
+    return _per_source(prefixes).join(drawn, "key").groupBy(*prefixes.columns).agg(filler.alias("filling_draw"))
 
 
 def _copies() -> Column:

@@ -21,7 +21,9 @@ LEAST_RELATIVE_LENGTH = 1e-6
 EMPTY = np.iinfo(np.int64).max
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+def beam_search(
+    points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
     """For each query, the ``width`` nodes of greatest inner product that its search has seen, best first; or -1."""
     seen = np.zeros((len(queries), len(points)), bool)
     beams = np.full((len(queries), width), EMPTY)

@@ -38,6 +38,8 @@ def term_disclosures(
         .agg(F.count_distinct("document").alias("together"), F.count_distinct("context").alias("contexts"))
         .where(F.least("together", "contexts") >= min_support)
         .join(entities, "entity")
+        .select("term", "together", "with_entity")
+        .distinct()
     )
     terms = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     # Where the pairs can be broadcast, Catalyst moves this semi-join below the count.

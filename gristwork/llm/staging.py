@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.operators.joins import Lookup
-from gristwork.runtime import fresh_folder
+from gristwork.runtime import store
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -16,14 +16,13 @@ def stored(frame: DataFrame) -> DataFrame:
 
     Nothing can need the shuffles behind a stored table again, so Spark is told to free their disk space at once.
     """
-    spark = frame.sparkSession
-    path, before = fresh_folder(spark, "corpus"), spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    settings = frame.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.parquet(path)
+        return store(frame)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(path)
+        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def lookup(frame: DataFrame) -> DataFrame:

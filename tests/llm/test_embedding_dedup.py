@@ -17,7 +17,8 @@ def test_links_and_components_equal_brute_force(either):
     crowd = lone[100] + 0.2 * random.standard_normal((150, 24))
     turns = np.arange(9)[:, None] * 0.25
     chain = np.cos(turns) * np.eye(24)[0] + np.sin(turns) * np.eye(24)[1]
-    matrix = np.vstack([lone, near_the_threshold, crowd, chain, [lone[101]] * 30, [1e200 * lone[102], 1e-200 * lone[102]]])
+    copies = [*[lone[101]] * 30, 1e200 * lone[102], 1e-200 * lone[102]]
+    matrix = np.vstack([lone, near_the_threshold, crowd, chain, copies])
     ids = [*random.permutation(len(matrix)).tolist(), None]
     matrix = np.vstack([matrix, lone[103], lone[104]])
     ids.append(ids[104])

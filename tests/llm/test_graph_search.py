@@ -9,7 +9,7 @@ from tests.llm.corpus import embeddings, unusable_vectors
 
 
 def nearest(vectors, query_id, count):
-    scores = {vec_id: float(np.sum(vector * vectors[query_id])) for vec_id, vector in vectors.items() if vec_id != query_id}
+    scores = {vec_id: vector @ vectors[query_id] for vec_id, vector in vectors.items() if vec_id != query_id}
     return sorted(scores, key=lambda vec_id: (-scores[vec_id], vec_id))[:count]
 
 

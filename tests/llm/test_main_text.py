@@ -69,10 +69,10 @@ def test_odd_rows(spark):
     [
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- <p>c --><p> a\n\t<b>b</b>c ", ["a bc"]),
         ("<p>&amp;lt; &eacute;&#x1F600;&#65;&nbsp;&lt;p&gt;<br>next<p>1 < 2", ["&lt; é😀A <p>", "next", "1 < 2"]),
-        ("<header>site</header>aside<article><header><h1>title</h1></header>text<footer>tags</article>", ["title", "text"]),
+        ("<header>site</header>aside<article><header><h1>a</h1></header>b<footer>tags</article>", ["a", "b"]),
         ("<main><p>a <span class='ad'>buy</span>b<div id=comments><article>first!</article></div></main>c", ["a b"]),
         ("<form><div class='page sidebar-left'><main>text<form>search</form></main></div></form>", ["text"]),
-        ("<div class='has-sidebar'>a<div hidden>b</div><p style='display: none'>c<p role=alert>d<p>e</div>", ["a", "e"]),
+        ("<div class=has-sidebar>a<div hidden>b</div><p style='display: none'>c<p role=alert>d<p>e</div>", ["a", "e"]),
         ("<ul><li class=ad>a<li>b</ul></div></b><![if x]>c<![ d]>", ["b", "c"]),
         (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
@@ -81,7 +81,7 @@ def test_what_markup_decides(page, blocks):
     assert [block.text for block in read_page(page).blocks] == blocks
 
 
-@given(st.lists(st.sampled_from([*"<>/![]-&#;?=\"' x", "p", "li", "div", "main", "script", "<p>", "</p>"])).map("".join))
+@given(st.lists(st.sampled_from([*"<>/![]-&#;?=\"' xp", "li", "div", "main", "script", "<p>", "</p>"])).map("".join))
 def test_any_markup_can_be_read(page):
     assert all(block.text == " ".join(block.text.split()) != "" for block in read_page(page).blocks)
 

@@ -107,7 +107,8 @@ def test_scores_follow_the_bm25_formula():
     def weight(term, text):
         holders = sum(term in other for other in texts)
         damping = 1.2 * (0.25 + 0.75 * len(text) / 2.4)
-        return math.log(1 + (5 - holders + 0.5) / (holders + 0.5)) * text.count(term) * 2.2 / (text.count(term) + damping)
+        rarity = math.log(1 + (5 - holders + 0.5) / (holders + 0.5))
+        return rarity * text.count(term) * 2.2 / (text.count(term) + damping)
 
     assert index.scores(0)[1:] == pytest.approx([sum(weight(term, text) for term in {*texts[0]}) for text in texts[1:]])
     assert index.scores(0, query_terms=1)[1:] == pytest.approx([weight(1, text) for text in texts[1:]])

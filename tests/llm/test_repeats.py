@@ -28,16 +28,16 @@ def brute_force(rows, length):
 
 
 def removed(docs, remover):
-    return in_any_order(
-        (row.doc_id, row.n_bytes, list(map(list, row.removed)), bytes(row.kept)) for row in remover.remove(docs).collect()
-    )
+    rows = remover.remove(docs).collect()
+    return in_any_order((row.doc_id, row.n_bytes, list(map(list, row.removed)), bytes(row.kept)) for row in rows)
 
 
 def test_passages_lines_copies_and_odd_rows(either):
-    passage, line, nearly = prose("passage", 60), prose("line", 9), prose("nearly", 30)[:99]
-    texts = [f"{prose(number, 20)}\n{(passage, line, nearly)[number % 3]}{number}{prose(-number, 20)}" for number in range(150)]
-    texts += [None, "", "short", "short", "a" * 99, "a" * 100, "a" * 5000, "né😀" * 400, texts[0], texts[1], texts[1]]
-    texts += [prose("cut", 40)[:90], prose("cut", 40)[90:], prose("cut", 40), "\0" * 150, "é" * 50 + "è", "é" * 50 + "ê"]
+    shared = prose("passage", 60), prose("line", 9), prose("nearly long enough", 30)[:99]
+    texts = [f"{prose(number, 20)}\n{shared[number % 3]}{number}{prose(-number, 20)}" for number in range(150)]
+    texts += [None, "", "short", "short", "a" * 99, "a" * 100, "a" * 5000, texts[0], texts[1], texts[1]]
+    texts += ["né😀" * 400, "é" * 50 + "è", "é" * 50 + "ê"]
+    texts += [prose("cut", 40)[:90], prose("cut", 40)[90:], prose("cut", 40), "\0" * 150]
     texts.append(prose("long", 40_000) + prose("long", 100))
     ids = random.Random(10).sample(range(-50, 500), len(texts))
     rows = [*zip(ids, texts), (ids[5], texts[5]), (None, f"{prose(6, 20)} without an id")]

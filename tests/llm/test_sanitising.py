@@ -96,7 +96,7 @@ def test_risky_terms_are_generalised_or_removed(revealing):
     taxonomy = [("Lighthouse", "building"), ("lighthouse", "keeper"), ("pier", "lighthouse"), (None, "x")]
     broader = revealing.sparkSession.createDataFrame(taxonomy, "term string, broader string")
     before = dict(revealing.select("doc_id", "text").collect())
-    after = {row.doc_id: row.text for row in Sanitiser.fit(revealing, broader_terms=broader).findings(revealing).collect()}
+    after = dict(Sanitiser.fit(revealing, broader_terms=broader).findings(revealing).drop("spans").collect())
     assert after[0] == f"{prose(0, 4)} the building keeper [REMOVED] [REMOVED] [NUMBER] [REMOVED] [EMAIL]"
     assert all(after[doc_id] == before[doc_id] for doc_id in range(9, 95))
     assert after[95] == "copied sentence with [IP]"

@@ -60,9 +60,9 @@ def test_many_rules_against_brute_force(spark):
         return ".".join(draws.choices("abcde", k=draws.randint(1, most))), "/" + "".join(draws.choices("xy/", k=most))
 
     rules = {address(draws.randint(2, 4)): draws.choice(["allow", "block"]) for _ in range(400)}
-    urls = [address(5) for _ in range(2000)]
+    urls = [(0, f"http://{''.join(address(5))}") for _ in range(2000)]
     listed = spark.createDataFrame([(*rule, verdict) for rule, verdict in rules.items()], RULE_COLUMNS)
-    for row in judge_urls(pages(spark, [(0, f"http://{host}{path}") for host, path in urls]), listed, "block").collect():
+    for row in judge_urls(pages(spark, urls), listed, "block").collect():
         fitting = [rule for rule in rules if f".{row.host}".endswith(f".{rule[0]}") and row.path.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
         assert (row.rule, row.verdict) == (best and "".join(best), rules.get(best, "block"))
