@@ -121,7 +121,7 @@ def test_first_stages_start_from_the_stored_pair_before_them(run):
 
 
 def test_balancing_after_minmax_scaling_does_not_try_multinomial_bayes(spark, tmp_path):
-    # The classes differ only in the ratio of two features, which suits the multinomial model far better than the others.
+    # The classes differ only in the ratio of two features, which the multinomial model sees best.
     random, labels = np.random.default_rng(4), np.arange(300) % 5 // 3
     size, share = random.uniform(0.2, 1, 300), 0.44 + 0.12 * labels
     records = pd.DataFrame({"id": range(300), "a": size * share, "b": size * (1 - share), "y": labels})
@@ -130,7 +130,8 @@ def test_balancing_after_minmax_scaling_does_not_try_multinomial_bayes(spark, tm
     chain = Chain(lambda: TrainTest.from_split(table, "id", "y"), "id", "y", stages, Outputs(spark, str(tmp_path)))
     run = Run("chain", chain.run().where("stage_no = 2 AND chosen").toArrow(), "", tmp_path)
     pair = Pair.stored(run, "stage_2")
-    assert run.rows[0]["nb_accuracy"] == probe(pair, multinomial=False)["nb"]["accuracy"] < probe(pair)["nb"]["accuracy"]
+    without, among_all = (probe(pair, multinomial=tried)["nb"]["accuracy"] for tried in (False, True))
+    assert run.rows[0]["nb_accuracy"] == without < among_all
 
 
 @after("variance_threshold_study", "redundancy_threshold_study")

@@ -81,7 +81,7 @@ def test_roc_curve_counts_a_tie_half(result):
 
 def readings(step, *series):
     """Sensors from 1 on, with one total per step. Each is delivered twice and followed by an outdated reading."""
-    slots = [(sensor, MONDAY + at * step, total) for sensor, own in enumerate(series, 1) for at, total in enumerate(own)]
+    slots = [(key, MONDAY + at * step, total) for key, own in enumerate(series, 1) for at, total in enumerate(own)]
     current = [(2 * number + 1, *slot) for number, slot in enumerate(slots)]
     outdated = [(2 * number, *slot[:2], 999) for number, slot in enumerate(slots)]
     return rows_of("reading_id sensor_id slot_start total", [*current, *current, *outdated])
@@ -150,12 +150,14 @@ SMOOTHED = readings(HALF_HOUR, range(24), [4] * 17, range(16))
 
 
 def test_training_windows_stay_inside_their_split(result):
-    found = result("series_training_windows", "window_size split_name inputs next_value next_inputs", traffic_counts=SMOOTHED)
+    columns = "window_size split_name inputs next_value next_inputs"
+    found = result("series_training_windows", columns, traffic_counts=SMOOTHED)
     assert found == [(4, "train", [*range(at, at + 4)], at + 4, [*range(at + 1, at + 5)]) for at in range(7, 12)]
 
 
 def test_baselines_of_a_line_and_a_constant(result):
-    found = result("baseline_forecasts", "sensor_id t split_name actual persistence linear_trend", traffic_counts=SMOOTHED)
+    columns = "sensor_id t split_name actual persistence linear_trend"
+    found = result("baseline_forecasts", columns, traffic_counts=SMOOTHED)
     line = [(1, t, "train" if t < 9 else "test", 7.0 + t, 6.0 + t if t else None, 7.0 + t) for t in range(10)]
     constant = [(2, 0, "train", 4.0, None, 4.0), (2, 1, "train", 4.0, 4.0, 4.0), (2, 2, "test", 4.0, 4.0, 4.0)]
     assert found == close_to(line + constant)
@@ -189,9 +191,8 @@ def test_hourly_stream(result):
 
 def test_forecast_stream_across_weeks(result):
     days = 120 * HOUR
-    assert result("stream_traffic_forecast", traffic_counts=readings(days, [10, 20, 1, None], [3] * 16, [None])) == close_to(
-        [(1, 3, MONDAY + 2 * days, 1, None, 10.0), (2, 16, MONDAY + 15 * days, 3, 3.0, 3.0)]
-    )
+    found = result("stream_traffic_forecast", traffic_counts=readings(days, [10, 20, 1, None], [3] * 16, [None]))
+    assert found == close_to([(1, 3, MONDAY + 2 * days, 1, None, 10.0), (2, 16, MONDAY + 15 * days, 3, 3.0, 3.0)])
 
 
 CODES = rows_of("column_name category code_value", [("operating_airline", "AA", 4.0)])
@@ -223,11 +224,11 @@ def test_markers(result):
 
 FLIGHTS = rows_of(
     "flight_id cancelled tail_number origin_airport_id dest_airport_id flight_distance",
-    [(1, False, "N2", 9, 10, 0.0), (2, False, "N10", 9, 100, 2.0), (3, True, None, 9, 9, 2.0), (4, True, "N2", 9, 9, 4.0)],
+    [(1, False, "N2", 9, 10, 0), (2, False, "N10", 9, 100, 2), (3, True, None, 9, 9, 2), (4, True, "N2", 9, 9, 4)],
 )
 REQUESTS = rows_of(
-    "request_id sent_at cancelled tail_number origin_airport_id flight_date flight_month operating_airline flight_distance",
-    [*[(1, MONDAY, " SÍM ", "N2", 9, "02/01/1970", 4, "AA", 2.0)] * 2, (2, MONDAY, "1.5", "N3", 100, "31-02-2024", None, "aa", 3.0)],
+    "request_id sent_at cancelled tail_number origin_airport_id flight_date flight_month operating_airline",
+    [*[(1, MONDAY, " SÍM ", "N2", 9, "02/01/1970", 4, "AA")] * 2, (2, MONDAY, "1.5", "N3", 100, "31-02-2024")],
 )
 
 
