@@ -6,7 +6,7 @@ An n-gram is one unsigned 64-bit number with 16 bits per character and the predi
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,17 +88,17 @@ class KneserNey:
         return cls(tuple(reversed(shares)), tuple(reversed(backoffs)))
 
 
-def surprisals(models: Sequence[KneserNey], grams: np.ndarray) -> np.ndarray:
-    """The bits that each model, by row, needs for the last character of each n-gram."""
-    chances = np.full((len(models), len(grams)), 2.0**-SYMBOL_BITS)
+def surprisals(models: Iterable[KneserNey], grams: np.ndarray) -> Iterator[np.ndarray]:
+    """For one model after another, the bits that it needs for the last character of each n-gram."""
+    orders = []
     for order in range(1, ORDER + 1):
         suffixes = grams >> (SYMBOL_BITS * (ORDER - order))
-        hashes, gram = np.unique(scramble(suffixes), return_inverse=True)
-        context_hashes, context = np.unique(scramble(_context(suffixes, order)), return_inverse=True)
-        for chance, model in zip(chances, models):
-            chance *= model.backoffs[order - 1].get(context_hashes, 1.0)[context]
-            chance += model.shares[order - 1].get(hashes, 0.0)[gram]
-    return -np.log2(chances)
+        orders.append([np.unique(scramble(key), return_inverse=True) for key in (suffixes, _context(suffixes, order))])
+    for model in models:
+        chance = 2.0**-SYMBOL_BITS
+        for shares, backoffs, ((hashes, gram), (contexts, context)) in zip(model.shares, model.backoffs, orders):
+            chance = shares.get(hashes, 0.0)[gram] + backoffs.get(contexts, 1.0)[context] * chance
+        yield -np.log2(chance)
 
 
 def _context(grams: np.ndarray, order: int) -> np.ndarray:

@@ -71,7 +71,7 @@ class LanguageIdentifier:
             own = table.filter(pc.field("lang") == language)
             grams, counts = own["gram"].to_numpy().view(np.uint64), own[column].to_numpy()
             models.append(KneserNey.of(grams, counts))
-            usual_bits.append(float(np.average(surprisals(models[-1:], grams)[0], weights=counts)))
+            usual_bits.append(float(np.average(next(surprisals(models[-1:], grams)), weights=counts)))
         return cls(tuple(languages), tuple(models), tuple(usual_bits), (math.inf,) * len(languages))
 
     def verdict(self, spark: SparkSession, text: Column) -> Column:
@@ -83,7 +83,7 @@ class LanguageIdentifier:
         return with_broadcast(spark, self, LanguageIdentifier._judge, VERDICT)(F.when(_has_letter(text), text))
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the fields of ``verdict`` for every row, repeated or not."""
+        """``doc_id`` and the fields of ``verdict`` for every row, even a repeated one or one without an id."""
         judged = docs.select("doc_id", self.verdict(docs.sparkSession, F.col("text")).alias("verdict"))
         return judged.select("doc_id", "verdict.*")
 

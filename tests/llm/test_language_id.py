@@ -38,7 +38,7 @@ def test_the_model_follows_the_textbook_formula():
     counts = Counter(gram for text in training for gram in four_grams(text))
     expected = [-math.log2(textbook_chance(counts, gram)) for gram in four_grams("kalo mine qué")]
     assert bounds.tolist() == [0, 0, 14, 14]
-    assert surprisals([model], grams)[0] == pytest.approx(expected, rel=1e-5)
+    assert next(surprisals([model], grams)) == pytest.approx(expected, rel=1e-5)
 
 
 @pytest.mark.parametrize("max_grams", [1_000_000, 3000])
