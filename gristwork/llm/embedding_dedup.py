@@ -25,7 +25,7 @@ def link_embeddings(
 
     No pair below ``cosine`` is linked, and one at or above it with a chance of at least ``recall``. A vector that is
     not usable links with nothing. Every row is a vector of its own, so repeated rows link with each other; a row
-    without an id links like any other but never names a component.
+    without an id links like any other but never names a component. No embeddings give no rows.
     """
     vectors, rows, dimension = usable_vectors(embeddings)
     hashes = CrossPolytopes.tuned(rows, dimension, cosine, recall, seed)

@@ -41,6 +41,7 @@ class GraphIndex:
         """Index every usable vector that has an id, for searches of ``neighbours`` results.
 
         Copies of a vector share one node. It lists as many of their smallest ids as can win a tie for a result.
+        A repeated row counts once, whereas different vectors under one id are separate candidates.
         """
 
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +72,7 @@ class GraphIndex:
         For each shard and block, the beam is widened until ``trial_queries`` of the block find ``recall`` of what
         brute force finds for them in the shard. Scores are exact in double precision, and ties go to the smaller id.
         A query never finds its own id. One without an id, or without a usable vector of the index's length, has no
-        rows; of several under one id, the smallest vector asks.
+        rows; of several under one id, the smallest vector asks. An empty index finds nothing.
         """
         neighbours = self.neighbours
 

@@ -34,7 +34,7 @@ class JaccardJoin:
 
     Words are lower-cased runs between ASCII white space, and a text shorter than a shingle is one shingle. A null
     text or one without words links with nothing. Every row is a document of its own, so repeated rows link with each
-    other; a row without an id links like any other but never names a class.
+    other; a row without an id links like any other but never names a class. No documents give no rows.
     """
 
     classes: DataFrame

@@ -43,7 +43,7 @@ class MainTextExtractor:
     A run of ``run_tokens`` is template on ``template_share`` of a shard's distinct pages, and recurring on
     ``recurring_share``; either takes two pages. Copies of a page count once, and a page that merely varies the others
     keeps its content. A host's only page is judged by its markup. Null html gives an empty text, pages without a host
-    form one host, and every row gets a result, repeated or not.
+    form one host, and every row gets a result, however long or often repeated. No pages give no rows.
     """
 
     run_tokens: int = 6

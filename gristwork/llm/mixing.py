@@ -69,7 +69,8 @@ class Mixture:
 
     Documents are never cut, so a source misses its target by at most half of one document. A null text has no words,
     null is a source like any other, and a source without words is left out. A document's place in the seeded order
-    follows from its id and text alone: reruns agree under any partitioning, and repeated rows share their fate.
+    follows from its id, even if null, and its text alone. Reruns so agree under any partitioning, and the repetitions
+    of a row are taken or left together, as if they were one document. No documents give no rows.
     """
 
     sizes: DataFrame

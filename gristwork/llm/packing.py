@@ -39,7 +39,8 @@ class RetrievalPacker:
     Each document's ids are followed by ``end_id``, so a null or empty text is that one id. Every row is packed, even
     a repeated one or one without an id; copies of a text are no neighbours of each other. A seed first asks with its
     ``query_terms`` weightiest terms, and with all once those find nothing. Ties go to the earlier document in a
-    seeded order, so reruns over the same files agree.
+    seeded order, so reruns over the same files agree. A long text spans as many sequences as it needs, and no
+    documents give no pieces.
     """
 
     tokenizer_path: str
