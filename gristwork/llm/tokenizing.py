@@ -6,11 +6,14 @@ together from those of the distinct words. The result is the same as that of enc
 
 from __future__ import annotations
 
-import re
+import codecs
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -20,9 +23,11 @@ from gristwork.operators.arrays import to_lists
 STOPS = b".,;:?"
 CACHED_WORDS = 1 << 20
 # Latin letters after at most one space are a single pre-token, and can go straight to the tokenizer's model.
-PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+LATIN_1_LEAD = 0xC3
 # Byte-level vocabularies spell the bytes that are not printable in Latin-1 as the characters from U+0100 on.
-UNPRINTABLE = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+UNPRINTABLE = [*range(33), *range(127, 161), 173]
+BYTE_SPELLINGS = "".join(chr(256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -35,14 +40,18 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        """Cut valid UTF-8 texts where white space begins, and between a letter and a stop. Null is empty."""
+        """Cut valid UTF-8 texts where white space begins, after a lone line feed, and between a letter and a stop."""
         data, bounds = flat_bytes(texts)
         starts = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero(is_blank(data[1:]) & (data[:-1] > 32)) + 1
         # All white space outside ASCII begins with one of the bytes C2 and E1 to E3.
         starts[gaps] = (data[gaps - 2] != 0xC2) & (data[gaps - 3] - np.uint8(0xE1) > 2)
+        lines = np.flatnonzero(data[:-1] == ord("\n")) + 1
+        starts[lines] = starts[lines - 1] & (_is_ascii_letter(data[lines]) | (data[lines] == LATIN_1_LEAD))
         stops = np.flatnonzero(np.logical_or.reduce([data[1:] == stop for stop in STOPS])) + 1
-        starts[stops] = (data[stops - 1] | 32) - np.uint8(ord("a")) < 26
+        # Of the characters with this lead byte, only the signs for times and divided by are no letters.
+        is_accented = (data[stops - 2] == LATIN_1_LEAD) & (data[stops - 1] | 32 != 0xB7)
+        starts[stops] = _is_ascii_letter(data[stops - 1]) | is_accented
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         words = to_binary(data, cuts).dictionary_encode()
@@ -57,32 +66,43 @@ class WordEncoder:
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         uncut = len(Words.of(pa.array([token.content for token in added], pa.string())).numbers) == len(added)
-        if tokenizer.normalizer or not splits_words or not uncut or any(token.rstrip for token in added):
+        stand_apart = not any(token.rstrip or token.content.strip().isalpha() for token in added)
+        if tokenizer.normalizer or not (splits_words and uncut and stand_apart):
             raise ValueError("Expected a byte-level BPE tokenizer that splits at words and has no normalizer")
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self._model = tokenizer.model
-        self._known: dict[str, int] = {}
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds between the texts' ids."""
         if len(self._known) + len(words.distinct) > CACHED_WORDS:
-            self._known, self._ids = {}, self._ids[:0]
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        known = self._known
-        rows = np.array([known.setdefault(word, len(known)) for word in distinct], np.int64)
-        ids, ends = [], [0]
-        for word in distinct[rows >= len(self._ids)]:
-            ids += self._encode_word(word)
-            ends.append(len(ids))
-        self._ids = pa.concat_arrays([self._ids, to_lists(np.array(ids, np.uint32), np.diff(ends))])
+            self._known, self._ids = self._known[:0], self._ids[:0]
+        rows = np.full(len(words.distinct), -1)
+        place = pc.index_in(self._known, words.distinct).fill_null(-1).to_numpy()
+        rows[place[place >= 0]] = np.flatnonzero(place >= 0)
+        new = np.flatnonzero(rows < 0)
+        is_plain = pc.match_substring_regex(words.distinct.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((new[is_plain], self._encode_plain), (new[~is_plain], self._encode_any)):
+            added = words.distinct.take(chosen)
+            rows[chosen] = len(self._known) + np.arange(len(added))
+            ids, ends = [], [0]
+            for own in encode(added.to_numpy(zero_copy_only=False).tolist()):
+                ids += own
+                ends.append(len(ids))
+            self._known = pa.concat_arrays([self._known, added])
+            self._ids = pa.concat_arrays([self._ids, to_lists(np.array(ids, np.uint32), np.diff(ends))])
 
         encoded = self._ids.take(rows).take(words.numbers)
         bounds = encoded.offsets.to_numpy()[words.bounds]
         return np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id), bounds_of(np.diff(bounds) + 1)
 
-    def _encode_word(self, word: str) -> list[int]:
-        if PLAIN_WORD.fullmatch(word):
-            return [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(UNPRINTABLE))]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+    def _encode_plain(self, words: list[str]) -> Iterator[Iterable[int]]:
+        spelt = codecs.charmap_decode("".join(f"{word}," for word in words).encode(), "strict", BYTE_SPELLINGS)[0]
+        return (map(attrgetter("id"), tokens) for tokens in map(self._tokenizer.model.tokenize, spelt.split(",")[:-1]))
+
+    def _encode_any(self, words: list[str]) -> Iterator[Iterable[int]]:
+        return (self._tokenizer.encode(word, add_special_tokens=False).ids for word in words)
+
+
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 32) - np.uint8(ord("a")) < 26
