@@ -78,7 +78,8 @@ class LanguageIdentifier:
         """A struct of ``lang_pred``, ``score``, ``bits_per_char``, ``excess`` and ``rejected`` for each whole text.
 
         The score is the chance of the language among the learned ones, and ties go to the first language. A text
-        that is null or has no letter is ``und`` with score 0, and is rejected; so is any text if nothing was learned.
+        that is null or has no letter is ``und`` with score 0, and is rejected. If nothing was learned, the other
+        texts are ``und`` too, but there is no ground to reject them.
         """
         return with_broadcast(spark, self, LanguageIdentifier._judge, VERDICT)(F.when(_has_letter(text), text))
 
@@ -112,7 +113,7 @@ class LanguageIdentifier:
             "score": pa.array(np.where(unknown, 0.0, 1 / np.exp2(least - bits).sum(axis=0))),
             "bits_per_char": pa.array(least / lengths, mask=unknown),
             "excess": pa.array(excess, mask=unknown),
-            "rejected": pa.array(excess > np.array([*self.limits, -np.inf])[best]),
+            "rejected": pc.or_(texts.is_null(), pa.array(excess > np.array([*self.limits, np.inf])[best])),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -65,7 +65,7 @@ def test_ties_and_nothing_to_learn(spark):
     docs = documents(spark, [(1, "same text", "b"), (None, "same text", "a")], "lang")
     assert {row[1:3] for row in LanguageIdentifier.fit(docs).identify(docs).collect()} == {("a", 0.5)}
     unlearned = LanguageIdentifier.fit(docs.limit(0))
-    assert {row.lang_pred for row in unlearned.identify(docs).collect()} == {"und"}
+    assert {(row.lang_pred, row.rejected) for row in unlearned.identify(docs).collect()} == {("und", False)}
     assert unlearned.identify(docs.limit(0)).isEmpty()
 
 
