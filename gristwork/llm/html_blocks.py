@@ -69,6 +69,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.elements, self.runs = [_Element("", "", 0, 0)], []
         self._open, self._open_tags, self._block = [0], Counter(), 0
+        self._has_headline = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -82,7 +83,8 @@ class _Reader(HTMLParser):
         given = {name: (value or "").lower() for name, value in attrs}
         number, parent = len(self.elements), self.elements[self._open[-1]]
         is_main = tag == "main" or given.get("role") == "main"
-        if is_main or tag == "h1" and parent.in_article:
+        if is_main or tag == "h1" and parent.in_article and not self._has_headline:
+            self._has_headline = tag == "h1"
             self._spare_wrappers()
         self.elements.append(
             _Element(
@@ -111,9 +113,10 @@ class _Reader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _close(self, tag: str) -> None:
-        still_open = self._open_tags[tag] - 1
-        while self._open_tags[tag] > max(still_open, 0):
-            self._open_tags[self.elements[self._open.pop()].tag] -= 1
+        closed = None
+        while self._open_tags[tag] and closed != tag:
+            closed = self.elements[self._open.pop()].tag
+            self._open_tags[closed] -= 1
 
     def _spare_wrappers(self) -> None:
         """Whatever surrounds the main content is no furniture, even if it is a form or has a misleading class."""
@@ -152,5 +155,7 @@ def _is_furniture(tag: str, given: dict[str, str], in_content: bool) -> bool:
         return False
     if "hidden" in given or given.get("role") in FURNITURE_ROLES or HIDDEN_STYLE.search(given.get("style", "")):
         return True
-    words = re.findall("[a-z]+", DESCRIPTIVE_NAME.sub("", f"{given.get('class', '')} {given.get('id', '')}"))
+    # The id of a heading is made of its own words.
+    names = [given.get("class", ""), "" if re.fullmatch("h[1-6]", tag) else given.get("id", "")]
+    words = re.findall("[a-z]+", DESCRIPTIVE_NAME.sub("", " ".join(names)))
     return not FURNITURE_WORDS.isdisjoint(words) or "header" in words and not in_content

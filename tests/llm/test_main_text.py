@@ -73,6 +73,7 @@ def test_odd_rows(spark):
         ("<main><p>a <span class='ad'>buy</span>b<div id=comments><article>first!</article></div></main>c", ["a b"]),
         ("<form><div class='page sidebar-left'><main>text<form>search</form></main></div></form>", ["text"]),
         ("<div class=has-sidebar>a<div hidden>b</div><p style='display: none'>c<p role=alert>d<p>e</div>", ["a", "e"]),
+        ("<article><h1>a</h1><h2 id=related-work>b</article><div class=related><article><h1>c", ["a", "b"]),
         ("<ul><li class=ad>a<li>b</ul></div></b><![if x]>c<![ d]>", ["b", "c"]),
         (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
