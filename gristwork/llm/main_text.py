@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.llm.batches import bounded_slices, bounds_of, each_group, to_strings
+from gristwork.llm.batches import bounded_slices, bounds_of, each_group, owners, to_strings
 from gristwork.llm.host_repeats import page_support
 from gristwork.llm.html_blocks import Block, Page, read_page
 from gristwork.llm.staging import lookup
@@ -84,31 +84,38 @@ class MainTextExtractor:
     def _main_texts(self, pages: Sequence[Page]) -> list[str]:
         streams = [tuple(block[:2] for block in page.blocks) for page in pages]
         distinct = {stream: page for stream, page in zip(streams, pages) if stream}
-        if not distinct:
-            return [""] * len(pages)
-        support, bounds = page_support(list(distinct.values()), self.run_tokens)
-
-        def covered_words(share: float, pages_at_least: int) -> np.ndarray:
-            return np.add.reduceat(support >= max(pages_at_least, share * len(distinct)), bounds[:-1], dtype=np.int64)
-
-        words, recurring = np.diff(bounds), covered_words(self.recurring_share, 2)
-        template = covered_words(self.template_share, 2)
-        sure_template = covered_words(self.template_share, MIN_PAGES_AGAINST_MARKUP)
+        is_kept = ~self._boilerplate(list(distinct.values())) if distinct else ()
+        texts = {
+            stream: "\n".join(text for text, _ in compress(stream, is_kept[start:stop]))
+            for stream, (start, stop) in zip(distinct, pairwise(bounds_of(list(map(len, distinct)))))
+        }
+        return [texts.get(stream, "") for stream in streams]
+
+    def _boilerplate(self, pages: Sequence[Page]) -> np.ndarray:
+        """Whether each block of the distinct pages goes."""
+        support, bounds = page_support(pages, self.run_tokens)
+        blocks = [block for page in pages for block in page.blocks]
+        page_bounds = bounds_of([len(page.blocks) for page in pages])
+        words, page = np.diff(bounds), owners(page_bounds)
+        is_marked = np.array([one.is_marked for one in pages])[page]
+
+        def covered_words(share: float, pages_at_least: int = 2) -> np.ndarray:
+            return np.add.reduceat(support >= max(pages_at_least, share * len(pages)), bounds[:-1], dtype=np.int64)
+
+        template = covered_words(self.template_share)
         all_alike = template.sum() >= WHOLLY * words.sum()
-        blocks_of = dict(zip(distinct, (slice(*pair) for pair in pairwise(bounds_of(list(map(len, distinct)))))))
-
-        def main_text(page: Page, own: slice) -> str:
-            repeated = (sure_template if page.is_marked else template)[own]
-            if (page.is_marked or all_alike) and repeated.sum() >= WHOLLY * words[own].sum():
-                repeated = np.zeros_like(repeated)
-            kept = repeated < WHOLLY * words[own]
-            if not page.is_marked:
-                unlinked = np.array([block.link_share < MOSTLY for block in page.blocks])
-                is_unique = unlinked & (recurring[own] < MOSTLY * words[own])
-                kept &= is_unique | _in_main_content(page, (words[own] - repeated) * unlinked)
-            return "\n".join(block.text for block in compress(page.blocks, kept))
-
-        return [main_text(page, blocks_of[stream]) if stream else "" for page, stream in zip(pages, streams)]
+        template[is_marked] = covered_words(self.template_share, MIN_PAGES_AGAINST_MARKUP)[is_marked]
+        is_variant = (np.bincount(page, template) >= WHOLLY * np.bincount(page, words))[page] & (is_marked | all_alike)
+        template[is_variant] = 0
+
+        is_linked = np.array([block.link_share >= MOSTLY for block in blocks])
+        own_words = np.split((words - template) * ~is_linked, page_bounds[1:-1])
+        is_around = ~is_marked & ~np.concatenate(list(map(_in_main_content, pages, own_words)))
+        recurs = is_around & (is_linked | (covered_words(self.recurring_share) >= MOSTLY * words))
+        # An advert seen only once still stands where the host puts recurring text.
+        place = pa.array([block.place for block in blocks]).dictionary_encode().indices.to_numpy()
+        is_slot = np.bincount(place, recurs) > MOSTLY * np.bincount(place, is_around)
+        return (template >= WHOLLY * words) | recurs | (is_around & is_slot[place])
 
 
 def _in_main_content(page: Page, own_words: np.ndarray) -> np.ndarray:

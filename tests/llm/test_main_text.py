@@ -21,11 +21,11 @@ def extracted(spark, rows, **settings):
 
 
 def unmarked_page(host, number, paragraphs):
-    """A page whose markup says nothing about what its parts are."""
+    """A page whose markup says nothing about what its parts are. Its advert rotates, and one is seen only once."""
     menu = "".join(f"<li>{word}" for word in words((host, "menu"), 6))
     body = "".join(f"<p>{paragraph}</p>" for paragraph in [*paragraphs, prose((host, "plea"), 9)])
     return (
-        f"<div><ul>{menu}</ul></div><div>{prose((host, 'advert', number % 4), 12)}</div>"
+        f"<div><ul>{menu}</ul></div><div>{prose((host, 'advert', number % 4, number == 5), 12)}</div>"
         f"<div class=c7>{body}</div><div>&copy; {host} {prose(host, 8)} {number}</div>"
     )
 
