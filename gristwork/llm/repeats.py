@@ -4,7 +4,7 @@ A window is the first ``length`` bytes of a suffix. Its anchor is the shorter st
 equal windows have the same anchor at the same offset, and neighbouring windows mostly share theirs. A segment is a run
 of such neighbours, and lets dozens of suffixes travel for little more than the bytes of one.
 
-1. Only the anchors' hashes are shuffled. A window whose anchor occurs once cannot repeat.
+1. Whole copies aside, only the anchors' hashes are shuffled. A window whose anchor occurs once cannot repeat.
 2. The other segments are cut out, and of identical ones the earliest stands for all.
 3. Where an anchor still has too many, as a common line does, they are cut again by longer anchors.
 4. Each anchor's suffixes are sorted. The first of equal ones is an original, and all other candidates are repeats.
@@ -81,7 +81,8 @@ class RepeatRemover:
 
     Earlier means in a document with a smaller id, or sooner in the same one; overlaps count, and matches never cross
     documents. A null text is empty. Null ids come last, different texts under one id follow the order of their
-    hashes, and a repeated row is not earlier than itself, so all its repetitions get the same result.
+    hashes, and a repeated row is not earlier than itself, so all its repetitions get the same result. Texts of any
+    length are treated whole, and no documents give no rows.
     """
 
     length: int = 100
@@ -90,22 +91,24 @@ class RepeatRemover:
     def remove(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, its UTF-8 ``n_bytes``, the maximal ``removed`` byte spans, and the ``kept`` bytes."""
         document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content"))
-        texts = docs.select(document.alias("document"), fingerprint("text").alias("copy"), F.col("text").cast("binary"))
-        copied = texts.groupBy("copy").agg(F.min("document.doc_id").alias("first_id"), F.count("*").alias("copies"))
-        is_copy = F.col("first_id").isNotNull() & ~F.col("document.doc_id").eqNullSafe(F.col("first_id"))
-        texts = texts.join(lookup(copied.where("copies > 1").drop("copies")), "copy", "left")
-        texts = texts.select("document", "text", is_copy.alias("is_copy"))
-
-        repeats = lookup(self._repeated_windows(texts.where("NOT is_copy").drop("is_copy")))
-        windows = F.length("text") - self.length + 1
-        edges = F.when(F.col("is_copy") & (windows > 0), F.array(F.lit(0), windows)).otherwise(F.col("edges"))
-        marked = texts.join(repeats, "document", "left").select("document.doc_id", "text", edges.alias("edges"))
+        texts = docs.select(document.alias("document"), F.col("text").cast("binary"))
+        copies = lookup(self._later_copies(texts))
+        candidates = lookup(self._candidate_windows(texts.join(copies, "document", "left_anti")))
+        repeats = lookup(self._repeated_windows(texts, candidates).unionByName(copies))
+        marked = texts.join(repeats, "document", "left").select("document.doc_id", "text", "edges")
         columns = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
         return marked.mapInArrow(self._cut_out, columns)
 
-    def _repeated_windows(self, texts: DataFrame) -> DataFrame:
+    def _later_copies(self, texts: DataFrame) -> DataFrame:
+        """Each ``document`` whose whole text an earlier one has, with ``edges`` around all its windows."""
+        windows = (F.length("text") - self.length + 1).alias("windows")
+        keys = stored(texts.select("document", fingerprint("text").alias("copy"), windows).where("windows > 0"))
+        copied = keys.groupBy("copy").agg(F.min("document.doc_id").alias("first_id"), F.count("*").alias("rows"))
+        later = keys.join(lookup(copied.where("rows > 1")), "copy").where("NOT document.doc_id <=> first_id")
+        return later.select("document", F.array(F.lit(0), "windows").alias("edges")).distinct()
+
+    def _repeated_windows(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
         """Per ``document``, the ``edges`` at which runs of repeated windows begin and end in turn."""
-        candidates = lookup(self._candidate_windows(texts))
         stretches = texts.join(candidates, "document").select("document", "text", F.inline("runs"))
         stretch = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start") + self.length - 1)
         segments = self._settled_segments(stretches.select("document", "start", stretch.alias("text")))
