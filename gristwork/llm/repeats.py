@@ -18,8 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import Window as Frame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gristwork.llm.batches import (
@@ -128,7 +127,7 @@ class RepeatRemover:
         # Routes depend on which texts share a batch, so a task that is run again must meet them in the same order.
         ordered = texts.sortWithinPartitions("document.content", "document.doc_id")
         anchors = ordered.mapInArrow(self._anchors, "doc_id long, content long, start int, windows int, route long")
-        is_shared = F.count("*").over(Frame.partitionBy("route")) > 1
+        is_shared = F.count("*").over(Window.partitionBy("route")) > 1
         shared = anchors.withColumn("is_shared", is_shared).where("is_shared OR windows < 0")
         starts, ends = F.collect_set("start"), F.collect_set(F.col("start") + F.abs("windows"))
         edges = (F.sort_array(F.array_except(*pair)) for pair in ((starts, ends), (ends, starts)))
