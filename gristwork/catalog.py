@@ -253,7 +253,9 @@ def equivalent_sql(job: Job) -> str | None:
 
     A line ``-- include path`` stands for the common table expressions in that file of the package.
     """
-    statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    statement = files(package) / f"{job.__name__}.sql"
     return _with_includes(statement.read_text("utf-8")) if statement.is_file() else None
 
 
