@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,15 +17,16 @@ from pyspark.sql import functions as F
 from gristwork.llm.spans import located
 
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+MAILBOX = "[A-Za-z0-9._%+-]"
 
 
 @dataclass(frozen=True)
 class Identifier:
-    """Matches of ``pattern`` that pass ``is_valid``. A text without a match of the cheaper ``clue`` has none."""
+    """Matches of ``pattern`` that pass ``is_valid``. A text that fails the cheaper test ``clue`` has none."""
 
     kind: str
     pattern: str
-    clue: str
+    clue: Callable[[Column], Column]
     is_valid: Callable[[Column], Column] = F.isnotnull
     # Spellings of the same entity have the same normal form.
     normal_form: Callable[[Column], Column] = F.lower
@@ -47,15 +49,25 @@ def make_span(match: Column, rank: int, kind: str, value: Column, replacement: C
 
 def identified(text: Column, identifiers: Sequence[Identifier], first_rank: int = 0) -> Column:
     """The spans of all ``identifiers``, by start and then in their given order. A null text has none."""
-    found = F.concat(*(identifier.spans(text, rank) for rank, identifier in enumerate(identifiers, first_rank)))
-    clues = F.array(*(text.rlike(clue) for clue in dict.fromkeys(identifier.clue for identifier in identifiers)))
-    return F.when(F.array_contains(clues, True), F.sort_array(found)).otherwise(F.array())
+    found = (
+        F.when(clue(text), F.concat(*(one.spans(text, rank) for rank, one in alike))).otherwise(F.array())
+        for clue, alike in groupby(enumerate(identifiers, first_rank), lambda ranked: ranked[1].clue)
+    )
+    return F.sort_array(F.concat(*found))
 
 
 def named_entities(names: Iterable[str]) -> Identifier:
     """Given names or phrases as whole words in any case, for entities that have no pattern."""
     choices = f"(?iu:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})"
-    return Identifier("entity", f"(?<!{TERM_CHARACTER}){choices}(?!{TERM_CHARACTER})", choices)
+    return Identifier("entity", f"(?<!{TERM_CHARACTER}){choices}(?!{TERM_CHARACTER})", F.isnotnull)
+
+
+def _has_at_sign(text: Column) -> Column:
+    return text.contains("@")
+
+
+def _has_digit(text: Column) -> Column:
+    return text.rlike("[0-9]")
 
 
 def _digits(value: Column) -> Column:
@@ -81,13 +93,13 @@ def _is_phone(value: Column) -> Column:
 
 
 IDENTIFIERS = (
-    Identifier("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
-    Identifier("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[0-9]", _is_address),
-    Identifier("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]", _is_card, _digits),
-    Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", _is_phone, _digits),
+    Identifier("email", rf"(?:\G|(?<!{MAILBOX})){MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", _has_at_sign),
+    Identifier("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _has_digit, _is_address),
+    Identifier("card", r"[0-9](?:[ -]?[0-9])++", _has_digit, _is_card, _digits),
+    Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_digit, _is_phone, _digits),
 )
 # A card or phone number beside other digits is matched together with them, and fails its check. These find it anyway.
 RUN_ON_NUMBERS = (
-    Identifier("number", r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])", "[0-9]", _is_card),
-    Identifier("number", r"\+[0-9](?:[ ().-]{0,3}[0-9]){9,14}?(?![0-9])", "[0-9]"),
+    Identifier("number", r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])", _has_digit, _is_card),
+    Identifier("number", r"\+[0-9](?:[ ().-]{0,3}[0-9]){9,14}?(?![0-9])", _has_digit),
 )
