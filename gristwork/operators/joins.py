@@ -16,11 +16,14 @@ MAX_HOT_KEYS = 100_000
 ROW_OVERHEAD_BYTES = 64
 
 
-def salt_hot_keys(frame: DataFrame, table: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    frame: DataFrame, table: DataFrame, key: str, limit: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both sides of a join, so that no key and salt has over ``limit`` rows of ``frame``.
 
     A frequent key gets as many salts as it needs, and only its rows of ``table`` are repeated for each.
     """
+    limit = limit or group_rows(frame.sparkSession)
     hot = frame.groupBy(key).count().where(F.col("count") > limit).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
     hot = materialize(hot.select(F.col(key).alias("_hot"), F.ceil(F.col("count") / limit).alias("_salts")))
 
@@ -58,5 +61,5 @@ class Lookup:
         """
         if self.is_small:
             return frame.join(F.broadcast(self.table), key, "left")
-        dealt, repeated = salt_hot_keys(frame, self.table, key, group_rows(frame.sparkSession))
+        dealt, repeated = salt_hot_keys(frame, self.table, key)
         return dealt.join(repeated, [key, SALT], "left").drop(SALT)
