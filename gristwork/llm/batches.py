@@ -27,6 +27,8 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int) -
     for batch in batches:
         for start, stop in bounded_cuts(byte_lengths(batch[column]), limit):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and Arrow would otherwise keep the most memory that any has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -18,7 +18,7 @@ from gristwork.llm.batches import bounded_slices, byte_lengths
 from gristwork.llm.links import distinct_nodes, link_classes, plan_tiles, verify_tiles
 from gristwork.llm.lsh_forest import Forest
 from gristwork.llm.shingles import jaccard_matrix, shingle_hashes
-from gristwork.llm.staging import boxed, fingerprint, lookup
+from gristwork.llm.staging import boxed, fingerprint, lookup, use_small_batches
 from gristwork.operators.arrays import from_matrix, to_matrix
 
 SLICE_BYTES = 1 << 19
@@ -57,6 +57,7 @@ class JaccardJoin:
             proposed = forest.candidates(to_matrix(left["labels"]), to_matrix(right["labels"]))
             return proposed & (jaccard_matrix(left["text"], right["text"], shingle_words) >= forest.threshold)
 
+        use_small_batches(docs.sparkSession)
         texts = docs.select(
             F.col("doc_id").cast("long").alias("id"),
             fingerprint("text").alias("fingerprint"),

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from gristwork.llm.batches import bounded_cuts, bounded_slices, byte_lengths
 from gristwork.llm.kneser_ney import KneserNey, character_grams, surprisals
-from gristwork.llm.staging import lookup, stored
+from gristwork.llm.staging import lookup, stored, use_small_batches
 from gristwork.operators.arrays import with_broadcast
 
 UNDETERMINED = "und"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # One labelled text in this many is set aside for calibration.
 CALIBRATION_FOLDS = 10
 # At this length, chance moves a text's bits per character about as much as its topic does.
@@ -50,6 +50,7 @@ class LanguageIdentifier:
         such texts it accepts any. The languages share ``max_grams`` n-grams equally, which bounds the models for any
         corpus: where a language has more, its rarest are left to the lower orders.
         """
+        use_small_batches(labelled.sparkSession)
         texts = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select(
             F.col("lang").cast("string"), "text", (F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0).alias("aside")
         )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gristwork.llm.batches import bounded_slices, bounds_of, owners, to_binary
 from gristwork.llm.bm25 import InvertedIndex
+from gristwork.llm.staging import use_small_batches
 from gristwork.llm.tokenizing import WordEncoder, Words
 
 # A task packs this many shards with one cache of encoded words.
@@ -55,6 +56,7 @@ class RetrievalPacker:
         ``start`` and ``length`` place it among the ``doc_tokens`` of ``doc_id``, and ``offset`` in ``sequence_id``.
         ``instance`` is the same for the pieces of one input row, and so tells repetitions of a document apart.
         """
+        use_small_batches(docs.sparkSession)
         context = docs.sparkSession.sparkContext
         definition = context.broadcast(Path(self.tokenizer_path).read_text("utf-8"))
         total_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + F.count("*")).first()[0]
