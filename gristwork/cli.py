@@ -23,11 +23,11 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS)
     name, out_dir, data_dir = options.pop("job"), options.pop("out_dir"), options["data_dir"]
     if out_dir and posixpath.normpath(out_dir) in map(posixpath.normpath, [data_dir, *data_dir.split(",")]):
         parser.error("--out-dir must differ from --data-dir, or outputs could replace the input")
-    csv_marks = {CSV_SEPARATOR: options.pop("separator"), CSV_DECIMAL_MARK: options.pop("decimal_mark")}
-    spark = build_session(options.pop("master"), csv_marks)
+    separator, decimal_mark = options.pop("separator"), options.pop("decimal_mark")
+    spark = build_session(options.pop("master"), {CSV_SEPARATOR: separator, CSV_DECIMAL_MARK: decimal_mark})
     outputs = Outputs.of(spark, out_dir, name)
-    if "out_dir" in inspect.signature(jobs[name]).parameters:
-        options["out_dir"] = outputs.folder
+    common = {"out_dir": outputs.folder, "separator": separator, "decimal_mark": decimal_mark}
+    options |= {option: common[option] for option in inspect.signature(jobs[name]).parameters if option in common}
     try:
         result = outputs.write("result", jobs[name](spark, **options))
     except (FileNotFoundError, ValueError) as problem:
@@ -56,7 +56,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
-        if name in ("spark", "data_dir", "out_dir"):
+        if name in ("spark", "data_dir", "out_dir", "separator", "decimal_mark"):
             continue
         option, (kind, *_) = f"--{name.replace('_', '-')}", get_args(hints[name]) or [hints[name]]
         reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristwork.operators.columns import move_last
-from gristwork.runtime import materialize, spread
-from gristwork.sources.csv_lines import OK, parse_lines, read_headers, read_lines
+from gristwork.runtime import materialize, spread, store
+from gristwork.sources.csv_lines import OK, Dialect, parse_lines, read_headers, read_lines
 from gristwork.sources.outputs import Outputs
 from gristwork.sources.schemas import ACCIDENTS, column_types
 from gristwork.sources.tables import read_table
@@ -17,7 +17,12 @@ VARIABLE_TYPES = {name: data_type for name, data_type in column_types(ACCIDENTS)
 
 
 def accident_csv_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: str | None = None,
+    separator: str = ",",
+    decimal_mark: str = ".",
 ) -> DataFrame:
     """Parse accident exports by their own headers, and return every data line with its status and typed values.
 
@@ -25,10 +30,12 @@ def accident_csv_ingest(
     ``accidents`` and the others, with their raw text, as ``quarantine``; ``headers`` names what each file lacks.
     An accident's ``crash_id`` is its line's id, so that the other jobs can read the stored table as it is.
     """
+    dialect = Dialect(separator, decimal_mark)
     lines = read_lines(spark, files) if files else read_table(spark, data_dir, "accident_lines")
-    headers = materialize(read_headers(lines, VARIABLE_TYPES))
-    parsed = materialize(parse_lines(spread(lines), headers, VARIABLE_TYPES))
+    headers = materialize(read_headers(lines, VARIABLE_TYPES, dialect))
+    parsed = parse_lines(spread(lines), headers, VARIABLE_TYPES, dialect)
     is_good = F.col("status") == OK
+    parsed = store(parsed.withColumn("line_text", F.when(~is_good, F.col("line_text"))))
     accidents = parsed.where(is_good).select(F.col("line_id").alias("crash_id"), *VARIABLE_TYPES)
     Outputs.of(spark, out_dir, "accident_csv_ingest").write_all(
         {

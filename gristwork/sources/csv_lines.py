@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +14,40 @@ from gristwork.functions.text import DECIMAL, INTEGER
 from gristwork.operators.joins import Lookup
 from gristwork.operators.ordering import with_rank
 from gristwork.runtime import materialize
-from gristwork.sources.tables import without_missing
+from gristwork.sources.tables import with_decimal_point, without_missing
 
 OK = "ok"
 NUMBER_PATTERNS = {"bigint": INTEGER, "double": DECIMAL}
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """The character between the fields of a CSV file, and that before the decimals of its numbers."""
+
+    separator: str = ","
+    decimal_mark: str = "."
+
+    def __post_init__(self) -> None:
+        for mark in (self.separator, self.decimal_mark):
+            if len(mark) != 1 or mark in '"\r\n':
+                raise ValueError(f"A separator or decimal mark is one character, and no quote or line break: {mark!r}")
+
+    def split(self, line: Column) -> Column:
+        """The unquoted fields of a line; null if a quote is left open."""
+
+        def unquoted(field: Column) -> Column:
+            inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
+            return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+        separator = rf"\x{{{ord(self.separator):x}}}"
+        field = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+'
+        terminated = F.concat(line, F.lit(self.separator))
+        fields = F.regexp_extract_all(terminated, F.lit(rf"\G({field}){separator}"), 1)
+        plain = F.when(~line.contains('"'), F.split(line, re.escape(self.separator)))
+        return plain.when(terminated.rlike(rf"\A(?:{field}{separator})*+\z"), F.transform(fields, unquoted))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,11 +62,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_id", "file_name", "line_no", "line_text")
 
 
-def read_headers(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def read_headers(lines: DataFrame, types: Mapping[str, str], dialect: Dialect = Dialect()) -> DataFrame:
     """Per file with a header: its ``width``, the ``places`` of the declared columns and the ``absent`` ones."""
     declared = literal(types.keys())
     headers = lines.where("line_no = 1 AND line_text <> ''").groupBy("file_name")
-    names = headers.agg(_split(F.min_by("line_text", "line_id")).alias("names")).where("names IS NOT NULL")
+    names = headers.agg(dialect.split(F.min_by("line_text", "line_id")).alias("names")).where("names IS NOT NULL")
     return names.selectExpr(
         "file_name",
         "size(names) AS width",
@@ -47,16 +75,22 @@ def read_headers(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, headers: DataFrame, types: Mapping[str, str], dialect: Dialect = Dialect()
+) -> DataFrame:
     """Give every non-empty data line a ``status`` and, where that is ``ok``, its typed columns.
 
     The other statuses, in order of precedence, are ``bad_header``, ``bad_shape`` and ``bad_number``.
     """
-    body = lines.where("line_no <> 1 AND line_text <> ''").withColumn("fields", _split(F.col("line_text")))
+    body = lines.where("line_no <> 1 AND line_text <> ''").withColumn("fields", dialect.split(F.col("line_text")))
     body = Lookup.measured(headers).join(body, "file_name")
     body = body.withColumn("texts", F.expr(f"transform(places, place -> {without_missing('get(fields, place)')})"))
 
-    fields = [(f"texts[{place}]", name, data_type) for place, (name, data_type) in enumerate(types.items())]
+    marks = dict.fromkeys(NUMBER_PATTERNS, dialect.decimal_mark)
+    fields = [
+        (with_decimal_point(f"texts[{place}]", marks.get(data_type, ".")), name, data_type)
+        for place, (name, data_type) in enumerate(types.items())
+    ]
     bad_numbers = [
         f"{text} IS NOT NULL AND NOT ({text} RLIKE {literal(NUMBER_PATTERNS[data_type])} "
         f"AND (abs(double(try_cast({text} AS {data_type}))) < double('inf')) IS TRUE)"
@@ -73,16 +107,3 @@ def parse_lines(lines: DataFrame, headers: DataFrame, types: Mapping[str, str])
         for text, name, data_type in fields
     ]
     return body.withColumn("status", F.expr(status)).selectExpr(*lines.columns, "status", *values)
-
-
-def _split(line: Column) -> Column:
-    """The unquoted fields of a line; null if a quote is left open."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    terminated = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
-    plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(terminated.rlike(rf"\A(?:{_FIELD},)*+\z"), F.transform(fields, unquoted))

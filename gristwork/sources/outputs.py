@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gristwork.functions.sql import quoted
+from gristwork.operators.datasets import TrainTest
 from gristwork.runtime import concurrently, fresh_folder
 from gristwork.sources.paths import modified_at
 
@@ -56,6 +57,10 @@ class Outputs:
         writes += [partial(self.write_csv, name, frame) for name, frame in (csv or {}).items()]
         return dict(zip(tables or {}, concurrently(self.spark, *writes)))
 
+    def write_pair(self, data: TrainTest) -> TrainTest:
+        """Store ``train`` and ``test`` as Parquet and return the stored pair."""
+        return replace(data, **self.write_all(data.sides))
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table stored earlier with ``write``. A known ``schema`` saves looking it up."""
         return self.spark.read.load(self.path(name), "parquet", schema)

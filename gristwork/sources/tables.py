@@ -72,16 +72,17 @@ def read_csv(
     return text.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
 
-def read_pair(spark: SparkSession, folder: str) -> TrainTest:
-    """Read the ``train`` and ``test`` that a job has stored, as CSV or Parquet. The key is first, the target last.
+def read_pair(spark: SparkSession, folder: str, target: str | None = None) -> TrainTest:
+    """Read the ``train`` and ``test`` that a job has stored, as CSV or Parquet.
 
-    Rows without a target can be neither learned from nor scored. They are left out, and a warning counts them.
+    The key is the first column, and the ``target`` the last unless it is named. Rows without a target can be neither
+    learned from nor scored. They are left out, and a warning counts them.
     """
     if matching(spark, f"{folder}/{TRAIN}/*.parquet"):
         train, test = (spark.read.parquet(f"{folder}/{split}") for split in (TRAIN, TEST))
     else:
         train, test = (read_csv(spark, f"{folder}/{split}") for split in (TRAIN, TEST))
-    data = TrainTest.of(train, test, train.columns[0], train.columns[-1])
+    data = TrainTest.of(train, test, train.columns[0], target or train.columns[-1])
     has_target = F.col(quoted(data.target)).isNotNull()
     if unlabelled := data.stacked().where(~has_target).count():
         logging.getLogger(__name__).warning("Left out %d rows of %s that have no %s", unlabelled, folder, data.target)
@@ -97,8 +98,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _with_decimal_point(field: str, decimal_mark: str) -> str:
-    """The mark and the point change places, so that a point in such a file is not mistaken for the mark."""
+def with_decimal_point(field: str, decimal_mark: str) -> str:
+    """SQL in which the mark and the point change places, so that a point is not mistaken for another mark."""
     if decimal_mark == ".":
         return field
     return f"translate({field}, {literal(decimal_mark + '.')}, {literal('.' + decimal_mark)})"
@@ -106,7 +107,7 @@ def _with_decimal_point(field: str, decimal_mark: str) -> str:
 
 def _converted(field: str, data_type: str, decimal_mark: str) -> str:
     if data_type in ("bigint", "double"):
-        field = _with_decimal_point(field, decimal_mark)
+        field = with_decimal_point(field, decimal_mark)
     if data_type == "bigint":
         # Tools without nullable integers export them as 12.0.
         field = f"regexp_replace({field}, '[.]0*$', '')"
@@ -119,7 +120,7 @@ def _infer_types(text: DataFrame, columns: list[str], decimal_mark: str) -> dict
 
     def first_fitting_type(name: str) -> str:
         cases = " ".join(
-            f"WHEN every({_with_decimal_point(quoted(name), decimal_mark)} RLIKE {literal(pattern)}) THEN '{data_type}'"
+            f"WHEN every({with_decimal_point(quoted(name), decimal_mark)} RLIKE {literal(pattern)}) THEN '{data_type}'"
             for data_type, pattern in INFERRED_TYPES.items()
         )
         return f"CASE WHEN count({quoted(name)}) = 0 THEN 'double' {cases} ELSE 'string' END"
