@@ -13,6 +13,8 @@ from gristwork.plans.classification.explanations import (
     tree_feature_importances,
     tree_node_report,
 )
+from gristwork.plans.classification.families import accident_model_comparison, model_comparison
+from gristwork.plans.classification.from_exports import accident_csv_to_model
 from gristwork.plans.classification.leaderboard import (
     accident_baseline_leaderboard,
     baseline_leaderboard,
@@ -49,6 +51,7 @@ from gristwork.plans.comparison.thresholds import redundancy_threshold_study, va
 from gristwork.plans.encoding.accidents import accident_rate_encode, accident_split_encode, one_hot_with_missing
 from gristwork.plans.encoding.flights import flight_drop_encode, flight_encoder_fit, flight_one_hot_encode
 from gristwork.plans.evaluation.predictions import binary_metrics, class_report, confusion_matrix, roc_curve
+from gristwork.plans.forecasting.comparison import traffic_forecast_comparison
 from gristwork.plans.forecasting.neural import lstm_forecast_study, lstm_multivariate_forecast, mlp_forecast_study
 from gristwork.plans.forecasting.statistical import (
     arima_forecast,
@@ -84,7 +87,7 @@ from gristwork.plans.preparation.outliers import (
     outliers_zscore,
 )
 from gristwork.plans.preparation.sampling import flight_downsample_split, sample_exact, sample_stratified
-from gristwork.plans.preparation.scaling import flight_scaling, scaling_box_plots
+from gristwork.plans.preparation.scaling import flight_scaling, flight_scaling_boxplots, scaling_box_plots
 from gristwork.plans.profiling.distributions import (
     distribution_fits,
     flight_distribution_report,
@@ -183,6 +186,7 @@ JOBS: dict[str, Job] = {
         sample_exact,
         sample_stratified,
         flight_scaling,
+        flight_scaling_boxplots,
         scaling_box_plots,
         flight_prepare_evaluate,
         accident_staged_preparation,
@@ -214,6 +218,9 @@ JOBS: dict[str, Job] = {
         gradient_boosting_study,
         cross_validated_search,
         cross_validated_tree_search,
+        accident_csv_to_model,
+        accident_model_comparison,
+        model_comparison,
         binary_metrics,
         class_report,
         confusion_matrix,
@@ -240,6 +247,7 @@ JOBS: dict[str, Job] = {
         var_forecast,
         residual_diagnostics,
         var_lag_study,
+        traffic_forecast_comparison,
         stream_request_encode,
         stream_request_scoring,
         stream_traffic_hourly,

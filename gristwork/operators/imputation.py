@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from gristwork.functions.sql import literal, quoted
 from gristwork.operators.arrays import vector_of
-from gristwork.operators.columns import columns_of, count_values, name_positions, rewrite
+from gristwork.operators.columns import columns_of, count_values, name_positions, rewrite, stack
 from gristwork.operators.joins import Lookup
 from gristwork.operators.neighbours import PARTIAL_EUCLIDEAN, nearest_neighbours
 from gristwork.operators.statistics import column_modes, column_moments, two_valued
@@ -73,26 +74,36 @@ def drop_sparse(
     return counted.where(F.col("n_values") >= math.ceil(min_row_share * len(columns))), dropped
 
 
-def neighbour_fills(frame: DataFrame, key: str, columns: Sequence[str], k: int = 5) -> DataFrame:
+def neighbour_fills(
+    frame: DataFrame, key: str, columns: Sequence[str], k: int = 5, uncompared: Sequence[str] = ()
+) -> DataFrame:
     """For each null cell (``key``, ``feature``), the mean ``filled`` of its ``n_donors`` nearest rows that have it.
 
-    Rows are compared on the columns that both have. Without donors, the column's mean is used.
+    Rows are compared on those of ``columns`` that both have. The ``uncompared`` columns are filled as well, but take
+    no part in any distance. Without donors, the column's mean is used.
     """
-    points = frame.select(F.col(quoted(key)).alias("id"), F.lit(0).alias("label"), vector_of(columns).alias("vector"))
-    gaps = points.selectExpr("id AS gap_id", "vector", "posexplode(vector) AS (position, value)").where("value IS NULL")
-    found, rows, moments = concurrently(
-        frame.sparkSession,
-        lambda: nearest_neighbours(gaps.drop("value"), points, k, [PARTIAL_EUCLIDEAN], needs=F.col("position")),
-        points.count,
-        lambda: column_moments(frame, columns),
+    features = [*columns, *uncompared]
+    records = frame.select(F.col(quoted(key)).alias("id"), vector_of(features).alias("cells"))
+    points = records.selectExpr("*", "0 AS label", f"slice(cells, 1, {len(columns)}) AS vector")
+    cells = points.selectExpr("id AS gap_id", "vector", "posexplode(cells) AS (position, value)")
+    gaps, position = cells.where("value IS NULL").drop("value"), F.col("position")
+
+    search = partial(nearest_neighbours, k=k, metrics=[PARTIAL_EUCLIDEAN])
+    searches = [partial(search, gaps.where(position < len(columns)), points, needs=position)]
+    searches += [
+        partial(search, gaps.where(position == place), points.where(f"cells[{place}] IS NOT NULL"))
+        for place in range(len(columns), len(features))
+    ]
+    rows, moments, *found = concurrently(
+        frame.sparkSession, frame.count, lambda: column_moments(frame, features), *searches
     )
-    donors = found.select("gap_id", "position", F.explode_outer("neighbours.id").alias("id"))
-    donors = Lookup(points, rows, rows * len(columns) * 8).join(donors, "id")
+    donors = stack(found).select("gap_id", "position", F.explode_outer("neighbours.id").alias("id"))
+    donors = Lookup(records, rows, rows * len(features) * 8).join(donors, "id")
     means = literal([stats.mean for stats in moments.values()])
     fills = donors.groupBy(F.col("gap_id").alias(key), "position").agg(
-        F.expr(f"coalesce(avg(vector[position]), {means}[position])").alias("filled"), F.count("id").alias("n_donors")
+        F.expr(f"coalesce(avg(cells[position]), {means}[position])").alias("filled"), F.count("id").alias("n_donors")
     )
-    return name_positions(fills, columns, "feature").select(quoted(key), "feature", "filled", "n_donors")
+    return name_positions(fills, features, "feature").select(quoted(key), "feature", "filled", "n_donors")
 
 
 def apply_fills(frame: DataFrame, key: str, columns: Sequence[str], fills: DataFrame) -> DataFrame:

@@ -57,16 +57,23 @@ class AdditiveClassifier:
         """The posterior probability of one class."""
         if label not in self.labels:
             return F.lit(0.0)
-        odds = (f"exp({self._score(other)} - {self._score(label)})" for other in self.labels if other != label)
+        odds = (f"exp({self._log_odds(other, label)})" for other in self.labels if other != label)
         return _if_complete(f"1 / ({' + '.join(['1D', *odds])})")
 
     def _score(self, label: int) -> str:
+        return _balanced_sum(self._terms(label))
+
+    def _log_odds(self, label: int, against: int) -> str:
+        """Subtracted term by term, so that a huge term that both classes share cannot swallow the small ones."""
+        return _balanced_sum([f"({own} - {other})" for own, other in zip(self._terms(label), self._terms(against))])
+
+    def _terms(self, label: int) -> list[str]:
         row = self.labels.index(label)
         terms = [
             TERMS[self.term].format(x=f"vector[{place}]", weight=literal(weight), centre=literal(centre))
             for place, (weight, centre) in enumerate(zip(self.weights[row], self.centres[row]))
         ]
-        return _balanced_sum([literal(self.biases[row]), *terms])
+        return [literal(self.biases[row]), *terms]
 
 
 def _if_complete(result: str) -> Column:

@@ -15,6 +15,8 @@ from gristwork.operators.models.trials import Trial, count_outcomes, grid
 from gristwork.operators.models.validation import FOLDS, with_folds
 
 VARIANTS = ("gaussian", "multinomial", "bernoulli")
+# These also take negative features, such as standardised ones.
+SIGNED_VARIANTS = ("gaussian", "bernoulli")
 # Every Gaussian variance is raised by this share of the largest feature variance, so that none is 0.
 VARIANCE_SMOOTHING = 1e-9
 

@@ -186,7 +186,7 @@ def forest_trials(
     def grow(feature_pct: int) -> Trees:
         return Trees.of(forest_nodes(data.spark, fit_forest(examples, max(depths), feature_pct, max(sizes)), shares))
 
-    settings = grid(feature_pct=feature_pcts, max_depth=depths, n_trees=sizes)
+    settings = [one for share in feature_pcts for one in grid(max_depth=depths, feature_pct=[share], n_trees=sizes)]
     trials = _trials(data, (TRAIN, TEST), grow, feature_pcts, depths, sizes, settings)
     return sorted(trials, key=lambda trial: trial.settings["max_depth"])
 

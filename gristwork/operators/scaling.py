@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,10 +40,17 @@ class Scaler:
         return cls({name: (origin, stats.maximum - origin if stats.n else None) for name, stats in moments.items()})
 
     def __call__(self, frame: DataFrame) -> DataFrame:
-        scaled = {
-            name: f"nvl2({quoted(name)}, 0D, NULL)"
-            if unit == 0
-            else f"(double({quoted(name)}) - {literal(origin)}) / {literal(unit)}"
-            for name, (origin, unit) in self.steps.items()
-        }
-        return rewrite(frame, scaled)
+        return rewrite(frame, {name: self._scaled(name, quoted(name)) for name in self.steps})
+
+    def scale_summary(self, summary: DataFrame, marks: Iterable[str]) -> DataFrame:
+        """Scale the ``marks``, such as quartiles, of a table that has one row per ``column_name``."""
+
+        def scaled(mark: str) -> str:
+            cases = (f"WHEN {literal(name)} THEN {self._scaled(name, quoted(mark))}" for name in self.steps)
+            return f"CASE column_name {' '.join(cases)} END"
+
+        return rewrite(summary, {mark: scaled(mark) for mark in marks}) if self.steps else summary
+
+    def _scaled(self, name: str, value: str) -> str:
+        origin, unit = self.steps[name]
+        return f"nvl2({value}, 0D, NULL)" if unit == 0 else f"(double({value}) - {literal(origin)}) / {literal(unit)}"

@@ -37,11 +37,14 @@ def autoregression_residuals(series: Series, column: str, order: int) -> Series:
     return series.join(models).with_window(residual, order).without_first(order).drop("weights")
 
 
-def vector_autoregression(series: Series, columns: Sequence[str], lags: Sequence[int]) -> Series:
+def vector_autoregression(
+    series: Series, columns: Sequence[str], lags: Sequence[int], keep_singular: bool = False
+) -> Series:
     """Add ``predictions``, one per lag and then column, that forecast the test span from the end of train.
 
-    Each column is regressed on a constant and the last ``lag`` points of all. Predictions are null in train and for
-    a singular fit, and series without any regular fit are dropped.
+    Each column is regressed on a constant and the last ``lag`` points of all. Train points that have as many before
+    them are predicted one step ahead. A singular fit predicts null, and series without any regular fit are dropped
+    unless ``keep_singular``.
     """
     width = len(columns)
     summary_sizes = [lag * width + (lag * width + 1 + width) ** 2 for lag in lags]
@@ -62,17 +65,24 @@ def vector_autoregression(series: Series, columns: Sequence[str], lags: Sequence
             weights = coefficients(own[lag * width :].reshape(len(state) + width, -1), len(state))
             if weights is not None:
                 models.append({"place": place, "weights": weights.T.ravel(), "state": state})
+            elif keep_singular:
+                models.append({"place": place})
         return models
 
     def forecast(block: Block, models: pa.Table) -> np.ndarray:
         predictions = np.full((len(block.values), len(lags), width), np.nan)
         first = max(block.start, block.n_train)
-        for model in models.to_pylist() if first < block.end else ():
-            state = np.array(model["state"])
-            transition = np.eye(len(state), k=-width)
-            transition[:width], transition[-1] = np.reshape(model["weights"], (width, -1)), np.eye(len(state))[-1]
-            path = unroll(transition, state, first - block.n_train, block.end - first, width)
-            predictions[first - block.start :, model["place"]] = path
+        train = block.values[: first - block.start]
+        for model in models.filter(models["weights"].is_valid()).to_pylist():
+            place, state, weights = model["place"], np.array(model["state"]), np.reshape(model["weights"], (width, -1))
+            if len(train) > (lag := lags[place]):
+                earlier = lagged(train, lag, 0).reshape(-1, (lag + 1) * width)[:, width:]
+                predictions[lag : len(train), place] = earlier @ weights[:, :-1].T + weights[:, -1]
+            if first < block.end:
+                transition = np.eye(len(state), k=-width)
+                transition[:width], transition[-1] = weights, np.eye(len(state))[-1]
+                path = unroll(transition, state, first - block.n_train, block.end - first, width)
+                predictions[len(train) :, place] = path
         return predictions.reshape(len(predictions), -1)
 
     # Measuring from a train value keeps the cross-products small, and a constant column exactly 0.
@@ -82,6 +92,6 @@ def vector_autoregression(series: Series, columns: Sequence[str], lags: Sequence
     models = series.fit(
         list(shifted), summarise, solve, "place int, weights array<double>, state array<double>", max(lags)
     )
-    predicted = series.predict(list(shifted), forecast, 0, materialize(models))
+    predicted = series.predict(list(shifted), forecast, max(lags), materialize(models))
     restored = f"transform(predictions, (one, at) -> one + array({', '.join(origins)})[at % {width}])"
     return predicted.with_columns(predictions=restored).drop(*origins, *shifted)

@@ -72,14 +72,18 @@ def standardised(series: Series, column: str, name: str) -> Series:
     return scaled.drop("_mean", "_deviation")
 
 
-def training_windows(series: Series, value: Column, sizes: Sequence[int]) -> DataFrame:
-    """Each point once per ``window_size``, with that many earlier non-null values of its split as ``inputs``."""
+def training_windows(series: Series, value: Column, sizes: Sequence[int], across_split: bool = False) -> DataFrame:
+    """Each point once per ``window_size``, with that many earlier non-null values of its split as ``inputs``.
+
+    With ``across_split``, the first test points take theirs from the end of train, so that every one has a window.
+    """
     longest = max(sizes)
     history = series.with_window(
         lambda window: {"inputs": F.collect_list(value).over(window.rowsBetween(-longest, -1))}, longest
     )
     sized = history.frame.withColumn("window_size", F.explode(F.expr(literal(sizes))))
-    complete = sized.where("IF(t < n_train, t, t - n_train) >= window_size")
+    earlier = "t" if across_split else "IF(t < n_train, t, t - n_train)"
+    complete = sized.where(f"{earlier} >= window_size")
     return complete.withColumn("inputs", F.expr("slice(inputs, -int(window_size), int(window_size))"))
 
 

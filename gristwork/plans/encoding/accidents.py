@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -84,7 +86,7 @@ def accident_rate_encode(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def accident_split_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split accidents 70/30 by time and encode both sides alike for modelling. Stores ``train`` and ``test`` as CSV."""
-    encoded = split_and_encode(spark, data_dir)
+    encoded = split_and_encode(read_table(spark, data_dir, "accidents"), read_code_maps(spark, data_dir))
     outputs = Outputs.of(spark, out_dir, "accident_split_encode")
     TrainTest.from_split(encoded, "crash_id", "crash_type").write(outputs.write_csv)
     return encoded
@@ -103,11 +105,9 @@ def one_hot_with_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def split_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_and_encode(accidents: DataFrame, codes: Mapping[str, Mapping[str, float]]) -> DataFrame:
     """Every accident's ``split_name``, features and target. Undated ones come last; only train is learned from."""
-    accidents = read_table(spark, data_dir, "accidents").drop(*ACCIDENT_LEAKS)
-    codes = read_code_maps(spark, data_dir)
-    coded = encode_keywords(_with_epoch_date(spread(accidents)), "alignment", ALIGNMENT_CODES)
+    coded = encode_keywords(_with_epoch_date(spread(accidents.drop(*ACCIDENT_LEAKS))), "alignment", ALIGNMENT_CODES)
     coded = encode_given(coded, {name: codes[name] for name in (*ORDERED, "crash_type")})
     coded = encode_given(coded, {name: codes[name] for name in (*UNORDERED, "weather_condition")}, upper_case=True)
     coded = coded.withColumnRenamed("traffic_control_device", "traffic_control_device_group")

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
+from gristwork.operators.columns import drop_null_columns
 from gristwork.operators.datasets import TEST, TRAIN, TrainTest
 from gristwork.operators.imputation import Filler
 from gristwork.operators.scaling import Scaler
@@ -42,6 +43,11 @@ def crash_pair(spark: SparkSession, data_dir: str) -> TrainTest:
     return _pair(spark, data_dir, "crash_features", "crash_type")
 
 
+def without_valueless(data: TrainTest) -> TrainTest:
+    """Drop the features of which train has no value, since nothing could fill them."""
+    return data.keep(drop_null_columns(data.train, data.features, "all").columns)
+
+
 def mode_filled(data: TrainTest, otherwise: float | None = 0.0) -> TrainTest:
     """Fill both sides with train's modes. A feature without any train value takes ``otherwise``."""
     return data.map(Filler.of_modes(data.train, data.features, otherwise))

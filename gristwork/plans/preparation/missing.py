@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from gristwork.operators.columns import columns_of, rewrite
+from gristwork.functions.sql import quoted
+from gristwork.operators.columns import columns_of, present, rewrite
+from gristwork.operators.datasets import TrainTest
 from gristwork.operators.imputation import Filler, apply_fills, drop_sparse, neighbour_fills
 from gristwork.plans.inputs import crash_pair, mode_filled, standardised
-from gristwork.runtime import spread
+from gristwork.runtime import spread, store
 from gristwork.sources.outputs import Outputs
 from gristwork.sources.tables import read_table
 
@@ -26,6 +28,7 @@ DEPARTURE_COLUMNS = (
 )
 MIN_COLUMN_SHARE = Fraction(7, 10)
 MIN_ROW_SHARE = Fraction(9, 10)
+UNCOMPARED = ("crash_date",)
 
 
 def flight_missing_drop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,16 +68,25 @@ def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``crash_date`` takes no part, because its scale would decide every distance.
     """
-    records = read_table(spark, data_dir, "crash_features")
-    return neighbour_fills(records, "record_id", _comparable_features(records))
+    data = crash_pair(spark, data_dir)
+    return neighbour_fills(data.stacked(), data.key, _compared_features(data))
 
 
 def impute_knn_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the values of ``impute_knn`` into the accident features, and store the table as ``crash_features``."""
-    records = read_table(spark, data_dir, "crash_features")
-    filled = apply_fills(records, "record_id", _comparable_features(records), impute_knn(spark, data_dir))
-    return Outputs.of(spark, out_dir, "impute_knn_table").write("crash_features", filled)
+    """Return every accident record with its gaps filled as by ``impute_knn``, and their number as ``n_missing``.
 
-
-def _comparable_features(records: DataFrame) -> list[str]:
-    return columns_of(records, NumericType, without=["record_id", "crash_date", "crash_type"])
+    A missing ``crash_date`` is filled from the nearest records too, though it takes no part in the distance. Stores
+    the filled ``train`` and ``test`` for the next job.
+    """
+    data = crash_pair(spark, data_dir)
+    records = data.stacked()
+    fills = neighbour_fills(records, data.key, _compared_features(data), uncompared=present(records, UNCOMPARED))
+    n_missing = " + ".join(["0L", *(f"int({quoted(name)} IS NULL)" for name in data.features)])
+    filled = store(apply_fills(records.withColumn("n_missing", F.expr(n_missing)), data.key, data.features, fills))
+    outputs = Outputs.of(spark, out_dir, "impute_knn_table")
+    outputs.write_pair(TrainTest.from_split(filled.drop("n_missing"), data.key, data.target))
+    return filled
+
+
+def _compared_features(data: TrainTest) -> list[str]:
+    return [name for name in data.features if name not in UNCOMPARED]

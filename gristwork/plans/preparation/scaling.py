@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from gristwork.operators.columns import columns_of, stack
-from gristwork.operators.distributions import Distributions
+from gristwork.operators.distributions import column_box_plots
 from gristwork.operators.scaling import Scaler
 from gristwork.operators.statistics import column_moments
-from gristwork.runtime import materialize, spread
+from gristwork.runtime import concurrently, materialize, spread
 from gristwork.sources.outputs import Outputs
 from gristwork.sources.tables import read_table
 
+METHODS = {"minmax": Scaler.minmax, "maxabs": Scaler.maxabs}
 BOX_MARKS = ("minimum", "whisker_low", "q1", "median", "q3", "whisker_high", "maximum")
 
 
@@ -22,25 +25,34 @@ def flight_scaling(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     flights = read_table(spark, data_dir, "flights")
     measures = columns_of(flights, DoubleType)
     flights, moments = flights.select("flight_id", *measures, "cancelled"), column_moments(flights, measures)
-    scaled = {"minmax": Scaler.minmax(moments)(flights), "maxabs": Scaler.maxabs(moments)(flights)}
+    scaled = {method: fit(moments)(flights) for method, fit in METHODS.items()}
     Outputs.of(spark, out_dir, "flight_scaling").write_all(
         csv={method: spread(table) for method, table in scaled.items()}
     )
-    both = stack(table.withColumn("method", F.lit(method)) for method, table in scaled.items())
-    return both.select("flight_id", "method", *measures, "cancelled")
+    return _by_method(scaled).select("flight_id", "method", *measures, "cancelled")
 
 
-def scaling_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the box plot of every flight measure as it is, and after each method of ``flight_scaling``.
+def flight_scaling_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box plot of every flight measure in its ``original`` scale, and after each method of ``flight_scaling``.
 
-    Both methods are linear and rising, so the quartiles are found once and only the boxes are scaled.
+    Both methods are linear and rising, so the quartiles and the outliers beyond 1.5 interquartile ranges are found
+    once, and only the boxes are scaled. A measure without values has counts of 0 and null marks.
     """
     flights = read_table(spark, data_dir, "flights")
     measures = columns_of(flights, DoubleType)
-    moments, boxes = column_moments(flights, measures), Distributions.of_columns(flights, measures).box_plots()
-    marks = boxes.unpivot("column_name", list(BOX_MARKS), "mark", "value")
-    marks = materialize(marks.groupBy("mark").pivot("column_name", measures).max("value"))
-    scaled = {"none": marks, "minmax": Scaler.minmax(moments)(marks), "maxabs": Scaler.maxabs(moments)(marks)}
-    every = stack(table.withColumn("method", F.lit(method)) for method, table in scaled.items())
-    cells = every.unpivot(["method", "mark"], measures, "column_name", "value")
-    return cells.groupBy("method", "column_name").pivot("mark", list(BOX_MARKS)).max("value")
+    moments, boxes = concurrently(
+        spark, lambda: column_moments(flights, measures), lambda: materialize(column_box_plots(flights, measures))
+    )
+    scaled = {method: fit(moments).scale_summary(boxes, BOX_MARKS) for method, fit in METHODS.items()}
+    every = _by_method({"original": boxes, **scaled})
+    return every.selectExpr("method", "column_name", "n", *BOX_MARKS, "iqr_outliers AS n_outliers")
+
+
+def scaling_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give only the boxes of ``flight_scaling_boxplots`` that can be drawn, the unscaled ones as method ``none``."""
+    boxes = flight_scaling_boxplots(spark, data_dir).where("n > 0")
+    return boxes.replace("original", "none", "method").drop("n", "n_outliers")
+
+
+def _by_method(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(table.withColumn("method", F.lit(method)) for method, table in tables.items())

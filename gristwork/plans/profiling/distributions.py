@@ -44,7 +44,10 @@ def lognormal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lognormal_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the density of the fitted log-normal beside the observed density of every flight measure."""
+    """Set the density of the fitted log-normal beside the observed density of every flight measure.
+
+    Each of a measure's 20 bins repeats the fit's ``shift``, ``mu`` and ``sigma``. Two-valued measures are left out.
+    """
     return _measures(spark, data_dir).lognormal_densities(DENSITY_BINS)
 
 

@@ -86,6 +86,11 @@ def vote(labels: np.ndarray) -> np.ndarray:
 
 
 def naive_bayes(train, labels: np.ndarray, queries, variant: str) -> np.ndarray:
+    return np.unique(labels)[np.argmax(log_scores(train, labels, queries, variant), axis=0)]
+
+
+def log_scores(train, labels: np.ndarray, queries, variant: str) -> np.ndarray:
+    """Per class and query, the logarithm of the naive Bayes posterior up to a constant per query."""
     train, queries, scores = np.asarray(train), np.asarray(queries), []
     for label in np.unique(labels):
         own = train[labels == label]
@@ -98,7 +103,7 @@ def naive_bayes(train, labels: np.ndarray, queries, variant: str) -> np.ndarray:
             chance = ((own > 0).sum(axis=0) + 1) / (len(own) + 2)
             terms = np.log(np.where(queries > 0, chance, 1 - chance))
         scores.append(np.log(len(own)) + terms.sum(axis=1))
-    return np.unique(labels)[np.argmax(scores, axis=0)]
+    return np.array(scores)
 
 
 def counts(actual: np.ndarray, predicted: np.ndarray) -> dict[str, int]:

@@ -1,17 +1,24 @@
 """Per-series regressions and forecasts, against plain least squares and recursions."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from gristwork.operators.series.stationarity import p_value
+from gristwork.plans.forecasting.comparison import traffic_forecast_comparison
 from tests.brute_force import leader, period_sums, smoothed
 from tests.comparing import assert_same_rows
-from tests.jobs import after
+from tests.jobs import after, read_output
 from tests.tables import VEHICLES
 
+HORIZONS = {
+    "whole_span": ["linear_trend", "exp_smoothing", "arima", "var"],
+    "one_step": ["persistence", "mlp", "lstm", "lstm_multivariate"],
+}
+
 
 def dickey_fuller(y: np.ndarray) -> dict:
     steps, largest = np.diff(y), math.ceil(12 * (len(y) / 100) ** 0.25)
@@ -202,3 +209,68 @@ def test_multivariate_forecast_beats_persistence(run):
     points = run.frame
     assert np.isfinite(points.predicted).all()
     assert np.square(points.predicted - points.actual).mean() < np.square(points.previous - points.actual).mean()
+
+
+def compared_totals(readings: pd.DataFrame) -> dict[int, tuple[np.ndarray, int]]:
+    return {
+        sensor: (points.total.to_numpy(), n_train)
+        for sensor, (points, n_train) in smoothed(readings, [*VEHICLES, "total"]).items()
+        if len(points) >= 200 and points.total[:n_train].nunique() > 1
+    }
+
+
+@after("traffic_forecast_comparison", cramped=True)
+def test_compared_forecasts_match_plain_versions(run):
+    readings = run.input("traffic_counts")
+    forecasts = run.output("forecasts").pivot(index=["sensor_id", "t"], columns="model", values="predicted")
+    vehicles = {sensor: predicted.sum(axis=1) for sensor, _, predicted in vehicle_forecasts(readings, 4)}
+    for sensor, (y, n_train) in compared_totals(readings).items():
+        own, levels = forecasts.loc[sensor].sort_index(), [y[0]]
+        for t in range(len(y) - 1):
+            levels.append(0.1 * y[t] + 0.9 * levels[-1] if t < n_train else levels[-1])
+        assert np.allclose(own.exp_smoothing, levels)
+        assert np.allclose(own.linear_trend, np.polyval(np.polyfit(range(n_train), y[:n_train], 1), range(len(y))))
+        assert np.allclose(own.persistence[1:], y[:-1])
+        assert np.allclose(own["var"][n_train:], vehicles[sensor])
+
+        train = smoothed(readings, [*VEHICLES, "total"])[sensor][0][VEHICLES].to_numpy()[:n_train]
+        design = np.array([[1, *train[t - 4 : t].ravel()] for t in range(4, n_train)])
+        assert np.allclose(own["var"][4:n_train], (design @ np.linalg.lstsq(design, train[4:])[0]).sum(axis=1))
+
+
+@after("traffic_forecast_comparison", cramped=True)
+def test_forecasters_are_ranked_on_the_same_test_points(run):
+    totals, expected = compared_totals(run.input("traffic_counts")), []
+    forecasts = run.output("forecasts").query("split_name == 'test'").sort_values("t").groupby(["sensor_id", "model"])
+    for (sensor, (y, n_train)), (horizon, models) in product(totals.items(), HORIZONS.items()):
+        actual = y[n_train:]
+        errors = [forecasts.get_group((sensor, model)).predicted.to_numpy() - actual for model in models]
+        best = np.square(errors).mean(axis=1).argmin()
+        expected += [
+            {"sensor_id": sensor, "model": model, "horizon": horizon, "n_test": len(actual)}
+            | {"rmse": np.sqrt(np.mean(error**2)), "mae": np.abs(error).mean(), "mape": np.abs(error / actual).mean()}
+            | {"r2": r2(actual, actual + error), "is_best": model == models[best]}
+            for model, error in zip(models, errors)
+        ]
+    assert_same_rows(run.rows, expected)
+    pooled = (run.frame.rmse**2 * run.frame.n_test).groupby(run.frame.model).sum()
+    assert (pooled[["mlp", "lstm", "lstm_multivariate"]] < pooled["persistence"]).all()
+    train = run.output("errors").query("split_name == 'train'")
+    assert len(train) == len(expected) and train.rmse.notna().all()
+    assert list(train.n_points) == [totals[sensor][1] - 20 for sensor in train.sensor_id]
+
+
+@after("traffic_forecast_comparison")
+def test_whole_span_forecasts_ignore_test_values_and_survive_a_singular_fit(run, spark, tmp_path):
+    readings = run.input("traffic_counts").query("sensor_id == 2").convert_dtypes()
+    before = run.output("forecasts").query("sensor_id == 2 and split_name == 'test'")
+    readings.loc[readings.slot_start >= before.period_start.min(), [*VEHICLES, "total"]] *= 3
+    without_buses = readings.assign(sensor_id=9, bus_count=0)
+    pd.concat([readings, without_buses]).to_parquet(tmp_path / "traffic_counts.parquet", index=False)
+    scores = traffic_forecast_comparison(spark, str(tmp_path), str(tmp_path / "out"), epochs=1).toPandas()
+
+    unscored = scores[scores.rmse.isna()]
+    assert len(scores) == 16 and unscored[["sensor_id", "model", "is_best"]].values.tolist() == [[9, "var", False]]
+    both = before.merge(read_output(tmp_path / "out/forecasts"), on=["sensor_id", "model", "horizon", "t"])
+    blind = both.query("horizon == 'whole_span'")
+    assert 2 * len(blind) == len(before) and np.allclose(blind.predicted_x, blind.predicted_y)

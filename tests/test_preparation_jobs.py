@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gristwork.plans.preparation.missing import impute_knn
-from gristwork.plans.preparation.scaling import flight_scaling
+from gristwork.plans.inputs import crash_pair
+from gristwork.plans.preparation.scaling import flight_scaling, flight_scaling_boxplots
 from tests.brute_force import Pair, distances
 from tests.comparing import assert_same_rows
 from tests.jobs import after
@@ -103,35 +103,73 @@ def test_balanced_table_and_class_sizes_are_stored(run):
     assert list(run.output("balanced").cancelled.value_counts()) == list(sizes.n)
 
 
-@after("impute_knn", cramped=True)
-def test_neighbour_imputation_matches_brute_force(run):
-    records = run.input("crash_features").set_index("record_id").sort_index().iloc[:, 2:-1]
-    values, expected = records.to_numpy(), []
+def nearest_fills(table):
+    """Every gap with the mean of its five nearest donors, by a distance that leaves out the first feature."""
+    records = table.set_index("record_id").sort_index().iloc[:, 1:-1]
+    values = records.to_numpy()
     for row, column in zip(*np.nonzero(np.isnan(values))):
-        squares = (values - values[row]) ** 2
+        squares = (values - values[row])[:, 1:] ** 2
         shared = (~np.isnan(squares)).sum(axis=1)
         donors = np.flatnonzero((shared > 0) & ~np.isnan(values[:, column]))
         apart = np.sqrt(19 / shared[donors] * np.nansum(squares[donors], axis=1)).round(9)
         donors = donors[np.argsort(apart, kind="stable")[:5]]
         filled = values[donors, column].mean() if len(donors) else np.nanmean(values[:, column])
-        expected.append(
-            {
-                "record_id": records.index[row],
-                "feature": records.columns[column],
-                "filled": filled,
-                "n_donors": len(donors),
-            }
-        )
-    assert_same_rows(run.rows, expected)
+        yield {
+            "record_id": records.index[row],
+            "feature": records.columns[column],
+            "filled": filled,
+            "n_donors": len(donors),
+        }
+
+
+@after("impute_knn", cramped=True)
+def test_neighbour_imputation_matches_brute_force(run):
+    fills = nearest_fills(run.input("crash_features"))
+    assert_same_rows(run.rows, [cell for cell in fills if cell["feature"] != "crash_date"])
+
+
+@after("impute_knn_table", cramped=True)
+def test_neighbour_fills_are_written_into_the_gaps(run):
+    records = run.input("crash_features").set_index("record_id").sort_index()
+    assert records.crash_date.isna().any()
+    expected = records.assign(n_missing=records.isna().sum(axis=1))
+    for cell in nearest_fills(run.input("crash_features")):
+        expected.loc[cell["record_id"], cell["feature"]] = cell["filled"]
+    assert_same_rows(run.rows, expected.reset_index().to_dict("records"))
 
 
 @after("impute_knn_table")
-def test_neighbour_fills_are_written_into_the_gaps(run, spark):
-    expected = run.input("crash_features").set_index("record_id").sort_index()
-    for cell in impute_knn(spark, run.data_dir).collect():
-        expected.loc[cell.record_id, cell.feature] = cell.filled
-    pd.testing.assert_frame_equal(run.output("crash_features").set_index("record_id").sort_index(), expected)
-    assert not expected.drop(columns="crash_date").isna().any(axis=None)
+def test_the_next_job_reads_the_filled_pair(run, spark):
+    stored = crash_pair(spark, str(run.out_dir)).stacked().toArrow()
+    assert_same_rows(stored.to_pylist(), run.table.drop_columns("n_missing").to_pylist())
+    assert not run.frame.isna().any(axis=None)
+
+
+@after("flight_scaling_boxplots", cramped=True)
+def test_scaled_boxes_keep_the_outliers_of_the_original(run, spark):
+    flights = run.input("flights").set_index("flight_id").sort_index()
+    scaled = flight_scaling(spark, run.data_dir).toPandas().set_index("flight_id").sort_index()
+    expected = []
+    for method, table in [("original", flights), *scaled.groupby("method")]:
+        for name in scaled.columns.drop(["method", "cancelled"]):
+            original, values = flights[name].dropna(), table[name].dropna()
+            low, high = original.quantile([0.25, 0.75])
+            inside = values[original.between(low - 1.5 * (high - low), high + 1.5 * (high - low))]
+            least, q1, median, q3, most = values.quantile([0, 0.25, 0.5, 0.75, 1])
+            expected.append(
+                {"method": method, "column_name": name, "n": len(values), "minimum": least, "whisker_low": inside.min()}
+                | {"q1": q1, "median": median, "q3": q3, "whisker_high": inside.max(), "maximum": most}
+                | {"n_outliers": len(values) - len(inside)}
+            )
+    assert_same_rows(run.rows, expected)
+
+
+def test_boxes_of_constant_and_valueless_measures(spark, tmp_path):
+    pd.DataFrame({"flat": [4.0, 4.0], "blank": np.nan}).to_parquet(tmp_path / "flights.parquet")
+    boxes = {box[:2]: box[2:] for box in flight_scaling_boxplots(spark, str(tmp_path)).collect()}
+    for method, mark in {"original": 4.0, "minmax": 0.0, "maxabs": 1.0}.items():
+        assert boxes[method, "flat"] == (2, *[mark] * 7, 0)
+        assert boxes[method, "blank"] == (0, *[None] * 7, 0)
 
 
 @after("scaling_box_plots")
