@@ -1,6 +1,6 @@
 """Packing documents into training sequences so that those in one sequence are about the same things.
 
-Spark deals the documents evenly into shards, each with a BM25 index of its own. The document that opens a sequence is
+Spark deals the documents by hash into shards, each with a BM25 index of its own. The document that opens a sequence is
 its seed, and the seed's best unused neighbours fill the rest. The one that overflows is cut, and seeds the next
 sequence. An open sequence carries over to the task's next shard, so only the last one of each task needs padding.
 """
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from gristwork.llm.batches import bounded_slices, bounds_of, owners, to_binary
 from gristwork.llm.bm25 import InvertedIndex
-from gristwork.llm.staging import use_small_batches
+from gristwork.llm.staging import lookup, stored, use_small_batches
 from gristwork.llm.tokenizing import WordEncoder, Words
 
-# A task packs this many shards with one cache of encoded words.
+# A task packs its shards with one cache of encoded words. Tasks grow in number and size alike, up to this many shards.
 SHARDS_PER_TASK = 16
 # Sequences and documents are numbered within their task in this many low bits.
 TASK_BITS = 32
@@ -40,8 +40,9 @@ class RetrievalPacker:
     Each document's ids are followed by ``end_id``, so a null or empty text is that one id. Every row is packed, even
     a repeated one or one without an id; copies of a text are no neighbours of each other. A seed first asks with its
     ``query_terms`` weightiest terms, and with all once those find nothing. Ties go to the earlier document in a
-    seeded order, so reruns over the same files agree. A long text spans as many sequences as it needs, and no
-    documents give no pieces.
+    seeded order, so the result depends on neither the cluster nor the partitioning, unless one row is repeated so
+    often as to outweigh a shard: such repetitions are spread by their position. A long text spans as many sequences
+    as it needs, and no documents give no pieces.
     """
 
     tokenizer_path: str
@@ -57,18 +58,8 @@ class RetrievalPacker:
         ``instance`` is the same for the pieces of one input row, and so tells repetitions of a document apart.
         """
         use_small_batches(docs.sparkSession)
-        context = docs.sparkSession.sparkContext
-        definition = context.broadcast(Path(self.tokenizer_path).read_text("utf-8"))
-        total_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + F.count("*")).first()[0]
-        shards = max(1, math.ceil(total_bytes / self.shard_bytes))
-        tasks = max(math.ceil(shards / SHARDS_PER_TASK), min(shards, context.defaultParallelism))
-        dealt = (
-            docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-            .repartition(tasks)
-            .withColumns({"task": F.spark_partition_id(), "content": F.xxhash64("text")})
-            .sortWithinPartitions(F.xxhash64("doc_id", "content"))
-        )
-        return dealt.mapInArrow(lambda batches: self._pack(batches, WordEncoder(definition.value)), PIECES)
+        definition = docs.sparkSession.sparkContext.broadcast(Path(self.tokenizer_path).read_text("utf-8"))
+        return self._dealt(docs).mapInArrow(lambda batches: self._pack(batches, WordEncoder(definition.value)), PIECES)
 
     def sequences(self, pieces: DataFrame, pad_id: int = 0) -> DataFrame:
         """The pieces put together: ``sequence_id``, its unpadded ``length``, and ``ids`` padded to the window."""
@@ -77,6 +68,20 @@ class RetrievalPacker:
         padded = F.rpad(ids, 4 * self.window, F.lit(pad_id.to_bytes(4, "little")))
         return pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), padded.alias("ids"))
 
+    def _dealt(self, docs: DataFrame) -> DataFrame:
+        """The rows by ``task`` and in seeded order, both of which follow from the ids and texts alone."""
+        texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+        rows = texts.withColumn("content", F.xxhash64("text")).withColumn("lot", F.xxhash64("doc_id", "content"))
+        size = F.sum(F.zeroifnull(F.octet_length("text")) + 1)
+        lots = stored(rows.groupBy("lot").agg(size.alias("bytes"), F.count("*").alias("rows")))
+        shards = max(1, math.ceil(lots.agg(F.zeroifnull(F.sum("bytes"))).first()[0] / self.shard_bytes))
+        tasks = max(math.ceil(shards / SHARDS_PER_TASK), math.isqrt(shards))
+
+        crowded = lots.where((F.col("rows") > 1) & (F.col("bytes") > self.shard_bytes)).select("lot")
+        if not crowded.isEmpty():
+            rows = _scattered(rows, lookup(crowded))
+        return rows.repartition(tasks, "lot").sortWithinPartitions("lot").withColumn("task", F.spark_partition_id())
+
     def _pack(self, batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterator[pa.RecordBatch]:
         laid_ids = laid_documents = 0
         for shard in bounded_slices(batches, "text", self.shard_bytes):
@@ -125,6 +130,13 @@ class RetrievalPacker:
         return np.array(order)
 
 
+def _scattered(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each row of a ``crowded`` lot one of its own. The sort lets a task that is run again number them alike."""
+    repeated = rows.join(crowded, "lot", "left_semi").sortWithinPartitions("lot")
+    numbered = repeated.withColumn("lot", F.xxhash64("lot", F.monotonically_increasing_id()))
+    return rows.join(crowded, "lot", "left_anti").unionByName(numbered)
+
+
 def _index(words: Words) -> InvertedIndex:
     """The index of the words in lower case and without the punctuation around them."""
     bare = pc.utf8_lower(pc.ascii_trim(words.distinct, string.whitespace + string.punctuation))

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from gristwork.llm import tokenizing
 from gristwork.llm.bm25 import InvertedIndex
 from gristwork.llm.jobs import TOKENIZER_FILE
-from gristwork.llm.packing import RetrievalPacker
+from gristwork.llm.packing import TASK_BITS, RetrievalPacker
 from gristwork.llm.tokenizing import WordEncoder, Words
 from tests.llm.corpus import documents, in_any_order, prose, words
 
@@ -96,6 +96,24 @@ def test_sequences_hold_documents_of_one_topic_but_no_copies(spark):
     assert np.mean([len(set(own)) == len(own) for own in sequences]) > 0.95
 
 
+def test_the_layout_ignores_row_order_partitioning_and_session(spark, cramped):
+    rows = [(number, prose(number, 60)) for number in range(200)]
+    packer = RetrievalPacker(str(TOKENIZER_PATH), window=128, shard_bytes=5_000)
+    one = packer.pieces(documents(spark, rows + rows[:20])).collect()
+    other = packer.pieces(documents(cramped, rows[:20] + rows[::-1]).repartition(7)).collect()
+    assert in_any_order(one) == in_any_order(other)
+    assert len({piece.sequence_id >> TASK_BITS for piece in one}) == 4
+
+
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_all_tasks(either):
+    rows = [(number, prose(number, 60)) for number in range(400)] + [(-1, prose("hot", 60))] * 200
+    pieces = RetrievalPacker(str(TOKENIZER_PATH), shard_bytes=15_000).pieces(documents(either, rows))
+    starts = pieces.where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in starts) == Counter(doc_id for doc_id, _ in rows)
+    per_task = Counter(piece.sequence_id >> TASK_BITS for piece in starts if piece.doc_id == -1)
+    assert len(per_task) == 4 and max(per_task.values()) < 75
+
+
 def test_no_documents(spark):
     assert RetrievalPacker(str(TOKENIZER_PATH)).pieces(documents(spark, [])).isEmpty()
 
