@@ -2,40 +2,103 @@
 
 from __future__ import annotations
 
+import string
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow.compute as pc
 
-from gristwork.llm.batches import bounds_of, ranges
+from gristwork.llm.batches import PrefixHashes, bounds_of, flat_bytes, owners, ranges, scramble
+from gristwork.llm.tokenizing import Words
 
 # The usual BM25 settings for the saturation of term counts and for the correction for length.
 K1, B = 1.2, 0.75
 
 
-class InvertedIndex:
-    """Postings with their BM25 weights, by term and by document."""
+class Corpus(NamedTuple):
+    """How many texts the whole corpus has, and how many words."""
+
+    texts: int
+    words: int
+
 
-    def __init__(self, terms: np.ndarray, documents: np.ndarray, count: int):
+class Postings(NamedTuple):
+    """Each term's number of ``holders``; term by term, these ``documents`` and its ``frequencies`` in them."""
+
+    holders: np.ndarray
+    documents: np.ndarray
+    frequencies: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray, documents: np.ndarray, count: int) -> Postings:
         """Index ``count`` documents from the term number and the document number of every word."""
-        self.count = count
-        cells, frequency = np.unique(terms.astype(np.int64) * count + documents, return_counts=True)
-        self._term = cells // count
-        self._document = (cells - self._term * count).astype(np.min_scalar_type(count))
-        self._holders = np.bincount(self._term)
-        self._postings = bounds_of(self._holders)
+        cells, frequencies = np.unique(terms.astype(np.int64) * count + documents, return_counts=True)
+        term = cells // count
+        fields = np.bincount(term), cells - term * count, frequencies, np.bincount(documents, minlength=count)
+        return cls(*(field.astype(np.min_scalar_type(field.max(initial=0))) for field in fields))
+
+    def weights(self, corpus: Corpus, holders: np.ndarray) -> np.ndarray:
+        """The weight of each posting, given how many ``holders`` its term has in the ``corpus``."""
+        damping = K1 * (1 - B + B * self.lengths / max(corpus.words / corpus.texts, 1))
+        rarity = np.log1p((corpus.texts - holders + 0.5) / (holders + 0.5))
+        return (rarity * self.frequencies * (K1 + 1) / (self.frequencies + damping[self.documents])).astype(np.float32)
+
+    def by_document(self, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All postings or the ``chosen`` ones by document and term, and the bounds between the documents."""
+        postings = np.arange(len(self.documents)) if chosen is None else np.flatnonzero(chosen)
+        documents = self.documents[postings]
+        bounds = bounds_of(np.bincount(documents, minlength=len(self.lengths)))
+        return postings[np.argsort(documents, kind="stable")], bounds
 
-        lengths = np.bincount(documents, minlength=count)
-        damping = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
-        rarity = np.log1p((count - self._holders + 0.5) / (self._holders + 0.5))
-        self._weight = rarity[self._term] * frequency * (K1 + 1) / (frequency + damping[self._document])
 
-        shared = np.flatnonzero(self._holders[self._term] > 1)
-        self._by_document = shared[np.argsort(self._document[shared], kind="stable")]
-        self._own = bounds_of(np.bincount(self._document[shared], minlength=count))
+class InvertedIndex:
+    """Postings with their BM25 weights, by term and by document."""
+
+    def __init__(
+        self,
+        terms: np.ndarray,
+        documents: np.ndarray,
+        count: int,
+        corpus: Corpus | None = None,
+        corpus_holders: np.ndarray | None = None,
+    ):
+        """Index ``count`` documents from the term number and the document number of every word.
+
+        If they are part of a larger ``corpus``, ``corpus_holders`` has the holders there of each document's terms.
+        """
+        postings = Postings.of(terms, documents, count)
+        self.count, self._document, self._holders = count, postings.documents, postings.holders.astype(np.int64)
+        self._postings = bounds_of(self._holders)
+        self._term = owners(self._postings)
+        holders = self._holders[self._term]
+        if corpus:
+            holders[postings.by_document()[0]] = corpus_holders
+        self._weight = postings.weights(corpus or Corpus(count, len(terms)), holders)
+        self._by_document, self._own = postings.by_document(holders > 1)
 
     def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
         """Every other document's score for the terms that ``seed`` shares with any, or for its weightiest ones."""
         own = self._by_document[self._own[seed] : self._own[seed + 1]]
-        if query_terms is not None and len(own) > query_terms:
-            own = own[np.argpartition(self._weight[own], -query_terms)[-query_terms:]]
-        terms = self._term[own]
+        terms = self._term[own if query_terms is None else weightiest(own, self._weight, query_terms)]
         hits = ranges(self._postings[terms], self._holders[terms])
         return np.bincount(self._document[hits], self._weight[hits], self.count).astype(float, copy=False)
+
+
+def weightiest(postings: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` postings of the greatest weight. Ties go to the earlier one."""
+    return postings[np.argsort(-weights[postings], kind="stable")[:count]]
+
+
+def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending hashes of the terms, and the term number and the document number of every word.
+
+    A term is a word in lower case and without the punctuation around it.
+    """
+    data, bounds = flat_bytes(pc.utf8_lower(pc.ascii_trim(words.distinct, string.whitespace + string.punctuation)))
+    sizes = np.diff(bounds).astype(np.uint64)
+    hashes = scramble(PrefixHashes(data).of(bounds[:-1], bounds[1:]) + sizes)
+    term_of_word = np.full(len(sizes), -1, np.int32)
+    vocabulary, term_of_word[sizes > 0] = np.unique(hashes[sizes > 0], return_inverse=True)
+    terms = term_of_word[words.numbers]
+    return vocabulary, terms[terms >= 0], owners(words.bounds)[terms >= 0]

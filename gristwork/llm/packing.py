@@ -1,14 +1,15 @@
 """Packing documents into training sequences so that those in one sequence are about the same things.
 
-Spark deals the documents by hash into shards, each with a BM25 index of its own. The document that opens a sequence is
-its seed, and the seed's best unused neighbours fill the rest. The one that overflows is cut, and seeds the next
-sequence. An open sequence carries over to the task's next shard, so only the last one of each task needs padding.
+Each text first looks for its best BM25 neighbour in the whole corpus. The texts that these links connect are a family,
+and Spark deals whole families into shards, which score with the statistics of the whole corpus. The document that opens
+a sequence is its seed, and the seed's best unused neighbours in the shard fill the rest. The one that overflows is cut,
+and seeds the next sequence. An open sequence carries over to the task's next shard, so only the last one of each task
+needs padding.
 """
 
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -19,8 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.llm.batches import bounded_slices, bounds_of, owners, to_binary
-from gristwork.llm.bm25 import InvertedIndex
+from gristwork.llm.batches import bounded_cuts, bounds_of, byte_lengths, flat_bytes, to_binary, whole_groups
+from gristwork.llm.bm25 import Corpus, InvertedIndex, terms_of
+from gristwork.llm.components import with_components
+from gristwork.llm.corpus_search import CorpusSearch
 from gristwork.llm.staging import lookup, stored, use_small_batches
 from gristwork.llm.tokenizing import WordEncoder, Words
 
@@ -28,6 +31,8 @@ from gristwork.llm.tokenizing import WordEncoder, Words
 SHARDS_PER_TASK = 16
 # Sequences and documents are numbered within their task in this many low bits.
 TASK_BITS = 32
+# A family is divided beyond this many rows, however short they are.
+FAMILY_ROWS = 10_000
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, instance long, ids binary"
 )
@@ -43,6 +48,8 @@ class RetrievalPacker:
     seeded order, so the result depends on neither the cluster nor the partitioning, unless one row is repeated so
     often as to outweigh a shard: such repetitions are spread by their position. A long text spans as many sequences
     as it needs, and no documents give no pieces.
+
+    A seed's best neighbour in the corpus is in its shard, unless their family outgrows a shard and is divided by hash.
     """
 
     tokenizer_path: str
@@ -59,7 +66,8 @@ class RetrievalPacker:
         """
         use_small_batches(docs.sparkSession)
         definition = docs.sparkSession.sparkContext.broadcast(Path(self.tokenizer_path).read_text("utf-8"))
-        return self._dealt(docs).mapInArrow(lambda batches: self._pack(batches, WordEncoder(definition.value)), PIECES)
+        rows, corpus = self._dealt(docs)
+        return rows.mapInArrow(lambda batches: self._pack(batches, WordEncoder(definition.value), corpus), PIECES)
 
     def sequences(self, pieces: DataFrame, pad_id: int = 0) -> DataFrame:
         """The pieces put together: ``sequence_id``, its unpadded ``length``, and ``ids`` padded to the window."""
@@ -68,27 +76,60 @@ class RetrievalPacker:
         padded = F.rpad(ids, 4 * self.window, F.lit(pad_id.to_bytes(4, "little")))
         return pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), padded.alias("ids"))
 
-    def _dealt(self, docs: DataFrame) -> DataFrame:
-        """The rows by ``task`` and in seeded order, both of which follow from the ids and texts alone."""
+    def _dealt(self, docs: DataFrame) -> tuple[DataFrame, Corpus]:
+        """The rows by ``task`` and ``family`` in seeded order, all of which follow from the ids and texts alone.
+
+        Rows without a ``lot`` are no documents, but bring a family the ``holders`` of its texts' terms.
+        """
         texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         rows = texts.withColumn("content", F.xxhash64("text")).withColumn("lot", F.xxhash64("doc_id", "content"))
         size = F.sum(F.zeroifnull(F.octet_length("text")) + 1)
-        lots = stored(rows.groupBy("lot").agg(size.alias("bytes"), F.count("*").alias("rows")))
+        lots = stored(rows.groupBy("lot", "content").agg(size.alias("bytes"), F.count("*").alias("rows")))
         shards = max(1, math.ceil(lots.agg(F.zeroifnull(F.sum("bytes"))).first()[0] / self.shard_bytes))
         tasks = max(math.ceil(shards / SHARDS_PER_TASK), math.isqrt(shards))
+        search = CorpusSearch.of(rows, self.query_terms, self.shard_bytes, tasks)
 
-        crowded = lots.where((F.col("rows") > 1) & (F.col("bytes") > self.shard_bytes)).select("lot")
+        is_crowded = (F.col("rows") > 1) & (F.col("bytes") > self.shard_bytes) | (F.col("rows") > FAMILY_ROWS)
+        families, crowded = lookup(self._families(lots.where(~is_crowded), search.neighbours)), lots.where(is_crowded)
+        holders = search.holders.join(lookup(families.select("content", "family").distinct()), "content")
+        dealt = rows.join(families.drop("content"), "lot").unionByName(holders, allowMissingColumns=True)
         if not crowded.isEmpty():
-            rows = _scattered(rows, lookup(crowded))
-        return rows.repartition(tasks, "lot").sortWithinPartitions("lot").withColumn("task", F.spark_partition_id())
-
-    def _pack(self, batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterator[pa.RecordBatch]:
+            crowded = lookup(search.holders.join(crowded, "content").select("lot", "holders"))
+            dealt = dealt.unionByName(_scattered(rows, crowded))
+        dealt = dealt.repartition(tasks, "family").sortWithinPartitions("family", "lot", "content")
+        return dealt.withColumn("task", F.spark_partition_id()), search.corpus
+
+    def _families(self, lots: DataFrame, neighbours: DataFrame) -> DataFrame:
+        """The ``family`` of each ``lot`` and its ``content``."""
+        ends = "content", "neighbour"
+        links = neighbours.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+        members = stored(with_components(lots.withColumn("node", F.col("content")), links))
+        parts = F.ceil(F.greatest(F.sum("bytes") / self.shard_bytes, F.sum("rows") / FAMILY_ROWS))
+        large = lookup(members.groupBy("component").agg(parts.alias("parts")).where("parts > 1"))
+        family = F.xxhash64("component", F.pmod("lot", "parts"))
+        return members.join(large, "component", "left").select("lot", "content", family.alias("family"))
+
+    def _shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """The documents of some whole families at a time, and the holders in the corpus of each one's terms."""
+        for batch, bounds in whole_groups(batches, ["family"]):
+            sizes = np.add.reduceat(byte_lengths(batch["text"]), bounds[:-1])
+            for start, stop in bounded_cuts(sizes, self.shard_bytes):
+                rows = batch[bounds[start] : bounds[stop]]
+                shard, known = rows.filter(rows["lot"].is_valid()), rows.select(["content", "holders"]).drop_null()
+                holders = known["holders"].take(pc.index_in(shard["content"], known["content"]))
+                yield shard, flat_bytes(holders)[0].view(np.uint32)
+            pa.default_memory_pool().release_unused()
+
+    def _pack(
+        self, batches: Iterator[pa.RecordBatch], encoder: WordEncoder, corpus: Corpus
+    ) -> Iterator[pa.RecordBatch]:
         laid_ids = laid_documents = 0
-        for shard in bounded_slices(batches, "text", self.shard_bytes):
+        for shard, holders in self._shards(batches):
             words = Words.of(shard["text"])
             ids, bounds = encoder.encode(words, self.end_id)
             lengths = np.diff(bounds)
-            order = self._order(_index(words), lengths, shard["content"].to_numpy(), laid_ids % self.window)
+            index = InvertedIndex(*terms_of(words)[1:], len(shard), corpus, holders)
+            order = self._order(index, lengths, shard["content"].to_numpy(), laid_ids % self.window)
 
             starts = bounds_of(lengths[order])
             cuts = np.union1d(starts, np.arange(-laid_ids % self.window, len(ids), self.window))
@@ -131,15 +172,7 @@ class RetrievalPacker:
 
 
 def _scattered(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Give each row of a ``crowded`` lot one of its own. The sort lets a task that is run again number them alike."""
-    repeated = rows.join(crowded, "lot", "left_semi").sortWithinPartitions("lot")
+    """The rows of ``crowded`` lots, each as its own family. The sort lets a task that runs again number them alike."""
+    repeated = rows.join(crowded, "lot").sortWithinPartitions("lot")
     numbered = repeated.withColumn("lot", F.xxhash64("lot", F.monotonically_increasing_id()))
-    return rows.join(crowded, "lot", "left_anti").unionByName(numbered)
-
-
-def _index(words: Words) -> InvertedIndex:
-    """The index of the words in lower case and without the punctuation around them."""
-    bare = pc.utf8_lower(pc.ascii_trim(words.distinct, string.whitespace + string.punctuation))
-    term_of_word = np.where(pc.binary_length(bare).to_numpy() > 0, bare.dictionary_encode().indices.to_numpy(), -1)
-    terms = term_of_word[words.numbers]
-    return InvertedIndex(terms[terms >= 0], owners(words.bounds)[terms >= 0], len(words.bounds) - 1)
+    return numbered.withColumn("family", F.col("lot"))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from gristwork.llm import tokenizing
 from gristwork.llm.bm25 import InvertedIndex
+from gristwork.llm.corpus_search import CorpusSearch
 from gristwork.llm.jobs import TOKENIZER_FILE
 from gristwork.llm.packing import TASK_BITS, RetrievalPacker
 from gristwork.llm.tokenizing import WordEncoder, Words
@@ -96,6 +97,37 @@ def test_sequences_hold_documents_of_one_topic_but_no_copies(spark):
     assert np.mean([len(set(own)) == len(own) for own in sequences]) > 0.95
 
 
+def test_a_seed_reaches_its_best_neighbour_among_many_shards(spark):
+    rows = [(number, f"{prose(('topic', number // 2), 20)} {prose(number, 5)}") for number in range(300)]
+    packer = RetrievalPacker(str(TOKENIZER_PATH), window=48, shard_bytes=3_000)
+    starts = packer.pieces(documents(spark, rows)).where("start = 0").collect()
+    place = {piece.doc_id: piece.instance for piece in starts}
+    assert np.mean([abs(place[number] - place[number ^ 1]) == 1 for number in range(300)]) > 0.95
+
+
+def test_the_search_of_many_shards_equals_bm25_over_the_corpus(spark):
+    texts = [Counter(words(number, number % 40)) for number in range(400)]
+    holders, mean = Counter(term for text in texts for term in text), np.mean([text.total() for text in texts])
+
+    def score(seed, text):
+        damping = 1.2 * (0.25 + 0.75 * text.total() / mean)
+        rarities = {term: math.log(401 / (holders[term] + 0.5)) for term in seed.keys() & text.keys()}
+        return sum(rarity * text[term] * 2.2 / (text[term] + damping) for term, rarity in rarities.items())
+
+    rows = [(number, " ".join(text.elements())) for number, text in enumerate(texts)]
+    search = CorpusSearch.of(spark.createDataFrame(rows * 2, "content long, text string"), 40, 2_000, 3)
+    found = {seed: score(texts[seed], texts[neighbour]) for seed, neighbour in search.neighbours.collect()}
+    best = [max(score(seed, text) for text in texts if text is not seed) for seed in texts]
+    assert found == pytest.approx({seed: value for seed, value in enumerate(best) if value})
+    for number, counts in search.holders.collect():
+        assert sorted(np.frombuffer(counts, np.uint32)) == sorted(holders[term] for term in texts[number])
+
+
+def test_documents_without_any_term(spark):
+    pieces = RetrievalPacker(str(TOKENIZER_PATH)).pieces(documents(spark, [(1, None), (2, ""), (3, "?!")]))
+    assert sorted(piece.doc_id for piece in pieces.collect()) == [1, 2, 3]
+
+
 def test_the_layout_ignores_row_order_partitioning_and_session(spark, cramped):
     rows = [(number, prose(number, 60)) for number in range(200)]
     packer = RetrievalPacker(str(TOKENIZER_PATH), window=128, shard_bytes=5_000)
