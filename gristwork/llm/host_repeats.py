@@ -7,8 +7,9 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from gristwork.llm.batches import bounds_of, owners, ranges, run_bounds, word_hashes
+from gristwork.llm.batches import bounds_of, owners, ranges, run_bounds, scramble, word_hashes
 from gristwork.llm.html_blocks import Page
+from gristwork.llm.tallies import with_totals
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -25,25 +26,52 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         keys, sorted_to = ranks[:-step] * len(intervals) + ranks[step:], sorted_to + step
 
 
-def page_support(pages: Sequence[Page], run_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the most pages that share a run of ``run_tokens`` around it; and the bounds between blocks.
+class Runs:
+    """The ascending ``hashes`` of the runs of ``run_tokens`` in some pages, and how many of the ``pages`` have each.
 
     A page's stream has a token for each block's place before the block's words, so that a menu of one-word items is a
     long run. Padding separates the pages, and lets a short first or last block be a run too.
     """
-    blocks = [f"<{block.place}> {block.text}" for page in pages for block in page.blocks]
-    tokens, block_bounds = word_hashes(pa.array(blocks, pa.large_string()))
-    lengths = np.diff(block_bounds[bounds_of([len(page.blocks) for page in pages])])
-    padding = run_tokens // 2
-    page_bounds = bounds_of(lengths + 2 * padding)
-    positions = ranges(page_bounds[:-1] + padding, lengths)
-    stream = np.zeros(page_bounds[-1] + run_tokens - 1, np.uint64)
-    stream[positions] = tokens
-
-    order, intervals = suffix_array(stream, run_tokens)
-    interval = owners(intervals)
-    sightings = np.sort(interval * len(pages) + owners(page_bounds)[order])
-    pages_with_run = np.zeros(len(stream), np.int32)
-    pages_with_run[order + run_tokens - 1] = np.bincount(interval[run_bounds(sightings)[:-1]])[interval]
-    support = np.maximum.reduce([pages_with_run[shift : shift + len(order)] for shift in range(run_tokens)])
-    return np.delete(support[positions], block_bounds[:-1]), block_bounds - np.arange(len(block_bounds))
+
+    def __init__(self, pages: Sequence[Page], run_tokens: int):
+        blocks = [f"<{block.place}> {block.text}" for page in pages for block in page.blocks]
+        tokens, self._block_bounds = word_hashes(pa.array(blocks, pa.large_string()))
+        lengths = np.diff(self._block_bounds[bounds_of([len(page.blocks) for page in pages])])
+        # Every run covers tokens of just the page that it starts in, so a page has the same runs wherever it stands.
+        self._padding = run_tokens - 1
+        page_bounds = bounds_of(lengths + self._padding)
+        self._positions = ranges(page_bounds[:-1] + self._padding, lengths)
+        stream = np.zeros(page_bounds[-1] + self._padding, np.uint64)
+        stream[self._positions] = tokens
+
+        self._order, intervals = suffix_array(stream, run_tokens)
+        self._interval = owners(intervals)
+        sightings = np.sort(self._interval * len(pages) + owners(page_bounds)[self._order])
+        hashes = np.zeros(len(self._order), np.uint64)
+        for shift in range(run_tokens):
+            hashes = scramble(hashes + stream[shift : shift + len(hashes)])
+        hashes = hashes[self._order[intervals[:-1]]]
+        self._by_hash = np.argsort(hashes)
+        self.hashes = hashes[self._by_hash]
+        self.pages = np.bincount(self._interval[run_bounds(sightings)[:-1]])[self._by_hash]
+
+    def support(self, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the most ``pages`` of any run around it; and the bounds between blocks."""
+        of_interval, size = np.empty_like(pages), len(self._order)
+        of_interval[self._by_hash] = pages
+        pages_with_run = np.zeros(size + self._padding, np.int32)
+        pages_with_run[self._order + self._padding] = of_interval[self._interval]
+        support = np.maximum.reduce([pages_with_run[shift : shift + size] for shift in range(self._padding + 1)])
+        bounds = self._block_bounds
+        return np.delete(support[self._positions], bounds[:-1]), bounds - np.arange(len(bounds))
+
+
+def page_support(
+    pages: Sequence[Page], run_tokens: int, totals: pa.RecordBatch | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the most pages that share a run of ``run_tokens`` around it; and the bounds between blocks.
+
+    Where the pages are one shard of a host, ``totals`` has the host's counts of the runs that other shards have too.
+    """
+    runs = Runs(pages, run_tokens)
+    return runs.support(runs.pages if totals is None else with_totals(runs.hashes, runs.pages, totals))

@@ -3,27 +3,29 @@
 Pages are parsed where they are read, and their blocks meet by host. A suffix array over a host's pages finds the runs
 that distinct pages share, and blocks that such runs cover go. Inside a page's main content that takes most of the
 host's pages, since articles also quote and copy each other; around it a few suffice. A large host is dealt into
-shards of bounded size, and the thresholds are shares of a shard's pages, so they mean the same for any host.
+shards of bounded size. Spark adds up their counts, so every threshold applies to the whole host.
 """
 
 from __future__ import annotations
 
+import hashlib
 import pickle
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.llm.batches import bounded_slices, bounds_of, each_group, owners, to_strings
-from gristwork.llm.host_repeats import page_support
+from gristwork.llm.batches import bounded_cuts, bounded_slices, bounds_of, byte_lengths, each_group, owners, to_strings
+from gristwork.llm.host_repeats import Runs, page_support
 from gristwork.llm.html_blocks import Block, Page, read_page
-from gristwork.llm.staging import lookup
+from gristwork.llm.staging import lookup, stored, use_small_batches
+from gristwork.llm.tallies import TALLIES, added_up, tally
 from gristwork.llm.url_filter import host_of
 
 # Every page weighs this much beyond its bytes, which bounds the pages in a shard.
@@ -34,16 +36,23 @@ MOSTLY, WHOLLY = 0.5, 0.9
 MAIN_SHARE = 0.7
 # A block inside an ``article`` element is template only if so many pages have it.
 MIN_PAGES_AGAINST_MARKUP = 5
+PARSED = "host long, page_id long, url string, copies long, bytes long, stream binary, page binary, is_first boolean"
+VERDICT = "struct<is_template boolean, is_around boolean, recurs boolean>"
+BLOCKS = (
+    "host long, stream binary, block long, place string, words long, template long, "
+    f"if_alike {VERDICT}, unless_alike {VERDICT}"
+)
 
 
 @dataclass(frozen=True)
 class MainTextExtractor:
     """Keeps the blocks that are a page's own, with white space collapsed, joined by line breaks.
 
-    A run of ``run_tokens`` is template on ``template_share`` of a shard's distinct pages, and recurring on
+    A run of ``run_tokens`` is template on ``template_share`` of a host's distinct pages, and recurring on
     ``recurring_share``; either takes two pages. Copies of a page count once, and a page that merely varies the others
     keeps its content. A host's only page is judged by its markup. Null html gives an empty text, pages without a host
-    form one host, and every row gets a result, however long or often repeated. No pages give no rows.
+    form one host, and every row gets a result, however long or often repeated. No pages give no rows. The result does
+    not depend on ``shard_bytes``.
     """
 
     run_tokens: int = 6
@@ -53,69 +62,126 @@ class MainTextExtractor:
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per row: ``page_id``, ``url`` and ``text``."""
+        use_small_batches(pages.sparkSession)
         hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("binary"))
-        hosted = hosted.withColumn("host", F.xxhash64(host_of("url")))
-        weight = F.sum(F.zeroifnull(F.length("html")) + PAGE_OVERHEAD_BYTES)
-        large = hosted.groupBy("host").agg(F.ceil(weight / self.shard_bytes).alias("shards")).where("shards > 1")
-        shard = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url", "html"), "shards"))
+        parsed = stored(hosted.withColumn("host", F.xxhash64(host_of("url"))).mapInArrow(self._parse, PARSED))
+        firsts = parsed.where("is_first")
+        shards = F.ceil(F.sum(F.col("bytes") + PAGE_OVERHEAD_BYTES) / self.shard_bytes).alias("shards")
+        large = firsts.groupBy("host").agg(shards, F.count_distinct("stream").alias("pages")).where("shards > 1")
+        shard = F.xxhash64("host", F.pmod(F.xxhash64("stream"), "shards")).alias("shard")
+        dealt = firsts.join(lookup(large), "host", "left").select(shard, "host", "shards", "pages", "stream", "page")
+
+        totals = stored(added_up(_by_shard(dealt.where("shards > 1")).mapInArrow(self._count, TALLIES)))
+        informed = _by_shard(dealt.unionByName(totals.drop("bucket"), allowMissingColumns=True))
+        dropped = _boilerplate(stored(informed.mapInArrow(self._judge, BLOCKS)))
         return (
-            hosted.join(lookup(large), "host", "left")
-            .select(shard.alias("shard"), "page_id", "url", "html")
-            .mapInArrow(self._parse, "shard long, page_id long, url string, copies long, page binary")
-            .repartition("shard")
-            .sortWithinPartitions("shard")
+            parsed.join(lookup(dropped), "stream", "left")
             .mapInArrow(self._strip, "page_id long, url string, text string, copies long")
             .select("page_id", "url", F.explode(F.array_repeat("text", F.col("copies").cast("int"))).alias("text"))
         )
 
     def _parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Copies of a page share their ``stream``. Of those in a batch only one ``is_first``, and no empty page."""
         for batch in bounded_slices(batches, "html", self.shard_bytes):
-            html, first_rows = to_strings(batch["html"]), {}
-            rows = zip(batch["shard"].to_pylist(), batch["page_id"].to_pylist(), batch["url"], html)
+            html, hosts, first_rows, seen = to_strings(batch["html"]), batch["host"].to_pylist(), {}, {}
+            rows = zip(hosts, batch["page_id"].to_pylist(), batch["url"], html)
             copies = Counter(first_rows.setdefault(row, number) for number, row in enumerate(rows))
-            distinct = batch.drop_columns("html").take(list(copies)).append_column("copies", pa.array(copies.values()))
-            yield distinct.append_column("page", pa.array([_packed(read_page(html[row])) for row in copies]))
+            columns = {"stream": [], "page": [], "is_first": []}
+            for row in copies:
+                page = read_page(html[row])
+                stream, packed = _stream(hosts[row], page), _packed(page)
+                columns["stream"].append(stream)
+                columns["page"].append(packed)
+                columns["is_first"].append(bool(page.blocks) and seen.setdefault((stream, packed), row) == row)
+            distinct = batch.take(list(copies))
+            kept = {name: distinct[name] for name in ("host", "page_id", "url")}
+            sizes = {"copies": list(copies.values()), "bytes": byte_lengths(distinct["html"])}
+            yield pa.record_batch(kept | sizes | columns)
+
+    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in each_group(_without_copies(batches), ["shard"]):
+            runs = Runs([_unpacked(page) for page in shard["page"].to_pylist()], self.run_tokens)
+            number, shards, host = (shard[name][0].as_py() for name in ("shard", "shards", "host"))
+            yield tally(number, runs.hashes, runs.pages, shards, host)
+
+    def _judge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in each_group(_without_copies(batches), ["shard"]):
+            rows = shard.filter(shard["page"].is_valid())
+            pages = [_unpacked(page) for page in rows["page"].to_pylist()]
+            page = owners(bounds_of([len(one.blocks) for one in pages]))
+            verdicts = self._verdicts(pages, rows["pages"][0].as_py() or len(pages), shard)
+            yield pa.record_batch({name: rows[name].take(page) for name in ("host", "stream")} | verdicts)
 
     def _strip(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in each_group(batches, ["shard"]):
-            texts = self._main_texts([_unpacked(page) for page in shard["page"].to_pylist()])
-            yield shard.select(["page_id", "url", "copies"]).add_column(2, "text", pa.array(texts, pa.string()))
-
-    def _main_texts(self, pages: Sequence[Page]) -> list[str]:
-        streams = [tuple(block[:2] for block in page.blocks) for page in pages]
-        distinct = {stream: page for stream, page in zip(streams, pages) if stream}
-        is_kept = ~self._boilerplate(list(distinct.values())) if distinct else ()
-        texts = {
-            stream: "\n".join(text for text, _ in compress(stream, is_kept[start:stop]))
-            for stream, (start, stop) in zip(distinct, pairwise(bounds_of(list(map(len, distinct)))))
-        }
-        return [texts.get(stream, "") for stream in streams]
-
-    def _boilerplate(self, pages: Sequence[Page]) -> np.ndarray:
-        """Whether each block of the distinct pages goes."""
-        support, bounds = page_support(pages, self.run_tokens)
+        for batch in batches:
+            for start, stop in bounded_cuts(batch["bytes"].to_numpy(), self.shard_bytes):
+                rows, texts = batch[start:stop], []
+                for page, numbers in zip(rows["page"].to_pylist(), rows["dropped"].to_pylist()):
+                    blocks, dropped = _unpacked(page).blocks, set(numbers or ())
+                    texts.append("\n".join(block.text for at, block in enumerate(blocks) if at not in dropped))
+                yield rows.select(["page_id", "url", "copies"]).add_column(2, "text", pa.array(texts, pa.string()))
+
+    def _verdicts(self, pages: Sequence[Page], host_pages: int, totals: pa.RecordBatch) -> dict:
+        """The columns about each block. No shard can tell if all its host's pages are alike, so it judges both ways."""
+        support, bounds = page_support(pages, self.run_tokens, totals)
         blocks = [block for page in pages for block in page.blocks]
         page_bounds = bounds_of([len(page.blocks) for page in pages])
         words, page = np.diff(bounds), owners(page_bounds)
         is_marked = np.array([one.is_marked for one in pages])[page]
 
         def covered_words(share: float, pages_at_least: int = 2) -> np.ndarray:
-            return np.add.reduceat(support >= max(pages_at_least, share * len(pages)), bounds[:-1], dtype=np.int64)
-
-        template = covered_words(self.template_share)
-        all_alike = template.sum() >= WHOLLY * words.sum()
-        template[is_marked] = covered_words(self.template_share, MIN_PAGES_AGAINST_MARKUP)[is_marked]
-        is_variant = (np.bincount(page, template) >= WHOLLY * np.bincount(page, words))[page] & (is_marked | all_alike)
-        template[is_variant] = 0
+            return np.add.reduceat(support >= max(pages_at_least, share * host_pages), bounds[:-1], dtype=np.int64)
 
+        repeated = covered_words(self.template_share)
+        suspect = np.where(is_marked, covered_words(self.template_share, MIN_PAGES_AGAINST_MARKUP), repeated)
+        is_like_others = (np.bincount(page, suspect) >= WHOLLY * np.bincount(page, words))[page]
         is_linked = np.array([block.link_share >= MOSTLY for block in blocks])
-        own_words = np.split((words - template) * ~is_linked, page_bounds[1:-1])
-        is_around = ~is_marked & ~np.concatenate(list(map(_in_main_content, pages, own_words)))
-        recurs = is_around & (is_linked | (covered_words(self.recurring_share) >= MOSTLY * words))
-        # An advert seen only once still stands where the host puts recurring text.
-        place = pa.array([block.place for block in blocks]).dictionary_encode().indices.to_numpy()
-        is_slot = np.bincount(place, recurs) > MOSTLY * np.bincount(place, is_around)
-        return (template >= WHOLLY * words) | recurs | (is_around & is_slot[place])
+        is_common = is_linked | (covered_words(self.recurring_share) >= MOSTLY * words)
+
+        def verdict(is_variant: np.ndarray) -> pa.Array:
+            template = suspect * ~is_variant
+            own_words = np.split((words - template) * ~is_linked, page_bounds[1:-1])
+            is_around = ~is_marked & ~np.concatenate(list(map(_in_main_content, pages, own_words)))
+            fields = template >= WHOLLY * words, is_around, is_around & is_common
+            return pa.StructArray.from_arrays(fields, ["is_template", "is_around", "recurs"])
+
+        unless_alike = verdict(is_like_others & is_marked)
+        return {
+            "block": np.arange(len(blocks)) - page_bounds[page],
+            "place": [block.place for block in blocks],
+            "words": words,
+            "template": repeated,
+            "if_alike": verdict(is_like_others) if (is_like_others & ~is_marked).any() else unless_alike,
+            "unless_alike": unless_alike,
+        }
+
+
+def _by_shard(rows: DataFrame) -> DataFrame:
+    return rows.repartition("shard").sortWithinPartitions("shard", "stream", "page")
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first of the adjacent pages of each stream, and all rows that are no pages."""
+    streams = [None]
+    for batch in batches:
+        streams = streams[-1:] + batch["stream"].to_pylist()
+        yield batch.filter(pa.array([this is None or this != last for last, this in pairwise(streams)], pa.bool_()))
+
+
+def _boilerplate(blocks: DataFrame) -> DataFrame:
+    """The numbers of the blocks that are ``dropped`` from each ``stream`` that loses any."""
+    alike = blocks.groupBy("host").agg((F.sum("template") >= WHOLLY * F.sum("words")).alias("alike")).where("alike")
+    judged = (
+        blocks.join(lookup(alike), "host", "left")
+        .withColumn("verdict", F.expr("IF(alike, if_alike, unless_alike)"))
+        .select("host", "stream", "block", "place", "verdict.*")
+        .where("is_template OR is_around")
+    )
+    # An advert seen only once still stands where the host puts recurring text.
+    is_slot = F.count_if("recurs") > MOSTLY * F.count_if("is_around")
+    slots = lookup(judged.groupBy("host", "place").agg(is_slot.alias("is_slot")).where("is_slot"))
+    going = judged.join(slots, ["host", "place"], "left").where("is_template OR recurs OR is_slot")
+    return going.groupBy("stream").agg(F.collect_list("block").alias("dropped"))
 
 
 def _in_main_content(page: Page, own_words: np.ndarray) -> np.ndarray:
@@ -130,6 +196,12 @@ def _in_main_content(page: Page, own_words: np.ndarray) -> np.ndarray:
     return (weights[0] > 0) & (containers >= main) & (containers <= last_inside[main])
 
 
+def _stream(host: int, page: Page) -> bytes:
+    """A digest of the host and of the texts and places of the page's blocks."""
+    parts = [str(host), *(part for block in page.blocks for part in block[:2])]
+    return hashlib.blake2b(b"\xff".join(part.encode() for part in parts), digest_size=16).digest()
+
+
 def _packed(page: Page) -> bytes:
     """The page as plain values, compressed, since the shuffle's own codec barely shrinks prose."""
     return zlib.compress(pickle.dumps((list(map(tuple, page.blocks)), *page[1:])), 3)

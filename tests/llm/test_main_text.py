@@ -50,6 +50,19 @@ def test_inside_articles_only_the_template_goes(spark):
     assert extracted(spark, rows) == in_any_order(expected)
 
 
+@pytest.mark.parametrize("shard_bytes", [5_000, 2 << 20])
+def test_repeats_are_counted_over_the_whole_host(spark, shard_bytes):
+    cases, story = {}, prose("story", 200)
+    for number in range(24):
+        own = [prose((number, part), 40) for part in range(3)]
+        cases[f"http://plain.example/{number}"] = unmarked_page("plain.example", number, own), "\n".join(own)
+        cases[f"http://news.example/{number}"] = f"<article><p>{own[0]}<p>{prose('notice', 12)}</article>", own[0]
+        cases[f"http://mirror.example/{number}"] = f"<p>{story}<p>edition {number}", f"{story}\nedition {number}"
+        cases[f"http://copies.example/{number}"] = f"<p>{prose(number > 0, 40)}", prose(number > 0, 40)
+    found = extracted(spark, [(1, url, page) for url, (page, _) in cases.items()], shard_bytes=shard_bytes)
+    assert found == in_any_order((1, url, text) for url, (_, text) in cases.items())
+
+
 def test_odd_rows(spark):
     long = prose("long", 200_000)
     cases = [
