@@ -2,7 +2,7 @@
 
 Masking an identifier is not enough where the words around it give it away. A protected entity c carries
 IC(c) = -log p(c) of information, of which a term t discloses PMI(c; t) = log p(c, t) / (p(c) p(t)). The chances are
-shares of all documents; c and t co-occur in a document where t stands near a mention of c. A term whose disclosure
+shares of all documents; c and t co-occur in a document that has both, however far apart. A term whose disclosure
 PMI / IC reaches a threshold for some entity is risky, and is generalised or removed.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.llm.identifiers import IDENTIFIERS, RUN_ON_NUMBERS, TERM_CHARACTER, Identifier, identified, make_span
-from gristwork.llm.spans import excerpt, fixed_width, let, located, reaches, replaced
+from gristwork.llm.spans import let, located, reaches, replaced
 from gristwork.llm.staging import boxed, fingerprint, lookup, stored
 
 TERM = f"{TERM_CHARACTER}+"
@@ -23,31 +23,43 @@ ANY_NUMBER, REMOVED = "[NUMBER]", "[REMOVED]"
 
 
 def term_disclosures(
-    docs: DataFrame, identifiers: Sequence[Identifier] = IDENTIFIERS, window: int = 100, min_support: int = 3
+    docs: DataFrame, identifiers: Sequence[Identifier] = IDENTIFIERS, min_support: int = 3, above: float | None = None
 ) -> DataFrame:
     """For each lower-cased ``term``, the greatest share of an entity's information that it gives away: ``disclosure``.
 
-    A term is near a mention within ``window`` characters of it. A pair counts only if it occurs in ``min_support``
-    documents and as many different surroundings, since one sentence and its copies show no association.
+    A pair counts only if it occurs in ``min_support`` documents with different terms, since one text and its copies
+    show no association. With ``above``, only the terms that disclose more are returned.
     """
-    mentions = stored(_mentions(docs, identifiers, window))
-    entities = stored(mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity")))
-    pairs = lookup(
-        mentions.select("document", "entity", F.xxhash64("terms").alias("context"), F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("document").alias("together"), F.count_distinct("context").alias("contexts"))
-        .where(F.least("together", "contexts") >= min_support)
-        .join(entities, "entity")
-        .select("term", "together", "with_entity")
-        .distinct()
-    )
+    mentioning = stored(_mentioning(docs, identifiers))
+    mentions = mentioning.select("document", "wording", F.explode("entities").alias("entity"))
+    is_supported = (F.count_distinct("wording") >= min_support).alias("is_supported")
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), is_supported).where("is_supported")
+    mentions = lookup(mentions.join(lookup(entities.drop("is_supported")), "entity"))
+    beside = mentioning.join(mentions, "document", "left_semi").select("document", F.explode("terms").alias("term"))
+
     terms = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    # Where the pairs can be broadcast, Catalyst moves this semi-join below the count.
-    frequencies = terms.groupBy("term").agg(F.count("*").alias("with_term")).join(pairs, "term", "left_semi")
+    terms = terms.join(lookup(beside.select("term").distinct()), "term", "left_semi")
+    frequencies = lookup(terms.groupBy("term").agg(F.count("*").alias("with_term")))
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_term"))
-    disclosure = F.max(F.zeroifnull(F.try_divide(mutual_information, information)))
-    return frequencies.join(pairs, "term").groupBy("term").agg(disclosure.alias("disclosure"))
+
+    def disclosure(together: Column) -> Column:
+        return F.zeroifnull(F.try_divide(information + F.log(together / F.col("with_term")), information))
+
+    def matters(share: Column) -> Column:
+        return F.lit(True) if above is None else share > above
+
+    return (
+        beside.join(frequencies, "term")
+        .join(mentions, "document")
+        # A pair is in no more documents than its rarer side.
+        .where(matters(disclosure(F.least("with_term", "with_entity"))))
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.count("*").alias("together"), is_supported)
+        .where("is_supported")
+        .groupBy("term")
+        .agg(F.max(disclosure(F.col("together"))).alias("disclosure"))
+        .where(matters(F.col("disclosure")))
+    )
 
 
 @dataclass(frozen=True)
@@ -70,14 +82,20 @@ class Sanitiser:
         max_disclosure: float = 0.9,
         broader_terms: DataFrame | None = None,
         everywhere: bool = False,
+        min_support: int = 3,
     ) -> Sanitiser:
         """Find the terms of ``docs`` that disclose more than ``max_disclosure`` of an entity.
 
         Such a term becomes the least disclosing of its ``broader`` terms in ``broader_terms`` that is safe. Failing
         that, a number becomes ``[NUMBER]`` and a word is removed. This happens in the documents that mention a
         protected entity, or with ``everywhere`` in all.
+
+        A term and an entity must share ``min_support`` differently worded documents. At 1, an entity that is mentioned
+        once makes every word risky that only its document has.
         """
-        disclosures = stored(term_disclosures(docs, identifiers))
+        # Choosing among broader terms takes the disclosures of safe terms too.
+        above = max_disclosure if broader_terms is None else None
+        disclosures = stored(term_disclosures(docs, identifiers, min_support, above))
         risky = disclosures.where(F.col("disclosure") > max_disclosure)
         replacement = F.when(F.col("term").rlike(r"^\p{N}+$"), ANY_NUMBER).otherwise(REMOVED)
         if broader_terms is not None:
@@ -135,19 +153,10 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
-def _mentions(docs: DataFrame, identifiers: Sequence[Identifier], window: int) -> DataFrame:
-    """One row per mention: a number for its ``document``, a hash of its ``entity``, and the ``terms`` near it."""
-
-    def mention(points: Column, span: Column) -> Column:
-        # The text is padded by a character at each end, so a term that touches an end of the excerpt has been cut.
-        around = excerpt(points, F.greatest(span["start"] - window, F.lit(0)), span["end"] + window + 2)
-        whole = F.regexp_replace(around, rf"\A{TERM}|(?<!{TERM_CHARACTER}){TERM}+\z", "")
-        entity = F.xxhash64(span["kind"], span["value"])
-        return F.struct(entity.alias("entity"), F.array_distinct(_terms(whole)).alias("terms"))
-
-    def mentions(spans: Column) -> Column:
-        padded = fixed_width(F.concat(F.lit(" "), "text", F.lit(" ")))
-        return F.when(F.size(spans) > 0, let(padded, lambda points: F.transform(spans, lambda at: mention(points, at))))
-
-    numbered = docs.select("text", F.monotonically_increasing_id().alias("document"))
-    return numbered.select("document", F.inline(let(identified(F.col("text"), identifiers), mentions)))
+def _mentioning(docs: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
+    """Per ``document`` with a mention: hashes of its ``entities``, its ``terms``, and their hash as its ``wording``."""
+    hashes = F.transform(identified(F.col("text"), identifiers), lambda span: F.xxhash64(span["kind"], span["value"]))
+    document, entities = F.monotonically_increasing_id().alias("document"), F.array_distinct(hashes).alias("entities")
+    mentioning = docs.select("text", document, entities).where(F.size("entities") > 0)
+    terms = F.array_distinct(_terms(F.col("text"))).alias("terms")
+    return mentioning.select("document", "entities", terms).withColumn("wording", F.xxhash64("terms"))

@@ -102,6 +102,16 @@ def test_risky_terms_are_generalised_or_removed(revealing):
     assert after[95] == "copied sentence with [IP]"
 
 
+def test_a_term_far_from_the_mention_discloses_it(spark):
+    # The letters and the names in them are made up for the test.
+    body = prose("body", 100)
+    texts = [f"Zorbina {prose(number, 2)} {body} {MAIL}" for number in range(3)]
+    docs = documents(spark, enumerate([*texts, f"Quillon {body} {ADDRESS}", *[body] * 30]))
+    assert Sanitiser.fit(docs).sanitise(docs).where("doc_id = 0").first().text.startswith("[REMOVED] ")
+    risky = {row.term for row in Sanitiser.fit(docs, min_support=1).risky_terms.collect()}
+    assert {"zorbina", "quillon"} <= risky and not risky & set(body.split())
+
+
 def test_named_entities_are_hidden_even_where_only_hinted_at(spark):
     texts = [*(f"{prose(number, 3)} Blue Fever, zorbitol" for number in range(20)), "takes zorbitol", "blue feverish"]
     docs = documents(spark, enumerate([*texts, *["other"] * 80]))
