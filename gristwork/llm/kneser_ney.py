@@ -54,13 +54,15 @@ class SortedHashes:
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> SortedHashes:
-        """The map of distinct ``keys``, of which there must be at least one."""
+        """The map of distinct ``keys``."""
         hashes = scramble(keys)
         order = np.argsort(hashes)
         return cls(hashes[order], values[order])
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
         """The value under each hash, by binary search."""
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
@@ -75,17 +77,29 @@ class KneserNey:
     @classmethod
     def of(cls, grams: np.ndarray, counts: np.ndarray) -> KneserNey:
         """Estimate the model from the counts of distinct n-grams of the highest order."""
-        shares, backoffs = [], []
+        orders = []
         for order in range(ORDER, 0, -1):
-            once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = np.clip(once / max(once + 2 * twice, 1), *DISCOUNT_RANGE)
-            contexts, context, followers = np.unique(_context(grams, order), return_inverse=True, return_counts=True)
-            totals = np.bincount(context, counts)
-            shares.append(SortedHashes.of(grams, (counts - discount) / totals[context]))
-            backoffs.append(SortedHashes.of(contexts, discount * followers / totals))
+            context = np.unique(_context(grams, order), return_inverse=True)[1]
+            totals = np.bincount(context, counts)[context]
+            orders.append((grams, counts, totals, np.sum(counts == 1), np.sum(counts == 2)))
             # A shorter n-gram counts the different characters that it has followed.
             grams, counts = np.unique(grams >> SYMBOL_BITS, return_counts=True)
-        return cls(tuple(reversed(shares)), tuple(reversed(backoffs)))
+        return cls.of_orders(reversed(orders))
+
+    @classmethod
+    def of_orders(cls, orders: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray, int, int]]) -> KneserNey:
+        """The model of some n-grams of each order from 1 up. The mass of the others goes to the order below.
+
+        An order has its kept n-grams, their counts, their contexts' totals, and how many n-grams were counted once and
+        twice. The last three are over all n-grams, kept or not.
+        """
+        shares, backoffs = [], []
+        for order, (grams, counts, totals, once, twice) in enumerate(orders, 1):
+            share = (counts - np.clip(once / max(once + 2 * twice, 1), *DISCOUNT_RANGE)) / totals
+            contexts, context = np.unique(_context(grams, order), return_inverse=True)
+            shares.append(SortedHashes.of(grams, share))
+            backoffs.append(SortedHashes.of(contexts, 1 - np.bincount(context, share)))
+        return cls(tuple(shares), tuple(backoffs))
 
 
 def surprisals(models: Iterable[KneserNey], grams: np.ndarray) -> Iterator[np.ndarray]:

@@ -8,6 +8,7 @@ calibrated on labelled texts that a first set of models has not seen.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gristwork.llm.batches import bounded_cuts, bounded_slices, byte_lengths
-from gristwork.llm.kneser_ney import KneserNey, character_grams, surprisals
+from gristwork.llm.batches import bounded_cuts, bounded_slices, bounds_of, byte_lengths
+from gristwork.llm.kneser_ney import ORDER, SYMBOL_BITS, KneserNey, character_grams, surprisals
 from gristwork.llm.staging import lookup, stored, use_small_batches
 from gristwork.operators.arrays import with_broadcast
 
@@ -47,30 +48,37 @@ class LanguageIdentifier:
         """Learn from the whole ``text`` of every row that has a ``lang`` and a letter.
 
         A language accepts the excess of ``accepted_share`` of its calibration texts, plus ``margin_bits``; without
-        such texts it accepts any. The languages share ``max_grams`` n-grams equally, which bounds the models for any
-        corpus: where a language has more, its rarest are left to the lower orders.
+        such texts it accepts any. The models are estimated from all n-grams, and together keep at most ``max_grams``
+        of each order. If there are more, the languages that have the most leave their rarest to the lower orders.
         """
         use_small_batches(labelled.sparkSession)
         texts = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select(
             F.col("lang").cast("string"), "text", (F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0).alias("aside")
         )
-        counts = _frequent_grams(texts, max_grams)
-        trial = cls._of_counts(counts, "unless_aside")
+        counts = _gram_counts(texts)
+        trial = cls._estimate(counts.selectExpr("lang", "gram", "unless_aside AS count").where("count > 0"), max_grams)
         judged = texts.where("aside").select("lang", trial.verdict(texts.sparkSession, F.col("text")).alias("verdict"))
         # Rounding bounds the distinct values that the exact percentile has to hold.
         excess = F.when(F.col("verdict.lang_pred") == F.col("lang"), F.round("verdict.excess", 2))
         accepted = judged.groupBy("verdict.lang_pred").agg(F.percentile(excess, accepted_share).alias("bits")).dropna()
         limits = {language: max(bits, 0.0) + margin_bits for language, bits in accepted.collect()}
-        final = cls._of_counts(counts, "count")
+        final = cls._estimate(counts.select("lang", "gram", "count"), max_grams)
         return replace(final, limits=tuple(limits.get(language, math.inf) for language in final.languages))
 
     @classmethod
-    def _of_counts(cls, table: pa.Table, column: str) -> LanguageIdentifier:
-        table = table.filter(pc.field(column) > 0).sort_by("gram")
+    def _estimate(cls, counts: DataFrame, max_grams: int) -> LanguageIdentifier:
+        if counts.count() <= max_grams:
+            return cls._of_counts(counts.toArrow().sort_by("gram"))
+        models = _pruned_models(counts, max_grams)
+        usual_bits = tuple(map(_usual_bits(counts, models).get, models))
+        return cls(tuple(models), tuple(models.values()), usual_bits, (math.inf,) * len(models))
+
+    @classmethod
+    def _of_counts(cls, table: pa.Table) -> LanguageIdentifier:
         languages, models, usual_bits = sorted(table["lang"].unique().to_pylist()), [], []
         for language in languages:
             own = table.filter(pc.field("lang") == language)
-            grams, counts = own["gram"].to_numpy().view(np.uint64), own[column].to_numpy()
+            grams, counts = own["gram"].to_numpy().view(np.uint64), own["count"].to_numpy()
             models.append(KneserNey.of(grams, counts))
             usual_bits.append(float(np.average(next(surprisals(models[-1:], grams)), weights=counts)))
         return cls(tuple(languages), tuple(models), tuple(usual_bits), (math.inf,) * len(languages))
@@ -123,22 +131,61 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _frequent_grams(texts: DataFrame, max_grams: int) -> pa.Table:
+def _gram_counts(texts: DataFrame) -> DataFrame:
     """Each language's n-grams with their counts over all texts and over those not set aside."""
-    counts = stored(
+    return stored(
         texts.mapInArrow(_count_grams, "lang string, aside boolean, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"), F.expr("sum(IF(aside, 0, count))").alias("unless_aside"))
     )
-    languages, most = counts.groupBy("lang").count().agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
-    if most * languages <= max_grams:
-        return counts.toArrow()
+
+
+def _pruned_models(counts: DataFrame, max_grams: int) -> dict[str, KneserNey]:
+    """Each language's model, with every order counted by Spark over all n-grams before any is left out."""
+    orders = defaultdict(list)
+    for order in range(ORDER, 0, -1):
+        if order < ORDER:
+            counts = stored(counts.groupBy("lang", F.shiftrightunsigned("gram", SYMBOL_BITS).alias("gram")).count())
+        rare = (F.count_if(F.col("count") == times) for times in (1, 2))
+        sizes = sorted(counts.groupBy("lang").agg(F.count("*").alias("grams"), *rare).collect())
+        grams = counts.withColumn("context", F.col("gram").bitwiseAND((1 << SYMBOL_BITS * (order - 1)) - 1))
+        totals = grams.groupBy("lang", "context").agg(F.sum("count").alias("total"))
+        kept = _frequent_grams(grams, [row.grams for row in sizes], max_grams)
+        kept = kept.join(totals, ["lang", "context"]).toArrow().sort_by("gram")
+        for language, _, once, twice in sizes:
+            own = kept.filter(pc.field("lang") == language)
+            gram, count, total = (own[name].to_numpy() for name in ("gram", "count", "total"))
+            orders[language].append((gram.view(np.uint64), count, total, once, twice))
+    return {language: KneserNey.of_orders(reversed(own)) for language, own in orders.items()}
+
+
+def _frequent_grams(counts: DataFrame, sizes: list[int], max_grams: int) -> DataFrame:
+    """At most ``max_grams`` n-grams of languages of these ``sizes``. What one leaves of its share goes to the rest."""
+    if sum(sizes) <= max_grams:
+        return counts
+    quota = int(((max_grams - bounds_of(sorted(sizes))[:-1]) // np.arange(len(sizes), 0, -1)).max())
     # Equal counts are divided into tiers by hash, so that a language of equally rare n-grams still keeps some.
     tiered = counts.withColumn("tier", F.struct("count", F.pmod(F.xxhash64("gram"), 1024).alias("lot")))
     at_least_as_frequent = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
     tiers = tiered.groupBy("lang", "tier").agg(F.count("*").alias("grams")).withColumn("grams", at_least_as_frequent)
-    floors = tiers.where(F.col("grams") <= max_grams // languages).groupBy("lang").agg(F.min("tier").alias("floor"))
-    return tiered.join(lookup(floors), "lang").where("tier >= floor").select(*counts.columns).toArrow()
+    floors = tiers.where(F.col("grams") <= quota).groupBy("lang").agg(F.min("tier").alias("floor"))
+    return tiered.join(lookup(floors), "lang").where("tier >= floor").select(*counts.columns)
+
+
+def _usual_bits(counts: DataFrame, models: dict[str, KneserNey]) -> dict[str, float]:
+    """The bits per character that each language's model needs for all its n-grams, those left out included."""
+    bits = with_broadcast(counts.sparkSession, models, _own_surprisals, "double")(F.struct("lang", "gram"))
+    weighted = counts.withColumn("bits", bits * F.col("count"))
+    return dict(weighted.groupBy("lang").agg(F.sum("bits") / F.sum("count")).collect())
+
+
+def _own_surprisals(models: dict[str, KneserNey], rows: pa.StructArray) -> pa.Array:
+    languages, grams = rows.field("lang").dictionary_encode(), rows.field("gram").to_numpy().view(np.uint64)
+    bits = np.empty(len(rows))
+    for number, language in enumerate(languages.dictionary.to_pylist()):
+        own = languages.indices.to_numpy() == number
+        bits[own] = next(surprisals([models[language]], grams[own]))
+    return pa.array(bits)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

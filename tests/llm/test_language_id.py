@@ -61,6 +61,24 @@ def test_predictions_and_rejections(spark, max_grams):
     assert identifier.keep_accepted(docs.union(docs)).collect() == docs.take(len(known)) * 2
 
 
+def test_pruning_starts_at_the_bound_and_keeps_the_estimates_of_all_grams(spark):
+    text = prose("large", 2000)
+    docs = documents(spark, [(1, text, "large"), (2, "ak ol", "small")], "lang")
+    grams, counts = np.unique(character_grams(pa.array([text]))[0], return_counts=True)
+    whole = KneserNey.of(grams, counts)
+    assert len(LanguageIdentifier.fit(docs, max_grams=len(grams) + 6).models[0].shares[-1].hashes) == len(grams)
+
+    identifier = LanguageIdentifier.fit(docs, max_grams=600)
+    pruned, top = identifier.models[0], identifier.models[0].shares[-1]
+    assert 580 < len(top.hashes) <= 594 < len(grams)
+    assert top.values == pytest.approx(whole.shares[-1].get(top.hashes, 0.0))
+    for own, unpruned in zip(pruned.shares[:-1], whole.shares):
+        assert own.values == pytest.approx(unpruned.values)
+    followers = (np.arange(1 << 16, dtype=np.uint64) << 48) | (grams[counts.argmax()] & np.uint64((1 << 48) - 1))
+    assert np.exp2(-next(surprisals([pruned], followers))).sum() == pytest.approx(1)
+    assert identifier.usual_bits[0] == pytest.approx(np.average(next(surprisals([pruned], grams)), weights=counts))
+
+
 def test_ties_and_nothing_to_learn(spark):
     docs = documents(spark, [(1, "same text", "b"), (None, "same text", "a")], "lang")
     assert {row[1:3] for row in LanguageIdentifier.fit(docs).identify(docs).collect()} == {("a", 0.5)}
