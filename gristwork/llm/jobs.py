@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from gristwork.llm.embedding_dedup import link_embeddings
 from gristwork.llm.graph_search import GraphIndex
 from gristwork.llm.identifiers import IDENTIFIERS
+from gristwork.llm.importance import ImportanceResampler
 from gristwork.llm.jaccard_join import JaccardJoin
 from gristwork.llm.language_id import LanguageIdentifier
+from gristwork.llm.lexical_search import LexicalSearch
 from gristwork.llm.main_text import MainTextExtractor
 from gristwork.llm.mixing import Mixture, cycled_weights
 from gristwork.llm.packing import RetrievalPacker
+from gristwork.llm.quality import QualityClassifier, measured
 from gristwork.llm.repeats import RepeatRemover
 from gristwork.llm.sanitising import Sanitiser
+from gristwork.llm.staging import lookup
 from gristwork.llm.url_filter import ALLOW, BLOCK, judge_urls
 from gristwork.runtime import local_table
 from gristwork.sources.tables import read_table
@@ -121,6 +125,27 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents by BM25 for every benchmark item, and give each item's 20 best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return LexicalSearch(hits=20).search(docs, items)
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and rank the tenth that is drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return ImportanceResampler().report(docs, target)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality. Those labelled good are trusted, but for a third that is held out by id."""
+    docs = measured(read_table(spark, data_dir, "documents"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    good = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1)).select("doc_id")
+    scores = QualityClassifier.fit(docs.join(lookup(good), "doc_id", "left_semi"), docs).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -134,5 +159,8 @@ JOBS = {
         packed_documents,
         near_duplicate_embeddings,
         embedding_neighbours,
+        benchmark_matches,
+        importance_sample,
+        document_quality,
     )
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -28,6 +29,10 @@ def prose(seed: object, count: int, syllables: list[str] = SYLLABLES) -> str:
     return " ".join(words(seed, count, syllables))
 
 
+def plain_terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """The rows, with an extra column under every name that could clash with an operator's own."""
     return spark.createDataFrame(list(rows), schema).withColumns({name: F.lit("extra") for name in CLASHING})
