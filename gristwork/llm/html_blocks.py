@@ -17,19 +17,25 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ITEM_TAGS = frozenset("dd dt li td th tr".split())
-# Elements, roles, and words in a class or id, that mark the furniture around an article.
+# Elements and roles that are the furniture around an article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template "
+    "aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar social "
-    "sponsor sponsored subscribe".split()
+# A class or id suggests furniture if the whole name consists of such words, with or without words for layout.
+COMMENT_WORDS = frozenset(["comment", "comments"])
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related share sidebar signup social sponsor "
+    "sponsored subscribe".split()
 )
-# Class names such as has-sidebar or tag-social describe an element without saying what it is.
-DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form inline item left links list main panel posts primary "
+    "reader right section site slot top unit user widget wrap wrapper".split()
+)
+# The shares of a page's text from which an element holds most of it, and nearly all of it.
+MOST, NEARLY_ALL = 0.5, 0.9
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -57,9 +63,11 @@ class _Element:
     parent: int
     holder: int
     is_furniture: bool = False
-    in_article: bool = False
+    is_suspect: bool = False
+    article: int = 0
     in_main: bool = False
     in_link: bool = False
+    chars: int = 0
 
 
 class _Reader(HTMLParser):
@@ -83,17 +91,20 @@ class _Reader(HTMLParser):
         given = {name: (value or "").lower() for name, value in attrs}
         number, parent = len(self.elements), self.elements[self._open[-1]]
         is_main = tag == "main" or given.get("role") == "main"
-        if is_main or tag == "h1" and parent.in_article and not self._has_headline:
+        if is_main or tag == "h1" and parent.article and not self._has_headline:
             self._has_headline = tag == "h1"
             self._spare_wrappers()
+        in_content = bool(parent.article) or parent.in_main
+        words = _furniture_words(tag, given, in_content) if given and not is_main else frozenset()
         self.elements.append(
             _Element(
                 tag,
                 ".".join([tag, *given.get("class", "").split()]),
                 self._open[-1],
                 number if tag in BLOCK_TAGS else parent.holder,
-                not is_main and _is_furniture(tag, given, parent.in_article or parent.in_main),
-                parent.in_article or tag == "article",
+                not is_main and _is_furniture(tag, given, in_content) or not COMMENT_WORDS.isdisjoint(words),
+                tag == "form" or bool(words),
+                parent.article or number * (tag == "article"),
                 parent.in_main or is_main,
                 parent.in_link or tag == "a",
             )
@@ -121,20 +132,19 @@ class _Reader(HTMLParser):
     def _spare_wrappers(self) -> None:
         """Whatever surrounds the main content is no furniture, even if it is a form or has a misleading class."""
         for element in map(self.elements.__getitem__, self._open):
-            element.is_furniture &= element.tag == "aside"
-            if element.in_article or element.in_main:
+            element.is_furniture, element.is_suspect = element.tag == "aside", False
+            if element.article or element.in_main:
                 break
 
 
 def read_page(html: str) -> Page:
-    """Parse a page, however malformed. If it has text in an ``article`` or else in ``main``, only that counts."""
+    """Parse a page, however malformed. Where ``main`` or ``article`` holds the story, only that counts."""
     reader = _Reader()
     # Python refuses to read a number of thousands of digits, and no character has even eight.
     reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")))
     reader.close()
     elements = reader.elements
-    for element in elements:
-        element.is_furniture |= elements[element.parent].is_furniture
+    _settle_furniture(elements, reader.runs)
 
     found = []
     for _, runs in groupby((run for run in reader.runs if not run[1].is_furniture), lambda run: run[0]):
@@ -143,9 +153,41 @@ def read_page(html: str) -> Page:
             linked = sum(len(part.strip()) for element, part in zip(holders, parts) if element.in_link)
             holder = elements[holders[0].holder]
             found.append((holder, Block(text, holder.place, holder.parent, linked / len(text))))
-    article = [block for holder, block in found if holder.in_article]
-    blocks = article or [block for holder, block in found if holder.in_main] or [block for _, block in found]
-    return Page(blocks, [element.parent for element in elements], bool(article))
+    in_main = [(holder, block) for holder, block in found if holder.in_main]
+    story = _story(in_main or found)
+    blocks = story or [block for holder, block in in_main if not holder.article] or [block for _, block in found]
+    return Page(blocks, [element.parent for element in elements], bool(story))
+
+
+def _settle_furniture(elements: list[_Element], runs: list[tuple[int, _Element, str]]) -> None:
+    """A suspect is furniture, unless it holds most of the text and markup names no content elsewhere."""
+    is_doubted = []
+    for element in elements:
+        element.is_furniture |= elements[element.parent].is_furniture
+        is_doubted.append(element.is_suspect or element.parent > 0 and is_doubted[element.parent])
+    if not any(is_doubted):
+        return
+    for _, element, text in runs:
+        element.chars += 0 if element.is_furniture or element.in_link else len(text.strip())
+    is_named = any(one.chars and (one.article or one.in_main) for one, doubt in zip(elements, is_doubted) if not doubt)
+    for element in elements[:0:-1]:
+        elements[element.parent].chars += element.chars
+    for element in elements:
+        is_spared = not is_named and element.chars > MOST * elements[0].chars
+        element.is_furniture |= elements[element.parent].is_furniture or element.is_suspect and not is_spared
+
+
+def _story(found: list[tuple[_Element, Block]]) -> list[Block]:
+    """The blocks of the articles, if they have the headline or half of the text. Teasers beside a long one are left out."""
+    sizes = Counter()
+    for holder, block in found:
+        sizes[holder.article] += len(block.text) * (1 - block.link_share)
+    headline = next((holder.article for holder, _ in found if holder.tag == "h1"), 0)
+    if sizes.pop(0, 0) > sizes.total() and not headline:
+        return []
+    longest = [article for article, size in sizes.items() if size > NEARLY_ALL * sizes.total()]
+    chosen = {headline, *longest} if longest or sizes[headline] > MOST * sizes.total() else sizes
+    return [block for holder, block in found if holder.article and holder.article in chosen]
 
 
 def _is_furniture(tag: str, given: dict[str, str], in_content: bool) -> bool:
@@ -153,9 +195,15 @@ def _is_furniture(tag: str, given: dict[str, str], in_content: bool) -> bool:
         return True
     if not given or tag in ("html", "body"):
         return False
-    if "hidden" in given or given.get("role") in FURNITURE_ROLES or HIDDEN_STYLE.search(given.get("style", "")):
-        return True
+    return "hidden" in given or given.get("role") in FURNITURE_ROLES or bool(HIDDEN_STYLE.search(given.get("style", "")))
+
+
+def _furniture_words(tag: str, given: dict[str, str], in_content: bool) -> set[str]:
+    """The words of those of the element's names that say nothing but furniture."""
+    if tag in ("html", "body"):
+        return set()
     # The id of a heading is made of its own words.
-    names = [given.get("class", ""), "" if re.fullmatch("h[1-6]", tag) else given.get("id", "")]
-    words = re.findall("[a-z]+", DESCRIPTIVE_NAME.sub("", " ".join(names)))
-    return not FURNITURE_WORDS.isdisjoint(words) or "header" in words and not in_content
+    names = [*given.get("class", "").split(), "" if re.fullmatch("h[1-6]", tag) else given.get("id", "")]
+    telling = FURNITURE_WORDS if in_content else FURNITURE_WORDS | {"header"}
+    meanings = (set(re.findall("[a-z]+", name)) - LAYOUT_WORDS for name in names)
+    return {word for words in meanings if words <= telling for word in words}
