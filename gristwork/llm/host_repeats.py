@@ -1,15 +1,16 @@
-"""On how many pages each word lies in a repeated run of tokens, read off a suffix array of all the pages."""
+"""The runs of tokens that distinct pages share, found by a suffix array of all the pages."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from gristwork.llm.batches import bounds_of, owners, ranges, run_bounds, scramble, word_hashes
+from gristwork.llm.batches import GOLDEN, bounds_of, owners, ranges, run_bounds, word_hashes
 from gristwork.llm.html_blocks import Page
-from gristwork.llm.tallies import with_totals
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -26,11 +27,18 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         keys, sorted_to = ranks[:-step] * len(intervals) + ranks[step:], sorted_to + step
 
 
-class Runs:
-    """The ascending ``hashes`` of the runs of ``run_tokens`` in some pages, and how many of the ``pages`` have each.
+class Repeats(NamedTuple):
+    """The hashes of some ``runs``, and on how many ``pages`` each stands."""
 
-    A page's stream has a token for each block's place before the block's words, so that a menu of one-word items is a
-    long run. Padding separates the pages, and lets a short first or last block be a run too.
+    runs: np.ndarray
+    pages: np.ndarray
+
+
+class TokenStream:
+    """The tokens of some pages end to end.
+
+    Each block's place is a token before the block's words, so that a menu of one-word items is a long run. Padding
+    separates the pages, and lets a short first or last block be a run too.
     """
 
     def __init__(self, pages: Sequence[Page], run_tokens: int):
@@ -38,40 +46,40 @@ class Runs:
         tokens, self._block_bounds = word_hashes(pa.array(blocks, pa.large_string()))
         lengths = np.diff(self._block_bounds[bounds_of([len(page.blocks) for page in pages])])
         # Every run covers tokens of just the page that it starts in, so a page has the same runs wherever it stands.
-        self._padding = run_tokens - 1
+        self._padding, self._pages = run_tokens - 1, len(pages)
         page_bounds = bounds_of(lengths + self._padding)
-        self._positions = ranges(page_bounds[:-1] + self._padding, lengths)
-        stream = np.zeros(page_bounds[-1] + self._padding, np.uint64)
-        stream[self._positions] = tokens
-
-        self._order, intervals = suffix_array(stream, run_tokens)
-        self._interval = owners(intervals)
-        sightings = np.sort(self._interval * len(pages) + owners(page_bounds)[self._order])
-        hashes = np.zeros(len(self._order), np.uint64)
+        self._page, self._positions = owners(page_bounds), ranges(page_bounds[:-1] + self._padding, lengths)
+        self._tokens = np.zeros(page_bounds[-1] + self._padding, np.uint64)
+        self._tokens[self._positions] = tokens
+        hashes = np.zeros(page_bounds[-1], np.uint64)
         for shift in range(run_tokens):
-            hashes = scramble(hashes + stream[shift : shift + len(hashes)])
-        hashes = hashes[self._order[intervals[:-1]]]
-        self._by_hash = np.argsort(hashes)
-        self.hashes = hashes[self._by_hash]
-        self.pages = np.bincount(self._interval[run_bounds(sightings)[:-1]])[self._by_hash]
-
-    def support(self, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the most ``pages`` of any run around it; and the bounds between blocks."""
-        of_interval, size = np.empty_like(pages), len(self._order)
-        of_interval[self._by_hash] = pages
-        pages_with_run = np.zeros(size + self._padding, np.int32)
-        pages_with_run[self._order + self._padding] = of_interval[self._interval]
+            hashes = hashes * np.uint64(GOLDEN) + self._tokens[shift : shift + len(hashes)]
+        self._runs = hashes.view(np.int64)
+
+    def repeats(self, min_pages: float) -> Repeats:
+        """The runs on ``min_pages`` or more. Each is an interval of the suffix array."""
+        order, intervals = suffix_array(self._tokens, self._padding + 1)
+        pages = self._pages_of(owners(intervals), order, len(intervals) - 1)
+        return Repeats(self._runs[order[intervals[:-1][pages >= min_pages]]], pages[pages >= min_pages])
+
+    def count(self, runs: np.ndarray) -> Repeats:
+        """Those of the given runs that are on any of the pages."""
+        pages = self._pages_of(*self._sightings(runs), len(runs))
+        return Repeats(runs[pages > 0], pages[pages > 0])
+
+    def support(self, repeats: Repeats) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the most pages of any of the runs that cover it, or else 1; and the bounds between blocks."""
+        (run, at), size = self._sightings(repeats.runs), len(self._runs)
+        pages_with_run = np.ones(size + self._padding, np.int64)
+        pages_with_run[at + self._padding] = repeats.pages[run]
         support = np.maximum.reduce([pages_with_run[shift : shift + size] for shift in range(self._padding + 1)])
         bounds = self._block_bounds
         return np.delete(support[self._positions], bounds[:-1]), bounds - np.arange(len(bounds))
 
+    def _sightings(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        run = pc.index_in(self._runs, pa.array(runs, pa.int64())).fill_null(-1).to_numpy().astype(np.int64)
+        return run[run >= 0], np.flatnonzero(run >= 0)
 
-def page_support(
-    pages: Sequence[Page], run_tokens: int, totals: pa.RecordBatch | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the most pages that share a run of ``run_tokens`` around it; and the bounds between blocks.
-
-    Where the pages are one shard of a host, ``totals`` has the host's counts of the runs that other shards have too.
-    """
-    runs = Runs(pages, run_tokens)
-    return runs.support(runs.pages if totals is None else with_totals(runs.hashes, runs.pages, totals))
+    def _pages_of(self, run: np.ndarray, at: np.ndarray, count: int) -> np.ndarray:
+        pairs = np.sort(run * self._pages + self._page[at])
+        return np.bincount(pairs[run_bounds(pairs)[:-1]] // self._pages, minlength=count)

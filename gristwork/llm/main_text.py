@@ -1,31 +1,33 @@
 """The main text of web pages: what is left once the text that their host repeats from page to page is removed.
 
-Pages are parsed where they are read, and their blocks meet by host. A suffix array over a host's pages finds the runs
-that distinct pages share, and blocks that such runs cover go. Inside a page's main content that takes most of the
-host's pages, since articles also quote and copy each other; around it a few suffice. A large host is dealt into
-shards of bounded size. Spark adds up their counts, so every threshold applies to the whole host.
+Pages are parsed where they are read, and are shuffled once, into stored shards of one host and of bounded size. A
+suffix array over a shard finds the runs that distinct pages share, and blocks that such runs cover go. Inside a page's
+main content that takes most of the host's pages, since articles also quote and copy each other; around it a few suffice.
+
+Every threshold applies to the whole host. A shard of a large host reports only the runs that reach half of the lowest
+threshold's share there. What it keeps back adds up to less than half of that threshold, so the reports tell which few
+runs can reach it, and those are then counted exactly (Cao and Wang 2004).
 """
 
 from __future__ import annotations
 
 import hashlib
-import pickle
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.llm.batches import bounded_cuts, bounded_slices, bounds_of, byte_lengths, each_group, owners, to_strings
-from gristwork.llm.host_repeats import Runs, page_support
+from gristwork.llm.batches import bounded_slices, bounds_of, owners, to_strings
+from gristwork.llm.host_repeats import Repeats, TokenStream
 from gristwork.llm.html_blocks import Block, Page, read_page
+from gristwork.llm.records import map_records, packed, records_of, unpacked
 from gristwork.llm.staging import lookup, stored, use_small_batches
-from gristwork.llm.tallies import TALLIES, added_up, tally
 from gristwork.llm.url_filter import host_of
 
 # Every page weighs this much beyond its bytes, which bounds the pages in a shard.
@@ -36,10 +38,17 @@ MOSTLY, WHOLLY = 0.5, 0.9
 MAIN_SHARE = 0.7
 # A block inside an ``article`` element is template only if so many pages have it.
 MIN_PAGES_AGAINST_MARKUP = 5
-PARSED = "host long, page_id long, url string, copies long, bytes long, stream binary, page binary, is_first boolean"
+# Roughly what is no text. It only serves to size the shards.
+MARKUP = "(?i)<(?:script|style)[^<]*+|<[^<>]*+>"
+PARSED = "host long, page_id long, url string, stream binary, page binary, has_copies boolean"
+# A row is either a shard, whose data has its distinct pages, or else stands for a copy of a page or for an empty one.
+GATHERED = (
+    "shard long, host long, is_part boolean, pages long, data binary, runs array<long>, counts array<long>, "
+    "page_id long, url string, stream binary"
+)
 VERDICT = "struct<is_template boolean, is_around boolean, recurs boolean>"
 BLOCKS = (
-    "host long, stream binary, block long, place string, words long, template long, "
+    "host long, shard long, block long, place string, words long, template long, "
     f"if_alike {VERDICT}, unless_alike {VERDICT}"
 )
 
@@ -51,8 +60,8 @@ class MainTextExtractor:
     A run of ``run_tokens`` is template on ``template_share`` of a host's distinct pages, and recurring on
     ``recurring_share``; either takes two pages. Copies of a page count once, and a page that merely varies the others
     keeps its content. A host's only page is judged by its markup. Null html gives an empty text, pages without a host
-    form one host, and every row gets a result, however long or often repeated. No pages give no rows. The result does
-    not depend on ``shard_bytes``.
+    form one host, and every row gets a result, however long or often repeated. No pages give no rows, and other
+    columns are ignored. A run exactly on a threshold reaches it. The result does not depend on ``shard_bytes``.
     """
 
     run_tokens: int = 6
@@ -63,67 +72,94 @@ class MainTextExtractor:
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per row: ``page_id``, ``url`` and ``text``."""
         use_small_batches(pages.sparkSession)
-        hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("binary"))
-        parsed = stored(hosted.withColumn("host", F.xxhash64(host_of("url"))).mapInArrow(self._parse, PARSED))
-        firsts = parsed.where("is_first")
-        shards = F.ceil(F.sum(F.col("bytes") + PAGE_OVERHEAD_BYTES) / self.shard_bytes).alias("shards")
-        large = firsts.groupBy("host").agg(shards, F.count_distinct("stream").alias("pages")).where("shards > 1")
-        shard = F.xxhash64("host", F.pmod(F.xxhash64("stream"), "shards")).alias("shard")
-        dealt = firsts.join(lookup(large), "host", "left").select(shard, "host", "shards", "pages", "stream", "page")
-
-        totals = stored(added_up(_by_shard(dealt.where("shards > 1")).mapInArrow(self._count, TALLIES)))
-        informed = _by_shard(dealt.unionByName(totals.drop("bucket"), allowMissingColumns=True))
+        gathered = stored(map_records(self._dealt(pages), self._gather, GATHERED))
+        shards = gathered.where("shard IS NOT NULL").drop("page_id", "url", "stream")
+        whole, parts = shards.where("NOT is_part"), shards.where("is_part")
+        informed = whole.unionByName(parts.drop("pages", "runs", "counts").join(self._host_repeats(parts), "host"))
         dropped = _boilerplate(stored(informed.mapInArrow(self._judge, BLOCKS)))
-        return (
-            parsed.join(lookup(dropped), "stream", "left")
-            .mapInArrow(self._strip, "page_id long, url string, text string, copies long")
-            .select("page_id", "url", F.explode(F.array_repeat("text", F.col("copies").cast("int"))).alias("text"))
-        )
+
+        judged = shards.select("shard", "data").join(lookup(dropped), "shard", "left")
+        copied = map_records(judged, lambda rows: _texts(rows, only_copied=True), "stream binary, text string")
+        copies = gathered.where("shard IS NULL").join(lookup(copied), "stream", "left")
+        originals = map_records(judged, _texts, "page_id long, url string, text string")
+        return originals.unionByName(copies.select("page_id", "url", F.nvl("text", F.lit("")).alias("text")))
+
+    def _dealt(self, pages: DataFrame) -> DataFrame:
+        """The parsed pages by ``shard``, with copies side by side. Rows without a ``page`` may go anywhere."""
+        hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+        hosted = hosted.withColumn("host", F.xxhash64(host_of("url")))
+        weight = F.zeroifnull(F.octet_length(F.regexp_replace("html", MARKUP, ""))) + PAGE_OVERHEAD_BYTES
+        large = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / self.shard_bytes).alias("shards")).where("shards > 1")
+        parsed = hosted.mapInArrow(self._parse, PARSED).join(lookup(large), "host", "left")
+        shard = F.nvl2("page", F.xxhash64("host", F.pmod(F.xxhash64("stream"), "shards")), F.spark_partition_id())
+        return parsed.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "stream", "page")
 
     def _parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Copies of a page share their ``stream``. Of those in a batch only one ``is_first``, and no empty page."""
+        """Copies of a page share their ``stream``. Only the first in a batch keeps its ``page``, and no empty one."""
         for batch in bounded_slices(batches, "html", self.shard_bytes):
-            html, hosts, first_rows, seen = to_strings(batch["html"]), batch["host"].to_pylist(), {}, {}
-            rows = zip(hosts, batch["page_id"].to_pylist(), batch["url"], html)
-            copies = Counter(first_rows.setdefault(row, number) for number, row in enumerate(rows))
-            columns = {"stream": [], "page": [], "is_first": []}
-            for row in copies:
-                page = read_page(html[row])
-                stream, packed = _stream(hosts[row], page), _packed(page)
-                columns["stream"].append(stream)
-                columns["page"].append(packed)
-                columns["is_first"].append(bool(page.blocks) and seen.setdefault((stream, packed), row) == row)
-            distinct = batch.take(list(copies))
-            kept = {name: distinct[name] for name in ("host", "page_id", "url")}
-            sizes = {"copies": list(copies.values()), "bytes": byte_lengths(distinct["html"])}
-            yield pa.record_batch(kept | sizes | columns)
-
-    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in each_group(_without_copies(batches), ["shard"]):
-            runs = Runs([_unpacked(page) for page in shard["page"].to_pylist()], self.run_tokens)
-            number, shards, host = (shard[name][0].as_py() for name in ("shard", "shards", "host"))
-            yield tally(number, runs.hashes, runs.pages, shards, host)
+            streams, contents, seen = [], [], Counter()
+            for host, page in zip(batch["host"].to_pylist(), map(read_page, to_strings(batch["html"]))):
+                streams.append(_stream(host, page))
+                seen[streams[-1]] += 1
+                is_first = page.blocks and seen[streams[-1]] == 1
+                contents.append(packed((list(map(tuple, page.blocks)), *page[1:])) if is_first else None)
+            found = {"stream": streams, "page": pa.array(contents, pa.binary())}
+            kept = {name: batch[name] for name in ("host", "page_id", "url")}
+            yield pa.record_batch(kept | found | {"has_copies": [seen[stream] > 1 for stream in streams]})
+
+    def _gather(self, rows: Iterator[dict]) -> Iterator[dict]:
+        """The shards, each with the repeats that its suffix array finds, and the rows that they leave out."""
+        for shard, own in groupby(rows, itemgetter("shard")):
+            distinct = {}
+            for row in own:
+                if row["page"] and distinct.setdefault(row["stream"], row) is row:
+                    row["page"] = unpacked(row["page"])
+                else:
+                    distinct.get(row["stream"], row)["has_copies"] = True
+                    yield {name: row[name] for name in ("page_id", "url", "stream")}
+            if members := list(distinct.values()):
+                is_part, needed = members[0]["shards"] is not None, self._lowest_share * len(members)
+                stream = TokenStream(_pages(members), self.run_tokens)
+                runs, counts = stream.repeats(needed / 2 if is_part else max(needed, 2))
+                about = {"shard": shard, "host": members[0]["host"], "is_part": is_part, "pages": len(members)}
+                yield about | {"data": packed(members, level=6), "runs": runs, "counts": counts}
+
+    @property
+    def _lowest_share(self) -> float:
+        return min(self.template_share, self.recurring_share)
+
+    def _host_repeats(self, parts: DataFrame) -> DataFrame:
+        """Per host of several shards: its distinct ``pages``, and the ``runs`` that reach a threshold, with ``counts``."""
+        sizes = parts.groupBy("host").agg(F.sum("pages").alias("pages"))
+        hosts = lookup(sizes)
+
+        def reaching(counted: DataFrame, share: float, floor: int) -> DataFrame:
+            each = counted.selectExpr("host", "inline(arrays_zip(runs, counts)) AS (run, count)")
+            totals = each.groupBy("host", "run").agg(F.sum("count").alias("count")).join(hosts, "host")
+            kept = totals.where(F.col("count") >= F.greatest(F.col("pages") * share, F.lit(floor)))
+            listed = kept.groupBy("host").agg(F.collect_list(F.struct("run", "count")).alias("kept"))
+            return listed.selectExpr("host", "kept.run AS runs", "kept.count AS counts")
+
+        def count(shards: Iterator[dict]) -> Iterator[dict]:
+            for shard in shards:
+                runs, counts = TokenStream(_pages(unpacked(shard["data"])), self.run_tokens).count(shard["runs"])
+                yield {"host": shard["host"], "runs": runs, "counts": counts}
+
+        candidates = lookup(reaching(parts, self._lowest_share / 2, 1).drop("counts"))
+        asked = parts.select("host", "data").join(candidates, "host")
+        exact = map_records(asked, count, "host long, runs array<long>, counts array<long>")
+        return lookup(sizes.join(reaching(exact, self._lowest_share, 2), "host", "left"))
 
     def _judge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in each_group(_without_copies(batches), ["shard"]):
-            rows = shard.filter(shard["page"].is_valid())
-            pages = [_unpacked(page) for page in rows["page"].to_pylist()]
-            page = owners(bounds_of([len(one.blocks) for one in pages]))
-            verdicts = self._verdicts(pages, rows["pages"][0].as_py() or len(pages), shard)
-            yield pa.record_batch({name: rows[name].take(page) for name in ("host", "stream")} | verdicts)
-
-    def _strip(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in bounded_cuts(batch["bytes"].to_numpy(), self.shard_bytes):
-                rows, texts = batch[start:stop], []
-                for page, numbers in zip(rows["page"].to_pylist(), rows["dropped"].to_pylist()):
-                    blocks, dropped = _unpacked(page).blocks, set(numbers or ())
-                    texts.append("\n".join(block.text for at, block in enumerate(blocks) if at not in dropped))
-                yield rows.select(["page_id", "url", "copies"]).add_column(2, "text", pa.array(texts, pa.string()))
-
-    def _verdicts(self, pages: Sequence[Page], host_pages: int, totals: pa.RecordBatch) -> dict:
+        for shard in records_of(batches):
+            repeats = Repeats(shard["runs"], shard["counts"])
+            verdicts = self._verdicts(_pages(unpacked(shard["data"])), shard["pages"], repeats)
+            owner = {name: np.full(len(verdicts["block"]), shard[name]) for name in ("host", "shard")}
+            yield pa.record_batch(owner | verdicts)
+
+    def _verdicts(self, pages: Sequence[Page], host_pages: int, repeats: Repeats) -> dict:
         """The columns about each block. No shard can tell if all its host's pages are alike, so it judges both ways."""
-        support, bounds = page_support(pages, self.run_tokens, totals)
+        support, bounds = TokenStream(pages, self.run_tokens).support(repeats)
         blocks = [block for page in pages for block in page.blocks]
         page_bounds = bounds_of([len(page.blocks) for page in pages])
         words, page = np.diff(bounds), owners(page_bounds)
@@ -147,7 +183,7 @@ class MainTextExtractor:
 
         unless_alike = verdict(is_like_others & is_marked)
         return {
-            "block": np.arange(len(blocks)) - page_bounds[page],
+            "block": np.arange(len(blocks)),
             "place": [block.place for block in blocks],
             "words": words,
             "template": repeated,
@@ -156,32 +192,35 @@ class MainTextExtractor:
         }
 
 
-def _by_shard(rows: DataFrame) -> DataFrame:
-    return rows.repartition("shard").sortWithinPartitions("shard", "stream", "page")
+def _pages(members: Sequence[dict]) -> list[Page]:
+    return [Page(list(map(Block._make, blocks)), *rest) for blocks, *rest in map(itemgetter("page"), members)]
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first of the adjacent pages of each stream, and all rows that are no pages."""
-    streams = [None]
-    for batch in batches:
-        streams = streams[-1:] + batch["stream"].to_pylist()
-        yield batch.filter(pa.array([this is None or this != last for last, this in pairwise(streams)], pa.bool_()))
+def _texts(shards: Iterator[dict], only_copied: bool = False) -> Iterator[dict]:
+    """The pages of the shards, each with the ``text`` of the blocks that are not ``dropped``."""
+    for shard in shards:
+        dropped, first = set(shard["dropped"].tolist()), 0
+        for member in unpacked(shard["data"]):
+            blocks = member["page"][0]
+            if member["has_copies"] or not only_copied:
+                yield member | {"text": "\n".join(block[0] for at, block in enumerate(blocks, first) if at not in dropped)}
+            first += len(blocks)
 
 
 def _boilerplate(blocks: DataFrame) -> DataFrame:
-    """The numbers of the blocks that are ``dropped`` from each ``stream`` that loses any."""
+    """The numbers of the blocks that are ``dropped`` from each ``shard`` that loses any."""
     alike = blocks.groupBy("host").agg((F.sum("template") >= WHOLLY * F.sum("words")).alias("alike")).where("alike")
     judged = (
         blocks.join(lookup(alike), "host", "left")
         .withColumn("verdict", F.expr("IF(alike, if_alike, unless_alike)"))
-        .select("host", "stream", "block", "place", "verdict.*")
+        .select("host", "shard", "block", "place", "verdict.*")
         .where("is_template OR is_around")
     )
     # An advert seen only once still stands where the host puts recurring text.
     is_slot = F.count_if("recurs") > MOSTLY * F.count_if("is_around")
     slots = lookup(judged.groupBy("host", "place").agg(is_slot.alias("is_slot")).where("is_slot"))
     going = judged.join(slots, ["host", "place"], "left").where("is_template OR recurs OR is_slot")
-    return going.groupBy("stream").agg(F.collect_list("block").alias("dropped"))
+    return going.groupBy("shard").agg(F.collect_list("block").alias("dropped"))
 
 
 def _in_main_content(page: Page, own_words: np.ndarray) -> np.ndarray:
@@ -200,13 +239,3 @@ def _stream(host: int, page: Page) -> bytes:
     """A digest of the host and of the texts and places of the page's blocks."""
     parts = [str(host), *(part for block in page.blocks for part in block[:2])]
     return hashlib.blake2b(b"\xff".join(part.encode() for part in parts), digest_size=16).digest()
-
-
-def _packed(page: Page) -> bytes:
-    """The page as plain values, compressed, since the shuffle's own codec barely shrinks prose."""
-    return zlib.compress(pickle.dumps((list(map(tuple, page.blocks)), *page[1:])), 3)
-
-
-def _unpacked(packed: bytes) -> Page:
-    blocks, *rest = pickle.loads(zlib.decompress(packed))
-    return Page(list(map(Block._make, blocks)), *rest)

@@ -1,14 +1,16 @@
 """Main text extraction from pages whose articles are known."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gristwork.llm.host_repeats import page_support, suffix_array
+from gristwork.llm.host_repeats import TokenStream, suffix_array
 from gristwork.llm.html_blocks import read_page
 from gristwork.llm.jobs import page_main_text
 from gristwork.llm.main_text import MainTextExtractor
@@ -63,6 +65,44 @@ def test_repeats_are_counted_over_the_whole_host(spark, shard_bytes):
     assert found == in_any_order((1, url, text) for url, (_, text) in cases.items())
 
 
+@pytest.mark.parametrize("shard_bytes", [150_000, 2 << 20])
+def test_template_blocks_equal_a_brute_force_count_of_runs(either, shard_bytes):
+    """Notices stand on shares of the pages on both sides of the threshold, in any order, and markup tells nothing."""
+    draws, pages = random.Random(1), []
+    holders = {size: set(draws.sample(range(200), size)) for size in (5, 60, 119, 120, 121, 200)}
+    for number in range(200):
+        blocks = [prose(number, 60), *(prose(("notice", size), 10) for size in holders if number in holders[size])]
+        pages.append(draws.sample(blocks, len(blocks)))
+
+    def runs(block):
+        tokens = ["<p>", *block.split()]
+        return {tuple(tokens[at : at + 6]) for at in range(len(tokens) - 5)}
+
+    counts = Counter(run for blocks in pages for run in set().union(*map(runs, blocks)))
+    kept = [[block for block in blocks if min(counts[run] for run in runs(block)) < 120] for blocks in pages]
+    rows = [(number, "http://a/", f"<article><p>{'<p>'.join(blocks)}") for number, blocks in enumerate(pages)]
+    found = extracted(either, rows + rows[:50], recurring_share=0.6, shard_bytes=shard_bytes)
+    assert found == in_any_order((*row[:2], "\n".join(kept[row[0]])) for row in rows + rows[:50])
+    assert sum(map(len, kept)) == 200 + 5 + 60 + 119
+
+
+def test_misleading_markup_does_not_cost_the_article(spark):
+    story, teaser = prose("story", 80), "<article><h3>More</h3><p>a teaser</article>"
+    cases = [
+        (f"<div class='content-sidebar-wrap'><p>{story}<div class=sidebar>about us</div></div>", story),
+        (f"<form><p>{story}<div class=cookie-banner>we use cookies</div><label>name</label></form>", story),
+        (f"<div class='page sidebar-left'><p>{story}</div><div id=comments><p>{story} {story}</div>", story),
+        (f"<article class='post comments-open'><h2>Title</h2><p>{story}</article>", f"Title\n{story}"),
+        (f"<main><p>{story}</main>{teaser}", story),
+        (f"<main><p>{story}</p>{teaser}</main>", story),
+        (f"<article><p>{story}</article>{teaser}", story),
+        ("The <span class='share-price'>42 dollars</span> quote", "The 42 dollars quote"),
+        (f"<div class=ad>{story}</div><article><p>brief</article>", "brief"),
+    ]
+    rows = [(number, f"http://{number}.example/", page) for number, (page, _) in enumerate(cases)]
+    assert [text for _, _, text in extracted(spark, rows)] == [text for _, text in cases]
+
+
 def test_odd_rows(spark):
     long = prose("long", 200_000)
     cases = [
@@ -109,7 +149,8 @@ def test_the_suffix_array_is_sorted_to_its_depth(tokens):
 
 def test_support_counts_distinct_pages():
     pages = [read_page(text) for text in ("x a b c d y q r s t q r s t u", "z a b c d w", "v b c d k")]
-    assert page_support(pages, 4)[0].tolist() == [1, 2, 2, 2, 2, *[1] * 11, 2, 2, 2, 2, *[1] * 6]
+    stream = TokenStream(pages, 4)
+    assert stream.support(stream.repeats(2))[0].tolist() == [1, 2, 2, 2, 2, *[1] * 11, 2, 2, 2, 2, *[1] * 6]
 
 
 def test_the_given_pages_yield_their_articles(spark):
