@@ -8,6 +8,8 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
+from gristwork.plans.classification.cross_validation import accident_cross_validated_leaderboard
+from gristwork.plans.classification.deployment import flight_saved_winners, flight_train_deploy, score_table
 from gristwork.plans.classification.explanations import (
     logistic_coefficients,
     tree_feature_importances,
@@ -21,6 +23,7 @@ from gristwork.plans.classification.leaderboard import (
     flight_baseline_leaderboard,
 )
 from gristwork.plans.classification.neighbours import approx_nearest_neighbours, knn_predict
+from gristwork.plans.classification.one_hot import flight_one_hot_bayes_study, flight_one_hot_classifier
 from gristwork.plans.classification.studies import (
     accident_mlp_study,
     accident_naive_bayes_study,
@@ -38,6 +41,7 @@ from gristwork.plans.comparison.chains import (
     accident_staged_preparation,
     accident_staged_preparation_f1,
     flight_prepare_evaluate,
+    flight_staged_preparation,
 )
 from gristwork.plans.comparison.choices import (
     choose_balancing,
@@ -64,6 +68,7 @@ from gristwork.plans.forecasting.statistical import (
     var_lag_study,
 )
 from gristwork.plans.ingest.accidents import accident_csv_ingest
+from gristwork.plans.ingest.files import csv_file_export, csv_file_ingest
 from gristwork.plans.preparation.balancing import balance_oversample, balance_smote, balance_undersample
 from gristwork.plans.preparation.features import (
     anova_top_features,
@@ -127,6 +132,7 @@ from gristwork.plans.traffic.transforms import (
     series_calendar_resample,
     series_lag_smooth_difference,
     series_training_windows,
+    traffic_gap_fill,
     traffic_series_prepare,
     traffic_transformation_study,
 )
@@ -139,6 +145,8 @@ JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
         accident_csv_ingest,
+        csv_file_export,
+        csv_file_ingest,
         flight_distribution_report,
         numeric_histograms,
         distribution_fits,
@@ -189,6 +197,7 @@ JOBS: dict[str, Job] = {
         flight_scaling_boxplots,
         scaling_box_plots,
         flight_prepare_evaluate,
+        flight_staged_preparation,
         accident_staged_preparation,
         accident_staged_preparation_f1,
         choose_missing_treatment,
@@ -220,6 +229,12 @@ JOBS: dict[str, Job] = {
         cross_validated_tree_search,
         accident_csv_to_model,
         accident_model_comparison,
+        accident_cross_validated_leaderboard,
+        flight_train_deploy,
+        flight_saved_winners,
+        score_table,
+        flight_one_hot_classifier,
+        flight_one_hot_bayes_study,
         model_comparison,
         binary_metrics,
         class_report,
@@ -234,6 +249,7 @@ JOBS: dict[str, Job] = {
         traffic_transformation_study,
         traffic_series_prepare,
         series_calendar_resample,
+        traffic_gap_fill,
         series_lag_smooth_difference,
         series_training_windows,
         mlp_forecast_study,

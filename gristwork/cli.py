@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS)
     options |= {option: common[option] for option in inspect.signature(jobs[name]).parameters if option in common}
     try:
         result = outputs.write("result", jobs[name](spark, **options))
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileExistsError, FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"{name}: {problem}\n")
     result.show(PREVIEW_ROWS)
     print(f"Outputs are in {outputs.folder}")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gristwork.functions.text import stripped
 
 MINUTES_PER_DAY = 1440
+GRAIN_MINUTES = {"hour": 60, "day": MINUTES_PER_DAY, "week": 7 * MINUTES_PER_DAY}
+GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 DATE_PARTS = {"year": F.year, "quarter": F.quarter, "month": F.month, "day": F.dayofmonth}
 # The start given to a time block that cannot be read, so that it sorts after the real ones.
 MALFORMED_BLOCK_START = 9999
@@ -53,11 +55,32 @@ def period_start(moment: Column, grain: str) -> Column:
         return F.trunc(day, grain).cast("timestamp_ntz")
     if grain == "day":
         return day.cast("timestamp_ntz")
-    match = re.fullmatch(r"([1-9]\d?)min", "60min" if grain == "hour" else grain)
+    minute = F.minute(moment)
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(moment), minute - minute % _minutes(grain))
+
+
+def periods_between(earlier: Column, later: Column, grain: str) -> Column:
+    """By how many periods the start of one follows the start of another."""
+    if grain in GRAIN_MONTHS:
+        months = 12 * (F.year(later) - F.year(earlier)) + F.month(later) - F.month(earlier)
+        return (months / GRAIN_MONTHS[grain]).cast("long")
+    return ((epoch_seconds(later) - epoch_seconds(earlier)) / (60 * _minutes(grain))).cast("long")
+
+
+def periods_later(start: Column, count: Column, grain: str) -> Column:
+    """The start of the period that lies ``count`` periods after a zone-less ``start``."""
+    if grain in GRAIN_MONTHS:
+        return start + F.make_ym_interval(F.lit(0), F.lit(GRAIN_MONTHS[grain])) * count
+    return start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(_minutes(grain))) * count
+
+
+def _minutes(grain: str) -> int:
+    if grain in GRAIN_MINUTES:
+        return GRAIN_MINUTES[grain]
+    match = re.fullmatch(r"([1-9]\d?)min", grain)
     if match is None or 60 % int(match[1]):
         raise ValueError(f"Unknown grain: {grain}")
-    minute = F.minute(moment)
-    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(moment), minute - minute % int(match[1]))
+    return int(match[1])
 
 
 def clock_minutes(hhmm: Column) -> Column:

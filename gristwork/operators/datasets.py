@@ -17,10 +17,10 @@ TRAIN, TEST = "train", "test"
 SPLIT = "split_name"
 
 
-def as_points(frame: DataFrame, key: str, features: Sequence[str], target: str) -> DataFrame:
-    """The ``id``, whole-number ``label`` and feature ``vector`` of each row."""
-    label = F.col(quoted(target)).cast("long")
-    return frame.select(F.col(quoted(key)).alias("id"), label.alias("label"), vector_of(features).alias("vector"))
+def as_points(frame: DataFrame, key: str, features: Sequence[str], target: str, *more: str) -> DataFrame:
+    """The ``id``, whole-number ``label`` and feature ``vector`` of each row, and any ``more`` columns."""
+    label = F.col(quoted(target)).cast("long").alias("label")
+    return frame.select(F.col(quoted(key)).alias("id"), label, vector_of(features).alias("vector"), *more)
 
 
 @dataclass(frozen=True)

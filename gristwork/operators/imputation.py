@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from gristwork.functions.sql import literal, quoted
 from gristwork.operators.arrays import vector_of
-from gristwork.operators.columns import columns_of, count_values, name_positions, rewrite, stack
+from gristwork.operators.columns import columns_of, count_values, name_positions, rewrite
 from gristwork.operators.joins import Lookup
 from gristwork.operators.neighbours import PARTIAL_EUCLIDEAN, nearest_neighbours
 from gristwork.operators.statistics import column_modes, column_moments, two_valued
@@ -80,24 +80,17 @@ def neighbour_fills(
     """For each null cell (``key``, ``feature``), the mean ``filled`` of its ``n_donors`` nearest rows that have it.
 
     Rows are compared on those of ``columns`` that both have. The ``uncompared`` columns are filled as well, but take
-    no part in any distance. Without donors, the column's mean is used.
+    no part in any distance. Without donors, the column's mean is used. A row is searched once, however many gaps it has.
     """
     features = [*columns, *uncompared]
     records = frame.select(F.col(quoted(key)).alias("id"), vector_of(features).alias("cells"))
     points = records.selectExpr("*", "0 AS label", f"slice(cells, 1, {len(columns)}) AS vector")
-    cells = points.selectExpr("id AS gap_id", "vector", "posexplode(cells) AS (position, value)")
-    gaps, position = cells.where("value IS NULL").drop("value"), F.col("position")
-
-    search = partial(nearest_neighbours, k=k, metrics=[PARTIAL_EUCLIDEAN])
-    searches = [partial(search, gaps.where(position < len(columns)), points, needs=position)]
-    searches += [
-        partial(search, gaps.where(position == place), points.where(f"cells[{place}] IS NOT NULL"))
-        for place in range(len(columns), len(features))
-    ]
-    rows, moments, *found = concurrently(
-        frame.sparkSession, frame.count, lambda: column_moments(frame, features), *searches
-    )
-    donors = stack(found).select("gap_id", "position", F.explode_outer("neighbours.id").alias("id"))
+    missing = "array_compact(transform(cells, (cell, place) -> IF(cell IS NULL, place, NULL))) AS missing"
+    gaps = points.selectExpr("id AS gap_id", "vector", missing).where("size(missing) > 0")
+    has_value = F.transform("cells", lambda cell: cell.isNotNull())
+    search = partial(nearest_neighbours, gaps, points, k, [PARTIAL_EUCLIDEAN], needs=F.col("missing"), offers=has_value)
+    rows, moments, found = concurrently(frame.sparkSession, frame.count, lambda: column_moments(frame, features), search)
+    donors = found.selectExpr("gap_id", "need AS position", "explode_outer(neighbours.id) AS id")
     donors = Lookup(records, rows, rows * len(features) * 8).join(donors, "id")
     means = literal([stats.mean for stats in moments.values()])
     fills = donors.groupBy(F.col("gap_id").alias(key), "position").agg(

@@ -53,13 +53,14 @@ class Lookup:
         """Whether the table may be broadcast."""
         return self.value_bytes + self.rows * ROW_OVERHEAD_BYTES <= broadcast_bytes(self.table.sparkSession)
 
-    def join(self, frame: DataFrame, key: str) -> DataFrame:
+    def join(self, frame: DataFrame, key: str, key_rows: int | None = None) -> DataFrame:
         """Left-join the table to ``frame``: by broadcast if it is small enough, else by a salted shuffle.
 
         Salting first counts the keys of ``frame``, so a frame that is costly to compute should be materialized.
-        For the same reason, a stream is joined one micro-batch at a time.
+        For the same reason, a stream is joined one micro-batch at a time. ``key_rows`` is the limit from which a key
+        is salted, for a frame whose rows are too large for the usual one.
         """
         if self.is_small:
             return frame.join(F.broadcast(self.table), key, "left")
-        dealt, repeated = salt_hot_keys(frame, self.table, key)
+        dealt, repeated = salt_hot_keys(frame, self.table, key, key_rows)
         return dealt.join(repeated, [key, SALT], "left").drop(SALT)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristwork.functions.sql import literal
+from gristwork.operators.arrays import from_matrix, with_broadcast
+from gristwork.operators.metrics import POSITIVE
 from gristwork.operators.statistics import MAX_CLASSES
 from gristwork.runtime import collect_bounded, local_table
 
@@ -51,14 +54,34 @@ class AdditiveClassifier:
         if not self.labels:
             return F.lit(None).cast("long")
         ranking = (f"struct(-{self._score(label)} AS cost, {literal(label)} AS label)" for label in self.labels)
-        return _if_complete(f"array_min(array({', '.join(ranking)})).label")
+        return if_complete(f"array_min(array({', '.join(ranking)})).label")
 
     def probability(self, label: int) -> Column:
         """The posterior probability of one class."""
         if label not in self.labels:
             return F.lit(0.0)
         odds = (f"exp({self._log_odds(other, label)})" for other in self.labels if other != label)
-        return _if_complete(f"1 / ({' + '.join(['1D', *odds])})")
+        return if_complete(f"1 / ({' + '.join(['1D', *odds])})")
+
+    def sparse_probabilities(self, spark: SparkSession) -> Column:
+        """The posterior of each of the ``labels``, for a row that has ``values`` at ``indices`` and is 0 elsewhere."""
+        empty_row = self.biases + (self.weights * self.centres**2).sum(axis=1)
+
+        def posteriors(shipped: tuple[AdditiveClassifier, np.ndarray], indices: pa.Array, values: pa.Array) -> pa.Array:
+            scores = shipped[0]._sparse_gains(indices, values) + shipped[1]
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            return from_matrix(odds / odds.sum(axis=1, keepdims=True))
+
+        return with_broadcast(spark, (self, empty_row), posteriors, "array<double>")("indices", "values")
+
+    def _sparse_gains(self, indices: pa.Array, values: pa.Array) -> np.ndarray:
+        """Per row and class, what the filled places add to the score of a row of zeros."""
+        at, x = indices.flatten().to_numpy(), values.flatten().to_numpy(zero_copy_only=False)
+        if np.isnan(x).any():
+            raise ValueError(MISSING_FEATURES)
+        change = {"linear": x, "indicator": x > 0, "quadratic": x * (x - 2 * self.centres[:, at])}[self.term]
+        row = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
+        return np.column_stack([np.bincount(row, terms, len(indices)) for terms in self.weights[:, at] * change])
 
     def _score(self, label: int) -> str:
         return _balanced_sum(self._terms(label))
@@ -76,8 +99,13 @@ class AdditiveClassifier:
         return [literal(self.biases[row]), *terms]
 
 
-def _if_complete(result: str) -> Column:
-    """A missing feature would otherwise turn every score into null, and silently give the first class."""
+def additive_probability(points: DataFrame, table: DataFrame, **_: object) -> DataFrame:
+    """Add the ``probability`` of class 1 by the model that ``to_table`` has stored."""
+    return points.withColumn("probability", AdditiveClassifier.from_table(table).probability(POSITIVE))
+
+
+def if_complete(result: str) -> Column:
+    """The SQL ``result``, or an error if the ``vector`` has a gap, which would silently give the first class."""
     is_complete = "array_contains(vector, double('NaN')) <=> FALSE"
     return F.expr(f"IF({is_complete}, {result}, raise_error({literal(MISSING_FEATURES)}))")
 

@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gristwork.operators.arrays import MAX_MODEL_BYTES
 from gristwork.operators.models.additive import MISSING_FEATURES
+from gristwork.operators.statistics import class_sizes
 from gristwork.runtime import collect_bounded
 
 MAX_STATISTICS = 1_000_000
@@ -31,6 +33,25 @@ class ClassMoments:
         """Aggregate a table of ``label`` and ``vector``."""
         return cls.merged(list(cls.per_part(points.withColumn("part", F.lit(0)), "part").values()))
 
+    @classmethod
+    def of_sparse(cls, points: DataFrame, width: int) -> ClassMoments:
+        """Aggregate a table of ``label``, ``indices`` and ``values``. The zeros are accounted for, but never read."""
+        classes = class_sizes(points, "label")
+        if len(classes) * width * 16 > MAX_MODEL_BYTES:
+            raise ValueError(f"{len(classes)} classes of {width} features are too many for one model")
+        cells = points.where("label IS NOT NULL").selectExpr("label", "inline(arrays_zip(indices, values)) AS (place, x)")
+        statistics = ("count(*)", "avg(x)", "var_pop(x)", "count_if(x > 0)", "min(x)", "count(x)")
+        label, place, *columns = cells.groupBy("label", "place").agg(*map(F.expr, statistics)).toArrow().columns
+        table = np.zeros((len(statistics), len(classes), width))
+        table[:, np.searchsorted(list(classes), label.to_numpy()), place.to_numpy()] = [one.to_numpy() for one in columns]
+        n, means, variances, positives, minima, filled = table
+        if (filled < n).any():
+            raise ValueError(MISSING_FEATURES)
+        sizes = np.array(list(classes.values()), float)
+        share = n / sizes[:, None]
+        squares = n * (variances + means**2 * (1 - share))
+        return cls(list(classes), sizes, means * share, squares, positives, bool((minima < 0).any()))
+
     @classmethod
     def per_part(cls, points: DataFrame, part: str) -> dict[int, ClassMoments]:
         """Aggregate every part, such as the folds of a cross-validation, in the same scan."""

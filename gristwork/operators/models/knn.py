@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.functions.sql import literal
 from gristwork.operators.datasets import TEST, TRAIN, TrainTest
-from gristwork.operators.models.trials import Trial, count_outcomes, grid
+from gristwork.operators.metrics import POSITIVE
+from gristwork.operators.models.trials import Trial, count_outcomes, grid, with_parameters
+from gristwork.operators.models.validation import Folds
 from gristwork.operators.neighbours import EUCLIDEAN, SearchSizes, nearest_neighbours
 
 
@@ -32,8 +34,31 @@ def knn_trials(
 ) -> list[Trial]:
     """One trial per ``metric`` and ``k``, all from one search for the largest k. A train row is its own neighbour."""
     found = nearest_neighbours(data.points(*splits), data.points(TRAIN), max(ks), metrics, recall, sizes=sizes)
+    trials = _voted(found, ks, metrics, grid(metric=metrics, k=ks))
+    return with_parameters(trials, lambda metric, k: data.points(TRAIN).select("id", "label", "vector"))
+
+
+def knn_folds(folds: Folds, ks: Sequence[int], metrics: Sequence[str] = (EUCLIDEAN,)) -> list[Trial]:
+    """Cross-validate: one trial per ``fold``, ``metric`` and ``k``.
+
+    One search serves all folds, since every row offers itself as a neighbour to all folds but its own.
+    """
+    points, to_others = folds.points, F.array(*(F.col("fold") != number for number in folds.numbers))
+    found = nearest_neighbours(points, points, max(ks), metrics, needs=F.array("fold"), offers=to_others)
+    return _voted(found, ks, metrics, grid(fold=folds.numbers, metric=metrics, k=ks), "fold")
+
+
+def knn_probability(points: DataFrame, pool: DataFrame, metric: str, k: int) -> DataFrame:
+    """Add the ``probability`` of class 1: its share among the nearest rows of ``pool``."""
+    share = F.expr(f"try_divide(size(filter(neighbours, one -> one.label = {POSITIVE})), size(neighbours))")
+    return nearest_neighbours(points, pool, k, [metric]).withColumn("probability", share).drop("metric", "neighbours")
+
+
+def _voted(
+    found: DataFrame, ks: Sequence[int], metrics: Sequence[str], settings: list[dict], fold: str = "0"
+) -> list[Trial]:
     ballots = F.expr(f"transform({literal(ks)}, k -> slice(labels, 1, int(k)))")
     labelled = found.withColumn("labels", F.col("neighbours.label"))
     voted = labelled.withColumn("predictions", F.transform(ballots, majority))
-    first = f"(array_position({literal(metrics)}, metric) - 1) * {len(ks)}"
-    return count_outcomes(voted, grid(metric=metrics, k=ks), first)
+    first = f"({fold} * {len(metrics)} + array_position({literal(metrics)}, metric) - 1) * {len(ks)}"
+    return count_outcomes(voted, settings, first)

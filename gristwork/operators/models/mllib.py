@@ -7,10 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gristwork.runtime import ROWS_PER_TASK, materialize
+from gristwork.runtime import ROWS_PER_TASK, fresh_folder, materialize
 
 # MLlib sends model-sized statistics from every partition on every iteration, so tiny partitions only cost time.
 # Partitions therefore grow in size by this many rows for each one that is added, until they are as large as any task.
@@ -22,13 +24,27 @@ def training_set(points: DataFrame) -> DataFrame:
     rows, greatest_label, width = points.selectExpr("count(*)", "max(label)", "max(size(vector))").first()
     if not rows:
         raise ValueError("There are no train rows to fit on")
-    partitions = math.ceil(max(math.sqrt(rows / PARTITION_STEP_ROWS), rows / ROWS_PER_TASK))
-    ordered = points.repartition(partitions, "id").sortWithinPartitions("id")
     # Declaring both sizes saves every fit the scans that would find them out.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(greatest_label + 1, 2)}}
     label = F.col("label").cast("double").alias("label", metadata=classes)
     features = array_to_vector("vector").alias("features", metadata={"ml_attr": {"num_attrs": width}})
-    return materialize(ordered.select(label, features))
+    return materialize(_laid_out(points, rows).select(label, features))
+
+
+def sparse_training_set(points: DataFrame, rows: int, width: int) -> DataFrame:
+    """A ``training_set`` of sparse vectors, from ``rows`` points with ``indices`` and ``values``.
+
+    They are stored in the layout of MLlib's vector type and read back as that type, so no row passes through Python.
+    """
+    folder = fresh_folder(points.sparkSession, "sparse")
+    vector = f"struct(0Y AS type, {width} AS size, indices, values) AS features"
+    _laid_out(points, rows).selectExpr("double(label) AS label", vector).write.parquet(folder)
+    return points.sparkSession.read.schema(StructType().add("label", "double").add("features", VectorUDT())).parquet(folder)
+
+
+def _laid_out(points: DataFrame, rows: int) -> DataFrame:
+    partitions = math.ceil(max(math.sqrt(rows / PARTITION_STEP_ROWS), rows / ROWS_PER_TASK))
+    return points.repartition(partitions, "id").sortWithinPartitions("id")
 
 
 def with_features_at(examples: DataFrame, positions: Sequence[int]) -> DataFrame:

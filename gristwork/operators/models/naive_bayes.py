@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristwork.functions.sql import literal
 from gristwork.operators.datasets import SPLIT, TEST, TRAIN, TrainTest
 from gristwork.operators.models.additive import AdditiveClassifier
 from gristwork.operators.models.class_moments import ClassMoments
-from gristwork.operators.models.trials import Trial, count_outcomes, grid
-from gristwork.operators.models.validation import FOLDS, with_folds
+from gristwork.operators.models.trials import Trial, count_outcomes, grid, with_parameters
+from gristwork.operators.models.validation import Folds
 
 VARIANTS = ("gaussian", "multinomial", "bernoulli")
 # These also take negative features, such as standardised ones.
@@ -49,17 +50,31 @@ def naive_bayes_trials(
     classes = ClassMoments.of(data.points(TRAIN))
     variants = _applicable(variants, classes)
     predictions = F.array(*(fit_naive_bayes(classes, variant).prediction() for variant in variants))
-    return count_outcomes(data.points(*splits).withColumn("predictions", predictions), grid(variant=variants))
+    trials = count_outcomes(data.points(*splits).withColumn("predictions", predictions), grid(variant=variants))
+    return with_parameters(trials, lambda variant: fit_naive_bayes(classes, variant).to_table(data.spark))
 
 
-def naive_bayes_folds(data: TrainTest, folds: int = FOLDS) -> list[Trial]:
+def sparse_naive_bayes_trials(points: DataFrame, width: int, variants: Sequence[str] = VARIANTS) -> list[Trial]:
+    """One trial per ``variant``, on sparse points of both splits."""
+    classes = ClassMoments.of_sparse(points.where(F.col(SPLIT) == TRAIN), width)
+    if not classes.labels:
+        raise ValueError("There are no train rows to fit on")
+    variants = _applicable(variants, classes)
+    posteriors = F.array(*(fit_naive_bayes(classes, one).sparse_probabilities(points.sparkSession) for one in variants))
+    likeliest = f"{literal(classes.labels)}[int(array_position(posterior, array_max(posterior))) - 1]"
+    scored = points.withColumn("posteriors", posteriors)
+    predicted = scored.withColumn("predictions", F.expr(f"transform(posteriors, posterior -> {likeliest})"))
+    return count_outcomes(predicted, grid(variant=variants))
+
+
+def naive_bayes_folds(folds: Folds, variants: Sequence[str] = VARIANTS) -> list[Trial]:
     """Cross-validate on train: one trial per ``fold`` and ``variant``, tested on that fold and fitted on the others.
 
     Statistics add up over folds, so this takes two passes however many folds there are.
     """
-    points = with_folds(data.points(TRAIN), "id", "label", folds).withColumn(SPLIT, F.lit(TEST))
+    points = folds.points
     parts = ClassMoments.per_part(points, "fold")
-    variants = _applicable(VARIANTS, ClassMoments.merged(list(parts.values())))
+    variants = _applicable(variants, ClassMoments.merged(list(parts.values())))
     predictions = F.array().cast("array<bigint>")
     for fold in parts:
         others = ClassMoments.merged([part for name, part in parts.items() if name != fold])

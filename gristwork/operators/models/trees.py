@@ -1,4 +1,4 @@
-"""Decision trees, random forests and boosted trees, grown by MLlib.
+"""Random forests, boosted trees and shallow single trees, grown by MLlib. Deep trees are in ``decision_tree``.
 
 Trees grow greedily and ensembles one tree at a time, so a shallower tree is the top of a deeper one and a smaller
 ensemble is the start of a larger one. A study therefore fits only its largest models and reads the rest off them.
@@ -7,7 +7,7 @@ ensemble is the start of a larger one. A study therefore fits only its largest m
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,16 +27,14 @@ from gristwork.operators.arrays import apply_model, to_matrix
 from gristwork.operators.columns import stack
 from gristwork.operators.datasets import TEST, TRAIN, TrainTest
 from gristwork.operators.models.mllib import training_set
-from gristwork.operators.models.trials import Trial, count_outcomes, grid
+from gristwork.operators.models.trials import Trial, count_outcomes, grid, with_parameters
 from gristwork.operators.sampling import SEED
 from gristwork.runtime import fresh_folder, map_concurrently, spread
 
-CRITERIA = ("entropy", "gini")
-DEPTHS = (2, 4, 6, 8, 10, 12, 15, 20, 25, 30)
 BOOSTING_RATE = 0.1
 # A forest is grown as independent groves side by side, because one fit spends much of its time on a single core.
 GROVE_TREES = 250
-# Trees with more nodes than this are refused, never pruned, since every scoring task holds them.
+# The most nodes that a scoring task holds. A larger ensemble is refused, never pruned.
 MAX_NODES = 2_000_000
 # A leaf has feature -1 and no children.
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, value array<double>"
@@ -164,61 +162,76 @@ def node_table(spark: SparkSession, model: MLWritable, value: str = "impuritySta
     )
 
 
-def tree_trials(
-    data: TrainTest, depths: Sequence[int] = DEPTHS, splits: Sequence[str] = (TRAIN, TEST), min_leaf_rows: int = 1
-) -> list[Trial]:
-    """One trial per ``criterion`` and ``max_depth``. A leaf predicts its train majority."""
-    examples = training_set(data.points(TRAIN))
-
-    def grow(criterion: str) -> Trees:
-        return Trees.of(node_table(data.spark, fit_tree(examples, criterion, max(depths), min_leaf_rows)))
-
-    return _trials(data, splits, grow, CRITERIA, depths, [1], grid(criterion=CRITERIA, max_depth=depths))
-
-
 def forest_trials(
-    data: TrainTest, depths: Sequence[int], feature_pcts: Sequence[int], sizes: Sequence[int]
+    data: TrainTest,
+    depths: Sequence[int],
+    feature_pcts: Sequence[int],
+    sizes: Sequence[int],
+    splits: Sequence[str] = (TRAIN, TEST),
 ) -> list[Trial]:
     """One trial per ``max_depth``, ``feature_pct`` and ``n_trees``. Trees vote with their leaves' class shares."""
     examples = training_set(data.points(TRAIN))
     shares = f"transform(impurityStats, n -> n / greatest({_NODE_ROWS}, 1))"
 
-    def grow(feature_pct: int) -> Trees:
-        return Trees.of(forest_nodes(data.spark, fit_forest(examples, max(depths), feature_pct, max(sizes)), shares))
+    def grow(feature_pct: int) -> DataFrame:
+        return forest_nodes(data.spark, fit_forest(examples, max(depths), feature_pct, max(sizes)), shares)
 
+    forests = dict(zip(feature_pcts, map_concurrently(data.spark, grow, feature_pcts)))
     settings = [one for share in feature_pcts for one in grid(max_depth=depths, feature_pct=[share], n_trees=sizes)]
-    trials = _trials(data, (TRAIN, TEST), grow, feature_pcts, depths, sizes, settings)
+    trials = with_parameters(
+        _trials(data.points(*splits), forests.values(), depths, sizes, settings),
+        lambda max_depth, feature_pct, n_trees: forests[feature_pct].where(F.col("tree") < n_trees),
+    )
     return sorted(trials, key=lambda trial: trial.settings["max_depth"])
 
 
-def boosting_trials(data: TrainTest, depths: Sequence[int], sizes: Sequence[int]) -> list[Trial]:
+def boosting_trials(
+    data: TrainTest, depths: Sequence[int], sizes: Sequence[int], splits: Sequence[str] = (TRAIN, TEST)
+) -> list[Trial]:
     """One trial per ``max_depth`` and ``n_trees``."""
     examples = training_set(data.points(TRAIN))
     # The margin of class 1 over class 0. MLlib's first tree is the starting point and has full weight.
     margins = f"array(0D, prediction * IF(treeID = 0, 1D, {BOOSTING_RATE}D))"
 
-    def grow(depth: int) -> Trees:
-        return Trees.of(node_table(data.spark, fit_boosting(examples, depth, max(sizes)), margins))
+    def grow(depth: int) -> DataFrame:
+        return node_table(data.spark, fit_boosting(examples, depth, max(sizes)), margins)
 
-    return _trials(data, (TRAIN, TEST), grow, depths, [max(depths)], sizes, grid(max_depth=depths, n_trees=sizes))
+    models = dict(zip(depths, map_concurrently(data.spark, grow, depths)))
+    trials = _trials(data.points(*splits), models.values(), [max(depths)], sizes, grid(max_depth=depths, n_trees=sizes))
+    return with_parameters(trials, lambda max_depth, n_trees: models[max_depth].where(F.col("tree") < n_trees))
+
+
+def forest_probability(points: DataFrame, nodes: DataFrame, max_depth: int, n_trees: int, **_: int) -> DataFrame:
+    """Add the ``probability`` of class 1: its mean share in the leaves that a row's ``vector`` reaches."""
+    return _with_probability(points, nodes, max_depth, n_trees, lambda votes: votes[:, 1] / votes.sum(axis=1))
+
+
+def boosting_probability(points: DataFrame, nodes: DataFrame, max_depth: int, n_trees: int) -> DataFrame:
+    """Add the ``probability`` of class 1. MLlib's margins are half the log odds."""
+    return _with_probability(points, nodes, max_depth, n_trees, lambda margins: (1 + np.tanh(margins[:, 1])) / 2)
+
+
+def _with_probability(
+    points: DataFrame, nodes: DataFrame, depth: int, size: int, link: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    model = Trees.of(nodes)
+
+    def score(vectors: np.ndarray) -> np.ndarray:
+        return link(model.totals(vectors, [depth], [size])[:, 0])
+
+    return points.withColumn("probability", apply_model(points.sparkSession, score, "vector", "double"))
 
 
 def _trials(
-    data: TrainTest,
-    splits: Sequence[str],
-    grow: Callable[..., Trees],
-    options: Sequence,
-    depths: Sequence[int],
-    sizes: Sequence[int],
-    settings: list[dict],
+    points: DataFrame, ensembles: Iterable[DataFrame], depths: Sequence[int], sizes: Sequence[int], settings: list[dict]
 ) -> list[Trial]:
-    """Grow one model per option, and score all of them at every depth and size in one pass."""
+    """Score the node tables of several ensembles at every depth and size in one pass."""
     if list(depths) != sorted(depths):
         raise ValueError("Depths must be in ascending order")
-    models = map_concurrently(data.spark, grow, options)
+    models = map_concurrently(points.sparkSession, Trees.of, ensembles)
 
     def predict(vectors: np.ndarray) -> np.ndarray:
         return np.hstack([model.totals(vectors, depths, sizes).argmax(axis=2) for model in models])
 
-    predictions = apply_model(data.spark, predict, "vector", "array<bigint>")
-    return count_outcomes(spread(data.points(*splits)).withColumn("predictions", predictions), settings)
+    predictions = apply_model(points.sparkSession, predict, "vector", "array<bigint>")
+    return count_outcomes(spread(points).withColumn("predictions", predictions), settings)

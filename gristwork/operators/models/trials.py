@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import product
 from typing import Any
 
@@ -31,6 +32,11 @@ class Confusion:
 
     cells: Mapping[tuple[int, int | None], int]
 
+    @classmethod
+    def of_matrix(cls, rows: Iterable[Mapping[str, int]]) -> Confusion:
+        """The counts behind the result of ``matrix``."""
+        return cls({(row["actual"], row["predicted"]): row["n"] for row in rows if row["n"]})
+
     @property
     def n(self) -> int:
         """The number of rows."""
@@ -77,11 +83,25 @@ class Confusion:
 
 @dataclass(frozen=True)
 class Trial:
-    """One setting of a classifier and its outcomes. A split that was not scored is empty."""
+    """One setting of a classifier and its outcomes. A split that was not scored is empty.
+
+    ``parameters`` gives what the setting has learned as a table, from which it can score other rows.
+    """
 
     settings: Mapping[str, Any]
     train: Confusion
     test: Confusion
+    parameters: Callable[[], DataFrame] | None = field(default=None, compare=False, repr=False)
+
+    @property
+    def name(self) -> str:
+        """The values of the settings between commas."""
+        return ",".join(map(str, self.settings.values()))
+
+
+def with_parameters(trials: Iterable[Trial], learned: Callable[..., DataFrame]) -> list[Trial]:
+    """Let each trial take its parameters from ``learned``, which is called with the trial's settings."""
+    return [replace(trial, parameters=partial(learned, **trial.settings)) for trial in trials]
 
 
 def grid(**options: Iterable) -> list[dict[str, Any]]:

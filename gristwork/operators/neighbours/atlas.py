@@ -103,6 +103,13 @@ class Atlas:
         counts = ends - self.first_shards[parts]
         return np.repeat(query[pair], counts), np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum())
 
+    def nearest_first(self, queries: np.ndarray, query: np.ndarray, shard: np.ndarray) -> np.ndarray:
+        """The order of some pairs by query, and then by the distance to the shard's centre and across its cuts."""
+        cell, part = np.divmod(np.searchsorted(self.first_shards, shard, "right") - 1, self.division.parts_per_cell)
+        pairs, pair = np.unique(query * len(self.sizes) + cell, return_inverse=True)
+        across = self._part_bounds(EUCLIDEAN, queries[pairs // len(self.sizes)], pairs % len(self.sizes))[pair, part]
+        return np.lexsort((self.division.cells.remoteness(queries)[query, cell] + across**2, query))
+
     def _part_bounds(self, metric: str, queries: np.ndarray, cell: np.ndarray) -> np.ndarray:
         """The distance across the cuts between each query and every part of its given cell.
 

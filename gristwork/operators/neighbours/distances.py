@@ -38,22 +38,33 @@ def extent_of(columns: np.ndarray) -> tuple[float, float]:
 
 
 def screen(
-    metric: str, queries: np.ndarray, columns: np.ndarray, extent: tuple[float, float], radius: np.ndarray, k: int
+    metric: str,
+    queries: np.ndarray,
+    columns: np.ndarray,
+    extent: tuple[float, float],
+    radius: np.ndarray,
+    k: int,
+    choice: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> np.ndarray:
     """Mark the points that may be both within a query's ``radius`` and among its ``k`` nearest here.
 
     ``queries`` has one vector per row and ``columns`` one per column, in single precision around a nearby origin.
     The limits are widened by the worst possible rounding error, so no true neighbour is ever screened out.
+    With a ``choice`` of a query and of the allowed points for each radius, one query's distances serve several rows.
     """
     power = 2 if metric in (EUCLIDEAN, PARTIAL_EUCLIDEAN) else 1
     magnitude = np.fmax(np.abs(queries) ** power, 0).sum(axis=1) + extent[power - 1]
     rough, unit, slack = (_squared if power == 2 else _axis_wise)(metric, queries, columns, magnitude)
+    if choice:
+        asker, allowed = choice
+        rough, slack = np.where(allowed, rough[asker], np.float32(np.inf)), np.broadcast_to(slack, len(queries))[asker]
     if rough.shape[1] > k and np.isinf(radius).any():
         kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
         radius = np.fmin(radius, (kth.astype(float) * unit + slack) ** (1 / power))
     limit = (((radius + TIE_WIDTH) ** power + slack) / unit).astype(np.float32)
     # Written as a negation so that an overflow, which compares false, goes on to the exact distance.
-    return ~(rough > limit[:, None])
+    marked = ~(rough > limit[:, None])
+    return marked & allowed if choice else marked
 
 
 def _squared(metric: str, queries: np.ndarray, columns: np.ndarray, magnitude: np.ndarray) -> _Rough:

@@ -2,8 +2,9 @@
 
 A pool that measures small enough is broadcast to tasks that each take a share of the queries. A larger pool is
 divided by place into shards of bounded size. Each query first meets the shard nearest to it, which gives it a radius;
-it is then sent only to the shards whose lower bound lies within that radius (Lu et al. 2012). A distinct query travels
-once for all metrics, and a shard is as large as a broadcast may be, so that there are few to visit.
+only shards whose lower bound lies within the radius matter (Lu et al. 2012). It visits those in rounds of growing
+length, nearest first. A shard answers only with what beats the radius, and after each round the running lists shrink
+it. A distinct query travels once for all metrics and needs, and a shard is as large as a broadcast may be.
 
 An approximate search is the exact one over the cells nearest to each query. Those cells follow from the pool alone,
 so the size limits decide how rows travel, but never which neighbours are found.
@@ -13,25 +14,31 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gristwork.functions.sql import literal
 from gristwork.operators.arrays import apply_model, to_lists, to_matrix, with_broadcast
+from gristwork.operators.columns import stack
 from gristwork.operators.joins import SALT, Lookup, salt_hot_keys
 from gristwork.operators.neighbours.atlas import MAX_CELLS, Atlas, Division, sample_size
 from gristwork.operators.neighbours.cells import Cells
-from gristwork.operators.neighbours.distances import DECIMALS, EUCLIDEAN, METRICS, PARTIAL_EUCLIDEAN, TIE_WIDTH
+from gristwork.operators.neighbours.distances import EUCLIDEAN, METRICS, PARTIAL_EUCLIDEAN, TIE_WIDTH
 from gristwork.operators.neighbours.shard import Shard
+from gristwork.operators.neighbours.shortlists import Wishes, merged_answers
 from gristwork.runtime import broadcast_bytes, concurrently, group_rows, materialize, task_count
 
 QUERIES_PER_TASK = 50_000
-_QUERIES_AT_ONCE = 8192
+# The most shards that a query visits in each round. The last number holds for all further rounds.
+VISITS_PER_ROUND = (4, 32, 256, 1024)
+_LISTS_AT_ONCE = 8192
 _ROUTED_AT_ONCE = 512
 _PART_VISITS_AT_ONCE = 1 << 24
 _QUESTION = ("vector", "needs", "probes")
@@ -54,6 +61,7 @@ def nearest_neighbours(
     metrics: Sequence[str] = (EUCLIDEAN,),
     recall: float | None = None,
     needs: Column | None = None,
+    offers: Column | None = None,
     sizes: SearchSizes | None = None,
     trial_queries: int = 300,
 ) -> DataFrame:
@@ -62,15 +70,19 @@ def nearest_neighbours(
     Returns the queries' other columns once per ``metric``, with ``neighbours``: an array of ``distance``, ``id`` and
     ``label``, nearest first, ties to the smaller id. The search is exact unless ``recall`` names the share of true
     neighbours that is enough; it then probes as few cells as let ``trial_queries`` of the queries find that share.
-    In an exact search, ``needs`` gives a query the index of a component that its neighbours must have. Known ``sizes``
-    save counting the rows.
+    Known ``sizes`` save counting the rows.
+
+    An exact search can restrict who may be a neighbour. ``offers`` is an array of booleans for each pool row, and
+    ``needs`` an array of indexes into it for each query. The query is searched once, and gets one row per ``need``
+    with the nearest of the rows that offer it.
     """
     if unknown := set(metrics) - {*METRICS, PARTIAL_EUCLIDEAN}:
         raise ValueError(f"Unknown metrics: {', '.join(sorted(unknown))}")
-    if recall is not None and needs is not None:
-        raise ValueError("Only an exact search can require a component of its neighbours")
+    if (needs is None) != (offers is None) or recall is not None and needs is not None:
+        raise ValueError("Needs and offers go together, and only with an exact search")
     spark = queries.sparkSession
-    pool = pool.selectExpr("bigint(id) AS id", "bigint(label) AS label", "CAST(vector AS array<double>) AS vector")
+    typed = map(F.expr, ["bigint(id) AS id", "bigint(label) AS label", "CAST(vector AS array<double>) AS vector"])
+    pool = pool.select(*typed) if offers is None else pool.select(*typed, offers.alias("offers"))
     if sizes is None:
         measure_pool = pool.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first
         n_queries, pool_sizes = concurrently(spark, queries.count, measure_pool)
@@ -89,11 +101,14 @@ def nearest_neighbours(
             search = _BroadcastSearch(pool, k, metrics, division.cells)
         else:
             search = _CellSearch(pool, k, metrics, division, shard_rows)
-    asked = queries.withColumn("needs", F.lit(-1) if needs is None else needs)
+    asked = queries.withColumns({"needs": F.lit([0])} if needs is None else {"needs": needs, "need": needs})
     probes = MAX_CELLS if is_exact else _calibrate(search, asked, len(division.cuts), recall, trial_queries)
     found = search(asked.withColumn("probes", F.lit(probes)), sizes.queries)
-    per_metric = F.explode(F.map_from_arrays(F.expr(literal(metrics)), "found")).alias("metric", "neighbours")
-    return found.select("*", per_metric).drop("found")
+    lists = found.select("*", F.posexplode("found").alias("list_no", "neighbours"))
+    lists = lists.withColumn("metric", F.expr(f"{literal(metrics)}[list_no % {len(metrics)}]"))
+    if needs is not None:
+        lists = lists.withColumn("need", F.expr(f"need[int(list_no div {len(metrics)})]"))
+    return lists.drop("found", "list_no")
 
 
 def nearest_others(points: DataFrame, k: int, metrics: Sequence[str] = (EUCLIDEAN,)) -> DataFrame:
@@ -105,7 +120,8 @@ def nearest_others(points: DataFrame, k: int, metrics: Sequence[str] = (EUCLIDEA
 def _without_surplus_copies(pool: DataFrame, k: int) -> DataFrame:
     """Of identical vectors only the ``k`` smallest ids can be neighbours. Spark limits them before the shuffle."""
     # The leading hash lets the sort tell vectors apart without comparing them.
-    place = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+    same = Window.partitionBy(F.xxhash64("vector"), *pool.drop("id", "label").columns)
+    place = F.row_number().over(same.orderBy("id"))
     return pool.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
@@ -146,8 +162,7 @@ class _BroadcastSearch:
                 yield from searcher.answer(pa.Table.from_batches([batch])).to_batches()
 
         dealt = asked.repartition(task_count(asked.sparkSession, rows * len(self.metrics), QUERIES_PER_TASK))
-        dealt = dealt.sortWithinPartitions("needs").withColumn("radii", F.lit([math.inf] * len(self.metrics)))
-        return dealt.mapInArrow(search, _answer_schema(asked))
+        return dealt.withColumn("radii", _anywhere(self.metrics)).mapInArrow(search, _answer_schema(asked))
 
 
 class _CellSearch:
@@ -163,37 +178,39 @@ class _CellSearch:
         distinct = asked.select(*_QUESTION).distinct()
         numbered = distinct.withColumns({"query_no": F.monotonically_increasing_id(), "part": self._home_part()})
         homed = materialize(self._with_shard(numbered, "query_no"))
-        anywhere = F.lit([math.inf] * len(self.metrics))
-        first = materialize(self._meet(homed.withColumns({"question": F.struct(*_QUESTION), "radii": anywhere}), rows))
-
-        radii = f"transform(found, list -> coalesce(get(list, {self.k - 1}).distance, double('inf'))) AS radii"
-        again = first.selectExpr("query_no", "shard", "question.*", radii)
-        routed = materialize(again.withColumn("shard", F.array_remove(self._shards_within_reach(), F.col("shard"))))
-        visits = routed.agg(F.zeroifnull(F.sum(F.size("shard")))).first()[0]
-        second = self._meet(routed.withColumn("shard", F.explode("shard")), visits)
-
-        merged = self._merged(first.unionByName(second, allowMissingColumns=True))
-        lists = (f"coalesce(lists[{number}], array())" for number in range(len(self.metrics)))
-        answers = first.select("query_no", "question").join(merged, "query_no", "left")
-        answers = materialize(answers.selectExpr("question", f"array({', '.join(lists)}) AS found"))
-        answer_bytes = 8 * self.atlas.low.shape[1] + 40 * self.k * len(self.metrics)
+        asking = homed.withColumns({"question": F.struct(*_QUESTION), "radii": _anywhere(self.metrics)})
+        first = self._meet(asking, rows).selectExpr("query_no", "question", "found", "array(shard) AS visited")
+        answers = materialize(stack(done.select("question", "found") for done in self._rounds(first)))
+        size = f"8 * size(question.vector) + {40 * self.k} * size(found)"
+        sizes = answers.selectExpr("count(*)", f"coalesce(sum({size}), 0)").first()
         keyed = asked.withColumn("question", F.struct(*_QUESTION)).drop(*_QUESTION)
-        return Lookup(answers, rows, rows * answer_bytes).join(keyed, "question").drop("question")
-
-    def _merged(self, answers: DataFrame) -> DataFrame:
-        """Per query, a map of ``lists`` from each metric's number to the nearest that any shard found."""
-        nearness = Window.partitionBy("query_no", "metric").orderBy(F.rint(F.col("distance") * 10.0**DECIMALS), "id")
-        in_order = F.expr("sort_array(collect_list(struct(place, struct(distance, id, label) AS one))).one")
-        return (
-            answers.selectExpr("query_no", "posexplode(found) AS (metric, list)")
-            .select("query_no", "metric", F.inline("list"))
-            .withColumn("place", F.row_number().over(nearness))
-            .where(F.col("place") <= self.k)
-            .groupBy("query_no", "metric")
-            .agg(in_order.alias("list"))
-            .groupBy("query_no")
-            .agg(F.map_from_entries(F.collect_list(F.struct("metric", "list"))).alias("lists"))
-        )
+        return Lookup(answers, *sizes).join(keyed, "question").drop("question")
+
+    def _rounds(self, going: DataFrame) -> Iterator[DataFrame]:
+        """Send queries on to the shards that they have not ``visited``, and yield them as they run out of these."""
+        radii = F.expr(f"transform(found, list -> coalesce(get(list, {self.k - 1}).distance, double('inf')))")
+        for length in chain(VISITS_PER_ROUND, repeat(VISITS_PER_ROUND[-1])):
+            routed = materialize(going.withColumn("radii", radii).withColumn("next", self._next_shards(length)))
+            visits, longest = routed.agg(F.sum(F.size("next")), F.max(F.size("next"))).first()
+            yield routed.where("size(next) = 0")
+            if not visits:
+                return
+            going = self._after_visits(routed.where("size(next) > 0"), visits)
+            if longest < length:
+                yield going
+                return
+
+    def _after_visits(self, routed: DataFrame, visits: int) -> DataFrame:
+        """The queries with what their ``next`` shards add to the lists ``found`` so far."""
+        k, questions = self.k, routed.selectExpr("query_no", "question.*", "radii", "explode(next) AS shard")
+        useful = self._meet(questions, visits).where("size(flatten(found)) > 0")
+        joined = routed.join(useful.groupBy("query_no").agg(F.collect_list("found").alias("more")), "query_no", "left")
+
+        def merge(answers: pa.Array) -> pa.Array:
+            return merged_answers(answers, k)
+
+        found = F.arrow_udf(merge, f"array<{_NEIGHBOURS}>")(F.expr("array(found) || coalesce(more, array())"))
+        return joined.select("query_no", "question", found.alias("found"), F.concat("visited", "next").alias("visited"))
 
     def _with_shard(self, frame: DataFrame, key: str) -> DataFrame:
         """Replace each row's part by one of the part's shards."""
@@ -212,23 +229,30 @@ class _CellSearch:
 
         return self._look_up(home, "bigint", "vector")
 
-    def _shards_within_reach(self) -> Column:
+    def _next_shards(self, most: int) -> Column:
+        """Each query's nearest shards that lie within one of its radii and that it has not visited."""
         k, metrics = self.k, self.metrics
 
-        def route(atlas: Atlas, vectors: pa.Array, probes: pa.Array, radii: pa.Array) -> pa.Array:
-            queries, limits, visits = to_matrix(vectors), to_matrix(radii) + TIE_WIDTH, []
-            shards, cell_sizes = atlas.first_shards[-1], atlas.sizes.sum(axis=1)
+        def route(atlas: Atlas, vectors: pa.Array, probes: pa.Array, radii: pa.Array, visited: pa.Array) -> pa.Array:
+            shards, cell_sizes, routes = atlas.first_shards[-1], atlas.sizes.sum(axis=1), []
+            limits = np.zeros((len(vectors), len(metrics)))
+            per_need = radii.flatten().to_numpy().reshape(-1, len(metrics)) + TIE_WIDTH
+            np.maximum.at(limits, _owners(radii)[:: len(metrics)], per_need)
             # A query may reach every part, so a large atlas routes fewer at a time.
             at_once = min(_ROUTED_AT_ONCE, _PART_VISITS_AT_ONCE // atlas.sizes.size + 1)
-            for rows in np.array_split(np.arange(len(queries)), math.ceil(len(queries) / at_once)):
-                probed = atlas.division.cells.probed(queries[rows], probes.to_numpy()[rows], cell_sizes, k)
-                for metric, limit in zip(metrics, limits[rows].T):
-                    query, shard = atlas.shards_within(metric, queries[rows], limit, probed)
-                    visits.append(rows[query] * shards + shard)
-            query, shard = np.divmod(np.unique(np.concatenate(visits)), shards)
-            return to_lists(shard, np.bincount(query, minlength=len(queries)))
-
-        return self._look_up(route, "array<bigint>", "vector", "probes", "radii")
+            for start in range(0, len(vectors), at_once):
+                rows = slice(start, start + at_once)
+                queries, seen = to_matrix(vectors[rows]), visited[rows]
+                probed = atlas.division.cells.probed(queries, probes[rows].to_numpy(), cell_sizes, k)
+                reach = (atlas.shards_within(one, queries, limit, probed) for one, limit in zip(metrics, limits[rows].T))
+                pairs = np.concatenate([query * shards + shard for query, shard in reach])
+                query, shard = np.divmod(np.setdiff1d(pairs, _owners(seen) * shards + seen.flatten().to_numpy()), shards)
+                is_due = np.arange(len(query)) - np.searchsorted(query, query) < most
+                nearest = shard[atlas.nearest_first(queries, query, shard)][is_due]
+                routes.append(to_lists(nearest, np.bincount(query[is_due], minlength=len(queries))))
+            return pa.concat_arrays(routes)
+
+        return self._look_up(route, "array<bigint>", "question.vector", "question.probes", "radii", "visited")
 
     def _look_up(self, question: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
         return with_broadcast(self.spark, self.atlas, question, returns)(*columns)
@@ -271,52 +295,54 @@ def _chart(placed: DataFrame, division: Division, shard_rows: int) -> Atlas:
 
 
 class _Searcher:
-    """Answers Arrow tables of queries from an Arrow table of pool rows, with one list of neighbours per metric."""
+    """Answers Arrow tables of queries from an Arrow table of pool rows, with one list per need and metric."""
 
     def __init__(self, pool: pa.Table, k: int, metrics: Sequence[str], cells: Cells | None = None):
         self.pool, self.k, self.metrics, self.cells = pool.sort_by("id"), k, metrics, cells
         self.vectors = to_matrix(self.pool["vector"])
-        self._latest: tuple[int, np.ndarray, Shard | None] | None = None
+        self.offers = to_matrix(self.pool["offers"]).T if "offers" in pool.column_names else None
+        self._shard: Shard | None = None
 
     def answer(self, asked: pa.Table) -> pa.Table:
-        queries, radii, probes = to_matrix(asked["vector"]), to_matrix(asked["radii"]), asked["probes"].to_numpy()
-        found, per_query = [(np.empty(0, int), np.empty(0, int), np.empty(0))], len(self.metrics)
-        for needs, rows in _runs(asked["needs"].to_numpy(), _QUERIES_AT_ONCE):
-            eligible, shard = self._having(needs)
-            own_probes = None if self.cells is None else probes[rows]
-            for number, metric in enumerate(self.metrics):
-                if metric != PARTIAL_EUCLIDEAN and (np.isnan(queries[rows]).any() or np.isnan(self.vectors).any()):
-                    raise ValueError(f"The {metric} distance needs complete vectors: fill or drop missing values first")
-                if shard is not None:
-                    with np.errstate(all="ignore"):
-                        lists = shard.nearest(metric, queries[rows], self.k, radii[rows, number], own_probes)
-                    found.append((rows[lists.query] * per_query + number, eligible[lists.point], lists.distance))
-
-        owner, point, distance = map(np.concatenate, zip(*found))
+        needs = asked["needs"].combine_chunks()
+        nothing = np.empty(0, int), np.empty(0, int), np.empty(0)
+        owner, point, distance = map(np.concatenate, zip(nothing, *self._search(asked, needs)))
         order = np.argsort(owner, kind="stable")
         chosen = self.pool.select(["id", "label"]).take(point[order])
         fields = [distance[order], chosen["id"].combine_chunks(), chosen["label"].combine_chunks()]
         entries = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
-        lists = to_lists(entries, np.bincount(owner, minlength=len(asked) * per_query))
-        nested = to_lists(lists, np.full(len(asked), per_query))
+        per_query = needs.value_lengths().to_numpy() * len(self.metrics)
+        nested = to_lists(to_lists(entries, np.bincount(owner, minlength=per_query.sum())), per_query)
         return asked.drop_columns(_SEARCH_INPUTS).append_column("found", nested)
 
-    def _having(self, component: int) -> tuple[np.ndarray, Shard | None]:
-        """The pool rows that have the component, and their shard. Queries come sorted, so one shard is kept."""
-        if self._latest is None or self._latest[0] != component:
-            eligible = np.arange(len(self.vectors))
-            if component >= 0 and len(eligible):
-                eligible = np.flatnonzero(~np.isnan(self.vectors[:, component]))
-            self._latest = component, eligible, Shard(self.vectors[eligible], self.cells) if len(eligible) else None
-        return self._latest[1:]
-
-
-def _runs(keys: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The row numbers of each distinct key, at most ``size`` at a time."""
-    for key in np.unique(keys):
-        group = np.flatnonzero(keys == key)
-        for rows in np.array_split(group, math.ceil(len(group) / size)):
-            yield key, rows
+    def _search(self, asked: pa.Table, needs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The list, the pool row and the distance of all neighbours, for one metric and some queries at a time."""
+        if not len(self.vectors):
+            return
+        queries, probes, askers = to_matrix(asked["vector"]), asked["probes"].to_numpy(), _owners(needs)
+        radii = pc.list_flatten(asked["radii"]).to_numpy().reshape(-1, len(self.metrics))
+        for start in range(0, len(askers), _LISTS_AT_ONCE):
+            self._shard = self._shard or Shard(self.vectors, self.cells)
+            own = slice(start, start + _LISTS_AT_ONCE)
+            rows, asker = np.unique(askers[own], return_inverse=True)
+            wishes = None if self.offers is None else Wishes(asker, needs.flatten().to_numpy()[own], self.offers)
+            own_probes = None if self.cells is None else probes[rows]
+            for number, metric in enumerate(self.metrics):
+                if metric != PARTIAL_EUCLIDEAN and (np.isnan(queries[rows]).any() or np.isnan(self.vectors).any()):
+                    raise ValueError(f"The {metric} distance needs complete vectors: fill or drop missing values first")
+                with np.errstate(all="ignore"):
+                    lists = self._shard.nearest(metric, queries[rows], self.k, radii[own, number], own_probes, wishes)
+                yield (start + lists.query) * len(self.metrics) + number, lists.point, lists.distance
+
+
+def _owners(lists: pa.Array) -> np.ndarray:
+    """For each element of some lists, the number of its list."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def _anywhere(metrics: Sequence[str]) -> Column:
+    """The radii of a query that has found nothing yet."""
+    return F.array_repeat(F.lit(math.inf), F.size("needs") * len(metrics))
 
 
 def _answer_schema(asked: DataFrame) -> StructType:

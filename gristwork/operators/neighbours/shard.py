@@ -7,13 +7,13 @@ from itertools import pairwise
 import numpy as np
 
 from gristwork.operators.neighbours.cells import Cells
-from gristwork.operators.neighbours.distances import DECIMALS, TIE_WIDTH, exact_distances, extent_of, screen
+from gristwork.operators.neighbours.distances import TIE_WIDTH, extent_of, screen
+from gristwork.operators.neighbours.shortlists import Shortlists, Wishes
 
 CELL_ROWS = 512
 # The nearest cells are searched first, in waves that end at these ranks, so that the radius is tight for the rest.
 _WAVES = (1, 3)
 _PAIRS_AT_ONCE = 1 << 16
-_MAX_PENDING_PAIRS = 1 << 18
 
 
 class Shard:
@@ -35,18 +35,24 @@ class Shard:
         self.extents = [*map(extent_of, self.columns)]
 
     def nearest(
-        self, metric: str, queries: np.ndarray, k: int, radius: np.ndarray, probes: np.ndarray | None = None
+        self,
+        metric: str,
+        queries: np.ndarray,
+        k: int,
+        radius: np.ndarray,
+        probes: np.ndarray | None = None,
+        wishes: Wishes | None = None,
     ) -> Shortlists:
-        """Each query's ``k`` nearest vectors within its ``radius``: in all cells, or in those that it ``probes``.
+        """Each list's ``k`` nearest vectors within its ``radius``: in all cells, or in those its query ``probes``.
 
         A cell is skipped when its lower bound exceeds the distance of the k-th best so far.
         """
-        lists = Shortlists(metric, queries, self.vectors, k, radius)
+        lists = Shortlists(metric, queries, self.vectors, k, radius, wishes)
         parts = np.array_split(queries, len(queries) * len(self.members) // _PAIRS_AT_ONCE + 1)
         bounds = np.vstack([self.cells.lower_bounds(metric, part, self.low, self.high) for part in parts if len(part)])
         if probes is not None:
             bounds[~self.cells.probed(queries, probes, self.sizes, k)] = np.nan
-        remoteness = self.cells.remoteness(queries)
+        bounds, remoteness = bounds[lists.asker], self.cells.remoteness(queries)[lists.asker]
         ends = np.sort(remoteness, axis=1).take(np.subtract(_WAVES, 1), axis=1, mode="clip").T[:, :, None]
         for start, end in pairwise([-np.inf, *ends, np.inf]):
             within = bounds <= (lists.radius + TIE_WIDTH)[:, None]
@@ -60,37 +66,8 @@ class Shard:
         step = _PAIRS_AT_ONCE // len(members) + 1
         for start in range(0, len(visitors), step):
             rows = visitors[start : start + step]
-            near = (lists.queries[rows] - self.origins[cell]).astype(np.float32)
-            marked = screen(lists.metric, near, self.columns[cell], self.extents[cell], lists.radius[rows], lists.k)
+            queries, choice = lists.askers(rows, members)
+            near, radius = (queries - self.origins[cell]).astype(np.float32), lists.radius[rows]
+            marked = screen(lists.metric, near, self.columns[cell], self.extents[cell], radius, lists.k, choice)
             asking, offered = np.divmod(np.flatnonzero(marked), len(members))
             lists.offer(rows[asking], members[offered])
-
-
-class Shortlists:
-    """The best ``k`` points of each query so far, as parallel arrays ordered by query and then by nearness."""
-
-    def __init__(self, metric: str, queries: np.ndarray, points: np.ndarray, k: int, radius: np.ndarray):
-        self.metric, self.queries, self.points, self.k, self.radius = metric, queries, points, k, radius.copy()
-        self.query, self.point, self.distance = np.empty(0, int), np.empty(0, int), np.empty(0)
-        self._pending: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self._pending_pairs = 0
-
-    def offer(self, query: np.ndarray, point: np.ndarray) -> None:
-        """Take note of candidate pairs."""
-        distance = exact_distances(self.metric, self.queries[query], self.points[point])
-        close = distance.round(DECIMALS) <= self.radius[query].round(DECIMALS)
-        self._pending.append((query[close], point[close], distance[close]))
-        self._pending_pairs += len(query)
-        if self._pending_pairs > _MAX_PENDING_PAIRS:
-            self.settle()
-
-    def settle(self) -> None:
-        """Merge the candidates into the lists and shrink each full list's radius to its last entry."""
-        query, point, distance = map(np.concatenate, zip((self.query, self.point, self.distance), *self._pending))
-        order = np.lexsort((point, distance.round(DECIMALS), query))
-        counts = np.bincount(query)
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-        kept, last = order[rank < self.k], order[rank == self.k - 1]
-        self.query, self.point, self.distance = query[kept], point[kept], distance[kept]
-        self.radius[query[last]] = distance[last]
-        self._pending, self._pending_pairs = [], 0

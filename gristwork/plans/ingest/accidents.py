@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gristwork.operators.columns import move_last
 from gristwork.runtime import materialize, spread, store
-from gristwork.sources.csv_lines import OK, Dialect, parse_lines, read_headers, read_lines
+from gristwork.sources.csv_lines import OK, parse_lines, read_headers, read_lines
+from gristwork.sources.dialect import Dialect
 from gristwork.sources.outputs import Outputs
 from gristwork.sources.schemas import ACCIDENTS, column_types
 from gristwork.sources.tables import read_table

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from gristwork.functions.sql import literal
+from gristwork.operators.columns import stack
 from gristwork.operators.datasets import SPLIT, TEST
 from gristwork.operators.series.baselines import with_linear_trend, with_persistence
+from gristwork.operators.series.calendar import with_empty_periods
 from gristwork.operators.series.evaluation import forecast_errors, with_best
 from gristwork.operators.series.table import Series
 from gristwork.operators.series.transforms import (
@@ -29,7 +31,7 @@ from gristwork.plans.traffic.readings import (
     Readings,
     smoothed_totals,
 )
-from gristwork.runtime import materialize
+from gristwork.runtime import map_concurrently, materialize
 from gristwork.sources.outputs import Outputs
 
 GRAINS = ("30min", "hour", "day", "week")
@@ -38,12 +40,30 @@ DIFFERENCE_ORDERS = (0, 1, 2)
 WINDOW_SIZES = (4, 15)
 
 
-def series_calendar_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, sum and average each sensor's totals per half hour, hour, day, week and month."""
-    readings = Readings.complete(spark, data_dir).frame
-    return resample(
-        readings, [SENSOR], SLOT, (*GRAINS, "month"), n="count(*)", total_sum="sum(total)", total_mean="avg(total)"
-    )
+def series_calendar_resample(spark: SparkSession, data_dir: str, empty_periods: bool = False) -> DataFrame:
+    """Count, sum and average each sensor's totals per half hour, hour, day, week and month.
+
+    With ``empty_periods``, those between a sensor's first and last reading that have none are listed with a count of 0.
+    """
+    readings, grains = Readings.complete(spark, data_dir), (*GRAINS, "month")
+    aggregates = {"n": "count(*)", "total_sum": "sum(total)", "total_mean": "avg(total)"}
+    periods = resample(readings.frame, [SENSOR], SLOT, grains, **aggregates)
+    if not empty_periods:
+        return periods
+    counted = materialize(periods.withColumnRenamed("n", "n_readings"))
+
+    def unbroken(grain: str) -> DataFrame:
+        series = Series.of(counted.where(F.col("grain") == grain), [SENSOR, "grain"], PERIOD, readings.layout)
+        return with_empty_periods(series, PERIOD, grain).withColumn("n", F.zeroifnull("n_readings"))
+
+    return stack(map_concurrently(spark, unbroken, grains)).select(periods.columns)
+
+
+def traffic_gap_fill(spark: SparkSession, data_dir: str, grain: str = "15min") -> DataFrame:
+    """Put each sensor's totals on an unbroken calendar, mark outages with their length, and carry the last total on."""
+    sums = Readings.complete(spark, data_dir).summed(grain)
+    calendar = with_empty_periods(sums, PERIOD, grain, {"filled": "total"})
+    return calendar.select(SENSOR, PERIOD, "total", "is_gap", "gap_length", "filled")
 
 
 def series_lag_smooth_difference(spark: SparkSession, data_dir: str) -> DataFrame:

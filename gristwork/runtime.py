@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
+from gristwork.sources.paths import resolve
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -72,6 +74,40 @@ def store(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class Scratch:
+    """The working table of an iterative operator, of which only the latest version takes up space.
+
+    It removes nothing but the folders that it has itself just made: each when the next is stored, the last on exit.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, None
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release()
+
+    def fill(self, write: Callable[[str], object]) -> str:
+        """Let ``write`` put the next version into a new folder, and return that. It may read the present version."""
+        folder = fresh_folder(self._spark, "scratch")
+        write(folder)
+        self._release()
+        self._made = folder
+        return folder
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Store a table as the next version, and return the stored copy."""
+        return self._spark.read.schema(frame.schema).parquet(self.fill(frame.write.parquet))
+
+    def _release(self) -> None:
+        if self._made:
+            system, location = resolve(self._spark, self._made)
+            system.delete(location, True)
+            self._made = None
+
+
 def task_count(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
     """Enough partitions to use every core and to keep each near ``rows_per_task`` rows."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))

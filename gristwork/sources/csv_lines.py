@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristwork.functions.sql import literal, quoted
@@ -14,41 +12,12 @@ from gristwork.functions.text import DECIMAL, INTEGER
 from gristwork.operators.joins import Lookup
 from gristwork.operators.ordering import with_rank
 from gristwork.runtime import materialize
+from gristwork.sources.dialect import Dialect
 from gristwork.sources.tables import with_decimal_point, without_missing
 
 OK = "ok"
 NUMBER_PATTERNS = {"bigint": INTEGER, "double": DECIMAL}
 
-# Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-
-
-@dataclass(frozen=True)
-class Dialect:
-    """The character between the fields of a CSV file, and that before the decimals of its numbers."""
-
-    separator: str = ","
-    decimal_mark: str = "."
-
-    def __post_init__(self) -> None:
-        for mark in (self.separator, self.decimal_mark):
-            if len(mark) != 1 or mark in '"\r\n':
-                raise ValueError(f"A separator or decimal mark is one character, and no quote or line break: {mark!r}")
-
-    def split(self, line: Column) -> Column:
-        """The unquoted fields of a line; null if a quote is left open."""
-
-        def unquoted(field: Column) -> Column:
-            inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-            return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-        separator = rf"\x{{{ord(self.separator):x}}}"
-        field = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+'
-        terminated = F.concat(line, F.lit(self.separator))
-        fields = F.regexp_extract_all(terminated, F.lit(rf"\G({field}){separator}"), 1)
-        plain = F.when(~line.contains('"'), F.split(line, re.escape(self.separator)))
-        return plain.when(terminated.rlike(rf"\A(?:{field}{separator})*+\z"), F.transform(fields, unquoted))
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files at ``path``: ``line_id``, ``file_name``, ``line_no`` from 1 and ``line_text``."""

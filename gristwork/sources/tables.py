@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from gristwork.functions.sql import literal, quoted
 from gristwork.functions.text import DECIMAL, INTEGER
 from gristwork.operators.datasets import TEST, TRAIN, TrainTest
 from gristwork.runtime import materialize
+from gristwork.sources.csv_records import Records, has_open_quotes
+from gristwork.sources.dialect import Dialect
 from gristwork.sources.paths import exists, matching
 from gristwork.sources.schemas import DECLARED
 
@@ -57,19 +60,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, separator: str = ",", decimal_mark: str = "."
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    separator: str = ",",
+    decimal_mark: str = ".",
+    position: str | None = None,
 ) -> DataFrame:
     """Read CSV files that share one header, matching ``schema`` by column name and inferring the other types.
 
-    A field that does not fit its declared type becomes null. ``csv_lines`` sets such lines aside instead, and
-    also copes with files whose headers differ.
+    Quoted fields may span lines, and a large file is still read by many tasks. ``position`` names a last column that
+    numbers the records from 0. An absent field, or one that does not fit its declared type, becomes null, and fields
+    beyond the header are ignored. ``csv_lines`` sets such lines aside instead, and copes with differing headers.
     """
-    text = spark.read.csv(path, header=True, sep=separator, escape='"', enforceSchema=False)
-    text = text.selectExpr(*(f"{without_missing(quoted(name))} AS {quoted(name)}" for name in text.columns))
+    dialect, numbering = Dialect(separator, decimal_mark), [quoted(position)] if position else []
+    if position or has_open_quotes(spark, path, dialect):
+        records = Records.read(spark, path, dialect)
+        names = _distinct_names(records.names, [position] if position else [])
+        fields = (f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(names))
+        text = records.rows.selectExpr(*fields, *(f"position AS {name}" for name in numbering))
+    else:
+        text = spark.read.csv(path, header=True, sep=separator, escape='"', enforceSchema=False)
+        names = text.columns
+    text = text.selectExpr(*(f"{without_missing(quoted(name))} AS {quoted(name)}" for name in names), *numbering)
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)} if schema else {}
-    types |= _infer_types(text, [name for name in text.columns if name not in types], decimal_mark)
-    values = {name: _converted(quoted(name), types[name], decimal_mark) for name in text.columns}
-    return text.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
+    types |= _infer_types(text, [name for name in names if name not in types], decimal_mark)
+    values = (f"{_converted(quoted(name), types[name], decimal_mark)} AS {quoted(name)}" for name in names)
+    return text.selectExpr(*values, *numbering)
 
 
 def read_pair(spark: SparkSession, folder: str, target: str | None = None) -> TrainTest:
@@ -105,6 +122,12 @@ def with_decimal_point(field: str, decimal_mark: str) -> str:
     return f"translate({field}, {literal(decimal_mark + '.')}, {literal('.' + decimal_mark)})"
 
 
+def _distinct_names(header: list[str], taken: list[str]) -> list[str]:
+    """As in Spark's own reader, an empty or repeated name gets its column's number."""
+    uses = Counter(name.lower() for name in (*header, *taken))
+    return [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}" for place, name in enumerate(header)]
+
+
 def _converted(field: str, data_type: str, decimal_mark: str) -> str:
     if data_type in ("bigint", "double"):
         field = with_decimal_point(field, decimal_mark)

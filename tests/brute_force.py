@@ -7,6 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
+from gristwork.catalog import JOBS, equivalent_sql
+from tests.comparing import run_sql
 from tests.jobs import Run
 
 
@@ -69,6 +71,19 @@ class Pair:
         return Pair(self.train[(self.standardised().train.abs() < 3).all(axis=1)], self.test, self.labels)
 
 
+def in_turn(table: pd.DataFrame, key: str, target: str) -> pd.DataFrame:
+    """The table with its key first and its target last, and seven of every ten rows of a class as train."""
+    table = table.sort_values(key)
+    split = np.where(table.groupby(target).cumcount() % 10 < 7, "train", "test")
+    return table.assign(split_name=split)[[key, *table.columns.drop([key, target]), "split_name", target]]
+
+
+def encoded_flights(run: Run) -> Pair:
+    flights = pd.DataFrame(run_sql(equivalent_sql(JOBS["flight_drop_encode"]), run.data_dir))
+    labelled = flights[flights.flight_id.isin(run.input("flights").dropna(subset="cancelled").flight_id)]
+    return Pair.of(in_turn(labelled, "flight_id", "cancelled"))
+
+
 def distances(vector: np.ndarray, pool: np.ndarray, metric: str) -> np.ndarray:
     return np.linalg.norm(pool - vector, {"manhattan": 1, "euclidean": 2, "chebyshev": np.inf}[metric], axis=1)
 

@@ -11,7 +11,7 @@ from gristwork.operators.models.additive import AdditiveClassifier
 from gristwork.plans.classification.families import model_comparison
 from gristwork.plans.encoding.accidents import accident_split_encode
 from gristwork.plans.ingest.accidents import VARIABLE_TYPES, accident_csv_ingest
-from gristwork.sources.csv_lines import Dialect
+from gristwork.sources.dialect import Dialect
 from tests.brute_force import Pair, counts, leader, log_scores, naive_bayes, nearest, scores, vote
 from tests.jobs import after
 

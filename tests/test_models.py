@@ -6,14 +6,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gristwork.operators import arrays
+from gristwork.operators import arrays, sums
 from gristwork.operators.datasets import TEST, TRAIN
 from gristwork.operators.models import training, trees
+from gristwork.operators.models.decision_tree import tree_trials
 from gristwork.operators.models.mllib import training_set
 from gristwork.operators.models.mlp import mlp_trials
 from gristwork.operators.models.networks import Dense, Recurrent
 from gristwork.operators.models.probes import Probes
-from gristwork.operators.models.trees import boosting_trials, fit_boosting, fit_tree, tree_trials
+from gristwork.operators.models.trees import boosting_trials, fit_boosting, fit_tree
 from gristwork.operators.models.trials import Confusion, leader
 from gristwork.operators.neighbours import METRICS, PARTIAL_EUCLIDEAN, atlas, nearest_neighbours
 from gristwork.operators.neighbours.distances import exact_distances
@@ -147,13 +148,10 @@ def test_one_replica_or_many_beat_the_majority(spark, data_dir, replica_rows):
 def test_smaller_models_read_off_larger_ones_equal_their_own_fits(spark, data_dir):
     data = flight_pair(spark, data_dir)
     train, test = training_set(data.points(TRAIN)), training_set(data.points(TEST))
-    pairs = [
-        (tree_trials(data, depths=(2, 6))[0], fit_tree(train, "entropy", 2)),
-        (boosting_trials(data, depths=[2], sizes=(3, 6))[0], fit_boosting(train, 2, 3)),
-    ]
-    for trial, model in pairs:
-        outcomes = model.transform(test).groupBy("label", "prediction").count().collect()
-        assert trial.test.cells == {(actual, predicted): n for actual, predicted, n in outcomes}
+    outcomes = fit_boosting(train, 2, 3).transform(test).groupBy("label", "prediction").count().collect()
+    boosted = boosting_trials(data, depths=[2], sizes=(3, 6))[0]
+    assert boosted.test.cells == {(actual, predicted): n for actual, predicted, n in outcomes}
+    assert tree_trials(data, depths=(2, 6))[::2] == tree_trials(data, depths=[2])
 
 
 def numbered_points(spark, rows, label, *features):
@@ -193,6 +191,15 @@ def test_forest_importances_weigh_every_split_by_its_rows(spark, data_dir):
     assert trees.forest_importances(spark, groves) == pytest.approx(decrease / decrease.sum())
 
 
+def test_sums_are_the_same_through_a_tree_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sums, "FAN_IN", 2)
+
+    def total(rows):
+        return sums.sum_over(spark.range(rows, numPartitions=7), lambda batch: np.bincount(batch["id"], minlength=5))
+
+    assert total(5).tolist() == [1] * 5 and total(0) is None
+
+
 def test_models_too_large_to_send_are_refused(spark, monkeypatch):
     monkeypatch.setattr(arrays, "MAX_MODEL_BYTES", 1 << 24)
     with pytest.raises(ValueError, match="too large to broadcast"):
