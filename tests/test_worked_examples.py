@@ -242,3 +242,95 @@ def test_request_scoring_stream(result):
     requests = rows_of("request_id sent_at flight_distance", [(1, MONDAY, 2.0), (1, MONDAY, 2.0), (2, MONDAY, 3.0)])
     found = result("stream_request_scoring", flights=FLIGHTS, flight_requests=requests, code_maps=CODES)
     assert found == close_to([(1, MONDAY, 0.5, False), (2, MONDAY, 1 / (1 + math.exp(-2)), True)])
+
+
+def test_distribution_fits(result):
+    flights = rows_of("flight_id taxi_in dep_del15", [(1, 0, 0), (2, 10, 1), (3, 10, 1), (4, 40, 0), (5, None, None)])
+    observed = {0: 1 / 8, 5: 1 / 4, 19: 1 / 8}
+
+    def densities(centre):
+        return math.exp(-((centre - 15) ** 2) / 450) / (15 * math.sqrt(2 * math.pi)), math.exp(-centre / 15) / 15
+
+    assert result("distribution_fits", flights=flights) == close_to(
+        ("taxi_in", at, 2.0 * at + 1, observed.get(at, 0.0), 15.0, 15.0, *densities(2 * at + 1)) for at in range(20)
+    )
+
+
+def test_class_balance(result):
+    flights = rows_of("flight_id cancelled", enumerate([True, *[False] * 8, None]))
+    accidents = rows_of("crash_id crash_type", enumerate(["b", "B", None]))
+    assert result("class_balance", flights=flights, accidents=accidents) == close_to(
+        [
+            ("accidents", "B", 1, 0.5, True, True, 1.0),
+            ("accidents", "b", 1, 0.5, False, False, 1.0),
+            ("flights", "false", 8, 8 / 9, False, True, 0.12),
+            ("flights", "true", 1, 1 / 9, True, False, 0.12),
+        ]
+    )
+
+
+def test_flight_granularity_report(result):
+    delays = [("flights", "dep_delay", "coarse", *rule) for rule in [(2, 15, "small"), (1, 0, "early"), (3, None, None)]]
+    rules = rows_of("table_name column_name level_name rule_rank up_to group_label", delays)
+    flights = rows_of("flight_id dep_delay", enumerate([-0.5, 0, 15, 15.5, None]))
+    assert result("flight_granularity_report", "level_name group_label n", flights=flights, hierarchy_rules=rules) == [
+        *[("coarse", "15", 1), ("coarse", "early", 2), ("coarse", "small", 1)],
+        *[("raw", "-1", 1), ("raw", "0", 1), ("raw", "15", 2)],
+    ]
+
+
+def test_accident_granularity_report(result):
+    level = {"table_name": "accidents", "column_name": "weather_condition", "level_name": "kind"}
+    rules = [
+        level | {"rule_rank": 1, "one_of": ["Clear"], "group_label": "dry"},
+        level | {"rule_rank": 2, "any_of": ["RAIN", "SLEET"], "none_of": ["FREEZ"], "group_label": "wet"},
+        level | {"rule_rank": 3, "all_of": ["FREEZ", "RAIN"], "group_label": "icy"},
+    ]
+    accidents = rows_of("crash_id weather_condition", enumerate(["Clear", "CLEAR", "rain ", "Sleet", "freezing rain", None]))
+    tables = {"accidents": accidents, "hierarchy_rules": rules}
+    counted = result("accident_granularity_report", "group_label n", "level_name = 'kind'", **tables)
+    assert counted == [("dry", 1), ("icy", 1), ("wet", 2)]
+
+
+def test_date_granularity_counts(result):
+    flights = rows_of("flight_id flight_date", enumerate(["31-03-2023", "01/03/2024", "29-02-2023", "2023-03-31", None]))
+    accidents = rows_of("crash_id crash_date", enumerate(["12/31/2020 11:59:59 PM", "12/31/2020 13:00:00 PM"]))
+    assert result("date_granularity_counts", flights=flights, accidents=accidents) == [
+        *(("accidents", *part, 1) for part in [("day", 31), ("month", 12), ("quarter", 4), ("year", 2020)]),
+        *[("flights", "day", 1, 1), ("flights", "day", 31, 1), ("flights", "month", 3, 2)],
+        *[("flights", "quarter", 1, 2), ("flights", "year", 2023, 1), ("flights", "year", 2024, 1)],
+    ]
+
+
+def test_one_hot_with_missing(result):
+    accidents = rows_of("crash_id crash_type damage", [(1, "A", "x"), (2, "B", "X"), (3, "B", None), (4, None, "y")])
+    rows = result("one_hot_with_missing", "crash_id n_flags hot_names", accidents=accidents)
+    # Each of the eleven other columns is null throughout, which is its one category.
+    assert [(key, flags, len(names)) for key, flags, names in rows] == [(1, 15, 12), (2, 15, 13), (3, 15, 13)]
+    assert [{name for name in names if name.startswith(("crash", "damage"))} for *_, names in rows] == [
+        *[{"damage_x"}, {"crash_type_B", "damage_X"}, {"crash_type_B", "damage_nan"}]
+    ]
+
+
+def test_traffic_distribution_report(result):
+    totals = [(at, 1, MONDAY + at * HOUR, total) for at, total in enumerate([1, 2, 3, 4, 10])]
+    readings = rows_of("reading_id sensor_id slot_start total", totals)
+
+    def histogram(*bins):
+        return [bins.count(at) for at in range(20)]
+
+    assert result("traffic_distribution_report", traffic_counts=readings) == close_to(
+        [
+            (1, 1, 5, 4.0, math.sqrt(12.5), 1.0, 2.0, 3.0, 4.0, 10.0, histogram(0, 2, 4, 6, 19)),
+            (1, 4, 2, 10.0, 0.0, *[10.0] * 5, histogram(10, 10)),
+            *((1, size, 1, 20.0, None, *[20.0] * 5, histogram(10)) for size in (96, 672)),
+        ]
+    )
+
+
+def test_traffic_series_prepare(result):
+    totals = [(at, 1, MONDAY + at * HOUR, 15 * at) for at in range(17)] + [(20, 2, MONDAY, 5)]
+    assert result("traffic_series_prepare", traffic_counts=rows_of("reading_id sensor_id slot_start total", totals)) == close_to(
+        (1, MONDAY + (14 + t) * HOUR, t, 210 + 15 * t, 105.0 + 15 * t, 2.0 * t - 1, split)
+        for t, split in enumerate(["train", "train", "test"])
+    )
