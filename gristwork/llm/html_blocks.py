@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import groupby
 from typing import NamedTuple
 
@@ -36,6 +36,14 @@ LAYOUT_WORDS = frozenset(
 )
 # The shares of a page's text from which an element holds most of it, and nearly all of it.
 MOST, NEARLY_ALL = 0.5, 0.9
+# Elements whose content is not markup, and what ends each.
+RAW_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+# A comment, a declaration, or a tag with its slash, its name and its attributes. Each may be cut off by the page's end.
+MARKUP = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|[!?/][^>]*>?)""", re.DOTALL
+)
+TELLING = ("class", "hidden", "id", "role", "style")
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -70,16 +78,31 @@ class _Element:
     chars: int = 0
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Collects the elements, and the runs of text with their block and element."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.elements, self.runs = [_Element("", "", 0, 0)], []
         self._open, self._open_tags, self._block = [0], Counter(), 0
         self._has_headline = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        position = 0
+        while markup := MARKUP.search(html, position):
+            if markup.start() > position:
+                self._text(html[position : markup.start()])
+            (slash, name, attributes), position = markup.groups(), markup.end()
+            tag = name and name.lower()
+            if tag and not slash:
+                self._start(tag, attributes)
+            if slash or tag and attributes.endswith(("'/", '"/', " /")) or attributes == "/":
+                self._block += tag in BLOCK_TAGS
+                self._close(tag)
+            elif tag in RAW_ENDS:
+                position = RAW_ENDS[tag].search(html, position).start()
+        self._text(html[position:])
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self._block += 1
             if tag != "br":
@@ -88,7 +111,7 @@ class _Reader(HTMLParser):
                 self._close(tag)
         if tag in VOID_TAGS:
             return
-        given = {name: (value or "").lower() for name, value in attrs}
+        given = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower()) if name in TELLING}
         number, parent = len(self.elements), self.elements[self._open[-1]]
         is_main = tag == "main" or given.get("role") == "main"
         if is_main or tag == "h1" and parent.article and not self._has_headline:
@@ -112,16 +135,8 @@ class _Reader(HTMLParser):
         self._open.append(number)
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        self._block += tag in BLOCK_TAGS
-        self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        self.runs.append((self._block, self.elements[self._open[-1]], data))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![`` as the start of a comment, where the base class may fail on what follows."""
-        return self.parse_bogus_comment(i, report)
+    def _text(self, text: str) -> None:
+        self.runs.append((self._block, self.elements[self._open[-1]], unescape(text)))
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -141,8 +156,7 @@ def read_page(html: str) -> Page:
     """Parse a page, however malformed. Where ``main`` or ``article`` holds the story, only that counts."""
     reader = _Reader()
     # Python refuses to read a number of thousands of digits, and no character has even eight.
-    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")))
-    reader.close()
+    reader.read(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")))
     elements = reader.elements
     _settle_furniture(elements, reader.runs)
 

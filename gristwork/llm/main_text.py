@@ -26,20 +26,18 @@ from pyspark.sql import functions as F
 from gristwork.llm.batches import bounded_slices, bounds_of, owners, to_strings
 from gristwork.llm.host_repeats import Repeats, TokenStream
 from gristwork.llm.html_blocks import Block, Page, read_page
-from gristwork.llm.records import map_records, packed, records_of, unpacked
-from gristwork.llm.staging import lookup, stored, use_small_batches
+from gristwork.llm.records import map_records, packed, records_of, unpacked, unpacked_size
+from gristwork.llm.staging import LARGE_ROWS, lookup, stored, use_small_batches
 from gristwork.llm.url_filter import host_of
 
-# Every page weighs this much beyond its bytes, which bounds the pages in a shard.
-PAGE_OVERHEAD_BYTES = 4096
+# A host is dealt into groups of about this many pages. A group is cut further by the size of its text.
+GROUP_PAGES = 1000
 # The shares of words from which a block or page counts as mostly, and as wholly, of one kind.
 MOSTLY, WHOLLY = 0.5, 0.9
 # The main content is the innermost element with this share of the page's own words.
 MAIN_SHARE = 0.7
 # A block inside an ``article`` element is template only if so many pages have it.
 MIN_PAGES_AGAINST_MARKUP = 5
-# Roughly what is no text. It only serves to size the shards.
-MARKUP = "(?i)<(?:script|style)[^<]*+|<[^<>]*+>"
 PARSED = "host long, page_id long, url string, stream binary, page binary, has_copies boolean"
 # A row is either a shard, whose data has its distinct pages, or else stands for a copy of a page or for an empty one.
 GATHERED = (
@@ -67,12 +65,12 @@ class MainTextExtractor:
     run_tokens: int = 6
     template_share: float = 0.6
     recurring_share: float = 0.01
-    shard_bytes: int = 2 << 20
+    shard_bytes: int = 4 << 20
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per row: ``page_id``, ``url`` and ``text``."""
         use_small_batches(pages.sparkSession)
-        gathered = stored(map_records(self._dealt(pages), self._gather, GATHERED))
+        gathered = stored(map_records(self._dealt(pages), self._gather, GATHERED), LARGE_ROWS)
         shards = gathered.where("shard IS NOT NULL").drop("page_id", "url", "stream")
         whole, parts = shards.where("NOT is_part"), shards.where("is_part")
         informed = whole.unionByName(parts.drop("pages", "runs", "counts").join(self._host_repeats(parts), "host"))
@@ -85,14 +83,13 @@ class MainTextExtractor:
         return originals.unionByName(copies.select("page_id", "url", F.nvl("text", F.lit("")).alias("text")))
 
     def _dealt(self, pages: DataFrame) -> DataFrame:
-        """The parsed pages by ``shard``, with copies side by side. Rows without a ``page`` may go anywhere."""
-        hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+        """The parsed pages by ``group``, with copies side by side. Rows without a ``page`` may go anywhere."""
+        hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("binary"))
         hosted = hosted.withColumn("host", F.xxhash64(host_of("url")))
-        weight = F.zeroifnull(F.octet_length(F.regexp_replace("html", MARKUP, ""))) + PAGE_OVERHEAD_BYTES
-        large = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / self.shard_bytes).alias("shards")).where("shards > 1")
+        large = hosted.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")).where("groups > 1")
         parsed = hosted.mapInArrow(self._parse, PARSED).join(lookup(large), "host", "left")
-        shard = F.nvl2("page", F.xxhash64("host", F.pmod(F.xxhash64("stream"), "shards")), F.spark_partition_id())
-        return parsed.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "stream", "page")
+        group = F.nvl2("page", F.xxhash64("host", F.pmod(F.xxhash64("stream"), "groups")), F.spark_partition_id())
+        return parsed.withColumn("group", group).repartition("group").sortWithinPartitions("group", "stream", "page")
 
     def _parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Copies of a page share their ``stream``. Only the first in a batch keeps its ``page``, and no empty one."""
@@ -109,20 +106,29 @@ class MainTextExtractor:
 
     def _gather(self, rows: Iterator[dict]) -> Iterator[dict]:
         """The shards, each with the repeats that its suffix array finds, and the rows that they leave out."""
-        for shard, own in groupby(rows, itemgetter("shard")):
-            distinct = {}
-            for row in own:
-                if row["page"] and distinct.setdefault(row["stream"], row) is row:
-                    row["page"] = unpacked(row["page"])
+        for _, group in groupby(rows, itemgetter("group")):
+            members, size, is_cut = [], 0, False
+            for row in group:
+                if not row["page"]:
+                    yield row
+                elif members and members[-1]["stream"] == row["stream"]:
+                    members[-1]["has_copies"] = True
+                    yield row
                 else:
-                    distinct.get(row["stream"], row)["has_copies"] = True
-                    yield {name: row[name] for name in ("page_id", "url", "stream")}
-            if members := list(distinct.values()):
-                is_part, needed = members[0]["shards"] is not None, self._lowest_share * len(members)
-                stream = TokenStream(_pages(members), self.run_tokens)
-                runs, counts = stream.repeats(needed / 2 if is_part else max(needed, 2))
-                about = {"shard": shard, "host": members[0]["host"], "is_part": is_part, "pages": len(members)}
-                yield about | {"data": packed(members, level=6), "runs": runs, "counts": counts}
+                    if size >= self.shard_bytes:
+                        yield self._shard(members, is_part=True)
+                        members, size, is_cut = [], 0, True
+                    members.append(row | {"page": unpacked(row["page"])})
+                    size += unpacked_size(row["page"])
+            if members:
+                yield self._shard(members, is_cut or members[0]["groups"] is not None)
+
+    def _shard(self, members: list[dict], is_part: bool) -> dict:
+        needed = self._lowest_share * len(members)
+        runs, counts = TokenStream(_pages(members), self.run_tokens).repeats(needed / 2 if is_part else max(needed, 2))
+        about = {"shard": int.from_bytes(members[0]["stream"][:8], "little", signed=True), "host": members[0]["host"]}
+        found = {"is_part": is_part, "pages": len(members), "runs": runs, "counts": counts}
+        return about | found | {"data": packed(members, level=3)}
 
     @property
     def _lowest_share(self) -> float:

@@ -49,7 +49,12 @@ def packed(value: Any, level: int = 1) -> bytes:
 
 def unpacked(data: bytes) -> Any:
     """The value behind the result of ``packed``."""
-    return pickle.loads(pa.Codec("zstd").decompress(memoryview(data)[4:], int.from_bytes(data[:4], "little")))
+    return pickle.loads(pa.Codec("zstd").decompress(memoryview(data)[4:], unpacked_size(data)))
+
+
+def unpacked_size(data: bytes) -> int:
+    """The bytes that the result of ``packed`` had before it was compressed."""
+    return int.from_bytes(data[:4], "little")
 
 
 def _values(column: pa.Array) -> Iterable:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from gristwork.runtime import store
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# For rows that each hold megabytes of compressed data: a page per value, and no attempt to shrink it further.
+LARGE_ROWS = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -21,18 +25,20 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, "12000000")
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute ``frame`` once into Parquet in the shared folder, where it outlives any executor.
 
     Nothing can need the shuffles behind a stored table again, so Spark is told to free their disk space at once.
+    A session that has this switched off has it so again afterwards, however calls from several threads overlap.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
+    if settings.get(SHUFFLE_CLEANUP) == "true":
+        return store(frame, options)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return store(frame)
+        return store(frame, options)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        settings.set(SHUFFLE_CLEANUP, "false")
 
 
 def lookup(frame: DataFrame) -> DataFrame:
