@@ -31,6 +31,8 @@ ITEM_OVERHEAD_BYTES = 64
 CELLS_AT_ONCE = 1 << 20
 # A bag is a run of these entries, by ascending term number.
 ENTRY = np.dtype([("term", "<u4"), ("count", "<u4")])
+BAGS = "doc_id long, length long, bag binary"
+LEADERS = "item_no long, score long, doc_id long"
 BEST_FIRST = [("item_no", "ascending"), ("score", "descending"), ("doc_id", "ascending")]
 
 
@@ -92,9 +94,9 @@ class LexicalSearch:
 
     def _search(self, texts: DataFrame, block: _Block) -> DataFrame:
         context, terms = texts.sparkSession.sparkContext, len(block.vocabulary)
-        shipped = context.broadcast(block)
-        cut = texts.mapInArrow(lambda batches: _bags(batches, shipped.value), "doc_id long, length long, bag binary")
-        bags = stored(cut)
+        # As a plain tuple, it can be read by executors that do not have this package.
+        shipped = context.broadcast(tuple(block))
+        bags = stored(texts.mapInArrow(lambda batches: _bags(batches, _Block(*shipped.value)), BAGS))
         totals = sum_over(bags.select("length", "bag"), lambda batch: _statistics(batch, terms))
         documents, length, *holders = [0, 1, *[0] * terms] if totals is None else totals.astype(np.int64).tolist()
         rarities = [math.floor(1000 * math.log((2 * documents + 2) / (2 * held + 1))) for held in holders]
@@ -103,9 +105,7 @@ class LexicalSearch:
         b = self.b_hundredths
         factor = F.expr(f"{100 - b} + CAST(length AS decimal(19)) * {b * documents} div {length}")
         classes = self._classes(bags.where(F.length("bag") > 0).withColumn("factor", factor))
-        leaders = classes.mapInArrow(
-            lambda batches: self._leaders(batches, shipped.value, weights.value), "item_no long, score long, doc_id long"
-        )
+        leaders = classes.mapInArrow(lambda rows: self._leaders(rows, _Block(*shipped.value), weights.value), LEADERS)
         rank = F.row_number().over(Window.partitionBy("item_no").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
         names = pa.table({"item_no": np.arange(len(block.item_ids)), "item_id": block.item_ids})
         ranked = leaders.withColumn("rank", rank).where(F.col("rank") <= self.hits)
