@@ -1 +1 @@
-"""The preparation steps and classifiers as ``pyspark.ml`` stages, which are fitted, saved and loaded as one pipeline."""
+"""The preparation steps and classifiers as ``pyspark.ml`` stages: fitted, saved and loaded as one pipeline."""

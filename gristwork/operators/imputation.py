@@ -80,7 +80,7 @@ def neighbour_fills(
     """For each null cell (``key``, ``feature``), the mean ``filled`` of its ``n_donors`` nearest rows that have it.
 
     Rows are compared on those of ``columns`` that both have. The ``uncompared`` columns are filled as well, but take
-    no part in any distance. Without donors, the column's mean is used. A row is searched once, however many gaps it has.
+    no part in any distance. Without donors, the column's mean is used. One search serves all of a row's gaps.
     """
     features = [*columns, *uncompared]
     records = frame.select(F.col(quoted(key)).alias("id"), vector_of(features).alias("cells"))
@@ -89,7 +89,8 @@ def neighbour_fills(
     gaps = points.selectExpr("id AS gap_id", "vector", missing).where("size(missing) > 0")
     has_value = F.transform("cells", lambda cell: cell.isNotNull())
     search = partial(nearest_neighbours, gaps, points, k, [PARTIAL_EUCLIDEAN], needs=F.col("missing"), offers=has_value)
-    rows, moments, found = concurrently(frame.sparkSession, frame.count, lambda: column_moments(frame, features), search)
+    measure = partial(column_moments, frame, features)
+    rows, moments, found = concurrently(frame.sparkSession, frame.count, measure, search)
     donors = found.selectExpr("gap_id", "need AS position", "explode_outer(neighbours.id) AS id")
     donors = Lookup(records, rows, rows * len(features) * 8).join(donors, "id")
     means = literal([stats.mean for stats in moments.values()])

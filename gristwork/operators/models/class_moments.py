@@ -39,11 +39,12 @@ class ClassMoments:
         classes = class_sizes(points, "label")
         if len(classes) * width * 16 > MAX_MODEL_BYTES:
             raise ValueError(f"{len(classes)} classes of {width} features are too many for one model")
-        cells = points.where("label IS NOT NULL").selectExpr("label", "inline(arrays_zip(indices, values)) AS (place, x)")
+        cells = points.dropna(subset="label").selectExpr("label", "inline(arrays_zip(indices, values)) AS (place, x)")
         statistics = ("count(*)", "avg(x)", "var_pop(x)", "count_if(x > 0)", "min(x)", "count(x)")
-        label, place, *columns = cells.groupBy("label", "place").agg(*map(F.expr, statistics)).toArrow().columns
+        summary = cells.groupBy("label", "place").agg(*map(F.expr, statistics)).toArrow()
+        label, place, *columns = (column.to_numpy() for column in summary.columns)
         table = np.zeros((len(statistics), len(classes), width))
-        table[:, np.searchsorted(list(classes), label.to_numpy()), place.to_numpy()] = [one.to_numpy() for one in columns]
+        table[:, np.searchsorted(list(classes), label), place] = columns
         n, means, variances, positives, minima, filled = table
         if (filled < n).any():
             raise ValueError(MISSING_FEATURES)

@@ -39,7 +39,8 @@ def sparse_training_set(points: DataFrame, rows: int, width: int) -> DataFrame:
     folder = fresh_folder(points.sparkSession, "sparse")
     vector = f"struct(0Y AS type, {width} AS size, indices, values) AS features"
     _laid_out(points, rows).selectExpr("double(label) AS label", vector).write.parquet(folder)
-    return points.sparkSession.read.schema(StructType().add("label", "double").add("features", VectorUDT())).parquet(folder)
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    return points.sparkSession.read.schema(schema).parquet(folder)
 
 
 def _laid_out(points: DataFrame, rows: int) -> DataFrame:

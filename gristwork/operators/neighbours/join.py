@@ -244,9 +244,11 @@ class _CellSearch:
                 rows = slice(start, start + at_once)
                 queries, seen = to_matrix(vectors[rows]), visited[rows]
                 probed = atlas.division.cells.probed(queries, probes[rows].to_numpy(), cell_sizes, k)
-                reach = (atlas.shards_within(one, queries, limit, probed) for one, limit in zip(metrics, limits[rows].T))
+                per_metric = zip(metrics, limits[rows].T)
+                reach = (atlas.shards_within(metric, queries, limit, probed) for metric, limit in per_metric)
                 pairs = np.concatenate([query * shards + shard for query, shard in reach])
-                query, shard = np.divmod(np.setdiff1d(pairs, _owners(seen) * shards + seen.flatten().to_numpy()), shards)
+                unvisited = np.setdiff1d(pairs, _owners(seen) * shards + seen.flatten().to_numpy())
+                query, shard = np.divmod(unvisited, shards)
                 is_due = np.arange(len(query)) - np.searchsorted(query, query) < most
                 nearest = shard[atlas.nearest_first(queries, query, shard)][is_due]
                 routes.append(to_lists(nearest, np.bincount(query[is_due], minlength=len(queries))))

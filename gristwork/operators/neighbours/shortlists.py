@@ -14,7 +14,7 @@ _MAX_PENDING_PAIRS = 1 << 18
 
 
 class Wishes(NamedTuple):
-    """For each shortlist, its ``asker`` among the queries and its ``need``; for each need, which point ``offers`` it."""
+    """Per shortlist, its ``asker`` among the queries and its ``need``; per need, which point ``offers`` it."""
 
     asker: np.ndarray
     need: np.ndarray
@@ -37,7 +37,7 @@ class Shortlists:
         self._pending_pairs = 0
 
     def askers(self, lists: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray] | None]:
-        """The distinct queries of some lists; under wishes, also each list's place among them and the points it may take."""
+        """The distinct queries of some lists; under wishes, also each list's query and the points it may take."""
         if not self.wishes:
             return self.queries[lists], None
         distinct, places = np.unique(self.asker[lists], return_inverse=True)
@@ -63,10 +63,12 @@ class Shortlists:
 
 def merged_answers(answers: pa.Array, k: int) -> pa.Array:
     """Per query, its several answers as one. An answer is an array of lists of ``distance``, ``id`` and ``label``."""
-    lists = answers.flatten().flatten()
-    per_query, per_answer, per_list = (level.value_lengths().to_numpy() for level in (answers, answers.flatten(), lists))
+    each = answers.flatten()
+    lists = each.flatten()
+    per_query, per_answer, per_list = (level.value_lengths().to_numpy() for level in (answers, each, lists))
     widths = per_answer[np.cumsum(per_query) - 1]
-    slots = np.arange(len(lists)) + np.repeat(np.repeat(np.cumsum(widths), per_query) - np.cumsum(per_answer), per_answer)
+    shifts = np.repeat(np.cumsum(widths), per_query) - np.cumsum(per_answer)
+    slots = np.arange(len(lists)) + np.repeat(shifts, per_answer)
     entries, slot = lists.flatten(), np.repeat(slots, per_list)
     kept, _ = _nearest(slot, entries.field("id").to_numpy(), entries.field("distance").to_numpy(), k)
     return to_lists(to_lists(entries.take(kept), np.bincount(slot[kept], minlength=widths.sum())), widths)

@@ -53,4 +53,5 @@ class SparseFeatures:
         """The ``column_name`` and, for a flag, the ``category`` behind each ``place``."""
         flags = self.flags.legend().withColumnRenamed("hot_index", "place")
         numbers = ({"column_name": name, "place": place} for place, name in enumerate(self.numbers, self.flags.width))
-        return flags.union(local_table(flags.sparkSession, numbers, "column_name string, category string, place bigint"))
+        schema = "column_name string, category string, place bigint"
+        return flags.union(local_table(flags.sparkSession, numbers, schema))

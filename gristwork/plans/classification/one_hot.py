@@ -74,7 +74,8 @@ def _split_points(flights: DataFrame, clock_times: Sequence[str]) -> tuple[Spars
     circles = [f"{name}_{part}" for name in present(flights, clock_times) for part in ("sin", "cos")]
     features = SparseFeatures.fit(flights, category_columns(flights), circles)
     labelled = encode_clock_times(spread(flights).where("cancelled IS NOT NULL"), clock_times)
-    return features, split_in_turn(store(features.points(labelled, "flight_id", "cancelled")), "id", "label", TRAIN_SHARE)
+    points = store(features.points(labelled, "flight_id", "cancelled"))
+    return features, split_in_turn(points, "id", "label", TRAIN_SHARE)
 
 
 def _ranked_weights(features: SparseFeatures, weights: np.ndarray) -> DataFrame:

@@ -33,6 +33,7 @@ MAX_SPLITS = 4_000_000
 # Under one assumption: the chunk's pieces of records, the records that the split has completed before and after it,
 # and whether it starts and ends inside quotes.
 _READING = "struct<starts array<int>, stops array<int>, before bigint, after bigint, resumes boolean, is_open boolean>"
+_STATE_SCHEMA = "split string, assumption int, records bigint, earlier_rows bigint"
 _CHUNK_SCHEMA = f"file string, start bigint, place bigint, text binary, readings array<{_READING}>"
 
 
@@ -121,7 +122,7 @@ def _runs(lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _reading(lines: pa.RecordBatch, resumes: bool, before: int) -> dict:
     """A line either decides whether quotes are open after it, or keeps that as it was, or reverses it."""
-    opens, stays, is_blank = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open", "is_blank"))
+    opens, stays, is_blank = (np.asarray(lines[name]) for name in ("opens", "stays_open", "is_blank"))
     decided, reversals = np.append(resumes, opens), np.cumsum(np.append(False, opens & ~stays))
     deciding = np.maximum.accumulate(np.arange(len(decided)) * np.append(True, opens == stays))
     is_open = decided[deciding] ^ ((reversals - reversals[deciding]) % 2 == 1)
@@ -154,7 +155,7 @@ def _settled(chunks: DataFrame) -> DataFrame:
         if is_open:
             raise ValueError(f"A quote in record {records} of {file} is never closed; the header is record 0")
         earlier_rows += max(records - 1, 0)
-    states = local_table(chunks.sparkSession, splits, "split string, assumption int, records bigint, earlier_rows bigint")
+    states = local_table(chunks.sparkSession, splits, _STATE_SCHEMA)
     sized = Lookup(states, len(splits), sum(len(split["split"]) for split in splits))
     known = sized.join(chunks.withColumn("split", F.concat_ws(" ", "start", "file")), "split")
     return known.selectExpr("*", "readings[assumption] AS reading", "records + readings[assumption].before AS first")
@@ -171,6 +172,7 @@ def _records(chunks: DataFrame) -> DataFrame:
 
     straddles = "(at = 0 AND reading.resumes OR at = size(reading.starts) - 1 AND reading.is_open)"
     in_order = F.sort_array(F.collect_list(F.struct("start", "place", "record")))["record"]
-    mended = pieces(straddles).groupBy("file", "earlier_rows", "record_no").agg(F.array_join(in_order, "\n").alias("record"))
+    parted = pieces(straddles).groupBy("file", "earlier_rows", "record_no")
+    mended = parted.agg(F.array_join(in_order, "\n").alias("record"))
     whole = pieces(f"NOT {straddles}").drop("start", "place").unionByName(mended)
     return whole.withColumn("record", F.expr("IF(endswith(record, '\\r'), left(record, length(record) - 1), record)"))

@@ -46,7 +46,7 @@ def test_records_are_whole_however_the_file_is_split(spark, tmp_path, monkeypatc
 
 
 def test_stray_quotes_blank_lines_and_several_files(cramped, tmp_path):
-    texts = ['﻿a,b\n5" disk,"x\n\n"\n\n"y"z",6"\n\r\n"p\nq","r\ns"', "a,b\n", 'a,b\n"",""""\n']
+    texts = ['\ufeffa,b\n5" disk,"x\n\n"\n\n"y"z",6"\n\r\n"p\nq","r\ns"', "a,b\n", 'a,b\n"",""""\n']
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
     expected = [row for text in texts for row in list(csv.reader(io.StringIO(text, newline="")))[1:] if row]
@@ -56,7 +56,7 @@ def test_stray_quotes_blank_lines_and_several_files(cramped, tmp_path):
 def test_a_table_with_a_quoted_line_break_keeps_its_rows_and_types(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('id,note,size,,size\n1,"two\nlines",2.5,,true\n2,NA\n')
     table = read_table(spark, str(tmp_path), "notes")
-    assert dict(table.dtypes) == {"id": "bigint", "note": "string", "size2": "double", "_c3": "double", "size4": "boolean"}
+    assert table.schema.simpleString() == "struct<id:bigint,note:string,size2:double,_c3:double,size4:boolean>"
     assert sorted(table.collect()) == [(1, "two\nlines", 2.5, None, True), (2, None, None, None, None)]
 
 

@@ -270,7 +270,8 @@ def test_class_balance(result):
 
 
 def test_flight_granularity_report(result):
-    delays = [("flights", "dep_delay", "coarse", *rule) for rule in [(2, 15, "small"), (1, 0, "early"), (3, None, None)]]
+    ranges = [(2, 15, "small"), (1, 0, "early"), (3, None, None)]
+    delays = [("flights", "dep_delay", "coarse", *rule) for rule in ranges]
     rules = rows_of("table_name column_name level_name rule_rank up_to group_label", delays)
     flights = rows_of("flight_id dep_delay", enumerate([-0.5, 0, 15, 15.5, None]))
     assert result("flight_granularity_report", "level_name group_label n", flights=flights, hierarchy_rules=rules) == [
@@ -286,14 +287,16 @@ def test_accident_granularity_report(result):
         level | {"rule_rank": 2, "any_of": ["RAIN", "SLEET"], "none_of": ["FREEZ"], "group_label": "wet"},
         level | {"rule_rank": 3, "all_of": ["FREEZ", "RAIN"], "group_label": "icy"},
     ]
-    accidents = rows_of("crash_id weather_condition", enumerate(["Clear", "CLEAR", "rain ", "Sleet", "freezing rain", None]))
+    weather = ["Clear", "CLEAR", "rain ", "Sleet", "freezing rain", None]
+    accidents = rows_of("crash_id weather_condition", enumerate(weather))
     tables = {"accidents": accidents, "hierarchy_rules": rules}
     counted = result("accident_granularity_report", "group_label n", "level_name = 'kind'", **tables)
     assert counted == [("dry", 1), ("icy", 1), ("wet", 2)]
 
 
 def test_date_granularity_counts(result):
-    flights = rows_of("flight_id flight_date", enumerate(["31-03-2023", "01/03/2024", "29-02-2023", "2023-03-31", None]))
+    dates = ["31-03-2023", "01/03/2024", "29-02-2023", "2023-03-31", None]
+    flights = rows_of("flight_id flight_date", enumerate(dates))
     accidents = rows_of("crash_id crash_date", enumerate(["12/31/2020 11:59:59 PM", "12/31/2020 13:00:00 PM"]))
     assert result("date_granularity_counts", flights=flights, accidents=accidents) == [
         *(("accidents", *part, 1) for part in [("day", 31), ("month", 12), ("quarter", 4), ("year", 2020)]),
@@ -330,7 +333,8 @@ def test_traffic_distribution_report(result):
 
 def test_traffic_series_prepare(result):
     totals = [(at, 1, MONDAY + at * HOUR, 15 * at) for at in range(17)] + [(20, 2, MONDAY, 5)]
-    assert result("traffic_series_prepare", traffic_counts=rows_of("reading_id sensor_id slot_start total", totals)) == close_to(
+    readings = rows_of("reading_id sensor_id slot_start total", totals)
+    assert result("traffic_series_prepare", traffic_counts=readings) == close_to(
         (1, MONDAY + (14 + t) * HOUR, t, 210 + 15 * t, 105.0 + 15 * t, 2.0 * t - 1, split)
         for t, split in enumerate(["train", "train", "test"])
     )
