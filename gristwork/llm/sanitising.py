@@ -29,17 +29,24 @@ def term_disclosures(
 
     A pair counts only if it occurs in ``min_support`` documents with different terms, since one text and its copies
     show no association. With ``above``, only the terms that disclose more are returned.
+
+    Entities that stand in just the same documents form a company, and so do terms. Two companies are paired once, so
+    the editions of a long list of addresses cost their length and not its square.
     """
     mentioning = stored(_mentioning(docs, identifiers))
     mentions = mentioning.select("document", "wording", F.explode("entities").alias("entity"))
     is_supported = (F.count_distinct("wording") >= min_support).alias("is_supported")
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), is_supported).where("is_supported")
-    mentions = lookup(mentions.join(lookup(entities.drop("is_supported")), "entity"))
+    company = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "document")).alias(half) for half in "ab")).alias("company")
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), is_supported, company)
+    entities = entities.where("is_supported").groupBy("company", "with_entity").agg(F.min("entity").alias("entity"))
+    mentions = lookup(mentions.join(lookup(entities.drop("company")), "entity"))
     beside = mentioning.join(mentions, "document", "left_semi").select("document", F.explode("terms").alias("term"))
+    companies = stored(beside.groupBy("term").agg(company))
 
     terms = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    terms = terms.join(lookup(beside.select("term").distinct()), "term", "left_semi")
-    frequencies = lookup(terms.groupBy("term").agg(F.count("*").alias("with_term")))
+    terms = terms.join(lookup(companies.select("term")), "term", "left_semi")
+    frequencies = stored(terms.groupBy("term").agg(F.count("*").alias("with_term")).join(companies, "term"))
+    leaders = frequencies.groupBy("company").agg(F.min("term").alias("term"), F.min("with_term").alias("with_term"))
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
 
     def disclosure(together: Column) -> Column:
@@ -49,13 +56,17 @@ def term_disclosures(
         return F.lit(True) if above is None else share > above
 
     return (
-        beside.join(frequencies, "term")
+        beside.join(leaders, "term")
+        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "term")
         .join(mentions, "document")
         # A pair is in no more documents than its rarer side.
         .where(matters(disclosure(F.least("with_term", "with_entity"))))
-        .groupBy("entity", "term", "with_entity", "with_term")
+        .groupBy("entity", "company", "with_entity")
         .agg(F.count("*").alias("together"), is_supported)
         .where("is_supported")
+        .groupBy("company", "with_entity")
+        .agg(F.max("together").alias("together"))
+        .join(frequencies, "company")
         .groupBy("term")
         .agg(F.max(disclosure(F.col("together"))).alias("disclosure"))
         .where(matters(F.col("disclosure")))
@@ -67,7 +78,8 @@ class Sanitiser:
     """Replaces identifiers by their kind, and risky terms by something that discloses less.
 
     Texts are treated whole. A null text has no spans and stays null. Ids are never read, so null ids and repeated
-    rows are treated like any other row, and no documents give no rows.
+    rows are treated like any other row, and no documents give no rows. A disclosure exactly on the threshold is safe,
+    and of equally safe broader terms the first in code point order is taken. Other columns may have any name.
     """
 
     identifiers: Sequence[Identifier]
@@ -81,14 +93,14 @@ class Sanitiser:
         identifiers: Sequence[Identifier] = IDENTIFIERS,
         max_disclosure: float = 0.9,
         broader_terms: DataFrame | None = None,
-        everywhere: bool = False,
+        everywhere: bool = True,
         min_support: int = 3,
     ) -> Sanitiser:
         """Find the terms of ``docs`` that disclose more than ``max_disclosure`` of an entity.
 
         Such a term becomes the least disclosing of its ``broader`` terms in ``broader_terms`` that is safe. Failing
-        that, a number becomes ``[NUMBER]`` and a word is removed. This happens in the documents that mention a
-        protected entity, or with ``everywhere`` in all.
+        that, a number becomes ``[NUMBER]`` and a word is removed. This happens in all documents, or without
+        ``everywhere`` only in those that mention a protected entity.
 
         A term and an entity must share ``min_support`` differently worded documents. At 1, an entity that is mentioned
         once makes every word risky that only its document has.

@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 
@@ -98,7 +100,8 @@ def test_risky_terms_are_generalised_or_removed(revealing):
     before = dict(revealing.select("doc_id", "text").collect())
     after = dict(Sanitiser.fit(revealing, broader_terms=broader).findings(revealing).drop("spans").collect())
     assert after[0] == f"{prose(0, 4)} the building keeper [REMOVED] [REMOVED] [NUMBER] [REMOVED] [EMAIL]"
-    assert all(after[doc_id] == before[doc_id] for doc_id in range(9, 95))
+    assert all(after[doc_id] == before[doc_id] for doc_id in range(9, 94))
+    assert after[94] == "a building"
     assert after[95] == "copied sentence with [IP]"
 
 
@@ -115,9 +118,35 @@ def test_a_term_far_from_the_mention_discloses_it(spark):
 def test_named_entities_are_hidden_even_where_only_hinted_at(spark):
     texts = [*(f"{prose(number, 3)} Blue Fever, zorbitol" for number in range(20)), "takes zorbitol", "blue feverish"]
     docs = documents(spark, enumerate([*texts, *["other"] * 80]))
-    sanitiser = Sanitiser.fit(docs, [*IDENTIFIERS, named_entities(["blue fever"])], everywhere=True)
+    sanitiser = Sanitiser.fit(docs, [*IDENTIFIERS, named_entities(["blue fever"])])
     after = dict(sanitiser.sanitise(docs).select("doc_id", "text").collect())
     assert (after[0], after[20], after[22]) == (f"{prose(0, 3)} [ENTITY], [REMOVED]", "takes [REMOVED]", "other")
+    assert replace(sanitiser, everywhere=False).sanitise(docs).where("doc_id = 20").first().text == "takes zorbitol"
+
+
+def test_disclosures_equal_brute_force_over_all_pairs(spark):
+    draws, entities = random.Random(3), [f"192.0.2.{number}" for number in range(6)]
+    rows = [draws.sample(entities, draws.randint(0, 2)) + draws.sample("abcdefghijkl", 3) for _ in range(90)]
+    rows = [row + ["twin", "192.0.2.9"] * (entities[0] in row) + ["twin"] * (len(row) == 3) for row in rows + rows[:9]]
+    terms, holders = [tuple(dict.fromkeys(re.findall(r"\w+", " ".join(row)))) for row in rows], defaultdict(set)
+    for number, row in enumerate(rows):
+        for name in (*row, *terms[number]):
+            holders[name].add(number)
+    expected = {}
+    for entity in (name for name in holders if "." in name):
+        for term in (name for name in holders if "." not in name):
+            if len({terms[number] for number in holders[entity] & holders[term]}) >= 3:
+                lift = len(holders[entity] & holders[term]) * len(rows) / len(holders[entity]) / len(holders[term])
+                share = math.log(lift) / math.log(len(rows) / len(holders[entity]))
+                expected[term] = max(expected.get(term, share), share)
+    assert dict(term_disclosures(documents(spark, enumerate(map(" ".join, rows)))).collect()) == pytest.approx(expected)
+
+
+def test_editions_of_a_long_address_list_are_not_paired_address_by_address(spark):
+    addresses = " ".join(f"user{number}@example.com" for number in range(10_000))
+    editions = [f"edition{number} {addresses}" for number in range(3)]
+    docs = documents(spark, enumerate(editions + ["example com"] * 20))
+    assert Sanitiser.fit(docs).risky_terms.count() == 10_000
 
 
 def test_no_documents(spark):
