@@ -64,14 +64,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def store(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
-    """Compute ``frame`` once into Parquet in the shared folder, with any ``options`` for the writer.
+    """Compute ``frame`` once into Parquet in the shared folder, with any ``options`` for writer and reader.
 
     Unlike a checkpoint, it can be read by column. Nor does it make Catalyst derive the constraints of the plan, whose
     number doubles with every rewritten column that one filter spans.
     """
     path = fresh_folder(frame.sparkSession, "table")
     frame.write.options(**options or {}).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.options(**options or {}).schema(frame.schema).parquet(path)
 
 
 class Scratch:
