@@ -1,7 +1,8 @@
 """The similarity self-join of documents on word n-grams: an LSH forest proposes, the exact Jaccard similarity decides.
 
 Only the forest's labels are shuffled to find the subtries that hold two texts. Only the texts in those subtries travel
-on, to tiles in which the tries are searched and the whole shingle sets are compared.
+on, to tiles in which the tries are searched and the whole shingle sets are compared. A shared template crowds
+subtries with texts that are otherwise unlike. There, a text with too many shingles of its own is ruled out beforehand.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.llm.batches import bounded_slices, byte_lengths
+from gristwork.llm.batches import bounded_slices, byte_lengths, owners
 from gristwork.llm.links import distinct_nodes, link_classes, plan_tiles, verify_tiles
 from gristwork.llm.lsh_forest import Forest
 from gristwork.llm.shingles import jaccard_matrix, shingle_hashes
@@ -67,8 +68,15 @@ class JaccardJoin:
         subtries = nodes.select("node", "weight", F.explode("labels").alias("label")).select(
             "node", "weight", F.shiftright("label", forest.shifts()[-1]).alias("bucket"), F.lit(True).alias("resides")
         )
-        plan = lookup(plan_tiles(subtries, block_bytes).join(nodes.drop("weight"), "node"))
-        planned = texts.join(plan, "fingerprint").where("id <=> first_id").drop("id", "first_id", "fingerprint")
+
+        def with_texts(chosen: DataFrame, *columns: str) -> DataFrame:
+            named = lookup(chosen.join(nodes.select("node", "fingerprint", "first_id", *columns), "node"))
+            return texts.join(named, "fingerprint").where("id <=> first_id").drop("id", "first_id", "fingerprint")
+
+        def unlinkable(crowded: DataFrame) -> DataFrame:
+            return _too_distinct(with_texts(crowded), shingle_words, forest.threshold)
+
+        planned = with_texts(plan_tiles(subtries, block_bytes, unlinkable), "copies", "labels")
         return cls(link_classes(nodes, verify_tiles(planned.dropDuplicates(["node"]), compare)))
 
     def report(self, docs: DataFrame) -> DataFrame:
@@ -92,3 +100,19 @@ class JaccardJoin:
 
     def _beside(self, docs: DataFrame) -> DataFrame:
         return boxed(docs).withColumn("fingerprint", fingerprint("row.text")).join(self.classes, "fingerprint", "left")
+
+
+def _too_distinct(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each ``node`` that shares less than ``threshold`` of its shingles with all the other texts together."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, "text", SLICE_BYTES):
+            hashes, bounds = shingle_hashes(batch["text"], shingle_words)
+            held = pa.table({"row": owners(bounds), "shingle": hashes.view(np.int64)}).group_by(["row", "shingle"])
+            row, shingles = (column.to_numpy() for column in held.aggregate([]).columns)
+            yield pa.record_batch({"node": batch["node"].take(row), "size": np.bincount(row)[row], "shingle": shingles})
+
+    holders = F.min("node").alias("node"), F.max("node").alias("last"), F.max("size").alias("size")
+    own = texts.mapInArrow(shingle, "node long, size long, shingle long").groupBy("shingle").agg(*holders)
+    counted = own.where("node = last").groupBy("node", "size").count()
+    return counted.where((F.col("size") - F.col("count")) / F.col("size") < threshold).select("node")

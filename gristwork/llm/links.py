@@ -20,6 +20,8 @@ from gristwork.llm.batches import whole_groups
 from gristwork.llm.components import local_roots, with_components
 from gristwork.llm.staging import lookup, stored
 
+# From this many nodes in a bucket, it pays to rule nodes out before they are sent to tiles.
+CROWD = 4
 # Which rows of one batch are linked with which rows of another, as a matrix.
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
@@ -31,15 +33,25 @@ def distinct_nodes(rows: DataFrame) -> DataFrame:
     return stored(nodes.sortWithinPartitions("fingerprint").withColumn("node", F.monotonically_increasing_id()))
 
 
-def plan_tiles(members: DataFrame, block_weight: int) -> DataFrame:
+def plan_tiles(
+    members: DataFrame, block_weight: int, unlinkable: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """For each ``node`` with a candidate: its ``block``, and the blocks that it has to meet as ``others``.
 
     ``members`` has ``node``, its ``weight``, a ``bucket``, and whether the node ``resides`` there or only probes it.
+    ``unlinkable`` gets the nodes of crowded buckets with all their candidates, and may return those that it can prove
+    to have no link among them.
     """
     shared = members.groupBy("bucket").agg(
-        F.min("node").alias("anchor"), (F.max("resides") & (F.min("node") < F.max("node"))).alias("is_shared")
+        F.min("node").alias("anchor"),
+        (F.max("resides") & (F.min("node") < F.max("node"))).alias("is_shared"),
+        (F.count("*") >= CROWD).alias("is_crowded"),
     )
     meeting = stored(members.drop("resides").join(lookup(shared.where("is_shared").drop("is_shared")), "bucket"))
+    if unlinkable and not (crowded := lookup(meeting.where("is_crowded").select("node").distinct())).isEmpty():
+        theirs = lookup(meeting.join(crowded, "node").select("bucket").distinct())
+        ruled_out = unlinkable(meeting.join(theirs, "bucket").select("node").distinct()).join(crowded, "node")
+        meeting = meeting.join(lookup(ruled_out), "node", "left_anti")
 
     anchored = meeting.groupBy("node").agg(F.min("anchor").alias("anchor"), F.max("weight").alias("weight"))
     parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_weight).alias("parts")).where("parts > 1")

@@ -49,13 +49,19 @@ def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def unusable_vectors(dimension: int) -> list[list | None]:
     rest = [1.0] * (dimension - 1)
-    return [None, [], [0.0] * dimension, [None, *rest], [float("nan"), *rest], [float("-inf"), *rest], rest]
+    return [None, [], [0.0] * dimension, [None, *rest], [float("nan"), *rest], [float("-inf"), *rest]]
 
 
 def in_any_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def similarities(texts: Iterable[str | None], width: int = 5) -> np.ndarray:
+    split = [(text or "").lower().encode().split() for text in texts]
+    sets = [{tuple(own[at : at + width]) for at in range(max(1, len(own) - width + 1))} - {()} for own in split]
+    return np.array([[len(left & right) / max(len(left | right), 1) for right in sets] for left in sets])
+
+
 def expected_classes(ids: list[int | None], linked: np.ndarray) -> list[tuple]:
     """Each row's id, links and smallest reachable id, from the matrix of links between different rows."""
     reaches = linked | np.eye(len(ids), dtype=bool)

@@ -6,16 +6,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from gristwork.llm import jaccard_join
 from gristwork.llm.jaccard_join import JaccardJoin
 from gristwork.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest
 from gristwork.llm.shingles import jaccard_matrix
-from tests.llm.corpus import documents, expected_classes, in_any_order, prose, words
-
-
-def similarities(texts, width=5):
-    split = [(text or "").lower().encode().split() for text in texts]
-    sets = [{tuple(own[at : at + width]) for at in range(max(1, len(own) - width + 1))} - {()} for own in split]
-    return np.array([[len(left & right) / max(len(left | right), 1) for right in sets] for left in sets])
+from tests.llm.corpus import documents, expected_classes, in_any_order, prose, similarities, words
 
 
 def edited(seed, count, places):
@@ -45,6 +40,22 @@ def test_links_and_classes_equal_brute_force(either):
     assert kept.columns == docs.columns and in_any_order(kept.select("doc_id").collect()) == in_any_order(leaders)
 
 
+def test_texts_that_share_only_a_template_stay_out_of_the_tiles(spark, monkeypatch):
+    sent, verify = [], jaccard_join.verify_tiles
+
+    def counting(planned, compare):
+        sent.append(planned.selectExpr("sum(size(others))").first()[0])
+        return verify(planned, compare)
+
+    monkeypatch.setattr(jaccard_join, "verify_tiles", counting)
+    texts = [f"{prose('template', 120)} {prose(number, 80)}" for number in range(2000)]
+    texts += [f"{texts[number]} {prose('more', 30)}" for number in range(30)]
+    docs = documents(spark, enumerate(texts))
+    linked = JaccardJoin.of(docs, block_bytes=60_000).report(docs).where("n_links > 0").collect()
+    assert sorted(row[:3] for row in linked) == [(at, at % 2000, 1) for at in (*range(30), *range(2000, 2030))]
+    assert sent[0] < len(texts)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "alone")]])
 def test_nothing_to_link(spark, rows):
     docs = documents(spark, rows)
