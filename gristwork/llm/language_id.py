@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 from gristwork.llm.batches import bounded_cuts, bounded_slices, bounds_of, byte_lengths
 from gristwork.llm.kneser_ney import ORDER, SYMBOL_BITS, KneserNey, character_grams, surprisals
 from gristwork.llm.staging import lookup, stored, use_small_batches
-from gristwork.operators.arrays import with_broadcast
+from gristwork.operators.arrays import MAX_MODEL_BYTES, with_broadcast
+from gristwork.operators.statistics import class_sizes
 
 UNDETERMINED = "und"
 SLICE_BYTES = 1 << 20
+MAX_LABELLED_ROWS = 1_000_000
+# An n-gram takes 16 bytes, and its context and lower orders about as many.
+MAX_GRAMS = MAX_MODEL_BYTES // 32
 # One labelled text in this many is set aside for calibration.
 CALIBRATION_FOLDS = 10
 # At this length, chance moves a text's bits per character about as much as its topic does.
@@ -43,16 +47,24 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, accepted_share: float = 0.99, margin_bits: float = 1.0, max_grams: int = 1_000_000
+        cls,
+        labelled: DataFrame,
+        accepted_share: float = 0.99,
+        margin_bits: float = 1.0,
+        max_rows: int = MAX_LABELLED_ROWS,
+        max_grams: int | None = None,
     ) -> LanguageIdentifier:
-        """Learn from the whole ``text`` of every row that has a ``lang`` and a letter.
+        """Learn from the whole ``text`` of the rows that have a ``lang`` and a letter.
+
+        Of a language with over ``max_rows`` rows, about that many are drawn by the hash of their text. The models keep
+        every n-gram of these rows, and too many for one task are an error. Only a given ``max_grams`` prunes each order
+        to that many: the languages that have the most then leave their rarest to the lower orders.
 
         A language accepts the excess of ``accepted_share`` of its calibration texts, plus ``margin_bits``; without
-        such texts it accepts any. The models are estimated from all n-grams, and together keep at most ``max_grams``
-        of each order. If there are more, the languages that have the most leave their rarest to the lower orders.
+        such texts it accepts any.
         """
         use_small_batches(labelled.sparkSession)
-        texts = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select(
+        texts = labelled.where(_is_drawn(labelled, max_rows) & _has_letter(F.col("text"))).select(
             F.col("lang").cast("string"), "text", (F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0).alias("aside")
         )
         counts = _gram_counts(texts)
@@ -66,8 +78,11 @@ class LanguageIdentifier:
         return replace(final, limits=tuple(limits.get(language, math.inf) for language in final.languages))
 
     @classmethod
-    def _estimate(cls, counts: DataFrame, max_grams: int) -> LanguageIdentifier:
-        if counts.count() <= max_grams:
+    def _estimate(cls, counts: DataFrame, max_grams: int | None) -> LanguageIdentifier:
+        grams = counts.count()
+        if min(grams, max_grams or grams) > MAX_GRAMS:
+            raise ValueError(f"The models would hold over {MAX_GRAMS} n-grams: lower max_rows or max_grams")
+        if max_grams is None or grams <= max_grams:
             return cls._of_counts(counts.toArrow().sort_by("gram"))
         models = _pruned_models(counts, max_grams)
         usual_bits = tuple(map(_usual_bits(counts, models).get, models))
@@ -127,6 +142,13 @@ class LanguageIdentifier:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _is_drawn(labelled: DataFrame, max_rows: int) -> Column:
+    sizes = class_sizes(labelled, "lang")
+    shares = (F.when(F.col("lang") == language, max_rows / size) for language, size in sizes.items() if size > max_rows)
+    lot = F.pmod(F.xxhash64(F.lit("drawn"), "text"), F.lit(1 << 52)) / (1 << 52)
+    return F.col("lang").isNotNull() & (lot < F.coalesce(*shares, F.lit(1.0)))
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 

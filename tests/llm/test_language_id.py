@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gristwork.llm import language_id
 from gristwork.llm.jobs import document_languages
 from gristwork.llm.kneser_ney import KneserNey, character_grams, surprisals
 from gristwork.llm.language_id import LanguageIdentifier
@@ -41,13 +42,13 @@ def test_the_model_follows_the_textbook_formula():
     assert next(surprisals([model], grams)) == pytest.approx(expected, rel=1e-5)
 
 
-@pytest.mark.parametrize("max_grams", [1_000_000, 3000])
+@pytest.mark.parametrize("max_grams", [None, 3000])
 def test_predictions_and_rejections(spark, max_grams):
     rows = [(0, prose((lang, number), 80, own), lang) for lang, own in LANGUAGES.items() for number in range(80)]
     labelled = documents(spark, [*rows, (None, None, "void"), (1, "123", "digits"), (2, "unlabelled", None)], "lang")
     identifier = LanguageIdentifier.fit(labelled, max_grams=max_grams)
     assert identifier.languages == tuple(LANGUAGES)
-    assert sum(len(model.shares[-1].hashes) for model in identifier.models) <= max_grams
+    assert sum(len(model.shares[-1].hashes) for model in identifier.models) <= (max_grams or math.inf)
 
     known = {prose(count, count, own): lang for lang, own in LANGUAGES.items() for count in (5, 50, 500)}
     known[f"{prose(1, 2000)} {prose(2, 400_000, LANGUAGES['two'])}"] = "two"
@@ -79,6 +80,16 @@ def test_pruning_starts_at_the_bound_and_keeps_the_estimates_of_all_grams(spark)
     assert identifier.usual_bits[0] == pytest.approx(np.average(next(surprisals([pruned], grams)), weights=counts))
 
 
+def test_only_labelled_rows_are_bounded_and_no_gram_is_dropped_unasked(spark, monkeypatch):
+    rows = [(number, chr(0x4E00 + number) * 4, "large") for number in range(400)] + [(1, "ab", "small")]
+    docs = documents(spark, rows, "lang")
+    large, small = (len(model.shares[-1].hashes) for model in LanguageIdentifier.fit(docs, max_rows=100).models)
+    assert large % 5 == 0 and 70 < large / 5 < 130 and small == 3
+    monkeypatch.setattr(language_id, "MAX_GRAMS", 1000)
+    with pytest.raises(ValueError, match="lower max_rows"):
+        LanguageIdentifier.fit(docs)
+
+
 def test_ties_and_nothing_to_learn(spark):
     docs = documents(spark, [(1, "same text", "b"), (None, "same text", "a")], "lang")
     assert {row[1:3] for row in LanguageIdentifier.fit(docs).identify(docs).collect()} == {("a", 0.5)}
