@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from gristwork.llm.cross_polytope import CrossPolytopes
 from gristwork.llm.links import distinct_nodes, link_classes, plan_tiles, verify_tiles
 from gristwork.llm.staging import fingerprint, stored
-from gristwork.llm.vectors import directions, usable_vectors
+from gristwork.llm.vectors import by_length, directions, usable_vectors
 from gristwork.operators.arrays import from_matrix, to_matrix
+from gristwork.operators.columns import stack
 
 HASHED_AT_A_TIME = 1024
 
@@ -25,8 +26,13 @@ def link_embeddings(
 
     No pair below ``cosine`` is linked, and one at or above it with a chance of at least ``recall``. A vector that is
     not usable links with nothing. Every row is a vector of its own, so repeated rows link with each other; a row
-    without an id links like any other but never names a component. No embeddings give no rows.
+    without an id links like any other but never names a component. No embeddings give no rows. Vectors are compared
+    with all others of their own length.
     """
+    return stack(_link(alike, cosine, recall, block_rows, seed) for alike in by_length(embeddings))
+
+
+def _link(embeddings: DataFrame, cosine: float, recall: float, block_rows: int, seed: int) -> DataFrame:
     vectors, rows, dimension = usable_vectors(embeddings)
     hashes = CrossPolytopes.tuned(rows, dimension, cosine, recall, seed)
 

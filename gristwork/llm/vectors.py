@@ -3,9 +3,22 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gristwork.runtime import collect_bounded
+
+MAX_LENGTHS = 1000
+
+
+def by_length(embeddings: DataFrame) -> list[DataFrame]:
+    """All rows, in tables that each have one length of which there are vectors to compare."""
+    vector, is_sound = _vector(embeddings)
+    shared = embeddings.where(is_sound).groupBy(F.size(vector)).count().where("count > 1")
+    lengths = sorted(length for length, _ in collect_bounded(shared, MAX_LENGTHS, "lengths of vectors"))
+    own = F.coalesce(F.when(F.size(vector).isin(lengths[1:]), F.size(vector)), F.lit(0))
+    return [embeddings.where(own == length) for length in (0, *lengths[1:])]
+
 
 def usable_vectors(embeddings: DataFrame) -> tuple[DataFrame, int, int]:
     """Every ``vec_id`` with its ``vector``, which is null unless usable; the usable rows; and their dimension.
@@ -13,16 +26,21 @@ def usable_vectors(embeddings: DataFrame) -> tuple[DataFrame, int, int]:
     A vector is usable if all its components are finite, one is not zero, and it has the most common length of such
     vectors; of equally common lengths the greatest.
     """
+    vector, is_sound = _vector(embeddings)
+    lengths = embeddings.where(is_sound).groupBy(F.size(vector).alias("dimension")).count()
+    rows, dimension = lengths.agg(F.max(F.struct("count", "dimension"))).first()[0] or (0, 1)
+    usable = F.when(is_sound & (F.size(vector) == dimension), vector)
+    return embeddings.select(F.col("vec_id").cast("long"), usable.alias("vector")), rows, dimension
+
+
+def _vector(embeddings: DataFrame) -> tuple[Column, Column]:
+    """The embedding as floats, and whether it is finite and not zero."""
     vector = F.col("embedding")
     if dict(embeddings.dtypes)["embedding"] != "array<float>":
         vector = vector.cast("array<double>")
     # Spark orders NaN above infinity.
     extent = F.greatest(F.array_max(vector), -F.array_min(vector))
-    is_sound = (extent > 0) & (extent < float("inf")) & ~F.exists(vector, F.isnull)
-    lengths = embeddings.where(is_sound).groupBy(F.size(vector).alias("dimension")).count()
-    rows, dimension = lengths.agg(F.max(F.struct("count", "dimension"))).first()[0] or (0, 1)
-    usable = F.when(is_sound & (F.size(vector) == dimension), vector)
-    return embeddings.select(F.col("vec_id").cast("long"), usable.alias("vector")), rows, dimension
+    return vector, (extent > 0) & (extent < float("inf")) & ~F.exists(vector, F.isnull)
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:

@@ -30,6 +30,12 @@ def test_links_and_components_equal_brute_force(either):
     assert all(row.kept == (row.vec_id == row.component_id) for row in result)
 
 
+def test_vectors_of_a_less_common_length_link_with_each_other(spark):
+    vectors = [[1.0, 0, 0], [0, 1.0, 0], [0, 0, 1.0], [1.0, 2.0], [2.0, 4.0], [5.0], None]
+    result = link_embeddings(embeddings(spark, [(at, one and np.array(one)) for at, one in enumerate(vectors)]))
+    assert [row[1:3] for row in sorted(result.collect())] == [(0, 0), (0, 1), (0, 2), (1, 3), (1, 3), (0, 5), (0, 6)]
+
+
 def test_no_embeddings(spark):
     result = link_embeddings(embeddings(spark, []))
     assert result.columns == ["vec_id", "n_links", "component_id", "kept"] and result.isEmpty()
