@@ -1,4 +1,4 @@
-"""The BM25 inverted index of one shard of documents, queried with the documents themselves."""
+"""The BM25 inverted index of one shard of documents, which are also its queries."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.compute as pc
 
-from gristwork.llm.batches import PrefixHashes, bounds_of, flat_bytes, owners, ranges, scramble
+from gristwork.llm.batches import PrefixHashes, bounds_of, flat_bytes, ranges, run_bounds, scramble
 from gristwork.llm.tokenizing import Words
 
 # The usual BM25 settings for the saturation of term counts and for the correction for length.
@@ -16,11 +16,15 @@ K1, B = 1.2, 0.75
 
 
 class Corpus(NamedTuple):
-    """How many texts the whole corpus has, and how many words."""
+    """How many distinct texts the corpus has, and how many words these have."""
 
     texts: int
     words: int
 
+    def rarities(self, holders: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of terms that so many texts hold."""
+        return np.log((self.texts + 1) / (holders + 0.5)).astype(np.float32)
+
 
 class Postings(NamedTuple):
     """Each term's number of ``holders``; term by term, these ``documents`` and its ``frequencies`` in them."""
@@ -31,67 +35,66 @@ class Postings(NamedTuple):
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, terms: np.ndarray, documents: np.ndarray, count: int) -> Postings:
-        """Index ``count`` documents from the term number and the document number of every word."""
-        cells, frequencies = np.unique(terms.astype(np.int64) * count + documents, return_counts=True)
-        term = cells // count
-        fields = np.bincount(term), cells - term * count, frequencies, np.bincount(documents, minlength=count)
+    def of(cls, terms: np.ndarray, lengths: np.ndarray) -> Postings:
+        """Index documents of these ``lengths`` from the term number of every word."""
+        bits = len(lengths).bit_length()
+        kind = np.min_scalar_type((int(terms.max(initial=0)) + 1) << bits)
+        cells = np.sort(terms.astype(kind) << bits | np.repeat(np.arange(len(lengths), dtype=kind), lengths))
+        equal = run_bounds(cells)
+        cells = cells[equal[:-1]]
+        fields = np.bincount((cells >> bits).astype(np.intp)), cells & (1 << bits) - 1, np.diff(equal), lengths
         return cls(*(field.astype(np.min_scalar_type(field.max(initial=0))) for field in fields))
 
-    def weights(self, corpus: Corpus, holders: np.ndarray) -> np.ndarray:
-        """The weight of each posting, given how many ``holders`` its term has in the ``corpus``."""
-        damping = K1 * (1 - B + B * self.lengths / max(corpus.words / corpus.texts, 1))
-        rarity = np.log1p((corpus.texts - holders + 0.5) / (holders + 0.5))
-        return (rarity * self.frequencies * (K1 + 1) / (self.frequencies + damping[self.documents])).astype(np.float32)
-
-    def by_document(self, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """All postings or the ``chosen`` ones by document and term, and the bounds between the documents."""
-        postings = np.arange(len(self.documents)) if chosen is None else np.flatnonzero(chosen)
-        documents = self.documents[postings]
-        bounds = bounds_of(np.bincount(documents, minlength=len(self.lengths)))
-        return postings[np.argsort(documents, kind="stable")], bounds
+    def holders_among(self, chosen: np.ndarray) -> np.ndarray:
+        """For each term, how many of the ``chosen`` documents hold it."""
+        return np.add.reduceat(chosen.take(self.documents), bounds_of(self.holders)[:-1], dtype=np.int64)
+
+    def among(self, chosen: np.ndarray) -> Postings:
+        """The postings of the ``chosen`` documents only. Terms and documents keep their numbers."""
+        kept = np.flatnonzero(chosen.take(self.documents))
+        holders = np.diff(np.searchsorted(kept, bounds_of(self.holders)))
+        return Postings(holders, self.documents[kept], self.frequencies[kept], self.lengths)
+
+    def saturations(self, corpus: Corpus) -> np.ndarray:
+        """Each posting's weight before its term's rarity."""
+        damping = (K1 * (1 - B + B * self.lengths / max(corpus.words / corpus.texts, 1))).astype(np.float32)
+        frequencies = self.frequencies.astype(np.float32)
+        return frequencies * (K1 + 1) / (frequencies + damping.take(self.documents))
+
+    def queries(self, corpus: Corpus, holders: np.ndarray, limit: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Each document's terms that have other ``holders``, weightiest first and up to ``limit``; and their bounds."""
+        term = np.repeat(np.arange(len(self.holders), dtype=np.int32), self.holders)
+        weights = (corpus.rarities(holders) * (holders > 1))[term] * self.saturations(corpus)
+        order = np.argsort(best_first(self.documents, weights), kind="stable")
+        own = np.bincount(self.documents, minlength=len(self.lengths))
+        shared = own - np.bincount(self.documents[weights == 0], minlength=len(own))
+        sizes = shared if limit is None else np.minimum(shared, limit)
+        return term[order[ranges(bounds_of(own)[:-1], sizes)]], bounds_of(sizes)
 
 
 class InvertedIndex:
-    """Postings with their BM25 weights, by term and by document."""
-
-    def __init__(
-        self,
-        terms: np.ndarray,
-        documents: np.ndarray,
-        count: int,
-        corpus: Corpus | None = None,
-        corpus_holders: np.ndarray | None = None,
-    ):
-        """Index ``count`` documents from the term number and the document number of every word.
-
-        If they are part of a larger ``corpus``, ``corpus_holders`` has the holders there of each document's terms.
-        """
-        postings = Postings.of(terms, documents, count)
-        self.count, self._document, self._holders = count, postings.documents, postings.holders.astype(np.int64)
-        self._postings = bounds_of(self._holders)
-        self._term = owners(self._postings)
-        holders = self._holders[self._term]
-        if corpus:
-            holders[postings.by_document()[0]] = corpus_holders
-        self._weight = postings.weights(corpus or Corpus(count, len(terms)), holders)
-        self._by_document, self._own = postings.by_document(holders > 1)
+    """Scores the documents of a shard for each other's terms, given how many ``holders`` each term has in a corpus."""
+
+    def __init__(self, postings: Postings, corpus: Corpus, holders: np.ndarray):
+        self._postings, self._sizes = postings, postings.holders.astype(np.int64)
+        self._starts = bounds_of(self._sizes)
+        self._weights = np.repeat(corpus.rarities(holders), self._sizes) * postings.saturations(corpus)
+        self._terms, self._own = postings.queries(corpus, holders, None)
 
     def scores(self, seed: int, query_terms: int | None = None) -> np.ndarray:
-        """Every other document's score for the terms that ``seed`` shares with any, or for its weightiest ones."""
-        own = self._by_document[self._own[seed] : self._own[seed + 1]]
-        terms = self._term[own if query_terms is None else weightiest(own, self._weight, query_terms)]
-        hits = ranges(self._postings[terms], self._holders[terms])
-        return np.bincount(self._document[hits], self._weight[hits], self.count).astype(float, copy=False)
+        """Every document's score for the terms that ``seed`` shares with any, or for its weightiest ones."""
+        terms = self._terms[self._own[seed] : self._own[seed + 1]][:query_terms]
+        hits = ranges(self._starts[terms], self._sizes[terms])
+        return np.bincount(self._postings.documents[hits], self._weights[hits], len(self._own) - 1).astype(float)
 
 
-def weightiest(postings: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` postings of the greatest weight. Ties go to the earlier one."""
-    return postings[np.argsort(-weights[postings], kind="stable")[:count]]
+def best_first(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """One sort key for ascending ``groups`` and, within each, descending single-precision ``scores`` of 0 or more."""
+    return groups.astype(np.int64) << 32 | ~scores.view(np.uint32)
 
 
 def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ascending hashes of the terms, and the term number and the document number of every word.
+    """The ascending hashes of the terms, the term number of every word, and the words in each text.
 
     A term is a word in lower case and without the punctuation around it.
     """
@@ -101,4 +104,4 @@ def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     term_of_word = np.full(len(sizes), -1, np.int32)
     vocabulary, term_of_word[sizes > 0] = np.unique(hashes[sizes > 0], return_inverse=True)
     terms = term_of_word[words.numbers]
-    return vocabulary, terms[terms >= 0], owners(words.bounds)[terms >= 0]
+    return vocabulary, terms[terms >= 0], np.diff(bounds_of(terms >= 0)[words.bounds])

@@ -1,204 +1,174 @@
-"""Every text's best BM25 neighbour in the whole corpus.
+"""The best unused BM25 neighbours of a batch of seed documents, over all shards of a corpus.
 
-The distinct texts are indexed in shards, whose document frequencies Spark adds up. Each text's query then visits every
-block of shards, and the best of the blocks' answers wins. No posting is skipped, so the search is exact, and a query of
-common terms costs time in proportion to the corpus.
+The shards stay where they are stored, and the batch is broadcast with its terms' rarities in the whole corpus. A task
+takes one shard at a time and keeps, per seed, only the leading documents that would fill the seed's window. The last of
+them sets a floor for the later shards. Rare terms are added up posting by posting, and common ones as whole rows. The
+search is exact, and for queries with common terms it costs time in proportion to seeds times corpus.
 """
 
 from __future__ import annotations
 
-import math
-import pickle
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gristwork.llm.batches import bounded_cuts, bounded_slices, bounds_of, each_group, owners, ranges, to_binary
-from gristwork.llm.bm25 import Corpus, Postings, terms_of, weightiest
-from gristwork.llm.staging import stored
-from gristwork.llm.tallies import TALLIES, added_up, tally, with_totals
-from gristwork.llm.tokenizing import Words
+from gristwork.llm.batches import bounded_cuts, bounds_of, flat_bytes, owners, ranges, run_bounds
+from gristwork.llm.bm25 import Corpus, Postings, best_first
 
-# A task searches the postings of about this many shards at most.
-SHARDS_PER_BLOCK = 40
-# A query with under one hit per this many texts is summed by sorting its hits, with others up to ``HITS_AT_ONCE``.
-SPARSE_TEXTS_PER_HIT = 32
-HITS_AT_ONCE = 1 << 16
+# A row's ``node`` is its shard's number, followed by its place in the shard in this many bits.
+PLACE_BITS = 24
+# A query is a run of these entries.
+QUERY_TERM = np.dtype([("hash", "<u8"), ("rarity", "<f4")])
+OFFERS = "seed long, node long, content long, rest long, score float"
+# A term is common in a shard if it has more than this many postings, and over one per this many unused texts.
+COMMON = 24
+# The query terms that are looked up at a time.
+ENTRIES_AT_ONCE = 1 << 16
+# The postings that are added up at a time, and the pairs of a seed and a document that may go with each.
+HITS_AT_ONCE, CELLS_PER_HIT = 1 << 15, 16
 
 
-@dataclass(frozen=True)
-class CorpusSearch:
-    """By ``content``: the best ``neighbour`` of each text that shares a term, and the ``holders`` of its terms.
+class Shard(NamedTuple):
+    """A shard's index, with the hash of each row's text and the ``rests`` of tokens that still need a window."""
 
-    Copies of a text count once and are not its neighbours. Ties go to the smaller ``content``. The holders are
-    unsigned 32-bit numbers in the order of the terms' hashes.
-    """
-
-    corpus: Corpus
-    neighbours: DataFrame
-    holders: DataFrame
-
-    @classmethod
-    def of(cls, texts: DataFrame, query_terms: int, shard_bytes: int, tasks: int) -> CorpusSearch:
-        """Ask with the ``query_terms`` weightiest shared terms of each ``text``, whose hash is ``content``."""
-        # Copies are thinned out before the shuffle too, so that a common text does not crowd one task.
-        distinct = texts.select("content", "text").mapInArrow(_without_copies, "content long, text string")
-        distinct = distinct.repartition(tasks, "content").dropDuplicates(["content"])
-        schema = "shard long, texts long, words long, data binary"
-        shards = stored(distinct.mapInArrow(lambda batches: _index(batches, shard_bytes), schema))
-        count, *sizes = shards.agg(F.count("*"), F.sum("texts"), F.sum("words")).first()
-        corpus, shards = Corpus(*sizes), shards.select("shard", "data")
-        totals = stored(added_up(shards.mapInArrow(lambda batches: _tally(batches, tasks), TALLIES)))
-        shards = shards.unionByName(totals.drop("bucket"), allowMissingColumns=True)
-
-        asked = stored(
-            shards.repartition(tasks, "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(lambda rows: _ask(rows, corpus, query_terms), "content long, query binary, holders binary")
-        )
-        cores = texts.sparkSession.sparkContext.defaultParallelism
-        blocks = max(1, min(count, cores), math.ceil(count / SHARDS_PER_BLOCK))
-        queries = asked.select("content", "query", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-        answers = (
-            shards.withColumn("block", F.pmod("shard", F.lit(blocks)).cast("int"))
-            .unionByName(queries, allowMissingColumns=True)
-            .repartitionById(blocks, "block")
-            .sortWithinPartitions(F.asc_nulls_last("shard"))
-            .mapInArrow(lambda batches: _answer(batches, corpus), "content long, score double, neighbour long")
-        )
-        best = F.min(F.struct(-F.col("score"), "neighbour"))["neighbour"].alias("neighbour")
-        return cls(corpus, stored(answers.groupBy("content").agg(best)), asked.select("content", "holders"))
-
-
-class _Shard(NamedTuple):
+    number: int
     contents: np.ndarray
+    rests: np.ndarray
     vocabulary: np.ndarray
     postings: Postings
 
 
-class _Block:
-    """The weighted postings of several shards as one index, with the texts numbered by ascending content."""
-
-    def __init__(self, shards: list[tuple[_Shard, np.ndarray]], corpus: Corpus):
-        self._contents = np.sort(np.concatenate([shard.contents for shard, _ in shards]))
-        vocabulary = np.sort(np.concatenate([shard.vocabulary for shard, _ in shards]))
-        self._vocabulary = np.delete(vocabulary, np.flatnonzero(vocabulary[1:] == vocabulary[:-1]))
-        holders = np.zeros(len(self._vocabulary), np.int64)
-        for shard, _ in shards:
-            holders[np.searchsorted(self._vocabulary, shard.vocabulary)] += shard.postings.holders
-        self._bounds = bounds_of(holders)
-        self._texts, self._weights = np.empty(self._bounds[-1], np.int32), np.empty(self._bounds[-1], np.float32)
-        free = self._bounds[:-1].copy()
-        for (contents, vocabulary, postings), holders in shards:
-            terms = np.searchsorted(self._vocabulary, vocabulary)
-            places = ranges(free[terms], postings.holders)
-            free[terms] += postings.holders
-            self._texts[places] = np.searchsorted(self._contents, contents)[postings.documents]
-            self._weights[places] = postings.weights(corpus, np.repeat(holders, postings.holders))
-
-    def best(self, contents: np.ndarray, queries: list[bytes]) -> pa.RecordBatch:
-        """The best other text for each query that finds one."""
-        count, terms = len(self._contents), np.frombuffer(b"".join(queries), np.uint64)
-        bounds = bounds_of([len(query) // terms.itemsize for query in queries])
-        terms, term = np.unique(terms, return_inverse=True)
-        starts, stops = (self._bounds[self._vocabulary.searchsorted(terms, side)][term] for side in ("left", "right"))
-        seed, hits_of_seed = owners(bounds), np.diff(bounds_of(stops - starts)[bounds])
-        is_sparse = hits_of_seed * SPARSE_TEXTS_PER_HIT < count
-        best, found = np.zeros(len(queries)), np.full(len(queries), count - 1)
-
-        sizes = (stops - starts) * is_sparse[seed]
-        for first, last in bounded_cuts(hits_of_seed * is_sparse, HITS_AT_ONCE):
-            own = slice(bounds[first], bounds[last])
+class Offers(NamedTuple):
+    """Documents as neighbours of seeds, which are numbered by their place in the batch."""
+
+    seed: np.ndarray
+    node: np.ndarray
+    content: np.ndarray
+    rest: np.ndarray
+    score: np.ndarray
+
+    def leading(self, order: np.ndarray, wanted: np.ndarray) -> Offers:
+        """Of the offers in ``order``, one per text, until they have the tokens that each seed has ``wanted``."""
+        order = order[run_bounds(self.seed[order], self.content[order])[:-1]]
+        seeds, before = self.seed[order], bounds_of(self.rest[order])
+        lists = run_bounds(seeds)
+        order = order[before[:-1] - np.repeat(before[lists[:-1]], np.diff(lists)) < wanted[seeds]]
+        return Offers(*(column[order] for column in self))
+
+
+class Seeds(NamedTuple):
+    """A batch of seeds. Between ``bounds`` lie their queries: a number in ``terms``, the ``seed`` and a ``rarity``."""
+
+    own: Offers
+    bounds: np.ndarray
+    terms: np.ndarray
+    term: np.ndarray
+    seed: np.ndarray
+    rarity: np.ndarray
+
+    @classmethod
+    def of(cls, drawn: pa.Table) -> Seeds:
+        """Number a table of ``node``, ``content``, ``rest`` and ``query`` by node."""
+        drawn = drawn.sort_by("node")
+        data, bounds = flat_bytes(drawn["query"].combine_chunks())
+        entries, bounds = data.view(QUERY_TERM), bounds // QUERY_TERM.itemsize
+        terms, term = np.unique(entries["hash"], return_inverse=True)
+        about = (drawn[name].to_numpy() for name in ("node", "content", "rest"))
+        own = Offers(np.arange(len(drawn)), *about, np.full(len(drawn), np.inf, np.float32))
+        return cls(own, bounds, terms, term.astype(np.int32), owners(bounds).astype(np.int32), entries["rarity"].copy())
+
+    def search(self, shards: Iterable[Shard], corpus: Corpus, tokens: int) -> Iterator[pa.RecordBatch]:
+        """The ``OFFERS`` of some shards: the seeds that they hold, and the best documents to bring each to ``tokens``.
+
+        Copies of a text are offered once, and never to that text. Ties go to the smaller hash, then the smaller node.
+        """
+        wanted, floors, found = tokens - self.own.rest, np.zeros(len(self.own.seed), np.float32), []
+        for shard in shards:
+            yield pa.record_batch(self.own._asdict()).filter(self.own.node >> PLACE_BITS == shard.number)
+            if not len(shard.vocabulary) or not shard.rests.any():
+                continue
+            for offers in _Visit(self, shard, corpus, floors).matches():
+                found.append(offers.leading(np.argsort(best_first(offers.seed, offers.score), kind="stable"), wanted))
+            if sum(len(offers.seed) for offers in found) > 2 * len(found[0].seed if found else ()):
+                best = _merged(found, wanted)
+                is_full = np.bincount(best.seed, best.rest, len(wanted)) >= wanted
+                last = run_bounds(best.seed)[1:] - 1
+                found, floors[best.seed[last]] = [best], best.score[last] * is_full[best.seed[last]]
+        if found:
+            yield pa.record_batch(_merged(found, wanted)._asdict())
+
+
+class _Visit:
+    """One shard's unused documents, searched for the seeds under their present floors."""
+
+    def __init__(self, seeds: Seeds, shard: Shard, corpus: Corpus, floors: np.ndarray):
+        self.seeds, self.shard, self.floors = seeds, shard, floors
+        # Copies lie side by side, and the first unused one stands for all.
+        unused, is_offered = np.flatnonzero(shard.rests), np.zeros(len(shard.rests), bool)
+        self.offered = unused[run_bounds(shard.contents[unused])[:-1]]
+        is_offered[self.offered] = True
+        postings, count = shard.postings.among(is_offered), len(self.offered)
+        self.columns = (np.cumsum(is_offered, dtype=np.int32) - 1).take(postings.documents)
+        self.saturations = postings.saturations(corpus)
+        numbers = np.searchsorted(shard.vocabulary[:-1], seeds.terms)
+        self.starts = bounds_of(postings.holders)[numbers].astype(np.int32)
+        self.sizes = postings.holders[numbers].astype(np.int32) * (shard.vocabulary[numbers] == seeds.terms)
+
+        self.is_held, self.is_common = self.sizes > 0, self.sizes > max(COMMON, count // COMMON)
+        self.common = np.flatnonzero(self.is_common)
+        hits = ranges(self.starts[self.common], self.sizes[self.common])
+        self.rows = np.zeros((len(self.common), count), np.float32)
+        self.rows[owners(bounds_of(self.sizes[self.common])), self.columns[hits]] = self.saturations[hits]
+        self.sizes[self.common] = 0
+        self.totals = np.zeros(max(HITS_AT_ONCE * CELLS_PER_HIT, count), np.float32)
+
+    def matches(self) -> Iterator[Offers]:
+        """The documents that reach a seed's floor, by seed and place, for some seeds at a time."""
+        seeds, shard = self.seeds, self.shard
+        for first, last in bounded_cuts(np.diff(seeds.bounds), ENTRIES_AT_ONCE):
+            own = slice(*seeds.bounds[[first, last]])
+            held = own.start + np.flatnonzero(self.is_held.take(seeds.term[own]))
+            has_common = np.isin(seeds.seed[held], seeds.seed[own][self.is_common.take(seeds.term[own])], kind="table")
+            for asker, place, scores in chain(self._scored(held[has_common]), self._scored(held[~has_common])):
+                kept = np.flatnonzero(shard.contents[place] != seeds.own.content[asker])
+                place, nodes = place[kept], place[kept] + (shard.number << PLACE_BITS)
+                yield Offers(asker[kept].astype(int), nodes, shard.contents[place], shard.rests[place], scores[kept])
+
+    def _scored(self, entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The seed, place and score of the pairs that reach the floor, given all entries of some seeds."""
+        term, seed, rarity = self.seeds.term[entries], self.seeds.seed[entries], self.seeds.rarity[entries]
+        starts, sizes, count, lists = self.starts[term], self.sizes[term], len(self.offered), run_bounds(seed)
+        for low, high in bounded_cuts(np.diff(bounds_of(sizes)[lists]) + count // CELLS_PER_HIT + 1, HITS_AT_ONCE):
+            own, askers, row = slice(lists[low], lists[high]), seed[lists[low:high]], owners(lists[low : high + 1])
+            totals, floors = self.totals[: len(askers) * count], self.floors[askers]
             hits = ranges(starts[own], sizes[own])
-            cells, cell = np.unique(np.repeat(seed[own] * count, sizes[own]) + self._texts[hits], return_inverse=True)
-            seeds, texts = np.divmod(cells, count)
-            scores = np.bincount(cell, self._weights[hits]) * (self._contents[texts] != contents[seeds])
-            np.maximum.at(best, seeds, scores)
-            wins = scores == best[seeds]
-            np.minimum.at(found, seeds[wins], texts[wins])
-
-        itself = np.column_stack([self._contents.searchsorted(contents, side) for side in ("left", "right")])
-        for at in np.flatnonzero(~is_sparse):
-            own = slice(bounds[at], bounds[at + 1])
-            lists = list(map(slice, starts[own].tolist(), stops[own].tolist()))
-            texts = np.concatenate([self._texts[hits] for hits in lists], dtype=np.intp)
-            scores = np.bincount(texts, np.concatenate([self._weights[hits] for hits in lists], dtype=float))
-            scores[slice(*itself[at])] = 0
-            found[at] = scores.argmax()
-            best[at] = scores[found[at]]
-        answers = pa.record_batch({"content": contents, "score": best, "neighbour": self._contents[found]})
-        return answers.filter(best > 0)
-
-
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["content"].to_numpy(), return_index=True)[1])
-
-
-def _index(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    for rows in bounded_slices(batches, "text", shard_bytes):
-        contents, (vocabulary, terms, texts) = rows["content"].to_numpy(), terms_of(Words.of(rows["text"]))
-        data = pickle.dumps((contents, vocabulary, *Postings.of(terms, texts, len(rows))))
-        yield pa.record_batch({"shard": contents[:1], "texts": [len(rows)], "words": [len(terms)], "data": [data]})
-
-
-def _unpacked(data: pa.Scalar) -> _Shard:
-    contents, vocabulary, *postings = pickle.loads(data.as_py())
-    return _Shard(contents, vocabulary, Postings(*postings))
-
-
-def _tally(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for number, data in zip(batch["shard"].to_pylist(), batch["data"]):
-            shard = _unpacked(data)
-            if len(shard.vocabulary):
-                yield tally(number, shard.vocabulary, shard.postings.holders, buckets)
-
-
-def _with_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Shard, np.ndarray]]:
-    for rows in each_group(batches, ["shard"]):
-        shard = _unpacked(rows["data"].drop_null()[0])
-        yield shard, with_totals(shard.vocabulary, shard.postings.holders, rows)
-
-
-def _ask(batches: Iterator[pa.RecordBatch], corpus: Corpus, query_terms: int) -> Iterator[pa.RecordBatch]:
-    for (contents, vocabulary, postings), holders in _with_holders(batches):
-        term = owners(bounds_of(postings.holders))
-        holders = holders[term]
-        weights, (shared, bounds) = postings.weights(corpus, holders), postings.by_document(holders > 1)
-        queries = [vocabulary[term[weightiest(shared[slice(*own)], weights, query_terms)]] for own in pairwise(bounds)]
-        order, bounds = postings.by_document()
-        yield pa.record_batch(
-            {
-                "content": contents,
-                "query": [query.tobytes() for query in queries],
-                "holders": to_binary(holders[order].astype(np.uint32), bounds),
-            }
-        )
-
-
-def _answer(batches: Iterator[pa.RecordBatch], corpus: Corpus) -> Iterator[pa.RecordBatch]:
-    """A task gets the shards of its block first, and then all queries."""
-    queries = []
-
-    def postings() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            count = batch["query"].null_count
-            yield batch[:count]
-            if count < len(batch):
-                queries.append(batch[count:])
-                return
-
-    shards = [(shard, holders.astype(np.uint32)) for shard, holders in _with_holders(postings())]
-    pa.default_memory_pool().release_unused()
-    block = _Block(shards, corpus) if shards else None
-    shards.clear()
-    for batch in chain(queries, batches):
-        if block:
-            yield block.best(batch["content"].to_numpy(), batch["query"].to_pylist())
+            cells = np.repeat(row * count, sizes[own]) + self.columns.take(hits)
+            np.add.at(totals, cells, np.repeat(rarity[own], sizes[own]) * self.saturations.take(hits))
+            if len(common := np.flatnonzero(sizes[own] == 0)):
+                matrix = totals.reshape(-1, count)
+                self._add_common(matrix, row[common], term[own][common], rarity[own][common])
+                near = np.flatnonzero(matrix >= np.maximum(floors, np.finfo(np.float32).tiny)[:, None])
+            else:
+                near = np.sort(cells[totals.take(cells) >= np.repeat(floors[row], sizes[own])].astype(np.int32))
+                near = near[run_bounds(near)[:-1]]
+            yield askers[near // count], self.offered[near % count], totals[near]
+            totals[:] = 0
+
+    def _add_common(self, matrix: np.ndarray, row: np.ndarray, term: np.ndarray, rarity: np.ndarray) -> None:
+        """Add each row's first common term, then each one's second, and so on."""
+        turns, numbers = np.arange(len(row)) - np.searchsorted(row, row), np.searchsorted(self.common, term)
+        for due in (turns == turn for turn in range(turns.max() + 1)):
+            matrix[row[due]] += self.rows[numbers[due]] * rarity[due, None]
+
+
+def _merged(found: list[Offers], wanted: np.ndarray) -> Offers:
+    offers = Offers(*map(np.concatenate, zip(*found)))
+    keys = best_first(offers.seed, offers.score)
+    order = np.argsort(keys, kind="stable")
+    runs = np.diff(run_bounds(keys[order]))
+    tied = order[is_tied := np.repeat(runs > 1, runs)]
+    order[is_tied] = tied[np.lexsort((offers.node[tied], offers.content[tied], keys[tied]))]
+    return offers.leading(order, wanted)

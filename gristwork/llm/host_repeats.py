@@ -9,9 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gristwork.llm.batches import GOLDEN, bounds_of, owners, ranges, run_bounds, word_hashes
+from gristwork.llm.batches import GOLDEN, bounded_cuts, bounds_of, byte_lengths, owners, ranges, run_bounds, word_hashes
 from gristwork.llm.html_blocks import Page
 
+# The prefix hashes of this many bytes stay in the processor's cache.
+HASHED_AT_ONCE = 1 << 16
+
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of at least ``depth`` tokens, sorted that deep by prefix doubling, and the bounds of equal ones."""
@@ -43,7 +46,10 @@ class TokenStream:
 
     def __init__(self, pages: Sequence[Page], run_tokens: int):
         blocks = [f"<{block.place}> {block.text}" for page in pages for block in page.blocks]
-        tokens, self._block_bounds = word_hashes(pa.array(blocks, pa.large_string()))
+        texts = pa.array(blocks, pa.large_string())
+        slices = [word_hashes(texts[start:stop]) for start, stop in bounded_cuts(byte_lengths(texts), HASHED_AT_ONCE)]
+        tokens = np.concatenate([hashes for hashes, _ in slices])
+        self._block_bounds = bounds_of(np.concatenate([np.diff(bounds) for _, bounds in slices]))
         lengths = np.diff(self._block_bounds[bounds_of([len(page.blocks) for page in pages])])
         # Every run covers tokens of just the page that it starts in, so a page has the same runs wherever it stands.
         self._padding, self._pages = run_tokens - 1, len(pages)

@@ -192,7 +192,7 @@ def _settle_furniture(elements: list[_Element], runs: list[tuple[int, _Element,
 
 
 def _story(found: list[tuple[_Element, Block]]) -> list[Block]:
-    """The blocks of the articles, if they have the headline or half of the text. Teasers beside a long one are left out."""
+    """The blocks of the articles, if they have the headline or half of the text; without any teasers."""
     sizes = Counter()
     for holder, block in found:
         sizes[holder.article] += len(block.text) * (1 - block.link_share)
@@ -209,7 +209,8 @@ def _is_furniture(tag: str, given: dict[str, str], in_content: bool) -> bool:
         return True
     if not given or tag in ("html", "body"):
         return False
-    return "hidden" in given or given.get("role") in FURNITURE_ROLES or bool(HIDDEN_STYLE.search(given.get("style", "")))
+    is_hidden = "hidden" in given or bool(HIDDEN_STYLE.search(given.get("style", "")))
+    return is_hidden or given.get("role") in FURNITURE_ROLES
 
 
 def _furniture_words(tag: str, given: dict[str, str], in_content: bool) -> set[str]:

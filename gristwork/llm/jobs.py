@@ -12,7 +12,7 @@ from gristwork.llm.graph_search import GraphIndex
 from gristwork.llm.identifiers import IDENTIFIERS
 from gristwork.llm.importance import ImportanceResampler
 from gristwork.llm.jaccard_join import JaccardJoin
-from gristwork.llm.language_id import LanguageIdentifier
+from gristwork.llm.language_id import MAX_LABELLED_ROWS, LanguageIdentifier
 from gristwork.llm.lexical_search import LexicalSearch
 from gristwork.llm.main_text import MainTextExtractor
 from gristwork.llm.mixing import Mixture, cycled_weights
@@ -22,6 +22,8 @@ from gristwork.llm.repeats import RepeatRemover
 from gristwork.llm.sanitising import Sanitiser
 from gristwork.llm.staging import lookup
 from gristwork.llm.url_filter import ALLOW, BLOCK, judge_urls
+from gristwork.llm.vectors import by_length
+from gristwork.operators.columns import stack
 from gristwork.runtime import local_table
 from gristwork.sources.tables import read_table
 
@@ -35,9 +37,9 @@ URL_RULES = (
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 20 embeddings of greatest inner product for every one whose id is divisible by 20."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    return GraphIndex.build(embeddings, neighbours=20).search(embeddings.where(F.col("vec_id") % 20 == 0))
+    """Find the 20 embeddings of greatest inner product for every one whose id is divisible by 20, among its length."""
+    tables = by_length(read_table(spark, data_dir, "embeddings"))
+    return stack(GraphIndex.build(alike, neighbours=20).search(alike.where("vec_id % 20 = 0")) for alike in tables)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +63,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mixture(read_table(spark, data_dir, "documents")).report()
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the language of every document, learning from all but a quarter that is held out by id."""
+def document_languages(
+    spark: SparkSession, data_dir: str, max_rows: int = MAX_LABELLED_ROWS, max_grams: int | None = None
+) -> DataFrame:
+    """Predict the language of every document, learning from all but a quarter that is held out by id.
+
+    A language learns from about ``max_rows`` texts at most. Its n-grams are pruned only if ``max_grams`` is given.
+    """
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    predictions = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    predictions = LanguageIdentifier.fit(docs.where(~held_out), max_rows=max_rows, max_grams=max_grams).identify(docs)
     return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
 
 
@@ -75,8 +82,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin.of(docs).report(docs)
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and locate every document's identifiers and the terms that give them away, without repeating either."""
+def personal_data(spark: SparkSession, data_dir: str, everywhere: bool = True, min_support: int = 3) -> DataFrame:
+    """Count and locate every document's identifiers and the terms that give them away, without repeating either.
+
+    A term must stand beside an identifier in ``min_support`` differently worded documents. It is then found in all
+    documents, or without ``everywhere`` only in those that have an identifier.
+    """
     docs = read_table(spark, data_dir, "documents")
     kinds = [identifier.kind for identifier in IDENTIFIERS]
 
@@ -86,7 +97,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
-    findings = Sanitiser.fit(docs).findings(docs)
+    findings = Sanitiser.fit(docs, everywhere=everywhere, min_support=min_support).findings(docs)
     return findings.select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
@@ -95,16 +106,27 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, **settings: float | None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
-    packer = RetrievalPacker(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    packer = RetrievalPacker(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), **settings)
     pieces = packer.pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "instance")
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents beside their lexical neighbours. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
-    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+def packed_documents(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    query_terms: int = RetrievalPacker.query_terms,
+    own_share: float = RetrievalPacker.own_share,
+) -> DataFrame:
+    """Pack all documents beside their lexical neighbours. The tokenizer's folder defaults to ``TOKENIZER_DIR``.
+
+    A seed asks with its ``query_terms`` weightiest terms, or at 0 with all. The last ``own_share`` of the windows are
+    filled inside the shards; at 0 the whole corpus is searched for as long as seeds find enough.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return packed_pieces(docs, tokenizer_dir, query_terms=query_terms or None, own_share=own_share)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Pages are parsed where they are read, and are shuffled once, into stored shards of one host and of bounded size. A
 suffix array over a shard finds the runs that distinct pages share, and blocks that such runs cover go. Inside a page's
-main content that takes most of the host's pages, since articles also quote and copy each other; around it a few suffice.
+main content that takes most of the host's pages, since articles quote and copy each other; around it a few suffice.
 
 Every threshold applies to the whole host. A shard of a large host reports only the runs that reach half of the lowest
 threshold's share there. What it keeps back adds up to less than half of that threshold, so the reports tell which few
@@ -135,7 +135,7 @@ class MainTextExtractor:
         return min(self.template_share, self.recurring_share)
 
     def _host_repeats(self, parts: DataFrame) -> DataFrame:
-        """Per host of several shards: its distinct ``pages``, and the ``runs`` that reach a threshold, with ``counts``."""
+        """Per host of several shards: its ``pages``, and the ``runs`` that reach a threshold with their ``counts``."""
         sizes = parts.groupBy("host").agg(F.sum("pages").alias("pages"))
         hosts = lookup(sizes)
 
@@ -209,7 +209,8 @@ def _texts(shards: Iterator[dict], only_copied: bool = False) -> Iterator[dict]:
         for member in unpacked(shard["data"]):
             blocks = member["page"][0]
             if member["has_copies"] or not only_copied:
-                yield member | {"text": "\n".join(block[0] for at, block in enumerate(blocks, first) if at not in dropped)}
+                kept = (text for at, (text, *_) in enumerate(blocks, first) if at not in dropped)
+                yield member | {"text": "\n".join(kept)}
             first += len(blocks)
 
 

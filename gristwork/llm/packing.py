@@ -1,38 +1,46 @@
 """Packing documents into training sequences so that those in one sequence are about the same things.
 
-Each text first looks for its best BM25 neighbour in the whole corpus. The texts that these links connect are a family,
-and Spark deals whole families into shards, which score with the statistics of the whole corpus. The document that opens
-a sequence is its seed, and the seed's best unused neighbours in the shard fill the rest. The one that overflows is cut,
-and seeds the next sequence. An open sequence carries over to the task's next shard, so only the last one of each task
-needs padding.
+A document first fills as many whole sequences as it can. What is over, its rest, needs company. Sequences of rests are
+filled in steps: some unused documents are drawn as seeds, the sharded BM25 index returns each one's best unused
+neighbours in the whole corpus, and these fill the seed's window in order. The neighbour that overflows is cut, and
+what is left of it stays unused. A document that several seeds want goes to the first, and the others take their next
+best. The steps move only numbers of rows and tokens, and each is stored, so a lost executor costs part of one step.
+
+Each step fills a share of the windows that are left. The last few are filled inside the shards, by the same rule and
+one at a time, so that only one sequence per shard needs padding. A corpus of one shard needs no other way.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gristwork.llm.batches import bounded_cuts, bounds_of, byte_lengths, flat_bytes, to_binary, whole_groups
-from gristwork.llm.bm25 import Corpus, InvertedIndex, terms_of
-from gristwork.llm.components import with_components
-from gristwork.llm.corpus_search import CorpusSearch
+from gristwork.llm.batches import bounds_of, owners, scramble, to_binary
+from gristwork.llm.bm25 import Corpus, InvertedIndex
+from gristwork.llm.corpus_search import OFFERS, PLACE_BITS, Seeds, Shard
+from gristwork.llm.records import records_of, unpacked
 from gristwork.llm.staging import lookup, stored, use_small_batches
-from gristwork.llm.tokenizing import WordEncoder, Words
-
-# A task packs its shards with one cache of encoded words. Tasks grow in number and size alike, up to this many shards.
-SHARDS_PER_TASK = 16
-# Sequences and documents are numbered within their task in this many low bits.
-TASK_BITS = 32
-# A family is divided beyond this many rows, however short they are.
-FAMILY_ROWS = 10_000
+from gristwork.llm.token_shards import TokenShards, postings_of, vocabulary_of
+from gristwork.runtime import local_table, task_count
+
+# The share of the unfilled windows that get a seed in one step. More seeds would contest each other's neighbours.
+SEEDED_SHARE = 1 / 3
+# The queries of one step's seeds are broadcast. A large corpus takes more steps and no larger ones.
+QUERY_BYTES = 12 << 20
+# A seed asks for this many windows of tokens, so that it can do without a neighbour that it loses.
+ASKED_WINDOWS = 1.5
+SHARDS_PER_SEARCH = 64
+# The sequences that a shard makes by itself are numbered from here, with the shard's number above the low 32 bits.
+FIRST_OWN_SEQUENCE = 1 << 62
+FILLS = "node long, length long, sequence_id long, offset long"
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, instance long, ids binary"
 )
@@ -43,20 +51,21 @@ class RetrievalPacker:
     """Cuts documents into pieces and lays them into sequences of ``window`` token ids.
 
     Each document's ids are followed by ``end_id``, so a null or empty text is that one id. Every row is packed, even
-    a repeated one or one without an id; copies of a text are no neighbours of each other. A seed first asks with its
-    ``query_terms`` weightiest terms, and with all once those find nothing. Ties go to the earlier document in a
-    seeded order, so the result depends on neither the cluster nor the partitioning, unless one row is repeated so
-    often as to outweigh a shard: such repetitions are spread by their position. A long text spans as many sequences
-    as it needs, and no documents give no pieces.
+    a repeated one or one without an id; copies of a text are no neighbours of each other. A long text spans as many
+    sequences as it needs. Other columns are ignored, and no documents give no pieces.
 
-    A seed's best neighbour in the corpus is in its shard, unless their family outgrows a shard and is divided by hash.
+    A seed asks with its ``query_terms`` weightiest terms, or with all if that is None. Steps go on until ``own_share``
+    of the windows are left to the shards, or until few of the seeds find enough. Ties go to the text with the smaller
+    hash, so the result depends on neither the cluster, the partitioning nor the size of Arrow's batches, unless one row
+    is repeated so often as to crowd a shard.
     """
 
     tokenizer_path: str
     window: int = 1024
     end_id: int = 0
-    shard_bytes: int = 4 << 20
-    query_terms: int = 32
+    shard_bytes: int = 8 << 20
+    query_terms: int | None = 32
+    own_share: float = 0.05
 
     def pieces(self, docs: DataFrame) -> DataFrame:
         """One row per piece, with its ``ids`` as little-endian unsigned 32-bit numbers.
@@ -65,9 +74,9 @@ class RetrievalPacker:
         ``instance`` is the same for the pieces of one input row, and so tells repetitions of a document apart.
         """
         use_small_batches(docs.sparkSession)
-        definition = docs.sparkSession.sparkContext.broadcast(Path(self.tokenizer_path).read_text("utf-8"))
-        rows, corpus = self._dealt(docs)
-        return rows.mapInArrow(lambda batches: self._pack(batches, WordEncoder(definition.value), corpus), PIECES)
+        shards = TokenShards.of(docs, Path(self.tokenizer_path).read_text("utf-8"), self.end_id, self.shard_bytes)
+        filled = shards.table.join(_by_shard(self._fills(shards), shards), "shard", "left")
+        return filled.mapInArrow(lambda batches: map(self._pieces, records_of(batches)), PIECES)
 
     def sequences(self, pieces: DataFrame, pad_id: int = 0) -> DataFrame:
         """The pieces put together: ``sequence_id``, its unpadded ``length``, and ``ids`` padded to the window."""
@@ -76,91 +85,136 @@ class RetrievalPacker:
         padded = F.rpad(ids, 4 * self.window, F.lit(pad_id.to_bytes(4, "little")))
         return pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), padded.alias("ids"))
 
-    def _dealt(self, docs: DataFrame) -> tuple[DataFrame, Corpus]:
-        """The rows by ``task`` and ``family`` in seeded order, all of which follow from the ids and texts alone.
-
-        Rows without a ``lot`` are no documents, but bring a family the ``holders`` of its texts' terms.
-        """
-        texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-        rows = texts.withColumn("content", F.xxhash64("text")).withColumn("lot", F.xxhash64("doc_id", "content"))
-        size = F.sum(F.zeroifnull(F.octet_length("text")) + 1)
-        lots = stored(rows.groupBy("lot", "content").agg(size.alias("bytes"), F.count("*").alias("rows")))
-        shards = max(1, math.ceil(lots.agg(F.zeroifnull(F.sum("bytes"))).first()[0] / self.shard_bytes))
-        tasks = max(math.ceil(shards / SHARDS_PER_TASK), math.isqrt(shards))
-        search = CorpusSearch.of(rows, self.query_terms, self.shard_bytes, tasks)
-
-        is_crowded = (F.col("rows") > 1) & (F.col("bytes") > self.shard_bytes) | (F.col("rows") > FAMILY_ROWS)
-        families, crowded = lookup(self._families(lots.where(~is_crowded), search.neighbours)), lots.where(is_crowded)
-        holders = search.holders.join(lookup(families.select("content", "family").distinct()), "content")
-        dealt = rows.join(families.drop("content"), "lot").unionByName(holders, allowMissingColumns=True)
-        if not crowded.isEmpty():
-            crowded = lookup(search.holders.join(crowded, "content").select("lot", "holders"))
-            dealt = dealt.unionByName(_scattered(rows, crowded))
-        dealt = dealt.repartition(tasks, "family").sortWithinPartitions("family", "lot", "content")
-        return dealt.withColumn("task", F.spark_partition_id()), search.corpus
-
-    def _families(self, lots: DataFrame, neighbours: DataFrame) -> DataFrame:
-        """The ``family`` of each ``lot`` and its ``content``."""
-        ends = "content", "neighbour"
-        links = neighbours.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-        members = stored(with_components(lots.withColumn("node", F.col("content")), links))
-        parts = F.ceil(F.greatest(F.sum("bytes") / self.shard_bytes, F.sum("rows") / FAMILY_ROWS))
-        large = lookup(members.groupBy("component").agg(parts.alias("parts")).where("parts > 1"))
-        family = F.xxhash64("component", F.pmod("lot", "parts"))
-        return members.join(large, "component", "left").select("lot", "content", family.alias("family"))
-
-    def _shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        """The documents of some whole families at a time, and the holders in the corpus of each one's terms."""
-        for batch, bounds in whole_groups(batches, ["family"]):
-            sizes = np.add.reduceat(byte_lengths(batch["text"]), bounds[:-1])
-            for start, stop in bounded_cuts(sizes, self.shard_bytes):
-                rows = batch[bounds[start] : bounds[stop]]
-                shard, known = rows.filter(rows["lot"].is_valid()), rows.select(["content", "holders"]).drop_null()
-                holders = known["holders"].take(pc.index_in(shard["content"], known["content"]))
-                yield shard, flat_bytes(holders)[0].view(np.uint32)
-            pa.default_memory_pool().release_unused()
-
-    def _pack(
-        self, batches: Iterator[pa.RecordBatch], encoder: WordEncoder, corpus: Corpus
-    ) -> Iterator[pa.RecordBatch]:
-        laid_ids = laid_documents = 0
-        for shard, holders in self._shards(batches):
-            words = Words.of(shard["text"])
-            ids, bounds = encoder.encode(words, self.end_id)
-            lengths = np.diff(bounds)
-            index = InvertedIndex(*terms_of(words)[1:], len(shard), corpus, holders)
-            order = self._order(index, lengths, shard["content"].to_numpy(), laid_ids % self.window)
-
-            starts = bounds_of(lengths[order])
-            cuts = np.union1d(starts, np.arange(-laid_ids % self.window, len(ids), self.window))
-            place = np.searchsorted(starts, cuts[:-1], "right") - 1
-            sequence, offset = np.divmod(laid_ids + cuts[:-1], self.window)
-            task = shard["task"][0].as_py() << TASK_BITS
-            yield pa.record_batch(
-                {
-                    "doc_id": shard["doc_id"].take(order[place]),
-                    "start": cuts[:-1] - starts[place],
-                    "length": np.diff(cuts),
-                    "doc_tokens": lengths[order[place]],
-                    "sequence_id": task + sequence,
-                    "offset": offset,
-                    "instance": task + laid_documents + place,
-                    "ids": to_binary(np.concatenate([ids[bounds[at] : bounds[at + 1]] for at in order]), cuts),
-                }
+    def _fills(self, shards: TokenShards) -> DataFrame:
+        """The ``FILLS`` of all steps: how many tokens of which row's rest go where."""
+        fills = local_table(shards.table.sparkSession, [], FILLS)
+        if shards.count == 1 or self.own_share >= 1:
+            return fills
+        queries = shards.queries(self.query_terms)
+        rests = f"sum(aggregate(tokens, 0L, (so_far, more) -> so_far + more % {self.window})) / {self.window}"
+        windows, query_bytes = queries.selectExpr(rests, "sum(element_at(bounds, -1))").first()
+        unfilled, numbered = windows, 0
+        for step in count():
+            if unfilled <= self.own_share * windows:
+                break
+            taken = _by_shard(fills.select("node", "length"), shards)
+            share = min(SEEDED_SHARE, QUERY_BYTES / max(query_bytes * unfilled / windows, 1))
+            drawn = self._drawn(queries.join(taken, "shard", "left"), step, share)
+            if not len(drawn):
+                break
+            new = self._step(shards, taken, Seeds.of(drawn), numbered)
+            filled = new.where("offset = 0").count()
+            fills, unfilled, numbered = fills.unionByName(new), unfilled - filled, numbered + len(drawn)
+            if filled < len(drawn) / 4:
+                break
+        return fills
+
+    def _drawn(self, queries: DataFrame, step: int, share: float) -> pa.Table:
+        """Seeds for ``share`` of the unfilled windows. A row's chance is in proportion to its rest."""
+
+        def draw(shard: dict) -> pa.RecordBatch:
+            rests, bounds = self._rests(shard), shard["bounds"]
+            nodes = np.arange(len(rests)) + (shard["shard"] << PLACE_BITS)
+            lots = scramble(scramble(nodes.view(np.uint64)) + np.uint64(step + 1)) / 2.0**64
+            asking = to_binary(np.frombuffer(shard["queries"], np.uint8), bounds)
+            rows = pa.record_batch({"node": nodes, "content": shard["contents"], "rest": rests, "query": asking})
+            return rows.filter(lots < share * rests / self.window)
+
+        schema = "node long, content long, rest long, query binary"
+        return queries.mapInArrow(lambda batches: map(draw, records_of(batches)), schema).toArrow()
+
+    def _step(self, shards: TokenShards, taken: DataFrame, seeds: Seeds, first_sequence: int) -> DataFrame:
+        """The stored ``FILLS`` of those of the seeds' windows that become full."""
+        spark, corpus = shards.table.sparkSession, shards.corpus
+        asking = spark.sparkContext.broadcast(cloudpickle.dumps(seeds))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            opened = (
+                Shard(row["shard"], row["contents"], self._rests(row), vocabulary_of(row), postings_of(row))
+                for row in records_of(batches)
             )
-            laid_ids, laid_documents = laid_ids + len(ids), laid_documents + len(shard)
-
-    def _order(self, index: InvertedIndex, lengths: np.ndarray, contents: np.ndarray, filled: int) -> np.ndarray:
-        """The shard's documents in the order in which they fill sequences, the first of which has ``filled`` ids."""
-        unused, order = np.ones(index.count, bool), []
+            return cloudpickle.loads(asking.value).search(opened, corpus, int(ASKED_WINDOWS * self.window))
+
+        index = _thinned(shards.table.drop("ids", "holders"), shards)
+        won = self._won(index.join(taken, "shard", "left").mapInArrow(search, OFFERS))
+        length, sequence = f"least(rest, {self.window} - offset) AS length", f"seed + {first_sequence} AS sequence_id"
+        fills = stored(_thinned(won.selectExpr("node", length, sequence, "offset"), shards))
+        asking.destroy()
+        return fills
+
+    def _won(self, offers: DataFrame) -> DataFrame:
+        """The offers that go into windows, with their ``offset``. A claim in reserve yields to any other."""
+        per_seed = Window.partitionBy("seed")
+        in_order = per_seed.orderBy(F.desc("score"), "content", "node")
+        offset = F.sum("rest").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("rest")
+        taker = F.min(F.struct(F.col("offset") >= self.window, "seed")).over(Window.partitionBy("node"))["seed"]
+        is_full = (F.sum("rest").over(per_seed) >= self.window) & (F.max("score").over(per_seed) == float("inf"))
+        return (
+            offers.withColumn("is_copy", F.lag("content").over(in_order).eqNullSafe(F.col("content")))
+            .where("NOT is_copy")
+            .withColumn("offset", offset)
+            .where(F.col("offset") < int(ASKED_WINDOWS * self.window))
+            .withColumn("taker", taker)
+            .where("taker = seed")
+            .withColumns({"offset": offset, "is_full": is_full})
+            .where(F.col("is_full") & (F.col("offset") < self.window))
+        )
+
+    def _rests(self, shard: dict) -> np.ndarray:
+        """The tokens of each row of a shard that neither whole sequences nor the fills so far have taken."""
+        taken = np.bincount(shard["node"] % (1 << PLACE_BITS), shard["length"], len(shard["tokens"]))
+        return shard["tokens"] % self.window - taken.astype(np.int64)
+
+    def _pieces(self, shard: dict) -> pa.RecordBatch:
+        """A row's pieces are its whole sequences, then its fills, and then what its shard has placed of it."""
+        tokens, first = shard["tokens"], FIRST_OWN_SEQUENCE + (shard["shard"] << 32)
+        own, lengths = self._own_fills(shard)
+        sequences, offsets = np.divmod(bounds_of(lengths)[:-1], self.window)
+        whole = owners(bounds_of(tokens // self.window))
+        by_step = np.argsort(shard["sequence_id"])
+        parts = [
+            (whole, np.full(len(whole), self.window), first + len(own) + np.arange(len(whole)), np.zeros_like(whole)),
+            [shard[name][by_step] for name in ("node", "length", "sequence_id", "offset")],
+            (own, lengths, first + sequences, offsets),
+        ]
+        place, *columns = map(np.concatenate, zip(*parts))
+        order = np.argsort(place % (1 << PLACE_BITS), kind="stable")
+        place, length, sequence, offset = place[order] % (1 << PLACE_BITS), *(column[order] for column in columns)
+        (doc_ids, ids), cuts = unpacked(shard["ids"]), bounds_of(length)
+        return pa.record_batch(
+            {
+                "doc_id": pa.array(doc_ids, pa.int64()).take(place),
+                "start": cuts[:-1] - bounds_of(tokens)[place],
+                "length": length,
+                "doc_tokens": tokens[place],
+                "sequence_id": sequence,
+                "offset": offset,
+                "instance": place + (shard["shard"] << PLACE_BITS),
+                "ids": to_binary(ids.astype("<u4"), cuts),
+            }
+        )
+
+    def _own_fills(self, shard: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the length of each piece into which a shard's unused rests are cut, end to end."""
+        rests = self._rests(shard)
+        corpus = Corpus(shard["texts"], shard["words"])
+        index = InvertedIndex(postings_of(shard).among(rests > 0), corpus, unpacked(shard["holders"]))
+        order = self._order(index, rests, shard["contents"])
+        starts = bounds_of(rests[order])
+        cuts = np.union1d(starts, np.arange(0, starts[-1], self.window))
+        return order[np.searchsorted(starts, cuts[:-1], "right") - 1], np.diff(cuts)
+
+    def _order(self, index: InvertedIndex, rests: np.ndarray, contents: np.ndarray) -> np.ndarray:
+        """The order in which the rests fill sequences. A seed uses all terms once its weightiest find nothing."""
+        unused, order, filled = rests > 0, [], 0
         seed, scores, is_exhaustive = None, None, False
-        for _ in range(index.count):
+        for _ in range(np.count_nonzero(unused)):
             if seed is not None and not is_exhaustive and scores.max() <= 0:
                 scores, is_exhaustive = np.where(scores < 0, scores, index.scores(seed)), True
             document = unused.argmax() if seed is None or scores.max() < 0 else scores.argmax()
             unused[document] = False
             order.append(document)
-            overflows, filled = divmod(filled + lengths[document], self.window)
+            overflows, filled = divmod(filled + rests[document], self.window)
             if not filled:
                 seed = None
                 continue
@@ -168,11 +222,16 @@ class RetrievalPacker:
                 seed, is_exhaustive = document, False
                 scores = np.where(unused, index.scores(seed, self.query_terms), -1.0)
             scores[contents == contents[document]] = -1
-        return np.array(order)
+        return np.array(order, np.int64)
+
+
+def _thinned(frame: DataFrame, shards: TokenShards) -> DataFrame:
+    """In no more tasks than the cores or the size of the corpus call for."""
+    return frame.coalesce(task_count(frame.sparkSession, shards.count, SHARDS_PER_SEARCH))
 
 
-def _scattered(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The rows of ``crowded`` lots, each as its own family. The sort lets a task that runs again number them alike."""
-    repeated = rows.join(crowded, "lot").sortWithinPartitions("lot")
-    numbered = repeated.withColumn("lot", F.xxhash64("lot", F.monotonically_increasing_id()))
-    return numbered.withColumn("family", F.col("lot"))
+def _by_shard(fills: DataFrame, shards: TokenShards) -> DataFrame:
+    """The columns of the fills as arrays, with one row per shard."""
+    shard = F.shiftright("node", PLACE_BITS).alias("shard")
+    listed = _thinned(fills.groupBy(shard).agg(F.collect_list(F.struct(*fills.columns)).alias("fills")), shards)
+    return lookup(listed.select("shard", *(F.col("fills")[name].alias(name) for name in fills.columns)))

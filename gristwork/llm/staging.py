@@ -13,7 +13,13 @@ from gristwork.runtime import store
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # For rows that each hold megabytes of compressed data: a page per value, and no attempt to shrink it further.
-LARGE_ROWS = {"compression": "none", "parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
+LARGE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+    # Each thread of a vectored read keeps a buffer outside the heap, as large as the column that it has read.
+    "parquet.hadoop.vectored.io.enabled": False,
+}
 
 
 def use_small_batches(spark: SparkSession) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import string
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from gristwork.llm.batches import GOLDEN, PrefixHashes, flat_bytes, owners, run_
 from gristwork.llm.terms import cut_terms
 
 # The kinds of ASCII characters whose shares are measured. Two more kinds hold the other symbols and all non-ASCII.
-CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\n", ".", ",;:", "!?", "'\"()-")
+CHARACTER_KINDS = (ascii_lowercase, ascii_uppercase, digits, " \t", "\n", ".", ",;:", "!?", "'\"()-")
 # The greatest lengths, in bytes, of the classes of words whose shares are measured. A last class holds the longer.
 WORD_LENGTHS = (3, 7, 15)
 # The lengths of the runs of words whose repetition is measured.

@@ -2,10 +2,13 @@
 
 import math
 import os
+import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,12 +16,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gristwork.llm import tokenizing
-from gristwork.llm.bm25 import InvertedIndex
-from gristwork.llm.corpus_search import CorpusSearch
-from gristwork.llm.jobs import TOKENIZER_FILE
-from gristwork.llm.packing import TASK_BITS, RetrievalPacker
+from gristwork.llm.bm25 import Corpus, InvertedIndex, Postings
+from gristwork.llm.corpus_search import PLACE_BITS, Seeds, Shard
+from gristwork.llm.jobs import TOKENIZER_FILE, packed_documents
+from gristwork.llm.packing import RetrievalPacker
+from gristwork.llm.records import records_of, unpacked
+from gristwork.llm.token_shards import TokenShards, postings_of, vocabulary_of
 from gristwork.llm.tokenizing import WordEncoder, Words
-from tests.llm.corpus import documents, in_any_order, prose, words
+from tests.conftest import CRAMPED
+from tests.llm.corpus import documents, given_tables, in_any_order, prose, words
 
 TOKENIZER_PATH = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 AWKWARD = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000\u1680.,:?'sé×ßÿ漢😀7\0a", "'ll", "<|endoftext|>", "word", "e\u0301"]
@@ -46,6 +52,10 @@ def grouped(pieces, key, place):
     return groups
 
 
+def shard_of(piece):
+    return piece.instance >> PLACE_BITS
+
+
 def joined_ids(pieces):
     return np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
 
@@ -82,7 +92,7 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, tokenizer):
     assert all({piece.doc_tokens for piece in own} == {len(joined_ids(own))} for own in instances)
     sequences = {key: joined_ids(own) for key, own in grouped(pieces, "sequence_id", "offset").items()}
     lengths = Counter(map(len, sequences.values()))
-    assert max(lengths) == 128 and lengths.total() - lengths[128] <= spark.sparkContext.defaultParallelism
+    assert max(lengths) == 128 and lengths.total() - lengths[128] <= len(set(map(shard_of, pieces)))
     assert {row.sequence_id: joined_ids([row]) for row in packer.sequences(frame, pad_id=7).collect()} == {
         key: ids + [7] * (128 - len(ids)) for key, ids in sequences.items()
     }
@@ -97,16 +107,30 @@ def test_sequences_hold_documents_of_one_topic_but_no_copies(spark):
     assert np.mean([len(set(own)) == len(own) for own in sequences]) > 0.95
 
 
-def test_a_seed_reaches_its_best_neighbour_among_many_shards(spark):
-    rows = [(number, f"{prose(('topic', number // 2), 20)} {prose(number, 5)}") for number in range(300)]
-    packer = RetrievalPacker(str(TOKENIZER_PATH), window=48, shard_bytes=3_000)
-    starts = packer.pieces(documents(spark, rows)).where("start = 0").collect()
-    place = {piece.doc_id: piece.instance for piece in starts}
-    assert np.mean([abs(place[number] - place[number ^ 1]) == 1 for number in range(300)]) > 0.95
+@pytest.mark.parametrize("query_terms", [None, 32])
+def test_fills_over_many_shards_are_the_best_unused_neighbours_by_all_terms(spark, query_terms):
+    random = np.random.default_rng(5)
+    topical = (random.choice(words(("topic", number % 25), 60), 45).tolist() for number in range(1000))
+    texts = [Counter([*own, *random.choice(words("common", 25), 30).tolist()]) for own in topical]
+    counts = pd.DataFrame(texts).fillna(0).to_numpy()
+    rarities = np.log((len(texts) + 1) / (np.count_nonzero(counts, axis=0) + 0.5))
+    scores = (counts > 0) @ (rarities * counts * 2.2 / (counts + 1.2)).T
+    assert min(map(len, texts)) > 32
 
-
-def test_the_search_of_many_shards_equals_bm25_over_the_corpus(spark):
-    texts = [Counter(words(number, number % 40)) for number in range(400)]
+    rows = [(number, " ".join(text.elements())) for number, text in enumerate(texts)]
+    packer = RetrievalPacker(str(TOKENIZER_PATH), window=600, shard_bytes=40_000, query_terms=query_terms)
+    pieces = packer.pieces(documents(spark, rows)).collect()
+    is_unused, agreeing = np.ones(len(texts), bool), []
+    for _, (seed, *fills) in sorted(grouped(pieces, "sequence_id", "offset").items()):
+        is_unused[seed.doc_id] = False
+        for fill in fills:
+            agreeing.append(scores[seed.doc_id, fill.doc_id] >= 0.99 * scores[seed.doc_id, is_unused].max(initial=0))
+            is_unused[fill.doc_id] = False
+    assert len(set(map(shard_of, pieces))) > 15 and len(agreeing) > 900 and np.mean(agreeing) >= 0.9
+
+
+def test_the_search_of_many_shards_equals_bm25_over_the_unused_corpus(spark):
+    texts = [Counter(words(number, 1 + number % 60)) for number in range(400)]
     holders, mean = Counter(term for text in texts for term in text), np.mean([text.total() for text in texts])
 
     def score(seed, text):
@@ -115,12 +139,33 @@ def test_the_search_of_many_shards_equals_bm25_over_the_corpus(spark):
         return sum(rarity * text[term] * 2.2 / (text[term] + damping) for term, rarity in rarities.items())
 
     rows = [(number, " ".join(text.elements())) for number, text in enumerate(texts)]
-    search = CorpusSearch.of(spark.createDataFrame(rows * 2, "content long, text string"), 40, 2_000, 3)
-    found = {seed: score(texts[seed], texts[neighbour]) for seed, neighbour in search.neighbours.collect()}
-    best = [max(score(seed, text) for text in texts if text is not seed) for seed in texts]
-    assert found == pytest.approx({seed: value for seed, value in enumerate(best) if value})
-    for number, counts in search.holders.collect():
-        assert sorted(np.frombuffer(counts, np.uint32)) == sorted(holders[term] for term in texts[number])
+    stored = TokenShards.of(documents(spark, rows * 2), TOKENIZER_PATH.read_text("utf-8"), 0, 10_000)
+    shards, doc_of, drawn = [], {}, []
+    both = stored.table.join(stored.queries(None), ["shard", "contents", "tokens"])
+    for row in records_of(both.toArrow().to_batches()):
+        ids = np.array(unpacked(row["ids"])[0])
+        shards.append(Shard(row["shard"], row["contents"], np.sign(ids % 3), vocabulary_of(row), postings_of(row)))
+        for place, (start, stop) in enumerate(pairwise(row["bounds"])):
+            doc_of[node := (row["shard"] << PLACE_BITS) + place] = ids[place]
+            query = row["queries"][start:stop]
+            drawn.append({"node": node, "content": row["contents"][place], "rest": 1, "query": query})
+    seeds = Seeds.of(pa.Table.from_pylist(drawn))
+    *_, offers = seeds.search(shards, stored.corpus, tokens=4)
+    found = offers.to_pandas().groupby("seed").score.agg(list)
+    assert len(shards) > 20
+    for number, seed in enumerate(map(doc_of.get, seeds.own.node)):
+        others = (score(texts[seed], text) for at, text in enumerate(texts) if at % 3 and at != seed)
+        assert found.get(number, []) == pytest.approx(sorted(filter(None, others), reverse=True)[:3], rel=1e-5)
+
+
+def test_the_job_gives_the_checksums_of_the_whole_texts_ids(spark, tokenizer):
+    pieces = packed_documents(spark, given_tables()).collect()
+    texts = dict(spark.read.parquet(f"{given_tables()}/documents.parquet").select("doc_id", "text").collect())
+    assert grouped(pieces, "doc_id", "start").keys() == texts.keys()
+    for piece in pieces:
+        ids = np.array(whole_ids(tokenizer, texts[piece.doc_id]), "<u4")
+        assert (piece.doc_tokens, piece.ids_crc32) == (len(ids), zlib.crc32(ids[piece.start :][: piece.length]))
+    assert len(grouped(pieces, "sequence_id", "offset")) == math.ceil(sum(piece.length for piece in pieces) / 1024)
 
 
 def test_documents_without_any_term(spark):
@@ -128,22 +173,25 @@ def test_documents_without_any_term(spark):
     assert sorted(piece.doc_id for piece in pieces.collect()) == [1, 2, 3]
 
 
-def test_the_layout_ignores_row_order_partitioning_and_session(spark, cramped):
+def test_the_layout_ignores_row_order_partitioning_and_session(spark):
     rows = [(number, prose(number, 60)) for number in range(200)]
-    packer = RetrievalPacker(str(TOKENIZER_PATH), window=128, shard_bytes=5_000)
+    packer = RetrievalPacker(str(TOKENIZER_PATH), window=128, shard_bytes=5_000, own_share=0.4)
     one = packer.pieces(documents(spark, rows + rows[:20])).collect()
-    other = packer.pieces(documents(cramped, rows[:20] + rows[::-1]).repartition(7)).collect()
+    session = spark.newSession()
+    for name, value in {**CRAMPED, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}.items():
+        session.conf.set(name, value)
+    other = packer.pieces(documents(session, rows[:20] + rows[::-1]).repartition(7)).collect()
     assert in_any_order(one) == in_any_order(other)
-    assert len({piece.sequence_id >> TASK_BITS for piece in one}) == 4
+    assert len(set(map(shard_of, one))) > 20
 
 
-def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_all_tasks(either):
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_all_shards(either):
     rows = [(number, prose(number, 60)) for number in range(400)] + [(-1, prose("hot", 60))] * 200
-    pieces = RetrievalPacker(str(TOKENIZER_PATH), shard_bytes=15_000).pieces(documents(either, rows))
+    pieces = RetrievalPacker(str(TOKENIZER_PATH), shard_bytes=15_000, own_share=0.8).pieces(documents(either, rows))
     starts = pieces.where("start = 0").collect()
     assert Counter(piece.doc_id for piece in starts) == Counter(doc_id for doc_id, _ in rows)
-    per_task = Counter(piece.sequence_id >> TASK_BITS for piece in starts if piece.doc_id == -1)
-    assert len(per_task) == 4 and max(per_task.values()) < 75
+    per_shard = Counter(shard_of(piece) for piece in starts if piece.doc_id == -1)
+    assert len(per_shard) > 20 and max(per_shard.values()) < 20
 
 
 def test_no_documents(spark):
@@ -152,7 +200,8 @@ def test_no_documents(spark):
 
 def test_scores_follow_the_bm25_formula():
     texts = [[0, 1, 1, 2, 5], [1, 1, 1, 3], [0, 2], [4], []]
-    index = InvertedIndex(np.concatenate(texts[:-1]), np.repeat(range(5), list(map(len, texts))), 5)
+    postings = Postings.of(np.concatenate(texts[:-1]), np.array([*map(len, texts)]))
+    index = InvertedIndex(postings, Corpus(5, 12), postings.holders)
 
     def weight(term, text):
         holders = sum(term in other for other in texts)

@@ -115,7 +115,7 @@ def test_a_text_is_measured_alike_beside_any_others():
 def test_the_job_is_accurate_on_held_out_labels_that_it_cannot_see(spark, tmp_path):
     labels = pd.read_parquet(f"{given_tables('sf0.01')}/labels.parquet")
     labels["is_hidden"] = [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in labels.doc_id]
-    labels.assign(quality=labels.quality ^ labels.is_hidden).to_parquet(tmp_path / "labels.parquet")
+    labels.assign(quality=(labels.quality + labels.is_hidden) % 2).to_parquet(tmp_path / "labels.parquet")
     shutil.copy(f"{given_tables('sf0.01')}/documents.parquet", tmp_path)
     result = document_quality(spark, str(tmp_path))
     assert result.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
