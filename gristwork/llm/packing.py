@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gristwork.llm.batches import bounds_of, owners, scramble, to_binary
+from gristwork.llm.batches import bounded_cuts, bounds_of, owners, scramble, to_binary
 from gristwork.llm.bm25 import Corpus, InvertedIndex
 from gristwork.llm.corpus_search import OFFERS, PLACE_BITS, Seeds, Shard
 from gristwork.llm.records import records_of, unpacked
@@ -38,6 +38,7 @@ QUERY_BYTES = 12 << 20
 # A seed asks for this many windows of tokens, so that it can do without a neighbour that it loses.
 ASKED_WINDOWS = 1.5
 SHARDS_PER_SEARCH = 64
+IDS_PER_BATCH = 1 << 17
 # The sequences that a shard makes by itself are numbered from here, with the shard's number above the low 32 bits.
 FIRST_OWN_SEQUENCE = 1 << 62
 FILLS = "node long, length long, sequence_id long, offset long"
@@ -76,7 +77,7 @@ class RetrievalPacker:
         use_small_batches(docs.sparkSession)
         shards = TokenShards.of(docs, Path(self.tokenizer_path).read_text("utf-8"), self.end_id, self.shard_bytes)
         filled = shards.table.join(_by_shard(self._fills(shards), shards), "shard", "left")
-        return filled.mapInArrow(lambda batches: map(self._pieces, records_of(batches)), PIECES)
+        return filled.mapInArrow(lambda rows: chain.from_iterable(map(self._pieces, records_of(rows))), PIECES)
 
     def sequences(self, pieces: DataFrame, pad_id: int = 0) -> DataFrame:
         """The pieces put together: ``sequence_id``, its unpadded ``length``, and ``ids`` padded to the window."""
@@ -165,7 +166,7 @@ class RetrievalPacker:
         taken = np.bincount(shard["node"] % (1 << PLACE_BITS), shard["length"], len(shard["tokens"]))
         return shard["tokens"] % self.window - taken.astype(np.int64)
 
-    def _pieces(self, shard: dict) -> pa.RecordBatch:
+    def _pieces(self, shard: dict) -> Iterator[pa.RecordBatch]:
         """A row's pieces are its whole sequences, then its fills, and then what its shard has placed of it."""
         tokens, first = shard["tokens"], FIRST_OWN_SEQUENCE + (shard["shard"] << 32)
         own, lengths = self._own_fills(shard)
@@ -180,8 +181,8 @@ class RetrievalPacker:
         place, *columns = map(np.concatenate, zip(*parts))
         order = np.argsort(place % (1 << PLACE_BITS), kind="stable")
         place, length, sequence, offset = place[order] % (1 << PLACE_BITS), *(column[order] for column in columns)
-        (doc_ids, ids), cuts = unpacked(shard["ids"]), bounds_of(length)
-        return pa.record_batch(
+        (doc_ids, ids), cuts = unpacked(shard.pop("ids")), bounds_of(length)
+        pieces = pa.record_batch(
             {
                 "doc_id": pa.array(doc_ids, pa.int64()).take(place),
                 "start": cuts[:-1] - bounds_of(tokens)[place],
@@ -190,9 +191,11 @@ class RetrievalPacker:
                 "sequence_id": sequence,
                 "offset": offset,
                 "instance": place + (shard["shard"] << PLACE_BITS),
-                "ids": to_binary(ids.astype("<u4"), cuts),
             }
         )
+        for start, stop in bounded_cuts(length, IDS_PER_BATCH):
+            widened = ids[cuts[start] : cuts[stop]].astype("<u4")
+            yield pieces[start:stop].append_column("ids", to_binary(widened, cuts[start : stop + 1] - cuts[start]))
 
     def _own_fills(self, shard: dict) -> tuple[np.ndarray, np.ndarray]:
         """The row and the length of each piece into which a shard's unused rests are cut, end to end."""

@@ -17,7 +17,7 @@ LARGE_ROWS = {
     "compression": "none",
     "parquet.enable.dictionary": False,
     "parquet.page.size.row.check.min": 1,
-    # Each thread of a vectored read keeps a buffer outside the heap, as large as the column that it has read.
+    # A vectored read takes a buffer outside the heap that is as large as the whole column.
     "parquet.hadoop.vectored.io.enabled": False,
 }
 
@@ -28,7 +28,7 @@ def use_small_batches(spark: SparkSession) -> None:
     Both the JVM and the worker hold several copies of a batch, all outside the executor's heap.
     """
     if spark.conf.get(BATCH_BYTES, None) is None:
-        spark.conf.set(BATCH_BYTES, "12000000")
+        spark.conf.set(BATCH_BYTES, "2500000")
 
 
 def stored(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
