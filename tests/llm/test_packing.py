@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from gristwork.llm import tokenizing
 from gristwork.llm.bm25 import Corpus, InvertedIndex, Postings
-from gristwork.llm.corpus_search import PLACE_BITS, Seeds, Shard
+from gristwork.llm.corpus_search import PLACE_BITS, QUERY_TERM, Seeds, Shard
 from gristwork.llm.jobs import TOKENIZER_FILE, packed_documents
 from gristwork.llm.packing import RetrievalPacker
 from gristwork.llm.records import records_of, unpacked
@@ -211,3 +211,17 @@ def test_scores_follow_the_bm25_formula():
 
     assert index.scores(0)[1:] == pytest.approx([sum(weight(term, text) for term in {*texts[0]}) for text in texts[1:]])
     assert index.scores(0, query_terms=1)[1:] == pytest.approx([weight(1, text) for text in texts[1:]])
+
+
+def test_a_search_weighs_only_the_postings_of_the_terms_asked_for(monkeypatch):
+    # Every text has term 0 and one of its own; texts 7 and 57 also share term 8.
+    terms = np.column_stack([np.zeros(100, int), 1 + np.arange(100) % 50, 51 + np.arange(100)])
+    postings = Postings.of(terms.ravel(), np.full(100, 3))
+    shard = Shard(0, np.arange(100), np.ones(100, int), np.arange(151, dtype=np.uint64), postings)
+    query = np.array([(8, 4.0), (0, 0.5), (999, 9.0)], QUERY_TERM).tobytes()
+    seeds = Seeds.of(pa.Table.from_pylist([{"node": 7, "content": 7, "rest": 1, "query": query}]))
+    weighed, weigh = [], Postings.saturations
+    monkeypatch.setattr(Postings, "saturations", lambda *call: weighed.append(len(call[0].documents)) or weigh(*call))
+    *_, offers = seeds.search([shard], Corpus(100, 300), tokens=4)
+    assert offers["node"].to_pylist() == [57, 0, 1] and offers["score"].to_pylist() == pytest.approx([4.5, 0.5, 0.5])
+    assert weighed == [102]
