@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -63,7 +63,19 @@ def data_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def started_jobs(request, spark, cramped, data_dir, tmp_path_factory):
+def background_jobs():
+    return {}
+
+
+@pytest.fixture
+def monkeypatch(monkeypatch, background_jobs):
+    """Patch only when no job runs in the background, since it would read the patched limits too."""
+    wait(background_jobs.values())
+    return monkeypatch
+
+
+@pytest.fixture(scope="session")
+def started_jobs(request, spark, cramped, data_dir, tmp_path_factory, background_jobs):
     """Every job that a selected test asks for, run once and a few at a time."""
 
     def execute(name: str, session: str, out_dir: Path) -> Run:
@@ -73,7 +85,9 @@ def started_jobs(request, spark, cramped, data_dir, tmp_path_factory):
 
     wanted = [item.callspec.params["run"] for item in request.session.items if "run" in item.fixturenames]
     threads = ThreadPoolExecutor(CONCURRENT_JOBS)
-    yield {key: threads.submit(execute, *key, tmp_path_factory.mktemp(key[0])) for key in dict.fromkeys(wanted)}
+    for key in dict.fromkeys(wanted):
+        background_jobs[key] = threads.submit(execute, *key, tmp_path_factory.mktemp(key[0]))
+    yield background_jobs
     threads.shutdown(cancel_futures=True)
 
 
