@@ -157,6 +157,19 @@ def forest_importances(spark: SparkSession, groves: Sequence[RandomForestClassif
     return decrease / (decrease.sum() or 1.0)
 
 
+def grown_forest_importances(points: DataFrame, depth: int, feature_pct: int, n_trees: int) -> np.ndarray:
+    """Grow a forest on any number of rows, and give its ``forest_importances``."""
+    if points.count() <= GROVE_ROWS:
+        return forest_importances(points.sparkSession, fit_forest(training_set(points), depth, feature_pct, n_trees))
+    rows = BinnedRows.of(points)
+    forest = Trees.of(rows.forest(depth, feature_pct, n_trees))
+    sizes, is_split = forest.value.sum(axis=1), forest.feature >= 0
+    impurity = sizes - np.square(forest.value).sum(axis=1) / np.maximum(sizes, 1)
+    gains = impurity - impurity[forest.children].sum(axis=1)
+    decrease = np.bincount(forest.feature[is_split], gains[is_split], len(rows.edges))
+    return decrease / (decrease.sum() or 1.0)
+
+
 def forest_nodes(spark: SparkSession, groves: Sequence[RandomForestClassificationModel], value: str) -> DataFrame:
     """The ``node_table`` of a whole forest."""
     return stack(

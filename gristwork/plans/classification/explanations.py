@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gristwork.operators.datasets import TRAIN, TrainTest
 from gristwork.operators.models.logistic import LogisticFit, LogisticSearch
 from gristwork.operators.models.mllib import training_set
-from gristwork.operators.models.trees import Trees, fit_boosting, fit_forest, fit_tree, forest_importances, node_table
+from gristwork.operators.models.trees import Trees, fit_boosting, fit_tree, grown_forest_importances, node_table
 from gristwork.operators.selection import ranked
 from gristwork.plans.inputs import crash_pair, flight_pair, mode_filled, standardised
 from gristwork.runtime import concurrently, local_table
@@ -33,7 +33,7 @@ def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = training_set(data.points(TRAIN))
     models = {
         "tree": lambda: fit_tree(examples, "entropy", depth=6).featureImportances.toArray(),
-        "forest": lambda: forest_importances(spark, fit_forest(examples, depth=5, feature_pct=50, n_trees=750)),
+        "forest": lambda: grown_forest_importances(data.points(TRAIN), depth=5, feature_pct=50, n_trees=750),
         "boosting": lambda: fit_boosting(examples, depth=3, n_trees=50).featureImportances.toArray(),
     }
     rows = [
