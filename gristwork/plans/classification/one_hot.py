@@ -13,9 +13,8 @@ from gristwork.operators.columns import present
 from gristwork.operators.datasets import SPLIT, TRAIN
 from gristwork.operators.encoding import encode_clock_times
 from gristwork.operators.metrics import POSITIVE
-from gristwork.operators.models.logistic import fit_logistic
-from gristwork.operators.models.mllib import sparse_training_set
 from gristwork.operators.models.naive_bayes import sparse_naive_bayes_trials
+from gristwork.operators.models.sparse_logistic import fit_sparse_logistic
 from gristwork.operators.models.trials import count_outcomes
 from gristwork.operators.models.validation import split_in_turn
 from gristwork.operators.ordering import with_position
@@ -44,8 +43,7 @@ def flight_one_hot_classifier(spark: SparkSession, data_dir: str, out_dir: str |
     train = points.where(F.col(SPLIT) == TRAIN)
     if len(sizes := class_sizes(train, "label")) < 2:
         raise ValueError(f"Train needs both cancelled and other flights, but has {len(sizes)} of these classes")
-    rows = sum(sizes.values())
-    fit = fit_logistic(sparse_training_set(train, rows, features.width), rows, "l2", MAX_ITERATIONS, TOLERANCE)
+    fit = fit_sparse_logistic(train, sum(sizes.values()), features.width, MAX_ITERATIONS, TOLERANCE)
 
     outputs = Outputs.of(spark, out_dir, "flight_one_hot_classifier")
     scored = points.withColumn("probability", fit.model.sparse_probabilities(spark)[POSITIVE]).selectExpr(
