@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gristwork.llm import tokenizing
+from gristwork.llm import packing, tokenizing
 from gristwork.llm.bm25 import Corpus, InvertedIndex, Postings
 from gristwork.llm.corpus_search import PLACE_BITS, QUERY_TERM, Seeds, Shard
 from gristwork.llm.jobs import TOKENIZER_FILE, packed_documents
@@ -225,3 +225,9 @@ def test_a_search_weighs_only_the_postings_of_the_terms_asked_for(monkeypatch):
     *_, offers = seeds.search([shard], Corpus(100, 300), tokens=4)
     assert offers["node"].to_pylist() == [57, 0, 1] and offers["score"].to_pylist() == pytest.approx([4.5, 0.5, 0.5])
     assert weighed == [102]
+
+
+def test_the_last_wave_of_a_search_has_a_task_for_every_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    table = spark.range(count := packing.SHARDS_PER_SEARCH * cores + 1, numPartitions=count)
+    assert packing._thinned(table, TokenShards(table, count, Corpus(1, 1))).rdd.getNumPartitions() == 2 * cores
