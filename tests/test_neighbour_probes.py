@@ -1,8 +1,12 @@
 """How the queries of an approximate search travel when the pool is too large to broadcast."""
 
 import numpy as np
+import pytest
 
 from gristwork.operators.neighbours import METRICS, join, nearest_neighbours
+from gristwork.operators.neighbours.cells import Cells
+from gristwork.operators.neighbours.distances import exact_distances
+from gristwork.operators.neighbours.shard import Shard
 from gristwork.runtime import BROADCAST_BYTES, GROUP_ROWS, local_table
 
 
@@ -20,3 +24,16 @@ def test_a_query_travels_once_per_shard_and_not_once_per_probed_cell(spark, monk
     in_two_shards.conf.set(GROUP_ROWS, "1000")
     monkeypatch.setattr(join, "salt_hot_keys", lambda *call: sent.append(call[0].count()) or salt(*call))
     assert search(in_two_shards) == search(spark) and 100 <= sent[-1] <= 200
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_no_bound_is_computed_for_cells_that_a_query_does_not_probe(monkeypatch, metric):
+    queries, pool = np.split(np.random.default_rng(2).random((3040, 4)), [40])
+    shard = Shard(pool, Cells.fit(pool, 60))
+    probed = shard.cells.probed(queries, np.arange(40), shard.sizes, 5)
+    for to_all_cells in ("lower_bounds", "plane_bounds"):
+        monkeypatch.delattr(Cells, to_all_cells)
+    found = shard.nearest(metric, queries, 5, np.full(40, np.inf), probed)
+    for number, allowed in enumerate(probed[:, shard.cells.assign(pool)]):
+        apart = np.where(allowed, exact_distances(metric, queries[number], pool), np.inf)
+        assert list(found.point[found.query == number]) == list(np.argsort(apart)[:5])
