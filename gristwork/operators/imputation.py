@@ -19,7 +19,7 @@ from gristwork.operators.columns import columns_of, count_values, name_positions
 from gristwork.operators.joins import Lookup
 from gristwork.operators.neighbours import PARTIAL_EUCLIDEAN, nearest_neighbours
 from gristwork.operators.statistics import column_modes, column_moments, two_valued
-from gristwork.runtime import concurrently
+from gristwork.runtime import concurrently, store
 
 # Fill values that stand out as "was missing", by type of column.
 MARKERS = {NumericType: -1, StringType: "NA", BooleanType: False}
@@ -92,7 +92,8 @@ def neighbour_fills(
     measure = partial(column_moments, frame, features)
     rows, moments, found = concurrently(frame.sparkSession, frame.count, measure, search)
     donors = found.selectExpr("gap_id", "need AS position", "explode_outer(neighbours.id) AS id")
-    donors = Lookup(records, rows, rows * len(features) * 8).join(donors, "id")
+    values = Lookup(records, rows, rows * len(features) * 8)
+    donors = values.join(donors if values.is_small else store(donors), "id")
     means = literal([stats.mean for stats in moments.values()])
     fills = donors.groupBy(F.col("gap_id").alias(key), "position").agg(
         F.expr(f"coalesce(avg(cells[position]), {means}[position])").alias("filled"), F.count("id").alias("n_donors")
