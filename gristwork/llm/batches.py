@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import ctypes
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -11,21 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from gristwork.operators.arrays import release_memory
+
 # An odd multiplier with evenly spread bits: 2^64 divided by the golden ratio.
 GOLDEN = 0x9E3779B97F4A7C15
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system.
-
-    Workers outlive their tasks. Arrow's allocator and the C library's, which serves NumPy and the tokenizer, would
-    otherwise each keep the most that any step has needed of it.
-    """
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
-        library.malloc_trim(ctypes.c_size_t(0))
-
-
 def bounded_cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose sizes add up to at most ``limit``. A larger item stands alone."""
     totals, start = bounds_of(sizes), 0

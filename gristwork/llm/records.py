@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gristwork.llm.batches import release_memory
+from gristwork.operators.arrays import release_memory
 
 # Records are handed back to Spark once they hold this much.
 BATCH_BYTES = 2 << 20

@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gristwork.llm.batches import bounded_slices, bounds_of, each_group, release_memory, run_bounds
+from gristwork.llm.batches import bounded_slices, bounds_of, each_group, run_bounds
 from gristwork.llm.bm25 import Corpus, Postings, narrowed, terms_of
 from gristwork.llm.corpus_search import QUERY_TERM
 from gristwork.llm.records import packed, records_of, unpacked
 from gristwork.llm.staging import LARGE_ROWS, lookup, stored
 from gristwork.llm.tallies import TALLIES, added_up, tally, with_totals
 from gristwork.llm.tokenizing import WordEncoder, Words
+from gristwork.operators.arrays import release_memory
 from gristwork.runtime import whole_waves
 
 # Every row weighs this much beyond its text, which bounds the rows in a shard.

@@ -1,6 +1,12 @@
 """A search task holds one shard and one batch of questions, however many questions the shard gets."""
 
-from gristwork.operators.neighbours import join, nearest_neighbours
+import math
+import weakref
+
+import pyarrow as pa
+
+from gristwork.operators.joins import SALT
+from gristwork.operators.neighbours import EUCLIDEAN, join, nearest_neighbours
 from gristwork.runtime import BROADCAST_BYTES
 
 
@@ -19,3 +25,39 @@ def test_a_shard_answers_its_questions_a_batch_at_a_time(spark, monkeypatch):
     queries = session.range(3000).selectExpr("id", "array(id - 4.5D) AS vector")
     found = nearest_neighbours(queries, pool, 1).selectExpr("id", "neighbours[0].id").collect()
     assert sorted(map(tuple, found)) == [(number, number // 10) for number in range(3000)]
+
+
+def test_a_broadcast_pool_is_searched_without_a_second_copy(spark, monkeypatch):
+    indexed = join._Searcher._indexed
+
+    def of_shared_vectors(searcher):
+        if searcher.vectors.flags.owndata:
+            raise MemoryError("The task has copied the pool")
+        return indexed(searcher)
+
+    monkeypatch.setattr(join._Searcher, "_indexed", of_shared_vectors)
+    pool = spark.range(300).selectExpr("299 - id AS id", "0 AS label", "array(10D * (id div 2)) AS vector")
+    queries = spark.range(150).selectExpr("id", "array(10D * id) AS vector")
+    found = nearest_neighbours(queries, pool, 1).selectExpr("id", "neighbours[0].id").collect()
+    assert sorted(map(tuple, found)) == [(number, 298 - 2 * number) for number in range(150)]
+
+
+def test_a_worker_hands_back_the_memory_of_each_shard(monkeypatch):
+    searchers, held, build = weakref.WeakSet(), [], join._Searcher.__init__
+
+    def watched(searcher, *arguments):
+        searchers.add(searcher)
+        build(searcher, *arguments)
+
+    monkeypatch.setattr(join._Searcher, "__init__", watched)
+    monkeypatch.setattr(join, "release_memory", lambda: held.append(len(searchers)))
+    alike = {SALT: 0, "label": 0, "needs": [0], "probes": 1, "radii": [math.inf]}
+    rows = [
+        {"shard": shard, "is_question": number == 2, "id": 10 * shard + number, "vector": [float(number)], **alike}
+        for shard in range(2)
+        for number in range(3)
+    ]
+    columns = ["vector", "needs", "probes", "radii"], ["id", "label", "vector"]
+    answers = join._answers(iter([pa.RecordBatch.from_pylist(rows)]), *columns, (1, [EUCLIDEAN], None))
+    assert [batch["found"].to_pylist()[0][0][0]["id"] for batch in answers] == [1, 11]
+    assert held == [0, 0]
